@@ -1,0 +1,33 @@
+"""CSV folders that give back exactly what was written."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from pleamar.functions.dates import ISO_DATE
+from pleamar.folders import Folder
+
+
+def write_csv(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Make the rows the content of a CSV folder, and return them as read back from it.
+
+    Every file has a header. Null is an empty field, which keeps it apart from NaN and infinity,
+    and doubles are written with all the digits needed to restore them.
+    """
+    rows.write.csv(folder.path, mode="overwrite", header=True, dateFormat=ISO_DATE)
+    return read_csv(folder, rows.schema)
+
+
+def read_csv(folder: Folder, schema: StructType | str) -> DataFrame:
+    """Read a CSV folder, failing on a header or a line that does not fit the schema."""
+    return folder.spark.read.csv(
+        folder.path,
+        schema=schema,
+        header=True,
+        enforceSchema=False,
+        mode="FAILFAST",
+        dateFormat=ISO_DATE,
+        positiveInf="Infinity",
+        negativeInf="-Infinity",
+    )

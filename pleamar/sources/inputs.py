@@ -1,0 +1,88 @@
+"""The input tables of one installation, each stored as ``<folder>/<name>.parquet``."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pleamar import schemas
+from pleamar.catalog import STANDARD_MEASURES, Catalog
+from pleamar.folders import Folder
+from pleamar.sources.tables import ParquetTable
+from pleamar.sources.targets import PanelTable
+
+
+class Inputs:
+    """Read-only access to a data folder, always through declared schemas."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self._data_dir = data_dir.rstrip("/")
+
+    @cached_property
+    def catalog(self) -> Catalog:
+        """The series of this installation."""
+        return Catalog.from_frame(self._read("series_catalog", schemas.SERIES_CATALOG))
+
+    def feeds(self) -> DataFrame:
+        """One row per source, with the address of its API and of its report."""
+        return self._read("feeds", schemas.FEEDS)
+
+    def load_runs(self) -> DataFrame:
+        """One row per execution of the load for one feed."""
+        return self._read("load_runs", schemas.LOAD_RUNS)
+
+    def payloads(self) -> DataFrame:
+        """The raw responses as they landed."""
+        return self._read("payloads", schemas.PAYLOADS)
+
+    def observations(self) -> DataFrame:
+        """The decoded records of every snapshot."""
+        return self._read("observations", schemas.OBSERVATIONS)
+
+    def staged_files(self) -> DataFrame:
+        """The text of each run's staging CSV."""
+        return self._read("staged_files", schemas.STAGED_FILES)
+
+    def run_log(self) -> DataFrame:
+        """The paragraphs that earlier runs logged."""
+        return self._read("run_log", schemas.RUN_LOG)
+
+    def panel(self, measures: Sequence[str] = STANDARD_MEASURES) -> DataFrame:
+        """The rows loaded so far."""
+        return self._read("panel_target", schemas.panel_schema(measures))
+
+    def open_target(self, home: Folder, measures: Sequence[str] = STANDARD_MEASURES) -> PanelTable:
+        """The writable target in a job's home. A new one starts with the rows loaded so far."""
+        target = PanelTable(home / "target", measures)
+        target.create_if_missing(starting_from=self._path("panel_target"))
+        return target
+
+    def open_catalog(self, home: Folder) -> ParquetTable:
+        """The writable catalog table in a job's home. A new one starts with today's series."""
+        table = ParquetTable(home / "series_catalog", schemas.SERIES_CATALOG)
+        table.create_if_missing(starting_from=self._path("series_catalog"))
+        return table
+
+    def payload_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The raw responses as a stream of arriving files."""
+        return self._stream("payloads", schemas.PAYLOADS, files_per_batch)
+
+    def observation_stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The decoded records as a stream of arriving files."""
+        return self._stream("observations", schemas.OBSERVATIONS, files_per_batch)
+
+    def _path(self, table: str) -> str:
+        return f"{self._data_dir}/{table}.parquet"
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path(table))
+
+    def _stream(self, table: str, schema: str, files_per_batch: int | None) -> DataFrame:
+        reader = self.spark.readStream.schema(schema)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A file stream refuses a plain path to a single file, but takes a pattern for either kind.
+        return reader.parquet(self._path(f"{{{table}}}"))
