@@ -24,12 +24,12 @@ SPANISH_MONTHS = [
 ]
 
 # Spark's own cast also takes a bare year, padded text, year zero and a trailing time of day.
-_YEAR_MONTH_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
 
 def parse_date(text: Column) -> Column:
     """A real year-month-day date, zero-padded or not; null for any other text."""
-    return F.when(text.rlike(_YEAR_MONTH_DAY), text.try_cast("date"))
+    return F.when(text.rlike(rf"\A{DATE_PATTERN}\z"), text.try_cast("date"))
 
 
 def format_date(date: Column | str) -> Column:

@@ -11,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's own cast also takes padded text, "NaN", "Infinity", "1d" and hexadecimal floats.
-_DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def parse_decimal(text: Column) -> Column:
     """A decimal number with optional sign and exponent; null for any other text."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.when(text.rlike(rf"\A{DECIMAL_PATTERN}\z"), text.try_cast("double"))
 
 
 def is_known(value: Column | str) -> Column:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Pooled models take a daily move of more than this share as this share, so that slips weigh little.
 MOVE_BOUND = 0.1
 
+# A variance below this share of the squared mean is what summing a constant leaves behind.
+_ROUNDING = 1e-10
+
 
 class Moments(NamedTuple):
     """A mean vector and a population covariance matrix."""
@@ -30,19 +33,18 @@ def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
 
     One pass aggregates a matrix row per column, and only that matrix is collected.
     """
-    matrix = (
+    cell = F.col("cell")
+    sums = (
         rows.dropna(subset=list(columns))
         .select(*columns, F.posexplode(F.array(*columns)).alias("place", "cell"))
         .groupBy("place")
-        .agg(
-            F.avg("cell").alias("mean"),
-            (F.min("cell") < F.max("cell")).alias("varies"),
-            F.array(*[F.covar_pop("cell", name) for name in columns]).alias("covariances"),
-        )
+        .agg(F.count("*"), F.sum(cell), *[F.sum(cell * F.col(name)) for name in columns])
     )
-    found = sorted(matrix.collect())
-    if not found:
+    found = np.array(sorted(sums.collect()))
+    if not found.size:
         return None
-    varies = np.array([row.varies for row in found])
-    covariance = np.array([row.covariances for row in found]) * np.outer(varies, varies)
-    return Moments(np.array([row.mean for row in found]), covariance)
+    n_rows = found[0, 1]
+    mean, mean_products = found[:, 2] / n_rows, found[:, 3:] / n_rows
+    covariance = mean_products - np.outer(mean, mean)
+    varies = np.diag(covariance) > _ROUNDING * mean**2
+    return Moments(mean, covariance * np.outer(varies, varies))

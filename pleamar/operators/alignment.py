@@ -48,12 +48,19 @@ def spread_cells(dates: DataFrame, catalog: Catalog) -> DataFrame:
     so a date's combinations never have to fit in memory.
     """
     kept = [name for name in dates.columns if name != "cells"]
+    unzipped = dates.select(
+        "*",
+        F.col("cells.ordinal").alias("ordinals"),
+        (F.size("cells") == n_series_present()).alias("undisputed"),
+    )
+    # Nearly every date has one value per series, which a lookup finds far faster than a filter.
     offers = [
-        f"filter(cells, cell -> cell.ordinal = {ordinal}).valor AS `{name}`"
+        f"if(undisputed, array(get(cells, int(array_position(ordinals, {ordinal})) - 1).valor), "
+        f"filter(cells, cell -> cell.ordinal = {ordinal}).valor) AS `{name}`"
         for ordinal, name in enumerate(catalog.names, start=1)
     ]
     choices = [f"explode_outer(`{name}`) AS `{name}`" for name in catalog.names]
-    return dates.selectExpr(*kept, *offers).selectExpr(*kept, *choices)
+    return unzipped.selectExpr(*kept, *offers).selectExpr(*kept, *choices)
 
 
 def align_series(observations: DataFrame, catalog: Catalog) -> DataFrame:

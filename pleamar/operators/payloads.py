@@ -1,18 +1,12 @@
-"""From raw JSON responses to typed observations.
-
-A good body is an array of objects that use exactly two field names between them. What they are
-called does not matter: the name seen first holds the dates and the other one the numbers. Each body
-is checked and converted inside its own row, so decoding needs no shuffle.
-"""
+"""From raw JSON responses to typed observations."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pleamar.catalog import Catalog
-from pleamar.functions.dates import parse_date
-from pleamar.functions.values import parse_decimal
+from pleamar.functions.json_body import decode_body
 from pleamar.operators.reshape import with_computed
 from pleamar.schemas import RUN
 
@@ -21,9 +15,6 @@ RUN_RESPONSES = (
     "records array<struct<fecha: date, valor: double>>"
 )
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of the response body"
-
 
 def each_response_once(payloads: DataFrame) -> DataFrame:
     """Drop redeliveries: rows with the same ``payload_id`` are copies."""
@@ -37,43 +28,9 @@ def catalog_responses(payloads: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def decode_bodies(payloads: DataFrame) -> DataFrame:
-    """Add ``records``, the body's ``(fecha, valor)`` pairs, or else the ``reason`` it has none.
-
-    The reason is the first that applies of ``not_records``, ``field_count``, ``bad_date`` and
-    ``bad_value``. A null or absent field is not a fault; it becomes null.
-    """
-    objects, names, texts, records = map(F.col, ["objects", "names", "texts", "records"])
-
-    def texts_of(record: Column) -> Column:
-        date, number = (_field(record, F.get(names, place)) for place in (0, 1))
-        return F.struct(date.alias("fecha"), number.alias("valor"))
-
-    def typed(text: Column) -> Column:
-        return F.struct(
-            parse_date(text.fecha).alias("fecha"), parse_decimal(text.valor).alias("valor")
-        )
-
-    def any_unreadable(field: str) -> Column:
-        return F.size(F.array_compact(texts[field])) > F.size(F.array_compact(records[field]))
-
-    reason = (
-        F.when(objects.isNull() | F.exists(objects, F.isnull), "not_records")
-        .when(F.size(names) != 2, "field_count")
-        .when(any_unreadable("fecha"), "bad_date")
-        .when(any_unreadable("valor"), "bad_value")
-    )
-    steps = {
-        "objects": _json_objects(F.col("body")),
-        "names": F.array_distinct(F.flatten(F.transform(objects, F.map_keys))),
-        "texts": F.transform(objects, texts_of),
-        "records": F.transform(texts, typed),
-        "reason": reason,
-    }
-    decoded = payloads
-    for name, value in steps.items():
-        decoded = with_computed(decoded, name, value)
-    good_records = F.when(F.isnull("reason"), records).alias("records")
-    return decoded.select(*payloads.columns, "reason", good_records)
+    """Add the ``reason`` why each body is bad, or else its ``records``. This needs no shuffle."""
+    decoded = with_computed(payloads, "decoded", decode_body(F.col("body")))
+    return decoded.select(*payloads.columns, "decoded.*")
 
 
 def explode_records(decoded: DataFrame, *kept: str) -> DataFrame:
@@ -125,23 +82,3 @@ def check_runs(responses: DataFrame, catalog: Catalog) -> DataFrame:
     return per_run.select(
         *RUN, failed.alias("failed"), "serie", F.when(failed, reason).alias("reason")
     )
-
-
-def _json_objects(body: Column) -> Column:
-    """The body as an array of text maps; null unless all of it is one JSON array of objects.
-
-    Spark stops reading after the first JSON value and would accept anything behind it. The body is
-    therefore read as the first of two elements, and counts only if the second is reached intact.
-    """
-    wrapped = F.concat(F.lit("["), body, F.lit(f',[{{"{_END_MARK}":""}}]]'))
-    parsed = F.array(F.from_json(wrapped, "array<array<map<string,string>>>", _STRICT_JSON))
-    whole = F.filter(
-        parsed, lambda pair: (F.size(pair) == 2) & (F.get(F.get(pair, 1), 0)[_END_MARK] == "")
-    )
-    return F.get(F.get(whole, 0), 0)
-
-
-def _field(record: Column, name: Column) -> Column:
-    """A field's text. Where an object repeats a name, the last one counts, as usual in JSON."""
-    entries = F.filter(F.map_entries(record), lambda entry: entry.key == name)
-    return F.try_element_at(entries, F.lit(-1)).value

@@ -23,7 +23,6 @@ def download_runs(
     catalog: Catalog,
     landing: ParquetTable,
     settings: ApiSettings,
-    retry_seconds: float = 60.0,
 ) -> DataFrame:
     """Land a good response per series for each of ``runs``, and return all of their responses.
 
@@ -41,7 +40,7 @@ def download_runs(
         if not due.n_rows:
             break
         if turn:
-            time.sleep(retry_seconds)
+            time.sleep(settings.retry_seconds)
         # Waiting on the network is the cost here, so the runs are spread whatever their size.
         n_tasks = min(due.n_rows, runs.sparkSession.sparkContext.defaultParallelism)
         requests = endpoint_requests(due.rows.repartition(n_tasks, *RUN), catalog)

@@ -63,6 +63,7 @@ class ApiSettings:
     transport: Transport = http_get
     timeout_seconds: float = 30.0
     pause_seconds: float = 1.0
+    retry_seconds: float = 60.0
 
 
 def endpoint_requests(feeds: DataFrame, catalog: Catalog) -> DataFrame:

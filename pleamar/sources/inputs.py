@@ -66,11 +66,11 @@ class Inputs:
         table.create_if_missing(starting_from=self._path("series_catalog"))
         return table
 
-    def payload_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def payload_stream(self, files_per_batch: int = 0) -> DataFrame:
         """The raw responses as a stream of arriving files."""
         return self._stream("payloads", schemas.PAYLOADS, files_per_batch)
 
-    def observation_stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def observation_stream(self, files_per_batch: int = 0) -> DataFrame:
         """The decoded records as a stream of arriving files."""
         return self._stream("observations", schemas.OBSERVATIONS, files_per_batch)
 
@@ -80,7 +80,7 @@ class Inputs:
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))
 
-    def _stream(self, table: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    def _stream(self, table: str, schema: str, files_per_batch: int) -> DataFrame:
         reader = self.spark.readStream.schema(schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

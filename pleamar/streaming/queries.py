@@ -2,7 +2,7 @@
 
 Each processes the files that have arrived and returns its table as it then stands. Called again
 with the same ``home``, it restarts from its checkpoint and reads only the files that are new.
-``files_per_batch`` limits how many of them one micro-batch takes on.
+``files_per_batch`` limits how many of them one micro-batch takes on; 0 sets no limit.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pleamar.streaming.sinks import AppendTable, KeyedTable, drain
 
 
 def daily_load_stream(
-    spark: SparkSession, data_dir: str, home: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, home: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Apply the landed snapshots in order, and return every appended row with its run.
 
@@ -34,7 +34,7 @@ def daily_load_stream(
 
 
 def stream_payload_ingest(
-    spark: SparkSession, data_dir: str, home: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, home: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Decode the landed responses into a long table, and sum up what each series has stored."""
     inputs = Inputs(spark, data_dir)
@@ -44,7 +44,7 @@ def stream_payload_ingest(
 
 
 def stream_date_completion(
-    spark: SparkSession, data_dir: str, home: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, home: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Keep a table of the dates that all series have reached, and of the series that came last."""
     inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "stream") / "date_completion"
@@ -58,7 +58,7 @@ def stream_request_quota(
     spark: SparkSession,
     data_dir: str,
     home: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 0,
     quota: int = 100,
 ) -> DataFrame:
     """Keep a table of each feed's daily requests and of what is left of its allowance."""
@@ -72,7 +72,7 @@ def stream_revision_alerts(
     spark: SparkSession,
     data_dir: str,
     home: str | None = None,
-    files_per_batch: int | None = None,
+    files_per_batch: int = 0,
     tolerance: float = 0.001,
 ) -> DataFrame:
     """Raise one alert for each arriving value that contradicts the loaded one for its date."""
@@ -85,7 +85,7 @@ def stream_revision_alerts(
 
 
 def stream_dollar_gap(
-    spark: SparkSession, data_dir: str, home: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, home: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Publish each date's exchange gap once a run has both rates, ahead of the slower series."""
     inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "stream") / "dollar_gap"

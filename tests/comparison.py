@@ -6,22 +6,20 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-TABLES = [
-    "series_catalog",
-    "feeds",
-    "load_runs",
-    "payloads",
-    "observations",
-    "staged_files",
-    "panel_target",
-    "run_log",
-]
+from pleamar.definitions import sql_definition
+from tests.made_up import SCHEMAS
+
+
+def assert_matches_definition(job, spark, data_dir: str, **parameters) -> None:
+    """Run a job and require the rows that its SQL definition gives on the same folder."""
+    actual = job(spark, data_dir, **parameters).toArrow()
+    assert_same_rows(actual, run_sql(sql_definition(job), data_dir))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over those input tables that the folder has."""
     with duckdb.connect(config={"temp_directory": ""}) as database:
-        for table in TABLES:
+        for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
