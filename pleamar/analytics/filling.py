@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pleamar.catalog import Catalog
-from pleamar.functions.values import count_true
+from pleamar.functions.wide import n_filled
 from pleamar.operators.observations import finite_observations, known_observations, latest_panel
 from pleamar.operators.points import feed_by_date
 from pleamar.operators.reshape import to_long
@@ -29,7 +29,7 @@ MONETARY_AMOUNTS = (
 def forward_fill(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """A row for every day of each feed's span, with ``n_carried`` values taken from earlier days."""
     so_far = feed_by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n_values = count_true(map(F.isnotnull, catalog.names))
+    n_values = n_filled(catalog.names)
     filled = latest_panel(known_observations(observations, catalog), catalog).select(
         "feed_id",
         F.col("fecha").alias("published"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Every series becomes a column, so a catalog is schema rather than data and has to stay small.
-MAX_SERIES = 500
+MAX_SERIES = 200
 
 _COLUMN_NAME = re.compile(r"[a-z][a-z0-9_]*")
 _KEY_COLUMNS = {"feed_id", "run_id", "fecha", "serie", "valor"}

@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,26 +36,6 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of one or more conditions."""
-    return reduce(operator.and_, conditions)
-
-
-def count_true(conditions: Iterable[Column]) -> Column:
-    """How many of a row's conditions hold. None of them may be null."""
-    return F.size(F.array_remove(F.array(*conditions), False))
-
-
-def relative_change(value: Column, previous: Column) -> Column:
-    """The change as a share of the previous magnitude; null when that is null or zero."""
-    return F.try_divide(value - previous, F.abs(previous))
-
-
 def percent_change(value: Column, previous: Column) -> Column:
     """The change in percent of the previous magnitude; null when that is null or zero."""
     return F.try_divide(100 * (value - previous), F.abs(previous))
-
-
-def clip(value: Column, bound: float) -> Column:
-    """The value limited to ``[-bound, bound]``; null stays null."""
-    return F.when(value > bound, bound).when(value < -bound, -bound).otherwise(value)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pleamar.catalog import Catalog
-from pleamar.functions.values import count_true, percent_change
+from pleamar.functions.values import percent_change
+from pleamar.functions.wide import measure_array, n_filled
 from pleamar.operators.observations import (
     finite_observations,
     known_observations,
@@ -23,8 +24,7 @@ def panel_as_of(observations: DataFrame, catalog: Catalog, moment: datetime) ->
     """The current values as they stood before a UTC moment, with ``n_series`` counting them."""
     cutoff = F.lit(moment.isoformat()).cast("timestamp_ntz")
     seen = known_observations(observations, catalog).where(F.col("fetched_at") < cutoff)
-    n_series = count_true(map(F.isnotnull, catalog.names))
-    return latest_panel(seen, catalog).withColumn("n_series", n_series)
+    return latest_panel(seen, catalog).withColumn("n_series", n_filled(catalog.names))
 
 
 def stale_cells(observations: DataFrame, catalog: Catalog, target: DataFrame) -> DataFrame:
@@ -95,9 +95,10 @@ def publication_lag(observations: DataFrame, catalog: Catalog) -> DataFrame:
         catalog,
         FEED_DATE,
         value="seen",
-        aggregate=F.min,
+        aggregate="min({0})",
     )
-    watched_from = F.min(F.array_min(F.array(*catalog.names))).over(Window.partitionBy("feed_id"))
+    earliest = F.array_min(measure_array(catalog.names))
+    watched_from = F.min(earliest).over(Window.partitionBy("feed_id"))
     watched = first_seen.withColumn("watched", F.col("fecha") >= watched_from).where("watched")
     per_series = Window.partitionBy("serie")
     histogram = (

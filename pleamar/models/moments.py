@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pleamar.functions.wide import measure_array, per_measure
+
 # Pooled models take a daily move of more than this share as this share, so that slips weigh little.
 MOVE_BOUND = 0.1
 
@@ -33,12 +35,11 @@ def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
 
     One pass aggregates a matrix row per column, and only that matrix is collected.
     """
-    cell = F.col("cell")
     sums = (
         rows.dropna(subset=list(columns))
-        .select(*columns, F.posexplode(F.array(*columns)).alias("place", "cell"))
+        .select(*columns, F.posexplode(measure_array(columns)).alias("place", "cell"))
         .groupBy("place")
-        .agg(F.count("*"), F.sum(cell), *[F.sum(cell * F.col(name)) for name in columns])
+        .agg(F.count("*"), F.sum("cell"), *per_measure("sum(cell * {0})", columns))
     )
     found = np.array(sorted(sums.collect()))
     if not found.size:

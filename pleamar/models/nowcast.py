@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pleamar.execution import ship_with_tasks
 from pleamar.functions.dates import weekdays_between
-from pleamar.functions.values import all_of
+from pleamar.functions.wide import all_filled, measure_array, per_measure
 from pleamar.models.moments import moments_of
 from pleamar.models.saved import Saved
 from pleamar.operators.points import daily_values, feed_by_date
@@ -50,15 +50,13 @@ class RandomWalk(Saved):
     @classmethod
     def fit(cls, panel: DataFrame) -> RandomWalk:
         """Learn from consecutive weekdays. With none, every series is expected to stand still."""
-        names, by_date = measures_of(panel), feed_by_date()
-
-        def step(name: str) -> Column:
-            level = F.log(F.col(name) + _OFFSETS.get(name, 0.0))
-            return (level - F.lag(level).over(by_date)).alias(name)
-
-        skipped = weekdays_between(F.lag("fecha").over(by_date), F.col("fecha")).alias("skipped")
-        steps = daily_values(panel).select(skipped, *map(step, names))
-        is_ordinary = F.array_max(F.array(*map(F.abs, names))) <= _MAX_STEP
+        names = measures_of(panel)
+        logarithms = [f"ln(`{name}` + {_OFFSETS.get(name, 0)}) AS `{name}`" for name in names]
+        skipped = weekdays_between(F.lag("fecha").over(feed_by_date()), F.col("fecha"))
+        step = "{0} - lag({0}) OVER (PARTITION BY feed_id ORDER BY fecha)"
+        levels = daily_values(panel).selectExpr(*FEED_DATE, *logarithms)
+        steps = levels.select(skipped.alias("skipped"), *per_measure(step, names))
+        is_ordinary = F.array_max(measure_array(names, "abs({0})")) <= _MAX_STEP
         moments = moments_of(steps.where(is_ordinary & (F.col("skipped") == 0)), names)
         drift, covariance = moments or (np.zeros(len(names)), np.eye(len(names)) * _MAX_STEP**2)
         return cls(names, drift.tolist(), covariance.tolist())
@@ -84,7 +82,7 @@ def provisional_rows(published: DataFrame, target: DataFrame, walk: RandomWalk)
         )
     )
     newest = F.max(F.when(F.col("is_published"), fecha)).over(feed)
-    last_complete = F.max(F.when(all_of(map(F.isnotnull, names)), fecha)).over(feed)
+    last_complete = F.max(F.when(all_filled(names), fecha)).over(feed)
     recent = (
         merged.withColumn("newest", newest)
         .where(fecha <= F.col("newest"))

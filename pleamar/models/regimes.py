@@ -13,7 +13,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pleamar.functions.values import clip
 from pleamar.models.moments import MOVE_BOUND, moments_of
 from pleamar.models.saved import Saved
 from pleamar.operators.points import as_moves, daily_values
@@ -21,9 +20,9 @@ from pleamar.operators.points import as_moves, daily_values
 FEATURES = ["drift", "volatility"]
 MIN_MOVES = 5
 
-# The grid has this many cells on each side of the mean, finest where the rows are densest.
-_GRID_RADIUS = 24
-_CELLS_PER_UNIT = 6
+# Each axis has this many cells, finest near the mean, out to sinh(edge) standard deviations.
+_GRID_CELLS = 48
+_GRID_EDGE = 4.0
 _N_STARTS = 40
 _MAX_STEPS = 50
 
@@ -86,7 +85,8 @@ def _nearest(x: Column, y: Column, centres: list[list[float]]) -> Column:
 
 
 def _best_start(points: DataFrame, k: int, random: np.random.Generator) -> list[list[float]]:
-    cell = [clip(F.round(F.asinh(axis) * _CELLS_PER_UNIT), _GRID_RADIUS) for axis in "xy"]
+    grid = [F.lit(-_GRID_EDGE), F.lit(_GRID_EDGE), F.lit(_GRID_CELLS)]
+    cell = [F.width_bucket(F.asinh(axis), *grid) for axis in "xy"]
     summary = points.groupBy(*cell).agg(F.avg("x"), F.avg("y"), F.count("*"))
     cells = np.array(sorted(summary.collect()))
     means, weights = cells[:, 2:4], cells[:, 4]

@@ -12,10 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pleamar.catalog import Catalog
-from pleamar.functions.values import all_of, is_known, known
+from pleamar.functions.values import is_known, known
+from pleamar.functions.wide import KNOWN, all_filled
 from pleamar.operators.observations import dated_observations
 from pleamar.schemas import RUN_DATE, measures_of
 
+# The analyzer takes one pass per generator in a select, and gives up after a hundred.
+_GENERATORS_PER_SELECT = 32
+
 
 def gather_cells(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per run and date, with its distinct known ``(ordinal, valor)`` pairs in ``cells``."""
@@ -59,8 +63,11 @@ def spread_cells(dates: DataFrame, catalog: Catalog) -> DataFrame:
         f"filter(cells, cell -> cell.ordinal = {ordinal}).valor) AS `{name}`"
         for ordinal, name in enumerate(catalog.names, start=1)
     ]
-    choices = [f"explode_outer(`{name}`) AS `{name}`" for name in catalog.names]
-    return unzipped.selectExpr(*kept, *offers).selectExpr(*kept, *choices)
+    wide = unzipped.selectExpr(*kept, *offers)
+    for start in range(0, len(catalog), _GENERATORS_PER_SELECT):
+        names = catalog.names[start : start + _GENERATORS_PER_SELECT]
+        wide = wide.withColumns({name: F.explode_outer(name) for name in names})
+    return wide
 
 
 def align_series(observations: DataFrame, catalog: Catalog) -> DataFrame:
@@ -89,4 +96,4 @@ def pair_series(observations: DataFrame, left: str, right: str) -> DataFrame:
 
 def is_complete(panel: DataFrame) -> Column:
     """True for the rows of a wide panel that have a date and a known value in every measure."""
-    return all_of([F.isnotnull("fecha"), *map(is_known, measures_of(panel))])
+    return F.isnotnull("fecha") & all_filled(measures_of(panel), KNOWN)

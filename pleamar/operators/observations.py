@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pleamar.catalog import Catalog
 from pleamar.functions.values import is_finite, is_known
+from pleamar.functions.wide import per_measure
 from pleamar.operators.reshape import to_wide
 from pleamar.schemas import FEED_DATE, RUN, RUN_DATE
 from pleamar.scratch import Batch, materialize
@@ -43,17 +44,12 @@ def latest_cells(observations: DataFrame, catalog: Catalog) -> DataFrame:
 
     The current value comes from the newest run that has one, and is the greatest if it has several.
     """
-
-    def newest(name: str) -> Column:
-        run_with_value = F.when(F.isnotnull(name), F.col("run_id"))
-        valor = F.max_by(name, run_with_value).alias("valor")
-        return F.struct(valor, F.max(run_with_value).alias("run_id")).alias(name)
-
-    snapshots = to_wide(observations, catalog, RUN_DATE)
-    return snapshots.groupBy(*FEED_DATE).agg(*map(newest, catalog.names))
+    run = "CASE WHEN {0} IS NOT NULL THEN run_id END"
+    newest = per_measure(f"struct(max_by({{0}}, {run}) AS valor, max({run}) AS run_id)", catalog.names)
+    return to_wide(observations, catalog, RUN_DATE).groupBy(*FEED_DATE).agg(*newest)
 
 
 def latest_panel(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """The values of :func:`latest_cells` as a wide panel, with nulls where a series has none."""
-    values = [f"`{name}`.valor AS `{name}`" for name in catalog.names]
-    return latest_cells(observations, catalog).selectExpr(*FEED_DATE, *values)
+    values = per_measure("{0}.valor", catalog.names)
+    return latest_cells(observations, catalog).select(*FEED_DATE, *values)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pleamar.functions.values import clip, finite, relative_change
+from pleamar.functions.wide import FINITE, per_measure
 from pleamar.operators.reshape import to_long
 from pleamar.schemas import FEED_DATE, POINT, SERIES, measures_of
 
@@ -29,7 +29,7 @@ def series_by_date() -> WindowSpec:
 
 def daily_values(panel: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """One wide row per feed and date, holding each measure's greatest finite value or null."""
-    greatest = [F.max(finite(F.col(name))).alias(name) for name in measures or measures_of(panel)]
+    greatest = per_measure(f"max({FINITE})", measures or measures_of(panel))
     return panel.where(F.isnotnull("fecha")).groupBy(*FEED_DATE).agg(*greatest)
 
 
@@ -38,14 +38,18 @@ def as_moves(values: DataFrame, bound: float | None = None) -> DataFrame:
 
     Changes are clipped to plus or minus ``bound``, if given, to tame slipped decimal points.
     """
-    earlier = feed_by_date().rowsBetween(Window.unboundedPreceding, -1)
     names = measures_of(values)
-    moves = values.withColumns(
-        {name: relative_change(F.col(name), F.last(name, True).over(earlier)) for name in names}
+    kept = [name for name in values.columns if name not in names]
+    previous = (
+        "last({0}, true) OVER (PARTITION BY feed_id ORDER BY fecha "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
+    pairs = values.select(*kept, *per_measure(f"struct({{0}} AS new, {previous} AS old)", names))
+    moves = pairs.select(*kept, *per_measure("try_divide({0}.new - {0}.old, abs({0}.old))", names))
     if bound is None:
         return moves
-    return moves.withColumns({name: clip(F.col(name), bound) for name in names})
+    clipped = f"if(abs({{0}}) > {bound}D, sign({{0}}) * {bound}D, {{0}})"
+    return moves.select(*kept, *per_measure(clipped, names))
 
 
 def series_points(panel: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +15,17 @@ def to_wide(
     catalog: Catalog,
     keys: Sequence[str],
     value: str = "valor",
-    aggregate: Callable[[Column], Column] = F.max,
+    aggregate: str = "max({0})",
 ) -> DataFrame:
     """One row per key with the aggregate of ``value`` for each catalog series, null if absent.
 
-    Unlike ``pivot`` this is a single hash aggregate: rows are combined before they are shuffled,
-    and what is shuffled is one wide row where there was one row per series.
+    ``aggregate`` is SQL in which ``{0}`` stands for one series' values. Unlike ``pivot`` this is a
+    single hash aggregate: rows are combined before they are shuffled, and what is shuffled is one
+    wide row where there was one row per series.
     """
-    ordinal, cell = F.col("ordinal"), F.col(value)
     columns = [
-        aggregate(F.when(ordinal == place, cell)).alias(name)
-        for place, name in enumerate(catalog.names, start=1)
+        F.expr(f"{aggregate} AS `{name}`".format(f"CASE WHEN ordinal = {ordinal} THEN {value} END"))
+        for ordinal, name in enumerate(catalog.names, start=1)
     ]
     return rows.withColumn("ordinal", catalog.ordinal_of("serie")).groupBy(*keys).agg(*columns)
 

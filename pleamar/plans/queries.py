@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pleamar.catalog import STANDARD_MEASURES
 from pleamar.execution import cached
 from pleamar.functions.dates import format_date
-from pleamar.functions.values import count_true, is_known
+from pleamar.functions.wide import KNOWN, n_filled
 from pleamar.operators import alignment, incremental, ordering, payloads, staged_csv
 from pleamar.operators.reporting import log_paragraphs
 from pleamar.operators.skew import salted_left_join
@@ -195,7 +195,7 @@ def date_clustered_write(spark: SparkSession, data_dir: str, home: str | None =
     return stored.groupBy("fecha").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("feed_id").alias("n_feeds"),
-        F.sum(count_true(map(is_known, table.measures))).alias("n_values"),
+        F.sum(n_filled(table.measures, KNOWN)).alias("n_values"),
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pleamar.catalog import Catalog
-from pleamar.functions.values import all_of, finite, is_known, known
+from pleamar.functions.values import finite, is_known, known
+from pleamar.functions.wide import all_filled, measure_array, n_filled
 from pleamar.operators.incremental import advance_marks, high_water_marks
 from pleamar.operators.observations import dated_observations, known_observations, newest_runs
 from pleamar.operators.reshape import to_long, to_wide
@@ -17,15 +18,14 @@ from pleamar.scratch import materialize
 def incomplete_dates(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """The dates of each run that lack a series, with the lacking ones named in catalog order."""
     values = dated_observations(observations, catalog).withColumn("valor", known("valor"))
-    missing = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in catalog.names]))
+    lacking = ", ".join(f"if(`{name}` IS NULL, '{name}', NULL)" for name in catalog.names)
     return (
         to_wide(values, catalog, RUN_DATE)
-        .where(~all_of(map(F.isnotnull, catalog.names)))
-        .withColumn("missing", missing)
+        .where(~all_filled(catalog.names))
         .select(
             *RUN_DATE,
-            F.size("missing").alias("n_missing"),
-            F.array_join("missing", ",").alias("missing_series"),
+            (len(catalog) - n_filled(catalog.names)).alias("n_missing"),
+            F.expr(f"concat_ws(',', {lacking})").alias("missing_series"),
         )
     )
 
@@ -34,7 +34,7 @@ def skipped_late_dates(observations: DataFrame, catalog: Catalog, target: DataFr
     """The unloaded dates that first became complete when the mark was already past them."""
     first_completions = (
         to_wide(known_observations(observations, catalog), catalog, RUN_DATE)
-        .where(all_of(map(F.isnotnull, catalog.names)))
+        .where(all_filled(catalog.names))
         .groupBy(*FEED_DATE)
         .agg(F.min("run_id").alias("run_id"))
     )
@@ -52,7 +52,7 @@ def stalled_series(observations: DataFrame, catalog: Catalog, max_days_behind: i
     newest = newest_runs(observations)
     snapshots = known_observations(observations, catalog).join(newest.as_lookup(), RUN, "left_semi")
     last_dates = newest.rows.join(to_wide(snapshots, catalog, RUN, value="fecha"), RUN, "left")
-    with_leader = last_dates.withColumn("leader", F.array_max(F.array(*catalog.names)))
+    with_leader = last_dates.withColumn("leader", F.array_max(measure_array(catalog.names)))
     days_behind = F.datediff("leader", "last_fecha")
     return to_long(with_leader, [*RUN, "leader"], catalog.names, value="last_fecha").select(
         *SERIES,
@@ -70,8 +70,8 @@ def conflicting_values(observations: DataFrame, catalog: Catalog) -> DataFrame:
     first pass finds the few dates with a conflict, and only their values are counted exactly.
     """
     values = known_observations(observations, catalog)
-    differs = to_wide(values, catalog, RUN_DATE, aggregate=lambda cell: F.min(cell) < F.max(cell))
-    disputed = differs.where(F.array_contains(F.array(*catalog.names), True)).select(*RUN_DATE)
+    differs = to_wide(values, catalog, RUN_DATE, aggregate="min({0}) < max({0})")
+    disputed = differs.where(F.array_contains(measure_array(catalog.names), True)).select(*RUN_DATE)
     per_series = (
         values.join(materialize(disputed, "disputed-dates").as_lookup(), RUN_DATE, "left_semi")
         .groupBy(*RUN_DATE, "serie")

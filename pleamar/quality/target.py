@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pleamar.functions.dates import weekdays_between
-from pleamar.functions.values import finite, known
+from pleamar.functions.values import finite
+from pleamar.functions.wide import KNOWN, per_measure
 from pleamar.operators.alignment import is_complete
 from pleamar.operators.reshape import to_long
 from pleamar.schemas import FEED_DATE, measures_of
@@ -56,7 +57,7 @@ def audit(target: DataFrame, load_runs: DataFrame) -> DataFrame:
 
     A negative ``days_stale`` means that a stray future date is blocking the feed's loads.
     """
-    rows = target.withColumns({name: known(name) for name in measures_of(target)})
+    rows = target.select(*FEED_DATE, *per_measure(KNOWN, measures_of(target)))
     distinct = rows.groupBy(*rows.columns).count()
     dates = distinct.groupBy(*FEED_DATE).agg(
         F.sum("count").alias("n_rows"),

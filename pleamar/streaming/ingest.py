@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pleamar.catalog import Catalog
-from pleamar.execution import cached
+from pleamar.execution import cached, run_together
 from pleamar.folders import Folder
 from pleamar.operators.payloads import (
     catalog_responses,
@@ -53,6 +55,11 @@ class PayloadIngest:
 
     def _store(self, responses: DataFrame, batch: str) -> None:
         with cached(decode_bodies(responses)) as decoded:
+            # Spark commits its state only for rows that are read, even if a replay writes nothing.
+            decoded.count()
             records = explode_records(decoded, "payload_id", *RUN, "serie", "fetched_at")
-            self.records.append(records, batch)
-            self.quarantine.append(decoded.where(F.isnotnull("reason")), batch)
+            run_together(
+                self._home.spark,
+                partial(self.records.append, records, batch),
+                partial(self.quarantine.append, decoded.where(F.isnotnull("reason")), batch),
+            )

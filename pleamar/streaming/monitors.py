@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pleamar.catalog import Catalog
-from pleamar.functions.values import all_of, is_finite, percent_change
+from pleamar.functions.values import is_finite, percent_change
+from pleamar.functions.wide import all_filled, measure_array
 from pleamar.operators.observations import finite_observations, known_observations
 from pleamar.operators.payloads import each_response_once
 from pleamar.operators.points import daily_values
@@ -34,10 +35,10 @@ def completed_dates(observations: DataFrame, catalog: Catalog) -> DataFrame:
     Of series that came last together, the one latest in the catalog is named.
     """
     values = known_observations(observations, catalog)
-    arrivals = to_wide(values, catalog, FEED_DATE, value="fetched_at", aggregate=F.min)
-    times = F.array(*reversed(catalog.names))
+    arrivals = to_wide(values, catalog, FEED_DATE, value="fetched_at", aggregate="min({0})")
+    times = measure_array(reversed(catalog.names))
     last_ordinal = len(catalog) + 1 - F.array_position(times, F.array_max(times)).cast("int")
-    return arrivals.where(all_of(map(F.isnotnull, catalog.names))).select(
+    return arrivals.where(all_filled(catalog.names)).select(
         *FEED_DATE,
         F.array_min(times).alias("first_seen_at"),
         F.array_max(times).alias("completed_at"),
@@ -70,7 +71,7 @@ def contradictions(
 
     Repeats are dropped after the comparison, so only the alerts themselves are kept as state.
     """
-    loaded = F.try_element_at(F.array(*catalog.names), catalog.ordinal_of("serie"))
+    loaded = F.try_element_at(measure_array(catalog.names), catalog.ordinal_of("serie"))
     return (
         finite_observations(observations, catalog)
         .join(daily_values(target, catalog.names), FEED_DATE)
