@@ -27,7 +27,7 @@ MONETARY_AMOUNTS = (
 
 
 def forward_fill(observations: DataFrame, catalog: Catalog) -> DataFrame:
-    """A row for every day of each feed's span, with ``n_carried`` values taken from earlier days."""
+    """A row for every day of each feed's span, with ``n_carried`` values from earlier days."""
     so_far = feed_by_date().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n_values = n_filled(catalog.names)
     filled = latest_panel(known_observations(observations, catalog), catalog).select(

@@ -51,9 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     daily = commands.add_parser(
         "daily",
         help="download and load one day",
-        epilog=f"The API token is read from {TOKEN_VARIABLE}. The target is a table in the database "
-        f"at {JDBC_URL_VARIABLE} if that is set, and otherwise Parquet under the home folder. "
-        "The exit status is 1 if any feed's run failed.",
+        epilog=f"The API token is read from {TOKEN_VARIABLE}. The target is a table in the "
+        f"database at {JDBC_URL_VARIABLE} if that is set, and otherwise Parquet under the home "
+        "folder. The exit status is 1 if any feed's run failed.",
     )
     daily.set_defaults(command=_daily)
     daily.add_argument("--data", required=True, help="folder with the feeds and the series catalog")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,6 +61,11 @@ def _weekdays_before(date: Column) -> Column:
     return 5 * whole_weeks + F.least(F.weekday(date), F.lit(5))
 
 
+def utc_moment(moment: datetime) -> Column:
+    """A UTC time as a literal without a zone; a plain literal would be read as local time."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def utc_now() -> Column:
     """The start of the query in UTC, without a zone, like every stored timestamp."""
     return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pleamar.history import revisions, versions
 from pleamar.scratch import job_home
@@ -16,13 +15,11 @@ from pleamar.sources.tables import ParquetTable
 def merge_latest_values(
     spark: SparkSession, data_dir: str, home: str | None = None, instalments: int = 2
 ) -> DataFrame:
-    """Merge all snapshots, a share of the runs at a time, into a table of current values."""
+    """Merge all snapshots, in instalments by download time, into a table of current values."""
     inputs = Inputs(spark, data_dir)
     folder = job_home(spark, home, "current-values") / "current_values"
     table = ParquetTable(folder, versions.CURRENT_VALUES)
-    instalment_no = F.pmod(F.hash("run_id"), F.lit(instalments))
-    for number in range(instalments):
-        instalment = inputs.observations().where(instalment_no == number)
+    for instalment in versions.by_download_time(inputs.observations(), instalments):
         versions.merge_current_values(instalment, inputs.catalog, table)
     return table.read()
 
@@ -31,7 +28,7 @@ def value_history(spark: SparkSession, data_dir: str, home: str | None = None) -
     """Store and return every version of every point, with the runs during which it held."""
     inputs = Inputs(spark, data_dir)
     table = ParquetTable(job_home(spark, home, "history") / "value_history", versions.VALUE_HISTORY)
-    return table.replace(versions.value_versions(inputs.observations(), inputs.catalog)).rows
+    return table.overwrite(versions.value_versions(inputs.observations(), inputs.catalog)).rows
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pleamar.catalog import Catalog
+from pleamar.functions.dates import utc_moment
 from pleamar.functions.values import percent_change
 from pleamar.functions.wide import measure_array, n_filled
 from pleamar.operators.observations import (
@@ -22,8 +23,7 @@ from pleamar.schemas import FEED_DATE, POINT
 
 def panel_as_of(observations: DataFrame, catalog: Catalog, moment: datetime) -> DataFrame:
     """The current values as they stood before a UTC moment, with ``n_series`` counting them."""
-    cutoff = F.lit(moment.isoformat()).cast("timestamp_ntz")
-    seen = known_observations(observations, catalog).where(F.col("fetched_at") < cutoff)
+    seen = known_observations(observations, catalog).where(F.col("fetched_at") < utc_moment(moment))
     return latest_panel(seen, catalog).withColumn("n_series", n_filled(catalog.names))
 
 

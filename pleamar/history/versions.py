@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pleamar.catalog import Catalog
+from pleamar.functions.dates import utc_moment
 from pleamar.operators.observations import known_observations
 from pleamar.operators.ordering import with_previous_run
 from pleamar.operators.reshape import to_long, to_wide
@@ -22,6 +25,16 @@ VALUE_HISTORY = (
 )
 
 
+def by_download_time(observations: DataFrame, n_parts: int) -> list[DataFrame]:
+    """All observations, cut into consecutive parts that cover equal spans of ``fetched_at``."""
+    first, last = observations.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    if first is None:
+        return [observations]
+    cuts = [first + (last - first) * part / n_parts for part in range(1, n_parts)]
+    before = [F.lit(False), *(F.col("fetched_at") < utc_moment(cut) for cut in cuts), F.lit(True)]
+    return [observations.where(~start & end) for start, end in pairwise(before)]
+
+
 def merge_current_values(observations: DataFrame, catalog: Catalog, table: ParquetTable) -> None:
     """Merge an instalment of observations into a table of each point's current value.
 
@@ -41,7 +54,7 @@ def merge_current_values(observations: DataFrame, catalog: Catalog, table: Parqu
             F.min("first_run_id").alias("first_run_id"),
         )
     )
-    table.replace(merged.select(*POINT, "newest.*", "first_run_id"))
+    table.overwrite(merged.select(*POINT, "newest.*", "first_run_id"))
 
 
 def value_versions(observations: DataFrame, catalog: Catalog) -> DataFrame:

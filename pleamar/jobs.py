@@ -12,7 +12,7 @@ AREAS = ("plans", "maintenance", "history", "quality", "analytics", "streaming",
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every area's ``queries`` module; each takes a session and a folder."""
+    """The public functions of the areas' ``queries`` modules, by name."""
     modules = [import_module(f"pleamar.{area}.queries") for area in AREAS]
     return {
         name: job

@@ -31,12 +31,12 @@ class BodyArchive:
         digest = F.unhex(F.sha2("body", 256)).alias("digest")
         entries = responses.select("payload_id", "feed_id", "code", digest).distinct()
         copies = (
-            self.index.replace(entries)
+            self.index.overwrite(entries)
             .rows.groupBy(*_BODY_KEY)
             .agg(F.min("payload_id").alias("stored_payload_id"), F.count("*").alias("n_identical"))
         )
         distinct = responses.select("feed_id", "code", "body").distinct().select("*", digest)
-        self.bodies.replace(distinct.join(copies, _BODY_KEY, "left"))
+        self.bodies.overwrite(distinct.join(copies, _BODY_KEY, "left"))
 
     def restore(self) -> DataFrame:
         """Every archived response with its body, its first identical response and their number."""

@@ -74,7 +74,7 @@ def panel_to_long(spark: SparkSession, data_dir: str, home: str | None = None) -
         .groupBy(*POINT, "valor")
         .agg(F.sum("count").alias("n_rows"))
     )
-    return table.replace(values.withColumn("code", catalog.code_of("serie"))).rows
+    return table.overwrite(values.withColumn("code", catalog.code_of("serie"))).rows
 
 
 def archive_distinct_bodies(

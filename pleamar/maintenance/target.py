@@ -32,7 +32,7 @@ def upsert_revisions(observations: DataFrame, catalog: Catalog, target: PanelTab
     incoming = materialize(spread_cells(labelled, catalog), "incoming-rows").rows
     kept = stored.join(incoming, FEED_DATE, "left_anti").withColumn("merge_action", F.lit("kept"))
     merged = PanelTable(target.folder, target.measures, "run_id bigint, merge_action string")
-    return merged.replace(incoming.unionByName(kept, allowMissingColumns=True)).rows
+    return merged.overwrite(incoming.unionByName(kept, allowMissingColumns=True)).rows
 
 
 def backfill_missing_dates(
@@ -67,7 +67,7 @@ def remove_repeats(target: PanelTable, quarantine: ParquetTable) -> DataFrame:
     quarantine.append(rows.where(~complete), batch=f"version-{target.version()}")
     n_copies = F.sum(F.coalesce("n_copies", F.lit(1))).alias("n_copies")
     distinct = rows.where(complete).groupBy(*FEED_DATE, *target.measures).agg(n_copies)
-    return counted.replace(distinct).rows
+    return counted.overwrite(distinct).rows
 
 
 def add_series(
@@ -86,6 +86,6 @@ def add_series(
         history = latest_panel(known_observations(observations, added), added)
         # Against a stored lookup, adaptive execution can split a date that has very many rows.
         stored_history = materialize(history, "series-history").as_lookup()
-        widened.replace(widened.read().drop(name).join(stored_history, FEED_DATE, "left"))
-        catalog_table.replace(extended.to_frame(observations.sparkSession))
+        widened.overwrite(widened.read().drop(name).join(stored_history, FEED_DATE, "left"))
+        catalog_table.overwrite(extended.to_frame(observations.sparkSession))
     return widened

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pleamar.operators.points import series_by_date
@@ -20,8 +20,6 @@ def with_differences(points: DataFrame) -> DataFrame:
 
 def forecast_next(points: DataFrame, min_points: int) -> DataFrame:
     """The least-squares fit and next value of each series with at least ``min_points``."""
-    variance = F.var_pop("x")
-    slope = F.when(variance >= MIN_VARIANCE, F.try_divide(F.covar_pop("y", "x"), variance))
     fits = (
         with_differences(points)
         .groupBy(*SERIES)
@@ -32,7 +30,7 @@ def forecast_next(points: DataFrame, min_points: int) -> DataFrame:
             F.max_by("y", "fecha").alias("last_y"),
             F.avg("x").alias("mean_x"),
             F.regr_avgy("y", "x").alias("mean_y"),
-            F.coalesce(slope, F.lit(0.0)).alias("slope"),
+            _slope(F.covar_pop("y", "x"), F.var_pop("x")).alias("slope"),
         )
         .where(F.col("n_points") >= min_points)
         .withColumn("intercept", F.col("mean_y") - F.col("slope") * F.col("mean_x"))
@@ -41,3 +39,35 @@ def forecast_next(points: DataFrame, min_points: int) -> DataFrame:
     return fits.select(
         *SERIES, "n_points", "last_fecha", "intercept", "slope", forecast.alias("forecast")
     )
+
+
+def backtest(points: DataFrame, min_points: int) -> DataFrame:
+    """Per measure, how :func:`forecast_next` would have done against forecasting no change.
+
+    Each point with at least ``min_points`` before it is forecast from those alone. Errors are
+    symmetric percentages, which stay below 200 and so are not swamped by a slipped value.
+    """
+    past = series_by_date().rowsBetween(Window.unboundedPreceding, -1)
+    slope = _slope(F.covar_pop("y", "x").over(past), F.var_pop("x").over(past))
+    expected = F.regr_avgy("y", "x").over(past) + slope * (F.col("x") - F.avg("x").over(past))
+    valor, previous = F.col("valor"), F.col("valor") - F.col("y")
+
+    def mean_error(forecast: Column) -> Column:
+        error = F.try_divide(200 * F.abs(valor - forecast), F.abs(valor) + F.abs(forecast))
+        return F.avg(F.coalesce(error, F.lit(0.0)))
+
+    return (
+        with_differences(points)
+        .withColumns({"n_past": F.count("*").over(past), "expected": expected})
+        .where(F.col("n_past") >= min_points)
+        .groupBy("serie")
+        .agg(
+            F.count("*").alias("n_forecasts"),
+            mean_error(previous + F.col("expected")).alias("model_error_pct"),
+            mean_error(previous).alias("no_change_error_pct"),
+        )
+    )
+
+
+def _slope(covariance: Column, variance: Column) -> Column:
+    return F.when(variance >= MIN_VARIANCE, F.try_divide(covariance, variance)).otherwise(0.0)

@@ -25,7 +25,7 @@ class NextMoveModel(Saved):
 
     @classmethod
     def fit(cls, examples: DataFrame) -> NextMoveModel:
-        """The least-squares fit; where features are redundant, the one with the smallest weights."""
+        """The least-squares fit; of several equally good ones, that with the least weights."""
         moments = moments_of(examples, [*FEATURES, "actual"])
         if moments is None:
             return cls(None, {})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pleamar.catalog import STANDARD_MEASURES
 from pleamar.models import nowcast, regimes, smoothing, volatility
-from pleamar.models.autoregression import forecast_next
+from pleamar.models.autoregression import backtest, forecast_next
 from pleamar.models.factors import principal_factors
 from pleamar.models.moments import MOVE_BOUND
 from pleamar.models.parallel_rate import NextMoveModel, next_move_examples
@@ -50,6 +50,11 @@ def series_forecast(spark: SparkSession, data_dir: str, min_points: int = 20) ->
     return forecast_next(series_points(Inputs(spark, data_dir).panel()), min_points)
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, min_points: int = 20) -> DataFrame:
+    """Replay the autoregressive forecast over history, to see where it beats assuming no change."""
+    return backtest(series_points(Inputs(spark, data_dir).panel()), min_points)
+
+
 def volatility_model(spark: SparkSession, data_dir: str, confidence: float = 0.99) -> DataFrame:
     """Fit GARCH(1,1) to each feed's dollar rates and stock index, and give the next day's risk."""
     points = series_points(Inputs(spark, data_dir).panel(), volatility.MARKET_MEASURES)

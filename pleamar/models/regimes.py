@@ -31,7 +31,7 @@ _TOLERANCE = 1e-3
 
 
 def monthly_features(panel: DataFrame) -> DataFrame:
-    """Mean and standard deviation of the parallel dollar's moves, per feed and well-filled month."""
+    """Mean and spread of the parallel dollar's moves, per feed and month that has enough."""
     moves = as_moves(daily_values(panel, ["dolar_paralelo"]), MOVE_BOUND)
     return (
         moves.groupBy("feed_id", F.trunc("fecha", "month").alias("month_start"))

@@ -1,4 +1,4 @@
-"""Cutting a series into stretches of steady level by optimal partitioning (Jackson et al., 2005)."""
+"""Cutting a series into steady stretches by optimal partitioning (Jackson et al., 2005)."""
 
 from __future__ import annotations
 

@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pleamar.catalog import Catalog
+from pleamar.functions.arrays import let
 from pleamar.functions.values import is_known, known
 from pleamar.functions.wide import KNOWN, all_filled
 from pleamar.operators.observations import dated_observations
+from pleamar.operators.reshape import unpack
 from pleamar.schemas import RUN_DATE, measures_of
 
-# The analyzer takes one pass per generator in a select, and gives up after a hundred.
-_GENERATORS_PER_SELECT = 32
-
 
 def gather_cells(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per run and date, with its distinct known ``(ordinal, valor)`` pairs in ``cells``."""
@@ -48,26 +47,24 @@ def complete_dates(observations: DataFrame, catalog: Catalog) -> DataFrame:
 def spread_cells(dates: DataFrame, catalog: Catalog) -> DataFrame:
     """Replace ``cells`` with one column per series, null where the series has no value.
 
-    A series with several values multiplies its date's row. The rows are generated one at a time,
-    so a date's combinations never have to fit in memory.
+    A series with several values multiplies its date's row. The combinations are numbered and built
+    one at a time, so they never have to fit in memory together.
     """
-    kept = [name for name in dates.columns if name != "cells"]
-    unzipped = dates.select(
-        "*",
-        F.col("cells.ordinal").alias("ordinals"),
-        (F.size("cells") == n_series_present()).alias("undisputed"),
+    ordinals = F.sequence(F.lit(1), F.lit(len(catalog)))
+
+    def values_of(ordinal: Column) -> Column:
+        return F.filter("cells", lambda cell: cell.ordinal == ordinal).valor
+
+    # Nearly every date has one value per series. It needs no offers, just a lookup per column.
+    offers = F.when(F.size("cells") > n_series_present(), F.transform(ordinals, values_of))
+    only_row = let(F.map_from_entries("cells"), lambda row: F.transform(ordinals, lambda n: row[n]))
+    n_rows = F.aggregate("offers", F.lit(1), lambda n, offer: n * _n_choices(offer))
+    row = F.when(F.isnull("offers"), only_row).otherwise(_combination("offers", F.col("number")))
+    numbered = dates.withColumn("offers", offers).withColumn(
+        "number", F.explode_outer(F.sequence(F.lit(0), n_rows - 1))
     )
-    # Nearly every date has one value per series, which a lookup finds far faster than a filter.
-    offers = [
-        f"if(undisputed, array(get(cells, int(array_position(ordinals, {ordinal})) - 1).valor), "
-        f"filter(cells, cell -> cell.ordinal = {ordinal}).valor) AS `{name}`"
-        for ordinal, name in enumerate(catalog.names, start=1)
-    ]
-    wide = unzipped.selectExpr(*kept, *offers)
-    for start in range(0, len(catalog), _GENERATORS_PER_SELECT):
-        names = catalog.names[start : start + _GENERATORS_PER_SELECT]
-        wide = wide.withColumns({name: F.explode_outer(name) for name in names})
-    return wide
+    kept = [name for name in dates.columns if name != "cells"]
+    return unpack(numbered, kept, row, catalog.names)
 
 
 def align_series(observations: DataFrame, catalog: Catalog) -> DataFrame:
@@ -97,3 +94,19 @@ def pair_series(observations: DataFrame, left: str, right: str) -> DataFrame:
 def is_complete(panel: DataFrame) -> Column:
     """True for the rows of a wide panel that have a date and a known value in every measure."""
     return F.isnotnull("fecha") & all_filled(measures_of(panel), KNOWN)
+
+
+def _n_choices(offer: Column) -> Column:
+    return F.greatest(F.size(offer), F.lit(1))
+
+
+def _combination(offers: Column | str, number: Column) -> Column:
+    """One value from each offer, picked by the digits of ``number`` in the offers' mixed radix."""
+
+    def pick(state: Column, offer: Column) -> Column:
+        picked = F.array_append(state.picked, F.get(offer, state.rest % _n_choices(offer)))
+        rest = (state.rest / _n_choices(offer)).cast("int")
+        return F.struct(picked.alias("picked"), rest.alias("rest"))
+
+    start = F.struct(F.array().cast("array<double>").alias("picked"), number.alias("rest"))
+    return F.aggregate(offers, start, pick).picked

@@ -24,9 +24,9 @@ def high_water_marks(target: DataFrame) -> DataFrame:
     return target.groupBy("feed_id").agg(F.max("fecha").alias("hwm"))
 
 
-def is_after_mark() -> Column:
-    """True where ``fecha`` is strictly after ``hwm``, and for every row when there is no mark."""
-    return F.isnull("hwm") | (F.col("fecha") > F.col("hwm"))
+def is_after_mark(fecha: Column | str = "fecha") -> Column:
+    """True where the date is strictly after ``hwm``, and for every row when there is no mark."""
+    return F.isnull("hwm") | (F.datediff(fecha, "hwm") > 0)
 
 
 def with_mark(rows: DataFrame, marks: Batch) -> DataFrame:
@@ -38,6 +38,14 @@ def with_mark(rows: DataFrame, marks: Batch) -> DataFrame:
     return rows.join(marks.as_lookup(), "feed_id", "left")
 
 
+def without_loaded_records(responses: DataFrame, marks: Batch) -> DataFrame:
+    """Trim from each response's ``records`` those that cannot load, if that takes no shuffle."""
+    if not marks.is_small:
+        return responses
+    later = F.filter("records", lambda record: is_after_mark(record.fecha))
+    return with_mark(responses, marks).withColumn("records", later).drop("hwm")
+
+
 def first_completions(observations: DataFrame, catalog: Catalog) -> DataFrame:
     """One row per feed and date that was ever complete: the first such ``run_id`` and its cells."""
     return (

@@ -45,8 +45,9 @@ def latest_cells(observations: DataFrame, catalog: Catalog) -> DataFrame:
     The current value comes from the newest run that has one, and is the greatest if it has several.
     """
     run = "CASE WHEN {0} IS NOT NULL THEN run_id END"
-    newest = per_measure(f"struct(max_by({{0}}, {run}) AS valor, max({run}) AS run_id)", catalog.names)
-    return to_wide(observations, catalog, RUN_DATE).groupBy(*FEED_DATE).agg(*newest)
+    newest = f"struct(max_by({{0}}, {run}) AS valor, max({run}) AS run_id)"
+    snapshots = to_wide(observations, catalog, RUN_DATE)
+    return snapshots.groupBy(*FEED_DATE).agg(*per_measure(newest, catalog.names))
 
 
 def latest_panel(observations: DataFrame, catalog: Catalog) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pleamar.scratch import materialize
@@ -47,11 +49,12 @@ def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
         }
     )
     ranges = materialize(placed, "sorted-ranges").rows
-    # One row per shuffle partition, which bounds both the window and the broadcast.
-    rows_before = F.sum("count").over(Window.orderBy("range_no")) - F.col("count")
-    shifts = ranges.groupBy("range_no").count().select("range_no", rows_before.alias("shift"))
-    row_no = (F.col("shift") + F.col("place") + 1).alias("row_no")
-    return ranges.join(F.broadcast(shifts), "range_no").select(row_no, *rows.columns)
+    # What is collected is one number per shuffle partition.
+    sizes = dict(ranges.groupBy("range_no").count().collect())
+    in_order = [sizes.get(range_no, 0) for range_no in range(max(sizes, default=0))]
+    starts = ", ".join(f"{start}L" for start in accumulate(in_order, initial=1))
+    row_no = F.expr(f"array({starts})[range_no] + place")
+    return ranges.select(row_no.alias("row_no"), *rows.columns)
 
 
 def with_previous_run(runs: DataFrame) -> DataFrame:

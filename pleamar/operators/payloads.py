@@ -34,7 +34,7 @@ def decode_bodies(payloads: DataFrame) -> DataFrame:
 
 
 def explode_records(decoded: DataFrame, *kept: str) -> DataFrame:
-    """One row per record of each good body: the kept columns, ``record_no`` from 1, and the pair."""
+    """One row per record of each good body, with the kept columns and ``record_no`` from 1."""
     numbered = decoded.select(*kept, F.posexplode("records").alias("place", "record"))
     return numbered.select(*kept, (F.col("place") + 1).alias("record_no"), "record.*")
 
@@ -65,7 +65,7 @@ def run_observations(responses: DataFrame) -> DataFrame:
 
 
 def check_runs(responses: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per run, saying whether it ``failed`` and if so on which ``serie`` and for what reason.
+    """One row per run, saying whether it ``failed`` and if so on which ``serie`` and why.
 
     The series blamed is the first in catalog order without a good body. Its ``reason`` is that
     of :func:`decode_bodies`, or ``no_response``.

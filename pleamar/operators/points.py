@@ -7,13 +7,14 @@ is 36,525 entries.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pleamar.functions.wide import FINITE, per_measure
-from pleamar.operators.reshape import to_long
+from pleamar.functions.wide import FINITE, measure_array, per_measure
+from pleamar.operators.reshape import to_long, unpack
 from pleamar.schemas import FEED_DATE, POINT, SERIES, measures_of
 
 
@@ -33,23 +34,24 @@ def daily_values(panel: DataFrame, measures: Sequence[str] | None = None) -> Dat
     return panel.where(F.isnotnull("fecha")).groupBy(*FEED_DATE).agg(*greatest)
 
 
-def as_moves(values: DataFrame, bound: float | None = None) -> DataFrame:
+def as_moves(values: DataFrame, bound: float = math.inf) -> DataFrame:
     """Turn each of the :func:`daily_values` into its relative change since the value before it.
 
     Changes are clipped to plus or minus ``bound``, if given, to tame slipped decimal points.
     """
     names = measures_of(values)
-    kept = [name for name in values.columns if name not in names]
-    previous = (
+    last_before = (
         "last({0}, true) OVER (PARTITION BY feed_id ORDER BY fecha "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    pairs = values.select(*kept, *per_measure(f"struct({{0}} AS new, {previous} AS old)", names))
-    moves = pairs.select(*kept, *per_measure("try_divide({0}.new - {0}.old, abs({0}.old))", names))
-    if bound is None:
-        return moves
-    clipped = f"if(abs({{0}}) > {bound}D, sign({{0}}) * {bound}D, {{0}})"
-    return moves.select(*kept, *per_measure(clipped, names))
+
+    def move(value: Column, previous: Column) -> Column:
+        change = F.try_divide(value - previous, F.abs(previous))
+        return F.when(F.abs(change) > bound, F.sign(change) * bound).otherwise(change)
+
+    compared = values.withColumn("previous", measure_array(names, last_before))
+    kept = [name for name in values.columns if name not in names]
+    return unpack(compared, kept, F.zip_with(measure_array(names), "previous", move), names)
 
 
 def series_points(panel: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
@@ -76,14 +78,23 @@ def series_arrays(panel: DataFrame, measures: Sequence[str] | None = None) -> Da
     )
 
 
-def number_stretches(points: DataFrame, state: Column) -> DataFrame:
-    """Add ``stretch_no``, which rises whenever ``state`` changes, and ``is_last`` for the end."""
+def number_stretches(points: DataFrame, state: Column, with_lone_points: bool = True) -> DataFrame:
+    """Add ``stretch_no``, which rises whenever ``state`` changes, and ``is_last`` for the end.
+
+    Points that are a stretch on their own can be left out before the numbering.
+    """
     by_date = series_by_date()
     marked = points.withColumns(
         {
             "is_start": ~state.eqNullSafe(F.lag(state).over(by_date)),
-            "is_last": F.lead("fecha").over(by_date).isNull(),
+            "next_state": F.lead(state).over(by_date),
         }
     )
+    if not with_lone_points:
+        marked = marked.where(~F.col("is_start") | (state == F.col("next_state")))
     so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return marked.withColumn("stretch_no", F.count_if("is_start").over(so_far)).drop("is_start")
+    return marked.select(
+        *points.columns,
+        F.count_if("is_start").over(so_far).alias("stretch_no"),
+        F.isnull("next_state").alias("is_last"),
+    )

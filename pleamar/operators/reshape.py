@@ -49,3 +49,9 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     look through a generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def unpack(rows: DataFrame, kept: Sequence[str], values: Column, names: Sequence[str]) -> DataFrame:
+    """The kept columns, followed by the elements of an array as columns with the given names."""
+    elements = [f"get(unpacked, {place}) AS `{name}`" for place, name in enumerate(names)]
+    return with_computed(rows, "unpacked", values).selectExpr(*kept, *elements)

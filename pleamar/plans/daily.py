@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,12 @@ from pleamar.catalog import Catalog
 from pleamar.execution import run_together
 from pleamar.folders import Folder
 from pleamar.functions.messages import STANDARD_WORDING, Wording
-from pleamar.operators.incremental import new_rows, run_outcomes
+from pleamar.operators.incremental import new_rows, run_outcomes, without_loaded_records
 from pleamar.operators.payloads import RUN_RESPONSES, check_runs, decode_runs, run_observations
 from pleamar.operators.reporting import address_reports, log_paragraphs, report_bodies
 from pleamar.plans.records import LoadRecords, stage_and_apply
 from pleamar.schemas import MARKS, RUN, panel_schema
+from pleamar.scratch import Batch
 from pleamar.sources.tables import ParquetTable
 from pleamar.sources.targets import Target
 
@@ -58,11 +59,16 @@ def run_daily_load(
     staged_marks = ParquetTable(stage / "marks", MARKS)
     staged_rows = ParquetTable(stage / "new_rows", panel_schema(catalog.names, RUN))
 
-    def fresh_responses() -> DataFrame:
-        return decode_runs(payloads.join(records.outcomes.read(), RUN, "left_anti"), catalog)
+    @cache
+    def marks_before(batch: str) -> Batch:
+        return staged_marks.append(target.marks(), batch)
+
+    def fresh_responses(batch: str) -> DataFrame:
+        unseen = payloads.join(records.outcomes.read(), RUN, "left_anti")
+        return without_loaded_records(decode_runs(unseen, catalog), marks_before(batch))
 
     def load(responses: DataFrame, batch: str) -> None:
-        marks = staged_marks.append(target.marks(), batch)
+        marks = marks_before(batch)
         rows = staged_rows.append(new_rows(run_observations(responses), catalog, marks), batch)
         written = target.append(rows.rows, batch)
         if written.n_rows != rows.n_rows:

@@ -11,10 +11,11 @@ from pleamar.catalog import MAX_SERIES, Catalog
 from pleamar.operators.payloads import check_runs, decode_runs
 from pleamar.schemas import RUN
 from pleamar.scratch import Batch, materialize
-from pleamar.sources.api import ApiSettings, endpoint_requests, send_requests
+from pleamar.sources.api import ApiSettings, fetch
 from pleamar.sources.tables import ParquetTable
 
-MAX_ATTEMPTS = 6
+# A payload id is made of the run, the attempt and the series, with room for this many attempts.
+_ATTEMPT_IDS = 100
 
 
 def download_runs(
@@ -27,7 +28,7 @@ def download_runs(
     """Land a good response per series for each of ``runs``, and return all of their responses.
 
     A run with a bad response asks for every series again, so that its snapshot is of one moment,
-    up to ``MAX_ATTEMPTS`` times in all. What has landed counts across calls: a run that is
+    up to ``settings.attempts`` times in all. What has landed counts across calls: a run that is
     complete or out of attempts never spends another request of its feed's allowance.
     """
     wanted = runs.select(*RUN).join(feeds.select("feed_id", "base_url"), "feed_id")
@@ -35,22 +36,19 @@ def download_runs(
     def landed() -> DataFrame:
         return landing.read().join(wanted, RUN, "left_semi")
 
-    for turn in range(MAX_ATTEMPTS):
-        due = _next_attempts(wanted, landed(), catalog)
+    for turn in range(settings.attempts):
+        due = _next_attempts(wanted, landed(), catalog, min(settings.attempts, _ATTEMPT_IDS))
         if not due.n_rows:
             break
         if turn:
             time.sleep(settings.retry_seconds)
-        # Waiting on the network is the cost here, so the runs are spread whatever their size.
-        n_tasks = min(due.n_rows, runs.sparkSession.sparkContext.defaultParallelism)
-        requests = endpoint_requests(due.rows.repartition(n_tasks, *RUN), catalog)
-        try_no = F.col("run_id") * MAX_ATTEMPTS + F.col("attempt")
-        payload_id = try_no * MAX_SERIES + catalog.ordinal_of(catalog.name_of("code"))
-        landing.append(send_requests(requests.withColumn("payload_id", payload_id), settings))
+        attempt_id = F.col("run_id") * _ATTEMPT_IDS + F.col("attempt")
+        payload_id = attempt_id * MAX_SERIES + catalog.ordinal_of(catalog.name_of("code"))
+        landing.append(fetch(due.rows, catalog, settings).withColumn("payload_id", payload_id))
     return landed()
 
 
-def _next_attempts(wanted: DataFrame, landed: DataFrame, catalog: Catalog) -> Batch:
+def _next_attempts(wanted: DataFrame, landed: DataFrame, catalog: Catalog, limit: int) -> Batch:
     """The runs that should ask now, each with the number of that ``attempt``."""
     complete = check_runs(decode_runs(landed, catalog), catalog).where("NOT failed")
     tried = landed.groupBy(*RUN).agg(F.max("attempt").alias("attempt"))
@@ -58,6 +56,6 @@ def _next_attempts(wanted: DataFrame, landed: DataFrame, catalog: Catalog) -> Ba
         wanted.join(complete, RUN, "left_anti")
         .join(tried, RUN, "left")
         .withColumn("attempt", F.coalesce("attempt", F.lit(0)) + 1)
-        .where(F.col("attempt") <= MAX_ATTEMPTS)
+        .where(F.col("attempt") <= limit)
     )
     return materialize(due, "due-runs")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Stands for a null date, which sorts after every real one.
-_UNDATED = 2**31 - 1
+# Stands for a null date, which sorts last: the day number of the year 10000.
+_UNDATED = 2_932_897
+_DAYS_PER_BLOCK = 100
 
 
 def misplaced_files(stored: DataFrame) -> DataFrame:
@@ -33,10 +34,17 @@ def misplaced_files(stored: DataFrame) -> DataFrame:
             F.bool_or("steps_back").alias("unsorted"),
         )
     )
-    # One row per file, which is no more than the listing that Spark holds to plan the scan.
-    earlier_files = Window.orderBy("first_day", "last_day").rowsBetween(Window.unboundedPreceding, -1)
-    overlaps = F.col("first_day") < F.max("last_day").over(earlier_files)
-    return ranges.withColumn("overlaps", overlaps).where("unsorted OR `overlaps`").select("file")
+    # Overlapping files share a block of days, so each block can be checked on its own.
+    first, last = (F.floor(F.col(end) / _DAYS_PER_BLOCK) for end in ("first_day", "last_day"))
+    in_order = Window.partitionBy("block").orderBy("first_day", "last_day")
+    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("block", F.explode(F.sequence(first, last)))
+        .withColumn("overlapping", F.col("first_day") < reached)
+        .where("unsorted OR overlapping")
+        .select("file")
+        .distinct()
+    )
 
 
 def require_date_order(stored: DataFrame) -> None:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +23,16 @@ from pleamar.operators.skew import salted_left_join
 from pleamar.plans import snapshots, tasks
 from pleamar.plans.daily import Mailing, run_daily_load
 from pleamar.plans.layout import require_date_order
+from pleamar.plans.live import load_day
 from pleamar.plans.records import LOG_KEY, LoadRecords
-from pleamar.schemas import FEED_DATE, PAYLOADS, QUARANTINED_PAYLOADS, RUN
+from pleamar.schemas import FEED_DATE, PAYLOADS, QUARANTINED_PAYLOADS, RUN, panel_schema
 from pleamar.scratch import job_home, materialize
-from pleamar.sources import api
-from pleamar.sources.csv_files import write_csv
+from pleamar.sources.api import ApiSettings, fetch
 from pleamar.sources.inputs import Inputs
-from pleamar.sources.tables import ParquetTable
+from pleamar.sources.tables import CsvTable, ParquetTable
 from pleamar.sources.targets import PanelTable
 from pleamar.sources.warehouse import Database, WarehouseTable, embedded_database
 
-REPLAY = api.ApiSettings(transport=api.replay, pause_seconds=0)
-
 
 def daily_load(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Load every landed run, log and report it, and return the target as it then stands."""
@@ -51,6 +50,19 @@ def daily_load_outcomes(spark: SparkSession, data_dir: str, home: str | None = N
     return run_daily_load(inputs.payloads(), inputs.catalog, target, folder).outcomes.read()
 
 
+def fetch_and_load(
+    spark: SparkSession, data_dir: str, home: str | None = None, run_date: date = date(2024, 4, 30)
+) -> DataFrame:
+    """Rehearse a live day, from the requests to the outbox, and return each feed's outcome.
+
+    Nothing leaves the cluster: the newest recorded response answers each request.
+    """
+    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "rehearsal")
+    target = inputs.open_target(folder, inputs.catalog.names)
+    settings = ApiSettings.replaying(inputs.payloads())
+    return load_day(run_date, inputs.feeds(), inputs.catalog, target, folder, settings)
+
+
 def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: the complete rows of each feed's newest snapshot that are past its mark."""
     inputs = Inputs(spark, data_dir)
@@ -68,7 +80,7 @@ def initial_load(spark: SparkSession, data_dir: str, home: str | None = None) ->
 
 
 def fetch_series(
-    spark: SparkSession, data_dir: str, home: str | None = None, settings: api.ApiSettings = REPLAY
+    spark: SparkSession, data_dir: str, home: str | None = None, settings: ApiSettings | None = None
 ) -> DataFrame:
     """Ask each feed once for each catalog series and return the answers as landed.
 
@@ -81,14 +93,9 @@ def fetch_series(
     )
     feeds = inputs.feeds().select("feed_id", "base_url")
     unasked = feeds.join(landing.read(), "feed_id", "left_anti")
-    if settings.transport is api.replay:
-        requests = api.endpoint_requests(unasked, inputs.catalog)
-        requests = api.with_recorded_answers(requests, inputs.payloads())
-    else:
-        spread = unasked.repartition(spark.sparkContext.defaultParallelism, "feed_id")
-        requests = api.endpoint_requests(spread, inputs.catalog)
+    answers = fetch(unasked, inputs.catalog, settings or ApiSettings.replaying(inputs.payloads()))
     ok = F.col("http_status").eqNullSafe(200) & F.isnotnull("body")
-    landing.append(api.send_requests(requests, settings).withColumn("ok", ok))
+    landing.append(answers.withColumn("ok", ok))
     return landing.read()
 
 
@@ -175,8 +182,8 @@ def write_run_log(spark: SparkSession, data_dir: str, home: str | None = None) -
 
 def export_panel_csv(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Export the panel as CSV and return it as read back, with each date's text beside it."""
-    panel = Inputs(spark, data_dir).panel()
-    exported = write_csv(panel, job_home(spark, home, "export") / "panel_csv")
+    table = CsvTable(job_home(spark, home, "export") / "panel_csv", panel_schema(STANDARD_MEASURES))
+    exported = table.overwrite(Inputs(spark, data_dir).panel()).rows
     fecha_text = format_date("fecha").alias("fecha_text")
     return exported.select(*FEED_DATE, fecha_text, *STANDARD_MEASURES)
 
@@ -190,7 +197,7 @@ def date_clustered_write(spark: SparkSession, data_dir: str, home: str | None =
     """Store the panel ordered by date, check its files, and count what each date holds."""
     table = PanelTable(job_home(spark, home, "clustered") / "clustered", STANDARD_MEASURES)
     table.create_if_missing()
-    stored = table.replace(Inputs(spark, data_dir).panel()).rows
+    stored = table.overwrite(Inputs(spark, data_dir).panel()).rows
     require_date_order(stored)
     return stored.groupBy("fecha").agg(
         F.count("*").alias("n_rows"),

@@ -14,15 +14,14 @@ from pleamar.folders import Folder
 from pleamar.functions import messages
 from pleamar.functions.messages import STANDARD_WORDING, Wording
 from pleamar.operators import staged_csv
-from pleamar.operators.alignment import complete_dates, spread_cells
+from pleamar.operators.alignment import build_panel
 from pleamar.operators.incremental import is_after_mark, with_mark
 from pleamar.operators.payloads import check_runs, decode_runs, run_observations
 from pleamar.operators.reporting import address_reports, log_entries, report_bodies
 from pleamar.plans.records import FILE_FAULTS, LOG_KEY, LoadRecords, stage_and_apply
-from pleamar.schemas import RUN, RUN_DATE, STAGED_FILES
+from pleamar.schemas import RUN, RUN_DATE, STAGED_FILES, panel_schema
 from pleamar.scratch import materialize
-from pleamar.sources.csv_files import write_csv
-from pleamar.sources.tables import ParquetTable
+from pleamar.sources.tables import CsvTable, ParquetTable
 from pleamar.sources.targets import Target
 
 LOADED = "loaded"
@@ -36,19 +35,20 @@ def extract_task(
     Runs without a good body for every series are recorded as failed; the others log step 1.
     """
     records = LoadRecords(home)
+    stage = CsvTable(home / "stage" / "panel_csv", panel_schema(catalog.names, RUN))
     responses = materialize(decode_runs(payloads, catalog), "responses").rows
     runs = check_runs(responses, catalog)
     # A run is one response per series, so it can be aligned and sorted within one partition.
-    dates = complete_dates(run_observations(responses.repartition(*RUN)), catalog)
-    panel = spread_cells(dates, catalog).sortWithinPartitions(*RUN_DATE)
+    observations = run_observations(responses.repartition(*RUN))
+    panel = build_panel(observations, catalog).sortWithinPartitions(*RUN_DATE)
     staged, _ = run_together(
         home.spark,
-        partial(write_csv, panel, home / "stage" / "panel_csv"),
+        partial(stage.overwrite, panel),
         partial(records.failed_runs.append_missing, runs.where("failed"), RUN),
     )
     extracted = {messages.EXTRACT_STEP: F.lit(wording.extracted)}
     records.run_log.append_missing(log_entries(runs.where("NOT failed"), extracted), LOG_KEY)
-    return staged
+    return staged.rows
 
 
 def select_task(
@@ -64,6 +64,7 @@ def select_task(
     others log step 2 with their number of new rows.
     """
     records = LoadRecords(home)
+    stage = CsvTable(home / "stage" / "new_rows_csv", panel_schema(measures, RUN))
     checked, marks = run_together(
         home.spark,
         partial(materialize, staged_csv.check_files(files, measures), "checked-files"),
@@ -74,15 +75,15 @@ def select_task(
     fresh = staged_csv.data_rows(readable, measures, [*RUN, "hwm"]).where(is_after_mark())
     staged, _ = run_together(
         home.spark,
-        partial(write_csv, fresh.drop("hwm"), home / "stage" / "new_rows_csv"),
+        partial(stage.overwrite, fresh),
         partial(records.rejected_files.append_missing, checked.rows.where(is_rejected), ["run_id"]),
     )
 
-    counted = readable.select(*RUN, "hwm").join(staged.groupBy(*RUN).count(), RUN, "left")
+    counted = readable.select(*RUN, "hwm").join(staged.rows.groupBy(*RUN).count(), RUN, "left")
     n_rows = F.coalesce("count", F.lit(0))
     message = messages.status_message(messages.load_outcome(F.col("hwm"), n_rows), n_rows, wording)
     records.run_log.append_missing(log_entries(counted, {messages.SELECT_STEP: message}), LOG_KEY)
-    return staged
+    return staged.rows
 
 
 def load_task(
@@ -101,7 +102,7 @@ def load_task(
     records = LoadRecords(home)
     status = F.col("status")
 
-    def fresh_files() -> DataFrame:
+    def fresh_files(_batch: str) -> DataFrame:
         unseen = files.join(records.file_receipts.read(), "run_id", "left_anti")
         return staged_csv.check_files(unseen, measures)
 

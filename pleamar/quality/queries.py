@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pleamar.operators.payloads import check_runs, decode_runs
 from pleamar.operators.points import series_points
 from pleamar.quality import operations, sketches, snapshots, target, values
 from pleamar.scratch import job_home
@@ -17,6 +18,12 @@ def incomplete_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.incomplete_dates(inputs.observations(), inputs.catalog)
 
 
+def blocking_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the dates that each feed loses to a single series, to weigh dropping that series."""
+    inputs = Inputs(spark, data_dir)
+    return snapshots.blocking_series(inputs.observations(), inputs.catalog)
+
+
 def skipped_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dates that will never load because they were completed behind the mark."""
     inputs = Inputs(spark, data_dir)
@@ -73,6 +80,13 @@ def endpoint_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.endpoint_reliability(Inputs(spark, data_dir).payloads())
 
 
+def failed_run_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, for each landed run that cannot load, the first series at fault and what is wrong."""
+    inputs = Inputs(spark, data_dir)
+    runs = check_runs(decode_runs(inputs.payloads(), inputs.catalog), inputs.catalog)
+    return runs.where("failed").drop("failed")
+
+
 def silent_load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the past runs that announced rows and then never logged their append."""
     inputs = Inputs(spark, data_dir)
@@ -97,5 +111,5 @@ def approx_distinct_points(
     inputs = Inputs(spark, data_dir)
     folder = job_home(spark, home, "sketches") / "point_sketches"
     daily = sketches.daily_point_sketches(inputs.observations(), inputs.catalog)
-    stored = ParquetTable(folder, sketches.DAILY_SKETCHES).replace(daily)
+    stored = ParquetTable(folder, sketches.DAILY_SKETCHES).overwrite(daily)
     return sketches.distinct_points(stored.rows)

@@ -30,6 +30,32 @@ def incomplete_dates(observations: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
+def blocking_series(observations: DataFrame, catalog: Catalog) -> DataFrame:
+    """Per feed and series, the dates that no run completes but that one would without the series.
+
+    These are the rows that the feed would gain if the series were taken out of its catalog.
+    """
+    n_missing = len(catalog) - n_filled(catalog.names)
+    first_missing = F.array_position(measure_array(catalog.names, "{0} IS NULL"), True).cast("int")
+    # A run that has the date complete gives position 0.
+    dates = (
+        to_wide(known_observations(observations, catalog), catalog, RUN_DATE)
+        .where(n_missing <= 1)
+        .groupBy(*FEED_DATE)
+        .agg(F.collect_set(first_missing).alias("ordinals"))
+        .where(~F.array_contains("ordinals", 0))
+    )
+    return (
+        dates.withColumn("ordinal", F.explode("ordinals"))
+        .groupBy("feed_id", catalog.name_at(F.col("ordinal")).alias("serie"))
+        .agg(
+            F.count("*").alias("n_dates"),
+            F.min("fecha").alias("first_fecha"),
+            F.max("fecha").alias("last_fecha"),
+        )
+    )
+
+
 def skipped_late_dates(observations: DataFrame, catalog: Catalog, target: DataFrame) -> DataFrame:
     """The unloaded dates that first became complete when the mark was already past them."""
     first_completions = (

@@ -1,5 +1,6 @@
 WITH due AS (
-    SELECT feed_id, unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS day
+    SELECT feed_id,
+        unnest(generate_series(min(run_date), max(run_date), INTERVAL 1 DAY))::DATE AS day
     FROM load_runs GROUP BY feed_id
 ),
 days AS (

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pleamar.functions.arrays import n_present
 from pleamar.operators.points import number_stretches, series_by_date
+from pleamar.operators.reshape import with_computed
 from pleamar.schemas import SERIES
 
 NEIGHBOURS = 3
@@ -18,22 +20,25 @@ def flag_spikes(points: DataFrame, tolerance: float) -> DataFrame:
     The median is taken over the point and up to three neighbours on each side, so a lasting jump
     is followed and a lone slip is not. Fewer than four points are too few to judge.
     """
-    nearby = F.collect_list("valor").over(series_by_date().rowsBetween(-NEIGHBOURS, NEIGHBOURS))
-    size, median = F.size("nearby"), F.col("local_median")
+    offsets = range(-NEIGHBOURS, NEIGHBOURS + 1)
+    nearby = F.array(*[F.lag("valor", offset).over(series_by_date()) for offset in offsets])
+    size, median = F.col("size"), F.col("local_median")
     lower, upper = (F.get("nearby", F.shiftright(place, 1)) for place in (size - 1, size))
     is_far = F.abs(F.col("valor") - median) > tolerance * F.abs(median)
     return (
-        points.withColumn("nearby", F.sort_array(nearby))
+        # Neighbours beyond either end are null, and a descending sort puts them out of the way.
+        with_computed(points.withColumn("nearby", nearby), "nearby", F.sort_array("nearby", False))
+        .withColumn("size", n_present(F.col("nearby")))
         .withColumn("local_median", lower / 2 + upper / 2)
         .withColumn("is_spike", (size >= MIN_WINDOW) & is_far)
-        .drop("nearby")
+        .drop("nearby", "size")
     )
 
 
 def frozen_stretches(points: DataFrame, min_points: int) -> DataFrame:
     """The stretches of at least ``min_points`` equal points; ``ongoing`` if nothing follows one."""
     return (
-        number_stretches(points, F.col("valor"))
+        number_stretches(points, F.col("valor"), with_lone_points=False)
         .groupBy(*SERIES, "stretch_no")
         .agg(
             F.min("fecha").alias("first_fecha"),

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,16 +49,16 @@ def materialize(rows: DataFrame, label: str) -> Batch:
     """Compute rows once into a scratch folder, which cuts their lineage."""
     spark = rows.sparkSession
     path = scratch_folder(spark, label).path
-    n_rows = write_counted(rows, path)
+    n_rows = write_counted(rows, path, format="parquet")
     return Batch(spark.read.schema(rows.schema).parquet(path), n_rows)
 
 
-def write_counted(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Write a new Parquet folder, ``_SUCCESS`` marker last, and return the rows written."""
+def write_counted(rows: DataFrame, path: str, **options: Any) -> int:
+    """Write a new folder, ``_SUCCESS`` marker last, and return the number of rows written."""
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("n_rows")).write
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(path, partitionBy=list(partition_by) or None)
+    writer.save(path, **options)
     return written.get["n_rows"]
 
 

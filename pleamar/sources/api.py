@@ -49,8 +49,8 @@ def http_get(request: Mapping[str, Any], headers: Mapping[str, str], timeout: fl
         return response.status, response.read().decode(errors="replace")
 
 
-def replay(request: Mapping[str, Any], headers: Mapping[str, str], timeout: float) -> Answer:
-    """The offline transport: the answer that :func:`with_recorded_answers` gave the request."""
+def replay(request: Mapping[str, Any], _headers: Mapping[str, str], _timeout: float) -> Answer:
+    """The offline transport: the recorded answer that was joined to the request, if any."""
     recorded = request[_RECORDED]
     return (recorded["http_status"], recorded["body"]) if recorded else (None, None)
 
@@ -63,7 +63,27 @@ class ApiSettings:
     transport: Transport = http_get
     timeout_seconds: float = 30.0
     pause_seconds: float = 1.0
+    attempts: int = 6
     retry_seconds: float = 60.0
+    recordings: DataFrame | None = None
+
+    @classmethod
+    def replaying(cls, payloads: DataFrame) -> ApiSettings:
+        """Answer each request at once with the newest response landed for its feed and code."""
+        return cls(transport=replay, pause_seconds=0, attempts=1, recordings=payloads)
+
+
+def fetch(feeds: DataFrame, catalog: Catalog, settings: ApiSettings) -> DataFrame:
+    """Ask each feed for every catalog series, one request after another.
+
+    Waiting on the network is the cost here, so the feeds are spread over all cores however few
+    bytes they are. Every action on the result asks again: write it once and work from that.
+    """
+    spread = feeds.repartition(feeds.sparkSession.sparkContext.defaultParallelism, "feed_id")
+    requests = endpoint_requests(spread, catalog)
+    if settings.recordings is not None:
+        requests = _with_recorded_answers(requests, settings.recordings)
+    return _send(requests, settings)
 
 
 def endpoint_requests(feeds: DataFrame, catalog: Catalog) -> DataFrame:
@@ -76,8 +96,7 @@ def endpoint_requests(feeds: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def with_recorded_answers(requests: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Prepare requests for :func:`replay` with the newest response landed for their endpoint."""
+def _with_recorded_answers(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     endpoint = ["feed_id", "code"]
     newest_first = Window.partitionBy(*endpoint).orderBy(F.desc("run_id"), F.desc("payload_id"))
     recorded = (
@@ -88,13 +107,8 @@ def with_recorded_answers(requests: DataFrame, payloads: DataFrame) -> DataFrame
     return requests.join(recorded.hint("merge"), endpoint, "left")
 
 
-def send_requests(requests: DataFrame, settings: ApiSettings) -> DataFrame:
-    """Send each request and add its ``http_status``, ``body`` and ``fetched_at``.
-
-    A partition sends one request at a time with a pause between them, so the number of partitions
-    sets the total rate. A request that gets no answer has nulls and does not stop the others.
-    Every action on the result asks again: write it once and work from what was written.
-    """
+def _send(requests: DataFrame, settings: ApiSettings) -> DataFrame:
+    """Add ``http_status``, ``body`` and ``fetched_at``. A request without an answer has nulls."""
     kept = requests.drop(_RECORDED).schema
     kept_names = kept.names
     headers = {"Authorization": settings.token} if settings.token else {}

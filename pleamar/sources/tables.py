@@ -1,4 +1,4 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet and CSV tables that change all at once or not at all.
 
 A mark is read from the target, so half an append that happens to hold the later dates would hide
 the earlier ones for good. Each write therefore goes to a numbered folder of its own, and readers
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property, reduce
 from typing import NamedTuple
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pleamar.folders import Folder
+from pleamar.functions.dates import ISO_DATE
 from pleamar.scratch import Batch, write_counted
 
 _DEFINITION = "_table.json"
 _APPEND = "append"
-_REPLACE = "replace"
-_WRITE_FOLDER = re.compile(rf"(\d+)-({_APPEND}|{_REPLACE})(?:-(.+))?")
+_OVERWRITE = "overwrite"
+_WRITE_FOLDER = re.compile(rf"(\d+)-({_APPEND}|{_OVERWRITE})(?:-(.+))?")
 
 
 class _Write(NamedTuple):
@@ -33,28 +35,27 @@ class _Write(NamedTuple):
     folder: str
 
 
-class ParquetTable:
+class FileTable(ABC):
     """A table with a declared schema, kept as a folder of whole writes.
 
     A write may be given a batch name. Repeating a named write changes nothing and returns what
     was stored the first time, so a job made of named writes can simply be run again after a crash.
     """
 
-    def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()):
+    def __init__(self, folder: Folder, schema: str):
         self.folder = folder
         self._ddl = schema
-        self._partition_by = list(partition_by)
 
     @cached_property
     def schema(self) -> StructType:
-        """The declared columns. Files written before a column was added read it as null."""
+        """The declared columns."""
         return StructType.fromDDL(self._ddl)
 
     def create_if_missing(self, starting_from: str | None = None) -> bool:
         """Create the table and return True, or leave an existing one alone and return False.
 
-        ``starting_from`` names existing Parquet data that becomes the first rows of the new
-        table. It is read where it lies, and is neither copied nor changed.
+        ``starting_from`` names existing files that become the first rows of the new table. They
+        are read where they lie, and are neither copied nor changed.
         """
         if self.folder.has(_DEFINITION):
             return False
@@ -67,7 +68,7 @@ class ParquetTable:
         paths = self._starting_paths()
         for write in self._finished_writes():
             path = (self.folder / write.folder).path
-            paths = [path] if write.kind == _REPLACE else [*paths, path]
+            paths = [path] if write.kind == _OVERWRITE else [*paths, path]
         return self._scan(paths)
 
     def read_batch(self, batch: str) -> DataFrame | None:
@@ -85,9 +86,9 @@ class ParquetTable:
         """Add the rows whose key the table does not have yet."""
         return self.append(rows.join(self.read(), list(key), "left_anti"))
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> Batch:
+    def overwrite(self, rows: DataFrame, batch: str | None = None) -> Batch:
         """Make these the only rows. The old ones stay in force until the new ones are whole."""
-        return self._commit(rows, _REPLACE, batch)
+        return self._commit(rows, _OVERWRITE, batch)
 
     def version(self) -> int:
         """The number of the last write that finished, 0 before the first."""
@@ -100,13 +101,17 @@ class ParquetTable:
     def unused_folders(self) -> list[str]:
         """The folders of broken and superseded writes, which a retention job may remove."""
         finished = self._finished_writes()
-        oldest = max((write.number for write in finished if write.kind == _REPLACE), default=0)
+        oldest = max((write.number for write in finished if write.kind == _OVERWRITE), default=0)
         unused = [w for w in self._writes() if w.number < oldest or w not in finished]
         return [(self.folder / write.folder).path for write in unused]
 
+    @abstractmethod
     def write_files(self, rows: DataFrame, path: str) -> int:
-        """Write one folder and return its row count. Subclasses decide the layout here."""
-        return write_counted(rows, path, self._partition_by)
+        """Write one new folder and return its row count."""
+
+    @abstractmethod
+    def read_files(self, paths: list[str]) -> DataFrame:
+        """Read one or more folders with the declared schema."""
 
     def _commit(self, rows: DataFrame, kind: str, batch: str | None) -> Batch:
         if batch and (stored := self.read_batch(batch)) is not None:
@@ -133,14 +138,48 @@ class ParquetTable:
         return [starting_from] if starting_from else []
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        spark = self.folder.spark
-        if not paths:
-            return no_rows(spark, self.schema)
+        return self.read_files(paths) if paths else no_rows(self.folder.spark, self.schema)
+
+
+class ParquetTable(FileTable):
+    """A table in Parquet. Files written before a column was declared read it as null."""
+
+    def __init__(self, folder: Folder, schema: str, partition_by: Sequence[str] = ()):
+        super().__init__(folder, schema)
+        self._partition_by = list(partition_by) or None
+
+    def write_files(self, rows: DataFrame, path: str) -> int:
+        """Write one folder, with a subfolder per partition value if the table has any."""
+        return write_counted(rows, path, format="parquet", partitionBy=self._partition_by)
+
+    def read_files(self, paths: list[str]) -> DataFrame:
+        """Scan the folders; filters on a partition column skip whole subfolders."""
+        reader = self.folder.spark.read.schema(self.schema)
         if not self._partition_by:
-            return spark.read.schema(self.schema).parquet(*paths)
+            return reader.parquet(*paths)
         # Spark discovers partitions under one root at a time.
-        scans = [spark.read.schema(self.schema).parquet(path) for path in paths]
-        return reduce(DataFrame.unionByName, scans).select(*self.schema.names)
+        return reduce(DataFrame.unionByName, map(reader.parquet, paths)).select(*self.schema.names)
+
+
+class CsvTable(FileTable):
+    """A table in comma-separated files with headers, which gives back exactly what was written."""
+
+    def write_files(self, rows: DataFrame, path: str) -> int:
+        """Write doubles with every digit, and null as an empty field, apart from NaN."""
+        return write_counted(rows, path, format="csv", header=True, dateFormat=ISO_DATE)
+
+    def read_files(self, paths: list[str]) -> DataFrame:
+        """Scan the folders, failing on a header or a line that does not fit the schema."""
+        return self.folder.spark.read.csv(
+            paths,
+            schema=self.schema,
+            header=True,
+            enforceSchema=False,
+            mode="FAILFAST",
+            dateFormat=ISO_DATE,
+            positiveInf="Infinity",
+            negativeInf="-Infinity",
+        )
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

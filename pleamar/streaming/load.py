@@ -55,11 +55,12 @@ class SnapshotStream:
             partial(self._find_holds, arrived, batch),
             partial(self._marks.append, self._target.marks(), batch),
         )
-        backlog = arrived.unionByName(self.waiting.read()).join(holds.as_lookup(), "feed_id", "left")
+        unapplied = arrived.unionByName(self.waiting.read())
+        backlog = unapplied.join(holds.as_lookup(), "feed_id", "left")
         is_held = F.coalesce(F.col("run_id") >= F.col("held_from"), F.lit(False))
         rows = self.appended.append(new_rows(backlog.where(~is_held), self._catalog, marks), batch)
         self._target.append(rows.rows, batch)
-        self.waiting.replace(backlog.where(is_held) if holds.n_rows else backlog.limit(0), batch)
+        self.waiting.overwrite(backlog.where(is_held) if holds.n_rows else backlog.limit(0), batch)
 
     def _find_holds(self, arrived: DataFrame, batch: str) -> Batch:
         """For each feed with an unfinished or unannounced snapshot, the first such run."""

@@ -71,12 +71,19 @@ def contradictions(
 
     Repeats are dropped after the comparison, so only the alerts themselves are kept as state.
     """
-    loaded = F.try_element_at(measure_array(catalog.names), catalog.ordinal_of("serie"))
+    arriving = finite_observations(observations, catalog).select(
+        *FEED_DATE, catalog.ordinal_of("serie").alias("ordinal"), "valor"
+    )
+    loaded = daily_values(target, catalog.names).select(
+        *FEED_DATE, measure_array(catalog.names).alias("cells")
+    )
     return (
-        finite_observations(observations, catalog)
-        .join(daily_values(target, catalog.names), FEED_DATE)
-        .select(*POINT, "valor", loaded.alias("loaded_valor"))
+        # The loaded side is one row per feed and date; hashing it spares sorting the stream.
+        arriving.join(loaded.hint("shuffle_hash"), FEED_DATE)
+        .withColumn("loaded_valor", F.try_element_at("cells", "ordinal"))
         .where(F.abs(F.col("valor") - F.col("loaded_valor")) > tolerance * F.abs("loaded_valor"))
+        .withColumn("serie", catalog.name_at(F.col("ordinal")))
+        .select(*POINT, "valor", "loaded_valor")
         .distinct()
     )
 

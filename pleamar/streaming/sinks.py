@@ -77,7 +77,7 @@ class KeyedTable:
 
     def compact(self) -> None:
         """Forget superseded rows, to keep reads fast. Call it while the stream is stopped."""
-        self._changes.replace(self._current())
+        self._changes.overwrite(self._current())
 
     def _current(self) -> DataFrame:
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("batch_id"))

@@ -96,8 +96,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (9, "sin datos", "https://nueve.example", "a@nueve.example", None, ""),
         ],
         "load_runs": [
-            (run_id, chance.choice(_FEEDS), march(chance.choice([-70, -1, 0, 1, 2, 65])), NOON, kind)
-            for run_id, kind in enumerate(["scheduled", "manual", "Manual"] * 8)
+            (n, chance.choice(_FEEDS), march(chance.choice([-70, -1, 0, 1, 2, 65])), NOON, kind)
+            for n, kind in enumerate(["scheduled", "manual", "Manual"] * 8)
         ],
         "payloads": _payloads(chance),
         "observations": _observations(chance),
@@ -207,7 +207,8 @@ def _staged_files(chance: random.Random) -> list[tuple]:
         "fecha,fecha\n2024-03-20,2024-03-20",
         "fecha,Merval\n2024-03-20,x",
         "fecha,\n2024-03-20,",
-        "merval,fecha\nNaN,2024-13-01\n1,2024-02-30\n 1,\n1d,\n1\n1,,\n \nmerval,fecha\n1,2024-03-1\r",
+        "merval,fecha\nNaN,2024-13-01\n1,2024-02-30\n 1,\n1d,\n"
+        "1\n1,,\n \nmerval,fecha\n1,2024-03-1\r",
     ]
     files = [(feed_id, text) for feed_id in _FEEDS for text in texts]
     chance.shuffle(files)

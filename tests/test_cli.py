@@ -17,7 +17,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_a_job_runs_with_typed_parameters(spark, sample_dir, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["run", "rolling_statistics", "--data", sample_dir, "--output", output, "--set=days=2"])
+    options = ["--data", sample_dir, "--output", output, "--set", "days=2"]
+    cli.main(["run", "rolling_statistics", *options])
     assert set(pq.read_table(output)["n_points"].to_pylist()) == {1, 2}
 
 

@@ -12,11 +12,10 @@ import pytest
 
 from pleamar.execution import ship_with_tasks
 from pleamar.plans import queries
-from pleamar.plans.download import MAX_ATTEMPTS
 from pleamar.plans.live import load_day, open_runs
 from pleamar.plans.records import LoadRecords
 from pleamar.schemas import FEEDS, LOAD_RUNS
-from pleamar.sources.api import ApiSettings, endpoint_requests, http_get, send_requests
+from pleamar.sources.api import ApiSettings, fetch, http_get
 from pleamar.sources.tables import ParquetTable
 from pleamar.sources.targets import PanelTable
 from tests.made_up import ABC, frame, march, tuples
@@ -39,7 +38,7 @@ def echo(request, headers, timeout):
 
 def test_requests_carry_the_token_and_fail_one_at_a_time(spark, capsys):
     settings = ApiSettings(TOKEN, echo, timeout_seconds=7, pause_seconds=0.2)
-    answers = send_requests(endpoint_requests(feeds_at(spark, "uno"), ABC), settings)
+    answers = fetch(feeds_at(spark, "uno"), ABC, settings)
     first, second, third = answers.collect()
     assert json.loads(first.body) == ["https://uno.example/code_a", True, 7]
     assert (second.http_status, second.body, third.http_status) == (None, None, 200)
@@ -88,7 +87,7 @@ def test_a_live_day_retries_bad_runs_and_asks_nothing_twice(spark, home, tmp_pat
     assert tuples(target.read()) == [(0, march(6), 1.0, 1.0, 1.0), (1, march(6), 2.0, 2.0, 2.0)]
     assert LoadRecords(home).outbox.read().count() == 2
     n_calls = Counter(call.stem for call in calls.iterdir())
-    assert n_calls == {"good": 3, "flaky": 6, "down": 3 * MAX_ATTEMPTS}
+    assert n_calls == {"good": 3, "flaky": 6, "down": 3 * 6}
 
 
 def test_later_days_get_higher_run_ids(spark, home):

@@ -93,8 +93,10 @@ def cheapest_cutting(values: np.ndarray) -> float:
 
 def test_factors_are_the_eigenvectors_of_the_correlations(spark, sample_dir, awkward_dir):
     for data_dir in (sample_dir, awkward_dir):
-        strengths, directions = np.linalg.eigh(pd.DataFrame(clipped_moves(data_dir)).dropna().corr())
-        factors = queries.panel_factors(spark, data_dir).toPandas().set_index(["component", "serie"])
+        moves = pd.DataFrame(clipped_moves(data_dir)).dropna()
+        strengths, directions = np.linalg.eigh(moves.corr())
+        loadings = queries.panel_factors(spark, data_dir).toPandas()
+        factors = loadings.set_index(["component", "serie"])
         assert len(factors) == 3 * len(MEASURES)
         for component in (1, 2, 3):
             found, expected = factors.loc[component].loc[MEASURES], directions[:, -component]
@@ -109,7 +111,7 @@ def test_a_constant_measure_leaves_no_factors(spark, tmp_path):
     assert queries.panel_factors(spark, write_folder(tmp_path, panel_target=rows)).isEmpty()
 
 
-def test_next_moves_are_predicted_by_least_squares_on_the_past(spark, sample_dir, awkward_dir, home):
+def test_next_moves_follow_a_least_squares_fit_of_the_past(spark, sample_dir, awkward_dir, home):
     for data_dir in (sample_dir, awkward_dir):
         moves = clipped_moves(data_dir)
         quotes = moves["dolar_paralelo"].to_frame("actual")

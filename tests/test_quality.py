@@ -16,13 +16,15 @@ def test_quantile_estimates_are_values_of_nearly_the_right_rank(
     spark, larger_sample_dir, awkward_dir
 ):
     exact_sql = f"""
-        SELECT serie, date_trunc('month', fecha)::DATE AS month, list(valor ORDER BY valor) AS sorted
+        SELECT serie, date_trunc('month', fecha)::DATE AS month,
+            list(valor ORDER BY valor) AS sorted
         FROM {CATALOG_ROWS} AND isfinite(valor) GROUP BY ALL ORDER BY serie, month"""
     for data_dir in (larger_sample_dir, awkward_dir):
         exact = run_sql(exact_sql, data_dir).to_pylist()
         estimated = tuples(queries.approx_value_quantiles(spark, data_dir))
         for (serie, month, n_values, *estimates), group in zip(estimated, exact, strict=True):
-            assert (serie, month, n_values) == (group["serie"], group["month"], len(group["sorted"]))
+            assert (serie, month) == (group["serie"], group["month"])
+            assert n_values == len(group["sorted"])
             assert estimates == sorted(estimates)
             for share, estimate in zip((0.01, 0.5, 0.99), estimates):
                 places = np.flatnonzero(np.array(group["sorted"]) == estimate) + 1
@@ -43,10 +45,10 @@ def test_distinct_point_estimates_are_close(spark, larger_sample_dir, awkward_di
 
 
 def test_a_row_count_beyond_64_bits_is_null_unless_a_series_is_missing(spark):
-    shapes = {1: (STANDARD_MEASURES, 11), 2: (STANDARD_MEASURES, 12), 3: (STANDARD_MEASURES[1:], 20)}
+    shapes = [(STANDARD_MEASURES, 11), (STANDARD_MEASURES, 12), (STANDARD_MEASURES[1:], 20)]
     rows = [
         (1, 1, name, march(day), float(value), NOON)
-        for day, (names, n_values) in shapes.items()
+        for day, (names, n_values) in enumerate(shapes, start=1)
         for name in names
         for value in range(n_values)
     ]

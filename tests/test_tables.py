@@ -12,13 +12,13 @@ from pleamar.operators.ordering import sort_into_ranges, with_previous_run
 from pleamar.plans import queries
 from pleamar.plans.layout import misplaced_files, require_date_order
 from pleamar.scratch import SHARED_FOLDER_SETTING, materialize
-from pleamar.sources.csv_files import read_csv, write_csv
 from pleamar.sources.inputs import Inputs
-from pleamar.sources.tables import ParquetTable
+from pleamar.sources.tables import CsvTable, ParquetTable
 from tests.comparison import assert_same_rows
 from tests.made_up import arrow_table, frame, march, tuples
 
 SCHEMA = "id bigint, label string"
+DATED = "fecha date, a double"
 
 
 @pytest.fixture
@@ -47,12 +47,12 @@ def test_a_table_can_start_from_existing_data_without_touching_it(spark, table,
     assert not table.create_if_missing()
     table.append(labelled(spark, "new"))
     assert tuples(ParquetTable(table.folder, SCHEMA).read()) == [(0, "new"), (5, "old")]
-    table.replace(labelled(spark, "only"))
+    table.overwrite(labelled(spark, "only"))
     assert tuples(table.read()) == [(0, "only")]
     assert pq.read_table(origin).num_rows == 1
 
 
-@pytest.mark.parametrize("write", [ParquetTable.append, ParquetTable.replace])
+@pytest.mark.parametrize("write", [ParquetTable.append, ParquetTable.overwrite])
 def test_a_broken_write_raises_and_changes_nothing(spark, table, write):
     table.append(labelled(spark, "kept"))
     with pytest.raises(PySparkException):
@@ -63,7 +63,7 @@ def test_a_broken_write_raises_and_changes_nothing(spark, table, write):
 
 def test_files_without_the_success_marker_are_not_rows(spark, table):
     table.append(labelled(spark, "superseded"))
-    table.replace(labelled(spark, "kept"))
+    table.overwrite(labelled(spark, "kept"))
     table.append(labelled(spark, "torn"))
     Path(table.folder.path, "00000003-append", "_SUCCESS").unlink()
     assert tuples(table.read()) == [(0, "kept")]
@@ -95,8 +95,10 @@ def test_scratch_data_goes_to_the_shared_folder(spark, tmp_path):
 
 def test_csv_is_overwritten_and_keeps_every_digit(spark, home):
     rows = [(date(1, 1, 1), 5e-324), (date(1582, 10, 10), 0.1 + 0.2), (march(1), 1.7976931e308)]
-    write_csv(frame(spark, "fecha date, a double", [(march(9), 9.0)]), home)
-    assert tuples(write_csv(frame(spark, "fecha date, a double", rows), home)) == rows
+    table = CsvTable(home, DATED)
+    table.overwrite(frame(spark, DATED, [(march(9), 9.0)]))
+    table.overwrite(frame(spark, DATED, rows))
+    assert tuples(table.read()) == rows
 
 
 # Malformed files, made up for the test.
@@ -104,7 +106,7 @@ def test_csv_is_overwritten_and_keeps_every_digit(spark, home):
 def test_csv_that_does_not_fit_is_an_error(home, text):
     home.write_text("part.csv", text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(home, "fecha date, a double").collect()
+        CsvTable(home, DATED).read_files([home.path]).collect()
 
 
 def test_rows_are_numbered_in_date_order(spark, awkward_dir):
