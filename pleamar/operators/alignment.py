@@ -17,6 +17,7 @@ from pleamar.functions.values import is_known, known
 from pleamar.functions.wide import KNOWN, all_filled
 from pleamar.operators.observations import dated_observations
 from pleamar.operators.reshape import unpack
+from pleamar.operators.skew import repeat_rows
 from pleamar.schemas import RUN_DATE, measures_of
 
 
@@ -80,15 +81,22 @@ def build_panel(observations: DataFrame, catalog: Catalog) -> DataFrame:
 def pair_series(observations: DataFrame, left: str, right: str) -> DataFrame:
     """Two series of each snapshot side by side, by a full outer join on the date.
 
-    Repeats multiply as in any join, and undated rows pair up with each other.
+    Repeats multiply as in any join, and undated rows pair up with each other. Spark cannot split
+    a hot key of a full join, so copies go through it as one counted row.
     """
 
     def side(name: str) -> DataFrame:
         # Structs with a null field are equal to one another, unlike the nulls themselves.
-        key = F.struct(*RUN_DATE).alias("key")
-        return observations.where(F.col("serie") == name).select(key, known("valor").alias(name))
-
-    return side(left).join(side(right), "key", "full").select("key.*", left, right)
+        return (
+            observations.where(F.col("serie") == name)
+            .groupBy(*RUN_DATE, known("valor").alias(name))
+            .count()
+            .select(F.struct(*RUN_DATE).alias("key"), name, F.col("count").alias(f"n_{name}"))
+        )
+
+    pairs = side(left).join(side(right), "key", "full").select("key.*", "*")
+    n_left, n_right = (F.coalesce(f"n_{name}", F.lit(1)) for name in (left, right))
+    return repeat_rows(pairs, n_left * n_right, [*RUN_DATE, left, right])
 
 
 def is_complete(panel: DataFrame) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pleamar.catalog import Catalog
 from pleamar.functions.json_body import decode_body
 from pleamar.operators.reshape import with_computed
+from pleamar.operators.skew import thin_copies
 from pleamar.schemas import RUN
 
 RUN_RESPONSES = (
@@ -18,7 +19,8 @@ RUN_RESPONSES = (
 
 def each_response_once(payloads: DataFrame) -> DataFrame:
     """Drop redeliveries: rows with the same ``payload_id`` are copies."""
-    return payloads.dropDuplicates(["payload_id"])
+    key = ["payload_id"]
+    return (thin_copies(payloads, key) if payloads.isStreaming else payloads).dropDuplicates(key)
 
 
 def catalog_responses(payloads: DataFrame, catalog: Catalog) -> DataFrame:

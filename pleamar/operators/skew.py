@@ -1,11 +1,16 @@
-"""A join for keys of which one may hold a large share of all rows."""
+"""Steps for data in which one key, or one group of copies, holds a large share of all rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
+COPIES_PER_CHUNK = 10_000
 
 
 def salted_left_join(
@@ -21,3 +26,35 @@ def salted_left_join(
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     # Size estimates ignore the repetition, so the planner must not broadcast on the basis of them.
     return salted.join(repeated.hint("merge"), [key, "salt"], "left").drop("salt")
+
+
+def repeat_rows(rows: DataFrame, n_copies: Column, columns: Sequence[str]) -> DataFrame:
+    """``n_copies`` of the given columns for each row, which undoes counting the copies.
+
+    A large count is cut into chunks that are dealt out to different tasks before they are expanded.
+    """
+    chunk_starts = F.sequence(F.lit(0), n_copies - 1, F.lit(COPIES_PER_CHUNK))
+    chunk_size = F.least(F.col("n_copies") - F.col("start"), F.lit(COPIES_PER_CHUNK)).cast("int")
+    return (
+        rows.select(*columns, n_copies.alias("n_copies"), F.explode(chunk_starts).alias("start"))
+        .repartition(*columns, "start")
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), chunk_size)))
+        .select(*columns)
+    )
+
+
+def thin_copies(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Drop the rows whose key, by default the whole row, occurs earlier in the same Arrow batch.
+
+    On a table, Spark combines copies before it shuffles them. On a stream it does not, and would
+    send every copy to the one task that holds the key's state. This is that missing first step.
+    """
+    names = list(key or stream.columns)
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.table(batch.select(names)).append_column("place", [np.arange(len(batch))])
+            firsts = keys.group_by(names, use_threads=False).aggregate([("place", "min")])
+            yield batch.take(firsts["place_min"].to_numpy())
+
+    return stream.mapInArrow(first_of_each, stream.schema)

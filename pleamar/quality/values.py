@@ -38,7 +38,7 @@ def flag_spikes(points: DataFrame, tolerance: float) -> DataFrame:
 def frozen_stretches(points: DataFrame, min_points: int) -> DataFrame:
     """The stretches of at least ``min_points`` equal points; ``ongoing`` if nothing follows one."""
     return (
-        number_stretches(points, F.col("valor"), with_lone_points=False)
+        number_stretches(points, F.col("valor"), with_lone_points=min_points < 2)
         .groupBy(*SERIES, "stretch_no")
         .agg(
             F.min("fecha").alias("first_fecha"),

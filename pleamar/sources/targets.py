@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pleamar.folders import Folder
 from pleamar.operators.incremental import high_water_marks
 from pleamar.operators.ordering import cluster_by_date
 from pleamar.schemas import panel_schema
-from pleamar.scratch import Batch
-from pleamar.sources.tables import ParquetTable
+from pleamar.scratch import Batch, materialize
+from pleamar.sources.tables import ParquetTable, conform
 
 
 class Target(Protocol):
-    """What a load needs from its target, whether that is Parquet or a warehouse table."""
+    """What a load needs from its target, wherever that is stored."""
 
     def create_if_missing(self) -> bool:
         """Create the table unless it exists, and say whether it was created."""
@@ -45,3 +47,47 @@ class PanelTable(ParquetTable):
     def write_files(self, rows: DataFrame, path: str) -> int:
         """Write files that each hold one range of dates, in order."""
         return super().write_files(cluster_by_date(rows), path)
+
+
+class MetastoreTable:
+    """A panel as a table of Spark's own catalog, which any SQL user can query by name.
+
+    Each row also records the ``batch`` that added it, so repeating a named append adds just what
+    is still missing. An unnamed append is all or nothing only with a transactional ``provider``.
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, measures: Sequence[str], provider: str = "parquet"
+    ):
+        self._spark, self._name, self._provider = spark, name, provider
+        self._schema = StructType.fromDDL(panel_schema(measures))
+
+    def create_if_missing(self) -> bool:
+        """Create the table and return True, or leave an existing one alone and return False."""
+        if self._spark.catalog.tableExists(self._name):
+            return False
+        schema = StructType(list(self._schema)).add("batch", "string")
+        self._spark.catalog.createTable(self._name, source=self._provider, schema=schema)
+        return True
+
+    def marks(self) -> DataFrame:
+        """Each feed's latest loaded date, from a scan of two columns."""
+        return high_water_marks(self.read())
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> Batch:
+        """Add rows by column name, in date order."""
+        # The rows may be derived from this table, and must not change once it does.
+        fixed = materialize(conform(rows, self._schema), "table-batch")
+        missing = fixed.rows.withColumn("batch", F.lit(batch).cast("string"))
+        if batch:
+            missing = missing.exceptAll(self._table().where(F.col("batch") == batch))
+        cluster_by_date(missing).write.saveAsTable(self._name, self._provider, mode="append")
+        return fixed
+
+    def read(self) -> DataFrame:
+        """Every row, without its batch."""
+        return self._table().drop("batch")
+
+    def _table(self) -> DataFrame:
+        self._spark.catalog.refreshTable(self._name)
+        return self._spark.table(self._name)

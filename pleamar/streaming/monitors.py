@@ -12,6 +12,7 @@ from pleamar.operators.observations import finite_observations, known_observatio
 from pleamar.operators.payloads import each_response_once
 from pleamar.operators.points import daily_values
 from pleamar.operators.reshape import to_wide
+from pleamar.operators.skew import thin_copies
 from pleamar.schemas import FEED_DATE, POINT, RUN_DATE
 
 COMPLETED_DATES = (
@@ -78,8 +79,9 @@ def contradictions(
         *FEED_DATE, measure_array(catalog.names).alias("cells")
     )
     return (
+        thin_copies(arriving)
         # The loaded side is one row per feed and date; hashing it spares sorting the stream.
-        arriving.join(loaded.hint("shuffle_hash"), FEED_DATE)
+        .join(loaded.hint("shuffle_hash"), FEED_DATE)
         .withColumn("loaded_valor", F.try_element_at("cells", "ordinal"))
         .where(F.abs(F.col("valor") - F.col("loaded_valor")) > tolerance * F.abs("loaded_valor"))
         .withColumn("serie", catalog.name_at(F.col("ordinal")))
@@ -94,7 +96,7 @@ def dollar_gaps(observations: DataFrame) -> DataFrame:
 
     def quotes(name: str) -> DataFrame:
         rates = usable.where(F.col("serie") == name)
-        return rates.select(*RUN_DATE, F.col("valor").alias(name)).distinct()
+        return thin_copies(rates.select(*RUN_DATE, F.col("valor").alias(name))).distinct()
 
     pairs = quotes("dolar_oficial").join(quotes("dolar_paralelo"), RUN_DATE)
     gap = percent_change(F.col("dolar_paralelo"), F.col("dolar_oficial"))

@@ -11,7 +11,7 @@ from pleamar.plans.daily import Mailing, run_daily_load
 from pleamar.plans.records import LoadRecords
 from pleamar.plans.snapshots import Attempt, AttemptLog, load_newest_snapshots
 from pleamar.sources.tables import ParquetTable
-from pleamar.sources.targets import PanelTable
+from pleamar.sources.targets import MetastoreTable, PanelTable
 from tests.comparison import assert_matches_definition
 from tests.made_up import ABC, NOON, frame, march, responses, snapshot, tuples
 
@@ -99,6 +99,16 @@ def test_a_load_stopped_at_one_write_after_another_finishes_cleanly(spark, targe
     assert_all_is_recorded_once(load(spark, LANDED, target, home), target)
 
 
+def test_a_torn_append_to_a_metastore_table_is_completed(spark):
+    table = MetastoreTable(spark, "torn_panel", ABC.names)
+    assert table.create_if_missing() and not table.create_if_missing()
+    rows = [(1, march(day), 1.0, 2.0, 3.0) for day in (1, 2, 2)]
+    for written in (rows[2:], rows, rows):
+        table.append(frame(spark, schemas.panel_schema(ABC.names), written), "monday")
+    assert tuples(spark.sql("SELECT * EXCEPT (batch) FROM torn_panel")) == rows
+    assert tuples(table.marks()) == [(1, march(2))]
+
+
 def test_a_failed_attempt_is_not_mistaken_for_nothing_new(spark, target, home):
     observations = frame(spark, schemas.OBSERVATIONS, snapshot(1, 1, [1]) + snapshot(1, 2, [2, 3]))
     log = AttemptLog(home / "attempts")
