@@ -44,7 +44,7 @@ def backfill_missing_dates(
     which the daily load has already passed.
     """
     missing = (
-        first_completions(observations, catalog)
+        first_completions(complete_dates(observations, catalog))
         .join(target.read().select(*FEED_DATE).distinct(), FEED_DATE, "left_anti")
         .join(target.marks(), "feed_id", "left")
         .withColumn("below_mark", F.coalesce(F.col("fecha") < F.col("hwm"), F.lit(False)))

@@ -59,7 +59,8 @@ def spread_cells(dates: DataFrame, catalog: Catalog) -> DataFrame:
     # Nearly every date has one value per series. It needs no offers, just a lookup per column.
     offers = F.when(F.size("cells") > n_series_present(), F.transform(ordinals, values_of))
     only_row = let(F.map_from_entries("cells"), lambda row: F.transform(ordinals, lambda n: row[n]))
-    n_rows = F.aggregate("offers", F.lit(1), lambda n, offer: n * _n_choices(offer))
+    # Multiplied as a double, so that an absurd count is an error and cannot wrap around.
+    n_rows = F.aggregate("offers", F.lit(1.0), lambda n, offer: n * _n_choices(offer)).cast("int")
     row = F.when(F.isnull("offers"), only_row).otherwise(_combination("offers", F.col("number")))
     numbered = dates.withColumn("offers", offers).withColumn(
         "number", F.explode_outer(F.sequence(F.lit(0), n_rows - 1))

@@ -46,33 +46,36 @@ def without_loaded_records(responses: DataFrame, marks: Batch) -> DataFrame:
     return with_mark(responses, marks).withColumn("records", later).drop("hwm")
 
 
-def first_completions(observations: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row per feed and date that was ever complete: the first such ``run_id`` and its cells."""
-    return (
-        complete_dates(observations, catalog)
-        .groupBy(*FEED_DATE)
-        .agg(F.min("run_id").alias("run_id"), F.min_by("cells", "run_id").alias("cells"))
-    )
+def dates_after_marks(observations: DataFrame, catalog: Catalog, marks: Batch) -> DataFrame:
+    """Each run's complete dates, with their cells, that are after the mark in the target."""
+
+    def after_mark(rows: DataFrame) -> DataFrame:
+        return with_mark(rows, marks).where(is_after_mark()).drop("hwm")
 
+    # Snapshots are mostly loaded history. Broadcast marks drop it before the shuffle; marks that
+    # need a shuffle themselves are joined afterwards, when there is one row per date.
+    if marks.is_small:
+        return complete_dates(after_mark(observations), catalog)
+    return after_mark(complete_dates(observations, catalog))
 
-def advance_marks(dates: DataFrame) -> DataFrame:
-    """Raise each row's ``hwm`` to the latest date that an earlier run of its feed completed.
 
-    ``dates`` has one row per feed and date, with the first ``run_id`` that had it complete.
-    """
-    earlier_runs = (
-        Window.partitionBy("feed_id").orderBy("run_id").rangeBetween(Window.unboundedPreceding, -1)
+def first_completions(dates: DataFrame) -> DataFrame:
+    """Of the runs that have a feed's date complete, the first ``run_id`` with its ``cells``."""
+    return dates.groupBy(*FEED_DATE).agg(
+        F.min("run_id").alias("run_id"), F.min_by("cells", "run_id").alias("cells")
     )
-    return dates.withColumn("hwm", F.greatest("hwm", F.max("fecha").over(earlier_runs)))
+
+
+def reach_of_earlier_runs() -> Column:
+    """Over :func:`first_completions`, the latest date that an earlier run of the feed completed."""
+    by_run = Window.partitionBy("feed_id").orderBy("run_id")
+    return F.max("fecha").over(by_run.rangeBetween(Window.unboundedPreceding, -1))
 
 
 def new_rows(observations: DataFrame, catalog: Catalog, marks: Batch) -> DataFrame:
     """The panel rows that the given runs append, in ``run_id`` order, each with its run."""
-    if marks.is_small:
-        # Snapshots are mostly loaded history, which can then be dropped before any shuffle.
-        observations = with_mark(observations, marks).where(is_after_mark())
-    dates = with_mark(first_completions(observations, catalog), marks)
-    loaded = advance_marks(dates).where(is_after_mark())
+    dates = first_completions(dates_after_marks(observations, catalog, marks))
+    loaded = dates.withColumn("hwm", reach_of_earlier_runs()).where(is_after_mark())
     return spread_cells(loaded.select(*RUN_DATE, "cells"), catalog)
 
 

@@ -28,6 +28,11 @@ def finite_observations(observations: DataFrame, catalog: Catalog) -> DataFrame:
     return dated_observations(observations, catalog).where(is_finite("valor"))
 
 
+def snapshot_sizes(observations: DataFrame) -> DataFrame:
+    """Each run's number of observations as ``n_rows``, whatever they hold."""
+    return observations.groupBy(*RUN).agg(F.count("*").alias("n_rows"))
+
+
 def newest_runs(observations: DataFrame) -> Batch:
     """Each feed's highest ``run_id``, whatever that run holds."""
     newest = observations.groupBy("feed_id").agg(F.max("run_id").alias("run_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pleamar.catalog import Catalog
 from pleamar.functions.values import finite, is_known, known
 from pleamar.functions.wide import all_filled, measure_array, n_filled
-from pleamar.operators.incremental import advance_marks, high_water_marks
+from pleamar.operators.incremental import high_water_marks, reach_of_earlier_runs
 from pleamar.operators.observations import dated_observations, known_observations, newest_runs
 from pleamar.operators.reshape import to_long, to_wide
 from pleamar.schemas import FEED_DATE, POINT, RUN, RUN_DATE, SERIES
@@ -67,7 +67,8 @@ def skipped_late_dates(observations: DataFrame, catalog: Catalog, target: DataFr
     # A date that is already loaded is at or below the target's mark, so it cannot raise a mark.
     unloaded = first_completions.join(target.select(*FEED_DATE).distinct(), FEED_DATE, "left_anti")
     return (
-        advance_marks(unloaded.join(high_water_marks(target), "feed_id", "left"))
+        unloaded.join(high_water_marks(target), "feed_id", "left")
+        .withColumn("hwm", F.greatest("hwm", reach_of_earlier_runs()))
         .where(F.col("fecha") < F.col("hwm"))
         .withColumn("days_behind", F.datediff("hwm", "fecha"))
     )

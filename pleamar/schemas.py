@@ -31,6 +31,7 @@ OBSERVATIONS = (
 )
 STAGED_FILES = "run_id bigint, feed_id bigint, staged_at timestamp_ntz, csv_text string"
 RUN_LOG = "run_id bigint, step int, message string, logged_at timestamp_ntz"
+SNAPSHOT_SIZES = "feed_id bigint, run_id bigint, n_rows bigint"
 MARKS = "feed_id bigint, hwm date"
 OUTCOMES = "feed_id bigint, run_id bigint, hwm date, n_rows bigint, outcome string"
 

@@ -15,9 +15,18 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches per series and day are a few hundred groups, and need no sort to be aggregated.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Stream state grows with the data, so it is kept off the heap and checkpointed by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not compile longer methods, and wide catalogs generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Recording a call site for every column expression triples the time to build a wide plan.
+    # With a class loader per session, every stream compiles the same generated code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a call site for every column expression doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -34,6 +43,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

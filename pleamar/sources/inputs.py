@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pleamar import schemas
 from pleamar.catalog import STANDARD_MEASURES, Catalog
 from pleamar.folders import Folder
+from pleamar.operators.observations import snapshot_sizes
 from pleamar.sources.tables import ParquetTable
 from pleamar.sources.targets import PanelTable
 
@@ -42,6 +43,12 @@ class Inputs:
         """The decoded records of every snapshot."""
         return self._read("observations", schemas.OBSERVATIONS)
 
+    def snapshot_manifest(self) -> DataFrame:
+        """The full size of each snapshot. Without such a table, what has landed counts as whole."""
+        if Folder(self.spark, self._data_dir).has("snapshot_manifest.parquet"):
+            return self._read("snapshot_manifest", schemas.SNAPSHOT_SIZES)
+        return snapshot_sizes(self.observations())
+
     def staged_files(self) -> DataFrame:
         """The text of each run's staging CSV."""
         return self._read("staged_files", schemas.STAGED_FILES)

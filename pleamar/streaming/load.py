@@ -18,30 +18,29 @@ from pleamar.catalog import Catalog
 from pleamar.execution import run_together
 from pleamar.folders import Folder
 from pleamar.operators.incremental import new_rows
-from pleamar.schemas import MARKS, OBSERVATIONS, RUN, panel_schema
+from pleamar.operators.observations import snapshot_sizes
+from pleamar.schemas import MARKS, OBSERVATIONS, RUN, SNAPSHOT_SIZES, panel_schema
 from pleamar.scratch import Batch
 from pleamar.sources.tables import ParquetTable
 from pleamar.sources.targets import Target
 from pleamar.streaming.sinks import for_each_batch
 
-_SNAPSHOT_SIZES = "feed_id bigint, run_id bigint, n_rows bigint"
-
 
 class SnapshotStream:
     """Applies whole snapshots to a target in run order, exactly as successive batch runs would."""
 
     def __init__(self, home: Folder, catalog: Catalog, target: Target):
         self._home, self._catalog, self._target = home, catalog, target
-        self._announced = ParquetTable(home / "announced", _SNAPSHOT_SIZES)
-        self._received = ParquetTable(home / "received", _SNAPSHOT_SIZES)
+        self._announced = ParquetTable(home / "announced", SNAPSHOT_SIZES)
+        self._received = ParquetTable(home / "received", SNAPSHOT_SIZES)
         self._holds = ParquetTable(home / "holds", "feed_id bigint, held_from bigint")
         self._marks = ParquetTable(home / "marks", MARKS)
         self.waiting = ParquetTable(home / "waiting", OBSERVATIONS)
         self.appended = ParquetTable(home / "appended", panel_schema(catalog.names, RUN))
 
-    def announce(self, snapshots: DataFrame) -> None:
-        """Tell the stream about whole snapshots that are going to arrive. Repeating is harmless."""
-        self._announced.append_missing(_sizes(snapshots), RUN)
+    def announce(self, manifest: DataFrame) -> None:
+        """Tell the stream the ``n_rows`` of snapshots that will arrive. Repeating is harmless."""
+        self._announced.append_missing(manifest, RUN)
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
         """Load from a stream of observations. ``appended`` gets each added row with its run."""
@@ -64,13 +63,9 @@ class SnapshotStream:
 
     def _find_holds(self, arrived: DataFrame, batch: str) -> Batch:
         """For each feed with an unfinished or unannounced snapshot, the first such run."""
-        self._received.append(_sizes(arrived), batch)
+        self._received.append(snapshot_sizes(arrived), batch)
         received = self._received.read().groupBy(*RUN).agg(F.sum("n_rows").alias("n_received"))
         is_whole = F.coalesce(F.col("n_received") >= F.col("n_rows"), F.lit(False))
         unfinished = self._announced.read().join(received, RUN, "full").where(~is_whole)
         holds = unfinished.groupBy("feed_id").agg(F.min("run_id").alias("held_from"))
         return self._holds.append(holds, batch)
-
-
-def _sizes(observations: DataFrame) -> DataFrame:
-    return observations.groupBy(*RUN).agg(F.count("*").alias("n_rows"))

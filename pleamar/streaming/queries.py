@@ -23,12 +23,12 @@ def daily_load_stream(
 ) -> DataFrame:
     """Apply the landed snapshots in order, and return every appended row with its run.
 
-    The snapshots that are in the data folder when the job starts are announced as whole.
+    A snapshot waits until it, and each earlier one of its feed, is as large as the manifest says.
     """
     inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "stream")
     target = inputs.open_target(folder, inputs.catalog.names)
     load = SnapshotStream(folder / "snapshot_stream", inputs.catalog, target)
-    load.announce(inputs.observations())
+    load.announce(inputs.snapshot_manifest())
     drain(load.writer(inputs.observation_stream(files_per_batch)))
     return load.appended.read()
 

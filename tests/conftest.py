@@ -10,7 +10,7 @@ from pleamar.session import build_session
 from tests import made_up
 
 # The inputs are tiny, so the JVM's optimising compiler would never pay for itself.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,7 @@
 """Every job that has an SQL definition returns what that definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pleamar.definitions import sql_definition
@@ -10,18 +12,27 @@ JOBS = all_jobs()
 DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected comparisons, started side by side: one at a time they leave most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, data): pool.submit(assert_matches_definition, JOBS[name], spark, folders[data])
+        for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_and_awkward_data(spark, sample_dir, awkward_dir, name):
-    for data_dir in (sample_dir, awkward_dir):
-        assert_matches_definition(JOBS[name], spark, data_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    ["daily_load", "initial_load", "select_new_rows", "export_panel_csv", "panel_to_long"],
-)
-def test_writers_on_empty_tables(spark, empty_dir, name):
-    assert_matches_definition(JOBS[name], spark, empty_dir)
+def test_job_matches_its_definition(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize("name", ["write_run_log", "pending_rows", "stalled_series"])

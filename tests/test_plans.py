@@ -60,6 +60,7 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 
 def test_lookups_are_broadcast_only_when_counted_and_few(plan_of, monkeypatch):
-    assert count("BroadcastHashJoin", plan_of("pending_rows")) == 3
+    plan = plan_of("pending_rows")
+    assert (count("BroadcastHashJoin", plan), count("Exchange", plan)) == (2, 1)
     monkeypatch.setattr("pleamar.scratch.BROADCAST_ROWS", 2)
     assert "Broadcast" not in plan_of("pending_rows")

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pleamar.operators.observations import snapshot_sizes
 from pleamar.schemas import OBSERVATIONS
 from pleamar.sources.targets import PanelTable
 from pleamar.streaming import queries
@@ -73,6 +74,19 @@ def test_the_quota_is_exceeded_only_beyond_it_and_survives_compaction(
     assert tuples(table.read()) == expected
 
 
+def test_the_load_stream_equals_the_batch_runs_when_files_cut_snapshots_apart(
+    spark, awkward_dir, tmp_path
+):
+    rows = awkward_tables()["observations"]
+    deliveries = Deliveries(tmp_path / "data", awkward_dir, "observations")
+    manifest = snapshot_sizes(frame(spark, OBSERVATIONS, rows))
+    manifest.write.parquet(f"{deliveries.data_dir}/snapshot_manifest.parquet")
+    deliveries.deliver(rows[20:])
+    deliveries.deliver(rows[:20])
+    job = queries.daily_load_stream
+    assert_matches_definition(job, spark, deliveries.data_dir, files_per_batch=1)
+
+
 def test_snapshots_wait_until_whole_and_for_earlier_runs(spark, awkward_dir, tmp_path, home):
     first, second = snapshot(1, 1, [1, 2]), snapshot(1, 2, [1, 2, 3])
     other_feed, unannounced = snapshot(2, 3, [5]), snapshot(3, 4, [6])
@@ -81,7 +95,7 @@ def test_snapshots_wait_until_whole_and_for_earlier_runs(spark, awkward_dir, tmp
 
     def restart() -> SnapshotStream:
         load = SnapshotStream(home, ABC, target)
-        load.announce(frame(spark, OBSERVATIONS, first + second + other_feed))
+        load.announce(snapshot_sizes(frame(spark, OBSERVATIONS, first + second + other_feed)))
         drain(load.writer(spark.readStream.schema(OBSERVATIONS).parquet(str(deliveries.inbox))))
         return load
 
