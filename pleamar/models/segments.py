@@ -44,7 +44,7 @@ def _segment_numbers(values: np.ndarray, lengths: np.ndarray, min_points: int) -
     is_start = np.zeros(values.shape, dtype=bool)
     ends = lengths
     while ends.any():
-        ends = last_start[ends, columns]
+        ends = last_start[columns, ends]
         is_start[ends, columns] = True
     return [np.cumsum(is_start, axis=0, dtype=np.int32)]
 
@@ -59,18 +59,21 @@ def _standardise(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _cheapest_last_starts(values: np.ndarray, penalty: np.ndarray, min_points: int) -> np.ndarray:
-    """For each prefix length, where the last segment of its cheapest cutting starts.
+    """Per series and prefix length, where the last segment of the cheapest cutting starts.
 
     The sum of squares is the same for every cutting, so only what the means explain is compared.
+    The work is quadratic in the length, so time runs along the rows here, where NumPy is fastest.
     """
-    totals = np.vstack([np.zeros(values.shape[1]), np.cumsum(values, axis=0)])
+    n_points, n_series = values.shape
+    totals = np.zeros((n_series, n_points + 1))
+    totals[:, 1:] = np.cumsum(values, axis=0).T
     cost = np.full(totals.shape, np.inf)
-    cost[0] = 0
+    cost[:, 0] = 0
     last_start = np.zeros(totals.shape, dtype=int)
-    for end in range(min_points, len(totals)):
-        n_starts = end - min_points + 1
-        sizes = end - np.arange(n_starts)[:, None]
-        options = cost[:n_starts] - (totals[end] - totals[:n_starts]) ** 2 / sizes
-        last_start[end] = options.argmin(axis=0)
-        cost[end] = options.min(axis=0) + penalty
+    for end in range(min_points, n_points + 1):
+        sizes = np.arange(end, min_points - 1, -1.0)
+        sums = totals[:, [end]] - totals[:, : len(sizes)]
+        options = cost[:, : len(sizes)] - sums**2 / sizes
+        last_start[:, end] = options.argmin(axis=1)
+        cost[:, end] = options.min(axis=1) + penalty
     return last_start

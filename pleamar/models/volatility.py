@@ -25,6 +25,11 @@ MARKET_MEASURES = ("dolar_oficial", "dolar_paralelo", "merval", "merval_usd")
 # With fewer returns the dynamics cannot be told from noise, and the variance is held constant.
 MIN_RETURNS = 20
 
+# What is usual for daily returns, as (mean, standard deviation). A few months of data say little
+# about the dynamics, and forecast better when drawn towards these; years of data override them.
+_ALPHA_PRIOR = (0.1, 0.05)
+_PERSISTENCE_PRIOR = (0.9, 0.1)
+
 _SPIKE_TOLERANCE = 0.5
 _MAX_PERSISTENCE = 0.995
 _MAX_REACTION = 0.5
@@ -71,7 +76,7 @@ def forecast_volatility(returns: DataFrame, confidence: float) -> DataFrame:
 
 
 def _garch(returns: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
-    """Maximise the Gaussian likelihood on a grid that closes in on each series' best point.
+    """Find the most probable parameters on a grid that closes in on each series' best point.
 
     The grid is over persistence, alpha + beta, and reaction, alpha's share of it, so that every
     candidate is a stationary model.
@@ -89,6 +94,8 @@ def _garch(returns: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
         alpha = persistence * _MAX_REACTION * grid[1]
         beta = persistence - alpha
         loss, variance = _filter_variance(shocks, lengths, alpha, beta)
+        for value, (usual, spread) in ((alpha, _ALPHA_PRIOR), (persistence, _PERSISTENCE_PRIOR)):
+            loss += ((value - usual) / spread) ** 2
         best = loss.argmin(axis=0), columns
         centre, radius = grid[:, best[0], columns][:, None], radius / 3
     return [alpha[best], beta[best], long_run, long_run * variance[best]]

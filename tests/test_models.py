@@ -247,6 +247,22 @@ def test_the_volatility_model_recovers_a_simulated_process(spark):
     np.testing.assert_allclose(fits.value_at_risk, 2.326 * fits.next_volatility, rtol=0.05)
 
 
+def test_volatility_forecasts_beat_a_constant_on_held_out_days(spark, larger_sample_dir):
+    points = series_points(Inputs(spark, larger_sample_dir).panel(), ["dolar_paralelo", "merval"])
+    shortened = (
+        log_returns(points)
+        .selectExpr("*", "posexplode(returns) AS (n_returns, outcome)")
+        .where("n_returns >= 20")
+        .withColumn("returns", F.slice("returns", 1, "n_returns"))
+    )
+    scored = forecast_volatility(shortened, 0.99).join(shortened, ["feed_id", "serie", "n_returns"])
+    deviance = "avg(2 * ln({0}) + pow(outcome / {0}, 2))"
+    dynamic, constant = scored.selectExpr(
+        deviance.format("next_volatility"), deviance.format("long_run_volatility")
+    ).first()
+    assert dynamic < constant
+
+
 def test_short_and_pegged_series_get_a_constant_volatility(spark):
     short, pegged = fit_volatility(spark, [[100, 110, 100], [5.0] * 40, [7.0]]).itertuples()
     assert (short.alpha, short.beta, short.next_volatility) == (0, 0, pytest.approx(math.log(1.1)))
