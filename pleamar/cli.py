@@ -8,15 +8,14 @@ import os
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pleamar.folders import Folder
 from pleamar.functions.messages import FAILED
 from pleamar.jobs import all_jobs
 from pleamar.plans.live import load_day
 from pleamar.session import build_session
 from pleamar.sources.api import ApiSettings
-from pleamar.sources.inputs import Inputs
 from pleamar.sources.targets import PanelTable
 from pleamar.sources.warehouse import Database, WarehouseTable
+from pleamar.workspace import Workspace
 
 # Secrets come from the environment, where process listings and shell histories do not show them.
 TOKEN_VARIABLE = "PLEAMAR_API_TOKEN"
@@ -87,19 +86,19 @@ def _run(arguments: argparse.Namespace) -> int:
 
 def _daily(arguments: argparse.Namespace) -> int:
     spark = build_session()
-    inputs, home = Inputs(spark, arguments.data), Folder(spark, arguments.home)
-    measures = inputs.catalog.names
+    work = Workspace(spark, arguments.data, arguments.home)
+    measures = work.catalog.names
     if url := os.environ.get(JDBC_URL_VARIABLE):
         database = Database(spark, url)
         target = WarehouseTable(database, arguments.table, measures, arguments.table_options)
     else:
-        target = PanelTable(home / "target", measures)
+        target = PanelTable(work.home / "target", measures)
     settings = ApiSettings(
         token=os.environ.get(TOKEN_VARIABLE, ""),
         pause_seconds=arguments.pause,
         retry_seconds=arguments.retry_after,
     )
-    outcomes = load_day(arguments.date, inputs.feeds(), inputs.catalog, target, home, settings)
+    outcomes = load_day(arguments.date, work.feeds(), work.catalog, target, work.home, settings)
     tally = dict(outcomes.groupBy("outcome").count().collect())
     for outcome, n_runs in sorted(tally.items()):
         print(f"{outcome}: {n_runs}")

@@ -7,58 +7,56 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pleamar.history import revisions, versions
-from pleamar.scratch import job_home
-from pleamar.sources.inputs import Inputs
 from pleamar.sources.tables import ParquetTable
+from pleamar.workspace import Workspace
 
 
 def merge_latest_values(
     spark: SparkSession, data_dir: str, home: str | None = None, instalments: int = 2
 ) -> DataFrame:
     """Merge all snapshots, in instalments by download time, into a table of current values."""
-    inputs = Inputs(spark, data_dir)
-    folder = job_home(spark, home, "current-values") / "current_values"
-    table = ParquetTable(folder, versions.CURRENT_VALUES)
-    for instalment in versions.by_download_time(inputs.observations(), instalments):
-        versions.merge_current_values(instalment, inputs.catalog, table)
+    work = Workspace(spark, data_dir, home)
+    table = ParquetTable(work.home / "current_values", versions.CURRENT_VALUES)
+    for instalment in versions.by_download_time(work.observations(), instalments):
+        versions.merge_current_values(instalment, work.catalog, table)
     return table.read()
 
 
 def value_history(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Store and return every version of every point, with the runs during which it held."""
-    inputs = Inputs(spark, data_dir)
-    table = ParquetTable(job_home(spark, home, "history") / "value_history", versions.VALUE_HISTORY)
-    return table.overwrite(versions.value_versions(inputs.observations(), inputs.catalog)).rows
+    work = Workspace(spark, data_dir, home)
+    table = ParquetTable(work.home / "value_history", versions.VALUE_HISTORY)
+    return table.overwrite(versions.value_versions(work.observations(), work.catalog)).rows
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a change feed from the full snapshots: what each run added, changed or removed."""
-    inputs = Inputs(spark, data_dir)
-    return versions.snapshot_changes(inputs.observations(), inputs.catalog)
+    work = Workspace(spark, data_dir)
+    return versions.snapshot_changes(work.observations(), work.catalog)
 
 
 def panel_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 4, 1)
 ) -> DataFrame:
     """Rebuild the wide panel from what had been downloaded before a UTC moment."""
-    inputs = Inputs(spark, data_dir)
-    return revisions.panel_as_of(inputs.observations(), inputs.catalog, moment)
+    work = Workspace(spark, data_dir)
+    return revisions.panel_as_of(work.observations(), work.catalog, moment)
 
 
 def reconcile_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the loaded cells that the source has since given another value."""
-    inputs = Inputs(spark, data_dir)
-    target = inputs.panel(inputs.catalog.names)
-    return revisions.stale_cells(inputs.observations(), inputs.catalog, target)
+    work = Workspace(spark, data_dir)
+    target = work.panel(work.catalog.names)
+    return revisions.stale_cells(work.observations(), work.catalog, target)
 
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say per series how often and how far a first value is later revised."""
-    inputs = Inputs(spark, data_dir)
-    return revisions.revision_summary(inputs.observations(), inputs.catalog)
+    work = Workspace(spark, data_dir)
+    return revisions.revision_summary(work.observations(), work.catalog)
 
 
 def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say per series how many days pass before a value can be downloaded."""
-    inputs = Inputs(spark, data_dir)
-    return revisions.publication_lag(inputs.observations(), inputs.catalog)
+    work = Workspace(spark, data_dir)
+    return revisions.publication_lag(work.observations(), work.catalog)

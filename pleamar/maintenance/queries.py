@@ -14,32 +14,31 @@ from pleamar.maintenance import target as changes
 from pleamar.maintenance.archive import BodyArchive
 from pleamar.operators.reshape import to_long
 from pleamar.schemas import FEED_DATE, POINT, panel_schema
-from pleamar.scratch import job_home
-from pleamar.sources.inputs import Inputs
 from pleamar.sources.tables import ParquetTable
+from pleamar.workspace import Workspace
 
 
 def upsert_revisions(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Merge revised and late dates into the target and return it, each row with what happened."""
-    inputs = Inputs(spark, data_dir)
-    target = inputs.open_target(job_home(spark, home, "upsert"), inputs.catalog.names)
-    return changes.upsert_revisions(inputs.observations(), inputs.catalog, target)
+    work = Workspace(spark, data_dir, home)
+    target = work.open_target(work.catalog.names)
+    return changes.upsert_revisions(work.observations(), work.catalog, target)
 
 
 def backfill_missing_dates(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
     """Append every complete date that the target lacks, holes included, and return those rows."""
-    inputs = Inputs(spark, data_dir)
-    target = inputs.open_target(job_home(spark, home, "backfill"), inputs.catalog.names)
-    return changes.backfill_missing_dates(inputs.observations(), inputs.catalog, target)
+    work = Workspace(spark, data_dir, home)
+    target = work.open_target(work.catalog.names)
+    return changes.backfill_missing_dates(work.observations(), work.catalog, target)
 
 
 def clean_target(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Undo repeated loads: keep each distinct complete row once and quarantine incomplete ones."""
-    folder = job_home(spark, home, "clean")
-    target = Inputs(spark, data_dir).open_target(folder)
-    quarantine = ParquetTable(folder / "incomplete_rows", panel_schema(target.measures))
+    work = Workspace(spark, data_dir, home)
+    target = work.open_target()
+    quarantine = ParquetTable(work.home / "incomplete_rows", panel_schema(target.measures))
     return changes.remove_repeats(target, quarantine)
 
 
@@ -51,22 +50,22 @@ def add_series_column(
     name: str = "tasa_politica",
 ) -> DataFrame:
     """Add a series to the catalog and the target, fill in its history, and return the target."""
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "add-series")
-    catalog_table, target = inputs.open_catalog(folder), inputs.open_target(folder)
-    return changes.add_series(code, name, inputs.observations(), catalog_table, target).read()
+    work = Workspace(spark, data_dir, home)
+    catalog_table, target = work.open_catalog(), work.open_target()
+    return changes.add_series(code, name, work.observations(), catalog_table, target).read()
 
 
 def panel_to_long(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Publish the panel as one row per distinct value, partitioned so a series is read alone."""
-    inputs = Inputs(spark, data_dir)
-    catalog = inputs.catalog
+    work = Workspace(spark, data_dir, home)
+    catalog = work.catalog
     table = ParquetTable(
-        job_home(spark, home, "long") / "long_panel",
+        work.home / "long_panel",
         "feed_id bigint, serie string, code string, fecha date, valor double, n_rows bigint",
         partition_by=["serie"],
     )
     # Repeats are counted and dates brought together while the rows are still wide and few.
-    dated = inputs.panel(catalog.names).where(F.isnotnull("fecha"))
+    dated = work.panel(catalog.names).where(F.isnotnull("fecha"))
     distinct = dated.groupBy(*dated.columns).count().repartition(*FEED_DATE)
     values = (
         to_long(distinct, [*FEED_DATE, "count"], catalog.names)
@@ -81,7 +80,8 @@ def archive_distinct_bodies(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
     """Archive each distinct body once, and show for every response where it went and its size."""
-    archive = BodyArchive(job_home(spark, home, "archive") / "archive")
-    archive.rebuild(Inputs(spark, data_dir).payloads())
+    work = Workspace(spark, data_dir, home)
+    archive = BodyArchive(work.home / "archive")
+    archive.rebuild(work.payloads())
     body_bytes = F.octet_length("body").cast("bigint").alias("body_bytes")
     return archive.restore().select("payload_id", "stored_payload_id", "n_identical", body_bytes)

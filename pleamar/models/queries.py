@@ -18,8 +18,8 @@ from pleamar.models.segments import level_segments
 from pleamar.operators.observations import finite_observations, latest_panel
 from pleamar.operators.points import as_moves, daily_values, series_arrays, series_points
 from pleamar.schemas import FEED_DATE, POINT
-from pleamar.scratch import job_home, materialize
-from pleamar.sources.inputs import Inputs
+from pleamar.scratch import materialize
+from pleamar.workspace import Workspace
 
 INTEREST_RATES = [name for name in STANDARD_MEASURES if name.startswith("tasa_")]
 
@@ -28,7 +28,7 @@ def exponential_smoothing(
     spark: SparkSession, data_dir: str, level_weight: float = 0.3, slope_weight: float = 0.1
 ) -> DataFrame:
     """Follow the level and slope of every series by Holt's method, with one-step forecasts."""
-    series = series_arrays(Inputs(spark, data_dir).panel())
+    series = series_arrays(Workspace(spark, data_dir).panel())
     return smoothing.holt_smoothing(series, level_weight, slope_weight)
 
 
@@ -36,34 +36,34 @@ def trend_cycle_split(
     spark: SparkSession, data_dir: str, smoothness: float = 10_000.0
 ) -> DataFrame:
     """Split every series into a Hodrick-Prescott trend and the cycle around it."""
-    return smoothing.hodrick_prescott(series_arrays(Inputs(spark, data_dir).panel()), smoothness)
+    return smoothing.hodrick_prescott(series_arrays(Workspace(spark, data_dir).panel()), smoothness)
 
 
 def rate_level_shifts(spark: SparkSession, data_dir: str, min_points: int = 5) -> DataFrame:
     """Cut each interest rate's history into steady stretches, whose ends date its shifts."""
-    rates = series_arrays(Inputs(spark, data_dir).panel(), INTEREST_RATES)
+    rates = series_arrays(Workspace(spark, data_dir).panel(), INTEREST_RATES)
     return level_segments(rates, min_points)
 
 
 def series_forecast(spark: SparkSession, data_dir: str, min_points: int = 20) -> DataFrame:
     """Forecast the next value of every long enough series from its own last difference."""
-    return forecast_next(series_points(Inputs(spark, data_dir).panel()), min_points)
+    return forecast_next(series_points(Workspace(spark, data_dir).panel()), min_points)
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str, min_points: int = 20) -> DataFrame:
     """Replay the autoregressive forecast over history, to see where it beats assuming no change."""
-    return backtest(series_points(Inputs(spark, data_dir).panel()), min_points)
+    return backtest(series_points(Workspace(spark, data_dir).panel()), min_points)
 
 
 def volatility_model(spark: SparkSession, data_dir: str, confidence: float = 0.99) -> DataFrame:
     """Fit GARCH(1,1) to each feed's dollar rates and stock index, and give the next day's risk."""
-    points = series_points(Inputs(spark, data_dir).panel(), volatility.MARKET_MEASURES)
+    points = series_points(Workspace(spark, data_dir).panel(), volatility.MARKET_MEASURES)
     return volatility.forecast_volatility(volatility.log_returns(points), confidence)
 
 
 def panel_factors(spark: SparkSession, data_dir: str, n_factors: int = 3) -> DataFrame:
     """Give the loadings of the factors that explain most of the series' joint daily movement."""
-    moves = as_moves(daily_values(Inputs(spark, data_dir).panel()), MOVE_BOUND)
+    moves = as_moves(daily_values(Workspace(spark, data_dir).panel()), MOVE_BOUND)
     return principal_factors(moves, n_factors)
 
 
@@ -71,10 +71,11 @@ def parallel_rate_model(
     spark: SparkSession, data_dir: str, home: str | None = None, cutoff: date = date(2024, 2, 1)
 ) -> DataFrame:
     """Learn the parallel dollar's next move from moves before ``cutoff``, and predict the rest."""
-    examples = materialize(next_move_examples(Inputs(spark, data_dir).panel()), "examples").rows
+    work = Workspace(spark, data_dir, home)
+    examples = materialize(next_move_examples(work.panel()), "examples").rows
     is_training = F.col("next_fecha") < cutoff
     model = NextMoveModel.fit(examples.where(is_training))
-    model.save(job_home(spark, home, "model") / "parallel_rate_model")
+    model.save(work.home / "parallel_rate_model")
     predicted = model.predict().alias("predicted")
     return examples.where(~is_training).select(*FEED_DATE, "actual", predicted)
 
@@ -83,9 +84,10 @@ def market_regimes(
     spark: SparkSession, data_dir: str, home: str | None = None, n_regimes: int = 3
 ) -> DataFrame:
     """Sort the months of all feeds into regimes, numbered from the calmest to the wildest."""
-    months = materialize(regimes.monthly_features(Inputs(spark, data_dir).panel()), "months").rows
+    work = Workspace(spark, data_dir, home)
+    months = materialize(regimes.monthly_features(work.panel()), "months").rows
     model = regimes.RegimeModel.fit(months, n_regimes)
-    model.save(job_home(spark, home, "model") / "regime_model")
+    model.save(work.home / "regime_model")
     return months.withColumn("regime", model.regime())
 
 
@@ -93,11 +95,11 @@ def revision_risk_model(
     spark: SparkSession, data_dir: str, home: str | None = None, cutoff: date = date(2024, 3, 20)
 ) -> DataFrame:
     """Learn which values get revised from dates before ``cutoff``, and score the later ones."""
-    inputs = Inputs(spark, data_dir)
-    examples = materialize(revision_examples(inputs.observations(), inputs.catalog), "examples")
+    work = Workspace(spark, data_dir, home)
+    examples = materialize(revision_examples(work.observations(), work.catalog), "examples")
     is_training = F.col("fecha") < cutoff
-    model = RevisionRiskModel.fit(examples.rows.where(is_training), inputs.catalog)
-    model.save(job_home(spark, home, "model") / "revision_risk_model")
+    model = RevisionRiskModel.fit(examples.rows.where(is_training), work.catalog)
+    model.save(work.home / "revision_risk_model")
     return examples.rows.where(~is_training).select(*POINT, "revised", model.risk().alias("risk"))
 
 
@@ -105,9 +107,9 @@ def nowcast_missing_values(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
     """Complete each feed's newest dates with estimates of the series that are still to come."""
-    inputs = Inputs(spark, data_dir)
-    catalog, target = inputs.catalog, inputs.panel(inputs.catalog.names)
+    work = Workspace(spark, data_dir, home)
+    catalog, target = work.catalog, work.panel(work.catalog.names)
     walk = nowcast.RandomWalk.fit(target)
-    walk.save(job_home(spark, home, "model") / "nowcast_model")
-    published = latest_panel(finite_observations(inputs.observations(), catalog), catalog)
+    walk.save(work.home / "nowcast_model")
+    published = latest_panel(finite_observations(work.observations(), catalog), catalog)
     return nowcast.provisional_rows(published, target, walk)

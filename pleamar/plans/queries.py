@@ -25,29 +25,36 @@ from pleamar.plans.daily import Mailing, run_daily_load
 from pleamar.plans.layout import require_date_order
 from pleamar.plans.live import load_day
 from pleamar.plans.records import LOG_KEY, LoadRecords
-from pleamar.schemas import FEED_DATE, PAYLOADS, QUARANTINED_PAYLOADS, RUN, panel_schema
-from pleamar.scratch import job_home, materialize
+from pleamar.schemas import (
+    FEED_DATE,
+    PAYLOADS,
+    QUARANTINED_PAYLOADS,
+    RUN,
+    measures_of,
+    panel_schema,
+)
+from pleamar.scratch import materialize
 from pleamar.sources.api import ApiSettings, fetch
-from pleamar.sources.inputs import Inputs
 from pleamar.sources.tables import CsvTable, ParquetTable
 from pleamar.sources.targets import PanelTable
 from pleamar.sources.warehouse import Database, WarehouseTable, embedded_database
+from pleamar.workspace import Workspace
 
 
 def daily_load(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Load every landed run, log and report it, and return the target as it then stands."""
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "daily-load")
-    target = inputs.open_target(folder, inputs.catalog.names)
-    mailing = Mailing(inputs.load_runs(), inputs.feeds())
-    run_daily_load(inputs.payloads(), inputs.catalog, target, folder, mailing)
+    work = Workspace(spark, data_dir, home)
+    target = work.open_target(work.catalog.names)
+    mailing = Mailing(work.load_runs(), work.feeds())
+    run_daily_load(work.payloads(), work.catalog, target, work.home, mailing)
     return target.read()
 
 
 def daily_load_outcomes(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Load every landed run and return, per run, the mark it met, its row count and outcome."""
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "daily-load")
-    target = inputs.open_target(folder, inputs.catalog.names)
-    return run_daily_load(inputs.payloads(), inputs.catalog, target, folder).outcomes.read()
+    work = Workspace(spark, data_dir, home)
+    target = work.open_target(work.catalog.names)
+    return run_daily_load(work.payloads(), work.catalog, target, work.home).outcomes.read()
 
 
 def fetch_and_load(
@@ -57,25 +64,25 @@ def fetch_and_load(
 
     Nothing leaves the cluster: the newest recorded response answers each request.
     """
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "rehearsal")
-    target = inputs.open_target(folder, inputs.catalog.names)
-    settings = ApiSettings.replaying(inputs.payloads())
-    return load_day(run_date, inputs.feeds(), inputs.catalog, target, folder, settings)
+    work = Workspace(spark, data_dir, home)
+    target = work.open_target(work.catalog.names)
+    settings = ApiSettings.replaying(work.payloads())
+    return load_day(run_date, work.feeds(), work.catalog, target, work.home, settings)
 
 
 def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: the complete rows of each feed's newest snapshot that are past its mark."""
-    inputs = Inputs(spark, data_dir)
-    marks = incremental.high_water_marks(inputs.panel())
-    return snapshots.pending_rows(inputs.observations(), inputs.catalog, marks)
+    work = Workspace(spark, data_dir)
+    marks = incremental.high_water_marks(work.panel())
+    return snapshots.pending_rows(work.observations(), work.catalog, marks)
 
 
 def initial_load(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Set up a new target with the complete history in each feed's newest snapshot."""
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "initial-load")
-    target = PanelTable(folder / "target", inputs.catalog.names)
-    log = snapshots.AttemptLog(folder / "attempts")
-    snapshots.load_newest_snapshots(inputs.observations(), inputs.catalog, target, log)
+    work = Workspace(spark, data_dir, home)
+    target = PanelTable(work.home / "target", work.catalog.names)
+    log = snapshots.AttemptLog(work.home / "attempts")
+    snapshots.load_newest_snapshots(work.observations(), work.catalog, target, log)
     return target.read()
 
 
@@ -86,14 +93,14 @@ def fetch_series(
 
     By default nothing leaves the cluster: the newest recorded response answers each request.
     """
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "fetch")
+    work = Workspace(spark, data_dir, home)
     landing = ParquetTable(
-        folder / "responses",
+        work.home / "responses",
         "feed_id bigint, code string, url string, http_status int, body string, ok boolean",
     )
-    feeds = inputs.feeds().select("feed_id", "base_url")
+    feeds = work.feeds().select("feed_id", "base_url")
     unasked = feeds.join(landing.read(), "feed_id", "left_anti")
-    answers = fetch(unasked, inputs.catalog, settings or ApiSettings.replaying(inputs.payloads()))
+    answers = fetch(unasked, work.catalog, settings or ApiSettings.replaying(work.payloads()))
     ok = F.col("http_status").eqNullSafe(200) & F.isnotnull("body")
     landing.append(answers.withColumn("ok", ok))
     return landing.read()
@@ -101,22 +108,22 @@ def fetch_series(
 
 def extract_panel(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Decode and align each landed run, and return its complete rows as staged in CSV."""
-    inputs = Inputs(spark, data_dir)
-    return tasks.extract_task(inputs.payloads(), inputs.catalog, job_home(spark, home, "extract"))
+    work = Workspace(spark, data_dir, home)
+    return tasks.extract_task(work.payloads(), work.catalog, work.home)
 
 
 def select_new_rows(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Keep the lines of each staged file that are dated after its feed's mark."""
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "select")
-    target = inputs.open_target(folder)
-    return tasks.select_task(inputs.staged_files(), target.measures, target, folder)
+    work = Workspace(spark, data_dir, home)
+    target = work.open_target()
+    return tasks.select_task(work.staged_files(), target.measures, target, work.home)
 
 
 def load_staged_batches(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Append the valid staged files; return each file's receipt and its feed's final row count."""
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "load")
-    target = inputs.open_target(folder)
-    receipts = tasks.load_task(inputs.staged_files(), target.measures, target, folder)
+    work = Workspace(spark, data_dir, home)
+    target = work.open_target()
+    receipts = tasks.load_task(work.staged_files(), target.measures, target, work.home)
     sizes = target.read().groupBy("feed_id").agg(F.count("*").alias("target_rows"))
     sized = salted_left_join(receipts, sizes, "feed_id", spread_by="run_id")
     return sized.select(*receipts.columns, "target_rows").fillna(0, "target_rows")
@@ -124,14 +131,14 @@ def load_staged_batches(spark: SparkSession, data_dir: str, home: str | None = N
 
 def run_report(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Fill the outbox with one addressed, dated message per logged run. No mail is sent."""
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "report")
-    return tasks.report_task(inputs.run_log(), inputs.load_runs(), inputs.feeds(), folder)
+    work = Workspace(spark, data_dir, home)
+    return tasks.report_task(work.run_log(), work.load_runs(), work.feeds(), work.home)
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every good response for a catalog series into one typed row per record."""
-    inputs = Inputs(spark, data_dir)
-    responses = payloads.catalog_responses(inputs.payloads(), inputs.catalog)
+    work = Workspace(spark, data_dir)
+    responses = payloads.catalog_responses(work.payloads(), work.catalog)
     decoded = payloads.decode_bodies(payloads.each_response_once(responses))
     records = payloads.explode_records(decoded, "payload_id", *RUN, "serie")
     return records.select("payload_id", "record_no", *RUN, "serie", "fecha", "valor")
@@ -139,10 +146,10 @@ def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_payloads(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Sort the responses into an accepted and a quarantine table, and list the quarantined."""
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "quarantine")
-    accepted = ParquetTable(folder / "accepted", PAYLOADS)
-    quarantine = ParquetTable(folder / "quarantine", QUARANTINED_PAYLOADS)
-    checked = payloads.decode_bodies(payloads.each_response_once(inputs.payloads()))
+    work = Workspace(spark, data_dir, home)
+    accepted = ParquetTable(work.home / "accepted", PAYLOADS)
+    quarantine = ParquetTable(work.home / "quarantine", QUARANTINED_PAYLOADS)
+    checked = payloads.decode_bodies(payloads.each_response_once(work.payloads()))
     with cached(checked.drop("records")) as responses:
         quarantine.append_missing(responses.where(F.isnotnull("reason")), ["payload_id"])
         accepted.append_missing(responses.where(F.isnull("reason")), ["payload_id"])
@@ -151,30 +158,30 @@ def quarantine_payloads(spark: SparkSession, data_dir: str, home: str | None = N
 
 def validate_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Point to each line of the staged files that does not fit the panel, and say why."""
-    files = Inputs(spark, data_dir).staged_files()
+    files = Workspace(spark, data_dir).staged_files()
     return staged_csv.faulty_lines(staged_csv.check_files(files, STANDARD_MEASURES))
 
 
 def outer_join_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each snapshot's official and parallel dollar side by side, unmatched dates included."""
-    observations = Inputs(spark, data_dir).observations()
+    observations = Workspace(spark, data_dir).observations()
     return alignment.pair_series(observations, "dolar_oficial", "dolar_paralelo")
 
 
 def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out each snapshot as a wide table with a row for every date that any series has."""
-    inputs = Inputs(spark, data_dir)
-    return alignment.align_series(inputs.observations(), inputs.catalog)
+    work = Workspace(spark, data_dir)
+    return alignment.align_series(work.observations(), work.catalog)
 
 
 def write_run_log(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Log the numbered paragraphs that each snapshot earns when the runs are applied in order."""
-    inputs = Inputs(spark, data_dir)
-    run_log = LoadRecords(job_home(spark, home, "run-log")).run_log
-    observations = inputs.observations()
-    marks = materialize(incremental.high_water_marks(inputs.panel()), "marks")
+    work = Workspace(spark, data_dir, home)
+    run_log = LoadRecords(work.home).run_log
+    observations = work.observations()
+    marks = materialize(incremental.high_water_marks(work.panel()), "marks")
     runs = observations.select(*RUN).distinct().withColumn("failed", F.lit(False))
-    appended = incremental.new_rows(observations, inputs.catalog, marks)
+    appended = incremental.new_rows(observations, work.catalog, marks)
     outcomes = incremental.run_outcomes(runs, appended, marks)
     run_log.append_missing(log_paragraphs(outcomes), LOG_KEY)
     return run_log.read().drop("logged_at")
@@ -182,22 +189,25 @@ def write_run_log(spark: SparkSession, data_dir: str, home: str | None = None) -
 
 def export_panel_csv(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Export the panel as CSV and return it as read back, with each date's text beside it."""
-    table = CsvTable(job_home(spark, home, "export") / "panel_csv", panel_schema(STANDARD_MEASURES))
-    exported = table.overwrite(Inputs(spark, data_dir).panel()).rows
-    fecha_text = format_date("fecha").alias("fecha_text")
-    return exported.select(*FEED_DATE, fecha_text, *STANDARD_MEASURES)
+    work = Workspace(spark, data_dir, home)
+    panel = work.panel()
+    measures = measures_of(panel)
+    exported = CsvTable(work.home / "panel_csv", panel_schema(measures)).overwrite(panel)
+    return exported.rows.select(*FEED_DATE, format_date("fecha").alias("fecha_text"), *measures)
 
 
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all rows of the panel from 1 in date order, undated rows last."""
-    return ordering.number_rows(Inputs(spark, data_dir).panel(), *ordering.date_order())
+    return ordering.number_rows(Workspace(spark, data_dir).panel(), *ordering.date_order())
 
 
 def date_clustered_write(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Store the panel ordered by date, check its files, and count what each date holds."""
-    table = PanelTable(job_home(spark, home, "clustered") / "clustered", STANDARD_MEASURES)
+    work = Workspace(spark, data_dir, home)
+    panel = work.panel()
+    table = PanelTable(work.home / "clustered", measures_of(panel))
     table.create_if_missing()
-    stored = table.overwrite(Inputs(spark, data_dir).panel()).rows
+    stored = table.overwrite(panel).rows
     require_date_order(stored)
     return stored.groupBy("fecha").agg(
         F.count("*").alias("n_rows"),
@@ -213,11 +223,11 @@ def warehouse_marks(
 
     Without a JDBC ``url``, an embedded database filled with the panel's keys stands in.
     """
-    inputs = Inputs(spark, data_dir)
-    with _warehouse(inputs, url, table, measures=[]) as target:
+    work = Workspace(spark, data_dir)
+    with _warehouse(work, url, table, measures=[]) as target:
         marks = materialize(target.marks(), "marks").rows
     return (
-        marks.join(inputs.feeds().select("feed_id"), "feed_id", "full")
+        marks.join(work.feeds().select("feed_id"), "feed_id", "full")
         .fillna(0, "n_rows")
         .withColumn("needs_initial_load", F.isnull("hwm"))
     )
@@ -234,10 +244,10 @@ def warehouse_append(
 
     Without a JDBC ``url``, an embedded database filled with the panel stands in.
     """
-    inputs = Inputs(spark, data_dir)
-    log = snapshots.AttemptLog(job_home(spark, home, "warehouse-append") / "attempts")
-    with _warehouse(inputs, url, table, inputs.catalog.names) as target:
-        added = snapshots.load_newest_snapshots(inputs.observations(), inputs.catalog, target, log)
+    work = Workspace(spark, data_dir, home)
+    log = snapshots.AttemptLog(work.home / "attempts")
+    with _warehouse(work, url, table, work.catalog.names) as target:
+        added = snapshots.load_newest_snapshots(work.observations(), work.catalog, target, log)
         # The new dates were past their feed's mark, so no older row shares one of them.
         earliest = added.rows.agg(F.min("fecha")).first()[0]
         recent = target.read().where(F.col("fecha") >= F.lit(earliest))
@@ -246,13 +256,13 @@ def warehouse_append(
 
 @contextmanager
 def _warehouse(
-    inputs: Inputs, url: str | None, table: str, measures: Sequence[str]
+    work: Workspace, url: str | None, table: str, measures: Sequence[str]
 ) -> Iterator[WarehouseTable]:
     if url:
-        yield WarehouseTable(Database(inputs.spark, url), table, measures)
+        yield WarehouseTable(Database(work.spark, url), table, measures)
         return
-    with embedded_database(inputs.spark) as database:
+    with embedded_database(work.spark) as database:
         stand_in = WarehouseTable(database, table, measures)
         stand_in.create_if_missing()
-        stand_in.copy_in(inputs.panel(measures))
+        stand_in.copy_in(work.panel(measures))
         yield stand_in

@@ -7,109 +7,108 @@ from pyspark.sql import DataFrame, SparkSession
 from pleamar.operators.payloads import check_runs, decode_runs
 from pleamar.operators.points import series_points
 from pleamar.quality import operations, sketches, snapshots, target, values
-from pleamar.scratch import job_home
-from pleamar.sources.inputs import Inputs
 from pleamar.sources.tables import ParquetTable
+from pleamar.workspace import Workspace
 
 
 def incomplete_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the missing series for every date that a run cannot load."""
-    inputs = Inputs(spark, data_dir)
-    return snapshots.incomplete_dates(inputs.observations(), inputs.catalog)
+    work = Workspace(spark, data_dir)
+    return snapshots.incomplete_dates(work.observations(), work.catalog)
 
 
 def blocking_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dates that each feed loses to a single series, to weigh dropping that series."""
-    inputs = Inputs(spark, data_dir)
-    return snapshots.blocking_series(inputs.observations(), inputs.catalog)
+    work = Workspace(spark, data_dir)
+    return snapshots.blocking_series(work.observations(), work.catalog)
 
 
 def skipped_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dates that will never load because they were completed behind the mark."""
-    inputs = Inputs(spark, data_dir)
-    return snapshots.skipped_late_dates(inputs.observations(), inputs.catalog, inputs.panel())
+    work = Workspace(spark, data_dir)
+    return snapshots.skipped_late_dates(work.observations(), work.catalog, work.panel())
 
 
 def stalled_series(spark: SparkSession, data_dir: str, max_days_behind: int = 5) -> DataFrame:
     """Flag the series that trail the rest of their feed and so hold back all of its rows."""
-    inputs = Inputs(spark, data_dir)
-    return snapshots.stalled_series(inputs.observations(), inputs.catalog, max_days_behind)
+    work = Workspace(spark, data_dir)
+    return snapshots.stalled_series(work.observations(), work.catalog, max_days_behind)
 
 
 def conflicting_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rival values within one snapshot, and count the panel rows that they turn into."""
-    inputs = Inputs(spark, data_dir)
-    return snapshots.conflicting_values(inputs.observations(), inputs.catalog)
+    work = Workspace(spark, data_dir)
+    return snapshots.conflicting_values(work.observations(), work.catalog)
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every series that was downloaded, whether or not the catalog knows its name."""
-    inputs = Inputs(spark, data_dir)
-    return snapshots.series_profile(inputs.observations(), inputs.catalog)
+    work = Workspace(spark, data_dir)
+    return snapshots.series_profile(work.observations(), work.catalog)
 
 
 def target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each feed's repeated, rival and incomplete rows, and say how old its mark is."""
-    inputs = Inputs(spark, data_dir)
-    return target.audit(inputs.panel(), inputs.load_runs())
+    work = Workspace(spark, data_dir)
+    return target.audit(work.panel(), work.load_runs())
 
 
 def target_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the weekdays that are missing inside each feed's loaded history."""
-    return target.date_gaps(Inputs(spark, data_dir).panel())
+    return target.date_gaps(Workspace(spark, data_dir).panel())
 
 
 def derived_series_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the four ratio series and list the dates on which the loaded ones are off."""
-    return target.ratio_mismatches(Inputs(spark, data_dir).panel())
+    return target.ratio_mismatches(Workspace(spark, data_dir).panel())
 
 
 def value_spikes(spark: SparkSession, data_dir: str, tolerance: float = 0.5) -> DataFrame:
     """List the loaded values that are off their local median by more than the given share."""
-    points = series_points(Inputs(spark, data_dir).panel())
+    points = series_points(Workspace(spark, data_dir).panel())
     return values.flag_spikes(points, tolerance).where("is_spike").drop("is_spike")
 
 
 def frozen_values(spark: SparkSession, data_dir: str, min_points: int = 5) -> DataFrame:
     """Find where a series stands still, as it does under a peg or with a stuck source."""
-    return values.frozen_stretches(series_points(Inputs(spark, data_dir).panel()), min_points)
+    return values.frozen_stretches(series_points(Workspace(spark, data_dir).panel()), min_points)
 
 
 def endpoint_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up requests, retries, errors and bytes for each endpoint and day."""
-    return operations.endpoint_reliability(Inputs(spark, data_dir).payloads())
+    return operations.endpoint_reliability(Workspace(spark, data_dir).payloads())
 
 
 def failed_run_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, for each landed run that cannot load, the first series at fault and what is wrong."""
-    inputs = Inputs(spark, data_dir)
-    runs = check_runs(decode_runs(inputs.payloads(), inputs.catalog), inputs.catalog)
+    work = Workspace(spark, data_dir)
+    runs = check_runs(decode_runs(work.payloads(), work.catalog), work.catalog)
     return runs.where("failed").drop("failed")
 
 
 def silent_load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the past runs that announced rows and then never logged their append."""
-    inputs = Inputs(spark, data_dir)
-    return operations.silent_failures(inputs.run_log(), inputs.load_runs())
+    work = Workspace(spark, data_dir)
+    return operations.silent_failures(work.run_log(), work.load_runs())
 
 
 def run_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each feed's runs, month by month, with a schedule of one a day."""
-    return operations.schedule_coverage(Inputs(spark, data_dir).load_runs())
+    return operations.schedule_coverage(Workspace(spark, data_dir).load_runs())
 
 
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the range of plausible values for each series and month."""
-    inputs = Inputs(spark, data_dir)
-    return sketches.monthly_quantiles(inputs.observations(), inputs.catalog)
+    work = Workspace(spark, data_dir)
+    return sketches.monthly_quantiles(work.observations(), work.catalog)
 
 
 def approx_distinct_points(
     spark: SparkSession, data_dir: str, home: str | None = None
 ) -> DataFrame:
     """Store a sketch per series and day, and estimate distinct points from the sketches alone."""
-    inputs = Inputs(spark, data_dir)
-    folder = job_home(spark, home, "sketches") / "point_sketches"
-    daily = sketches.daily_point_sketches(inputs.observations(), inputs.catalog)
+    work = Workspace(spark, data_dir, home)
+    folder = work.home / "point_sketches"
+    daily = sketches.daily_point_sketches(work.observations(), work.catalog)
     stored = ParquetTable(folder, sketches.DAILY_SKETCHES).overwrite(daily)
     return sketches.distinct_points(stored.rows)

@@ -1,4 +1,4 @@
-"""Declared schemas and key columns. Nothing in the library infers a schema from data."""
+"""Declared schemas and key columns."""
 
 from __future__ import annotations
 

@@ -40,11 +40,6 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return Folder(spark, _shared_root(spark)) / f"pleamar-{label}-{uuid.uuid4().hex}"
 
 
-def job_home(spark: SparkSession, home: str | None, label: str) -> Folder:
-    """Where a job keeps its tables: the folder given, or else a fresh scratch folder."""
-    return Folder(spark, home) if home else scratch_folder(spark, label)
-
-
 def materialize(rows: DataFrame, label: str) -> Batch:
     """Compute rows once into a scratch folder, which cuts their lineage."""
     spark = rows.sparkSession

@@ -37,7 +37,9 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("pleamar").config(map=merged).getOrCreate()
 
 
-def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(
+    cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on this machine, with splits small enough to keep every core busy."""
     return build_session(
         {
@@ -48,5 +50,6 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
             "spark.sql.files.openCostInBytes": "256k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             "spark.ui.showConsoleProgress": "false",
+            **(settings or {}),
         }
     )

@@ -10,12 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pleamar.schemas import FEED_DATE
-from pleamar.scratch import job_home
-from pleamar.sources.inputs import Inputs
 from pleamar.streaming import monitors
 from pleamar.streaming.ingest import PayloadIngest
 from pleamar.streaming.load import SnapshotStream
 from pleamar.streaming.sinks import AppendTable, KeyedTable, drain
+from pleamar.workspace import Workspace
 
 
 def daily_load_stream(
@@ -25,11 +24,11 @@ def daily_load_stream(
 
     A snapshot waits until it, and each earlier one of its feed, is as large as the manifest says.
     """
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "stream")
-    target = inputs.open_target(folder, inputs.catalog.names)
-    load = SnapshotStream(folder / "snapshot_stream", inputs.catalog, target)
-    load.announce(inputs.snapshot_manifest())
-    drain(load.writer(inputs.observation_stream(files_per_batch)))
+    work = Workspace(spark, data_dir, home)
+    target = work.open_target(work.catalog.names)
+    load = SnapshotStream(work.home / "snapshot_stream", work.catalog, target)
+    load.announce(work.snapshot_manifest())
+    drain(load.writer(work.observation_stream(files_per_batch)))
     return load.appended.read()
 
 
@@ -37,9 +36,9 @@ def stream_payload_ingest(
     spark: SparkSession, data_dir: str, home: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Decode the landed responses into a long table, and sum up what each series has stored."""
-    inputs = Inputs(spark, data_dir)
-    ingest = PayloadIngest(job_home(spark, home, "stream") / "payload_ingest", inputs.catalog)
-    drain(ingest.writer(inputs.payload_stream(files_per_batch)))
+    work = Workspace(spark, data_dir, home)
+    ingest = PayloadIngest(work.home / "payload_ingest", work.catalog)
+    drain(ingest.writer(work.payload_stream(files_per_batch)))
     return ingest.summary()
 
 
@@ -47,10 +46,11 @@ def stream_date_completion(
     spark: SparkSession, data_dir: str, home: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Keep a table of the dates that all series have reached, and of the series that came last."""
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "stream") / "date_completion"
+    work = Workspace(spark, data_dir, home)
+    folder = work.home / "date_completion"
     table = KeyedTable(folder, "completed_dates", monitors.COMPLETED_DATES, FEED_DATE)
-    observations = inputs.observation_stream(files_per_batch)
-    drain(table.writer(monitors.completed_dates(observations, inputs.catalog)))
+    observations = work.observation_stream(files_per_batch)
+    drain(table.writer(monitors.completed_dates(observations, work.catalog)))
     return table.read()
 
 
@@ -62,9 +62,10 @@ def stream_request_quota(
     quota: int = 100,
 ) -> DataFrame:
     """Keep a table of each feed's daily requests and of what is left of its allowance."""
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "stream") / "request_quota"
+    work = Workspace(spark, data_dir, home)
+    folder = work.home / "request_quota"
     table = KeyedTable(folder, "daily_usage", monitors.DAILY_USAGE, ["feed_id", "fetch_date"])
-    drain(table.writer(monitors.daily_usage(inputs.payload_stream(files_per_batch), quota)))
+    drain(table.writer(monitors.daily_usage(work.payload_stream(files_per_batch), quota)))
     return table.read()
 
 
@@ -76,10 +77,11 @@ def stream_revision_alerts(
     tolerance: float = 0.001,
 ) -> DataFrame:
     """Raise one alert for each arriving value that contradicts the loaded one for its date."""
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "stream") / "revision_alerts"
+    work = Workspace(spark, data_dir, home)
+    folder = work.home / "revision_alerts"
     table = AppendTable(folder, "alerts", monitors.ALERTS)
-    observations, catalog = inputs.observation_stream(files_per_batch), inputs.catalog
-    alerts = monitors.contradictions(observations, catalog, inputs.panel(catalog.names), tolerance)
+    observations, catalog = work.observation_stream(files_per_batch), work.catalog
+    alerts = monitors.contradictions(observations, catalog, work.panel(catalog.names), tolerance)
     drain(table.writer(alerts))
     return table.read()
 
@@ -88,7 +90,8 @@ def stream_dollar_gap(
     spark: SparkSession, data_dir: str, home: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Publish each date's exchange gap once a run has both rates, ahead of the slower series."""
-    inputs, folder = Inputs(spark, data_dir), job_home(spark, home, "stream") / "dollar_gap"
+    work = Workspace(spark, data_dir, home)
+    folder = work.home / "dollar_gap"
     table = AppendTable(folder, "gaps", monitors.DOLLAR_GAPS)
-    drain(table.writer(monitors.dollar_gaps(inputs.observation_stream(files_per_batch))))
+    drain(table.writer(monitors.dollar_gaps(work.observation_stream(files_per_batch))))
     return table.read()

@@ -1,4 +1,4 @@
-"""The input tables of one installation, each stored as ``<folder>/<name>.parquet``."""
+"""What a ready-made job works on: a data folder that it reads and a home folder that it writes."""
 
 from __future__ import annotations
 
@@ -8,24 +8,38 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from pleamar import schemas
-from pleamar.catalog import STANDARD_MEASURES, Catalog
+from pleamar.catalog import Catalog
 from pleamar.folders import Folder
 from pleamar.operators.observations import snapshot_sizes
+from pleamar.scratch import scratch_folder
 from pleamar.sources.tables import ParquetTable
 from pleamar.sources.targets import PanelTable
 
+_CATALOG = "series_catalog"
 
-class Inputs:
-    """Read-only access to a data folder, always through declared schemas."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+class Workspace:
+    """The input tables, each at ``<data_dir>/<name>.parquet``, and the tables kept under ``home``.
+
+    The data folder is never changed. Without a ``home``, a fresh scratch folder is used.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, home: str | None = None):
         self.spark = spark
         self._data_dir = data_dir.rstrip("/")
+        self._home = home
+
+    @cached_property
+    def home(self) -> Folder:
+        """Where the job keeps its tables."""
+        return Folder(self.spark, self._home) if self._home else scratch_folder(self.spark, "home")
 
     @cached_property
     def catalog(self) -> Catalog:
-        """The series of this installation."""
-        return Catalog.from_frame(self._read("series_catalog", schemas.SERIES_CATALOG))
+        """The series of the data folder, with any that have been added in the home."""
+        if self._has_own_catalog():
+            return Catalog.from_frame(self.open_catalog().read())
+        return Catalog.from_frame(self._read(_CATALOG, schemas.SERIES_CATALOG))
 
     def feeds(self) -> DataFrame:
         """One row per source, with the address of its API and of its report."""
@@ -57,20 +71,24 @@ class Inputs:
         """The paragraphs that earlier runs logged."""
         return self._read("run_log", schemas.RUN_LOG)
 
-    def panel(self, measures: Sequence[str] = STANDARD_MEASURES) -> DataFrame:
-        """The rows loaded so far."""
+    def panel(self, measures: Sequence[str] | None = None) -> DataFrame:
+        """The data folder's loaded rows, with the given measures or else all that it has."""
+        if measures is None:
+            return self.spark.read.parquet(self._path("panel_target"))
         return self._read("panel_target", schemas.panel_schema(measures))
 
-    def open_target(self, home: Folder, measures: Sequence[str] = STANDARD_MEASURES) -> PanelTable:
-        """The writable target in a job's home. A new one starts with the rows loaded so far."""
-        target = PanelTable(home / "target", measures)
+    def open_target(self, measures: Sequence[str] | None = None) -> PanelTable:
+        """The writable target in the home. A new one starts with the data folder's loaded rows."""
+        if measures is None and self._has_own_catalog():
+            measures = self.catalog.names
+        target = PanelTable(self.home / "target", measures or schemas.measures_of(self.panel()))
         target.create_if_missing(starting_from=self._path("panel_target"))
         return target
 
-    def open_catalog(self, home: Folder) -> ParquetTable:
-        """The writable catalog table in a job's home. A new one starts with today's series."""
-        table = ParquetTable(home / "series_catalog", schemas.SERIES_CATALOG)
-        table.create_if_missing(starting_from=self._path("series_catalog"))
+    def open_catalog(self) -> ParquetTable:
+        """The writable catalog in the home. A new one starts with the data folder's series."""
+        table = ParquetTable(self.home / _CATALOG, schemas.SERIES_CATALOG)
+        table.create_if_missing(starting_from=self._path(_CATALOG))
         return table
 
     def payload_stream(self, files_per_batch: int = 0) -> DataFrame:
@@ -81,6 +99,9 @@ class Inputs:
         """The decoded records as a stream of arriving files."""
         return self._stream("observations", schemas.OBSERVATIONS, files_per_batch)
 
+    def _has_own_catalog(self) -> bool:
+        return bool(self._home) and self.home.has(_CATALOG)
+
     def _path(self, table: str) -> str:
         return f"{self._data_dir}/{table}.parquet"
 

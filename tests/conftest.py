@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from pleamar.folders import Folder
-from pleamar.session import build_session
+from pleamar.session import local_session
 from tests import made_up
 
 # The inputs are tiny, so the JVM's optimising compiler would never pay for itself.
@@ -15,16 +15,12 @@ JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheS
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("tables")),
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("tables")),
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    }
+    session = local_session(memory="4g", settings=settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -5,8 +5,8 @@ from pleamar.catalog import STANDARD_CATALOG, STANDARD_MEASURES, Catalog
 from pleamar.history.versions import CURRENT_VALUES, merge_current_values
 from pleamar.maintenance import queries
 from pleamar.maintenance.archive import BodyArchive
-from pleamar.sources.inputs import Inputs
 from pleamar.sources.tables import ParquetTable
+from pleamar.workspace import Workspace
 from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.made_up import ABC, NOON, frame, march, snapshot, tuples
 
@@ -17,11 +17,11 @@ def test_merging_again_leaves_the_same_values(spark, awkward_dir, home):
 
 
 def test_a_backfill_only_adds_and_adds_once(spark, awkward_dir, home):
-    inputs = Inputs(spark, awkward_dir)
+    work = Workspace(spark, awkward_dir, home.path)
     added = queries.backfill_missing_dates(spark, awkward_dir, home.path)
     assert queries.backfill_missing_dates(spark, awkward_dir, home.path).isEmpty()
-    expected = inputs.panel().union(added.drop("run_id", "below_mark"))
-    assert_same_rows(inputs.open_target(home).read().toArrow(), expected.toArrow())
+    expected = work.panel().union(added.drop("run_id", "below_mark"))
+    assert_same_rows(work.open_target().read().toArrow(), expected.toArrow())
 
 
 def test_cleaning_twice_accounts_for_every_row_once(spark, awkward_dir, home):
@@ -29,17 +29,18 @@ def test_cleaning_twice_accounts_for_every_row_once(spark, awkward_dir, home):
     assert_matches_definition(queries.clean_target, spark, awkward_dir, home=home.path)
     quarantine = ParquetTable(home / "incomplete_rows", schemas.panel_schema(STANDARD_MEASURES))
     n_kept = sum(row.n_copies for row in clean.collect())
-    assert n_kept + quarantine.read().count() == Inputs(spark, awkward_dir).panel().count()
+    assert n_kept + quarantine.read().count() == Workspace(spark, awkward_dir).panel().count()
 
 
 def test_a_series_is_added_to_the_catalog_once(spark, awkward_dir, home):
-    inputs = Inputs(spark, awkward_dir)
+    work = Workspace(spark, awkward_dir, home.path)
     queries.add_series_column(spark, awkward_dir, home.path)
     assert_matches_definition(queries.add_series_column, spark, awkward_dir, home=home.path)
-    stored = inputs.open_catalog(home).read()
+    stored = work.open_catalog().read()
     assert Catalog.from_frame(stored.where("ordinal <= 18")) == STANDARD_CATALOG
     assert tuples(stored.where("ordinal > 18")) == [("int_politica", "tasa_politica", 19)]
-    assert inputs.open_target(home).version() == 1
+    assert work.open_target().version() == 1
+    assert "tasa_politica" in queries.upsert_revisions(spark, awkward_dir, home.path).columns
 
 
 def test_one_series_of_the_long_table_is_read_alone(spark, awkward_dir, capsys):

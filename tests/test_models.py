@@ -20,7 +20,7 @@ from pleamar.models.smoothing import hodrick_prescott
 from pleamar.models.volatility import forecast_volatility, log_returns
 from pleamar.operators.points import daily_values, series_arrays, series_points
 from pleamar.schemas import OBSERVATIONS, panel_schema
-from pleamar.sources.inputs import Inputs
+from pleamar.workspace import Workspace
 from tests.comparison import run_sql
 from tests.made_up import ABC, NOON, frame, march, tuples, write_folder
 
@@ -248,7 +248,8 @@ def test_the_volatility_model_recovers_a_simulated_process(spark):
 
 
 def test_volatility_forecasts_beat_a_constant_on_held_out_days(spark, larger_sample_dir):
-    points = series_points(Inputs(spark, larger_sample_dir).panel(), ["dolar_paralelo", "merval"])
+    panel = Workspace(spark, larger_sample_dir).panel()
+    points = series_points(panel, ["dolar_paralelo", "merval"])
     shortened = (
         log_returns(points)
         .selectExpr("*", "posexplode(returns) AS (n_returns, outcome)")
@@ -271,7 +272,7 @@ def test_short_and_pegged_series_get_a_constant_volatility(spark):
 
 def test_nowcasts_of_hidden_values_beat_carrying_the_last_one_forward(spark, larger_sample_dir):
     hidden = ["brecha_dolar_oficial_paralelo", "base_monetaria", "depositos", "merval"]
-    panel, cutoff = Inputs(spark, larger_sample_dir).panel(), date(2024, 2, 20)
+    panel, cutoff = Workspace(spark, larger_sample_dir).panel(), date(2024, 2, 20)
     loaded = panel.where(F.col("fecha") <= cutoff)
     newest = daily_values(panel.where(F.datediff("fecha", F.lit(cutoff)).between(1, 3)))
     published = newest.withColumns(dict.fromkeys(hidden, F.lit(None).cast("double")))

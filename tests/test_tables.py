@@ -12,8 +12,8 @@ from pleamar.operators.ordering import with_previous_run
 from pleamar.plans import queries
 from pleamar.plans.layout import misplaced_files, require_date_order
 from pleamar.scratch import SHARED_FOLDER_SETTING, materialize
-from pleamar.sources.inputs import Inputs
 from pleamar.sources.tables import CsvTable, ParquetTable
+from pleamar.workspace import Workspace
 from tests.comparison import assert_same_rows
 from tests.made_up import arrow_table, frame, march, tuples
 
@@ -114,7 +114,8 @@ def test_rows_are_numbered_in_date_order(spark, awkward_dir):
     dates = [day or date.max for day in numbered["fecha"].to_pylist()]
     assert numbered["row_no"].to_pylist() == list(range(1, numbered.num_rows + 1))
     assert dates == sorted(dates) and dates[-1] == date.max
-    assert_same_rows(numbered.drop_columns("row_no"), Inputs(spark, awkward_dir).panel().toArrow())
+    panel = Workspace(spark, awkward_dir).panel().toArrow()
+    assert_same_rows(numbered.drop_columns("row_no"), panel)
 
 
 def test_previous_runs_stay_within_their_feed(spark):
