@@ -60,7 +60,7 @@ def select_task(
 ) -> DataFrame:
     """Stage as CSV the lines that are after their feed's mark, and return them as staged.
 
-    Each file is judged alone against the target as it stands. Invalid files are set aside; the
+    Each file is compared on its own with the target. Invalid files are set aside; the
     others log step 2 with their number of new rows.
     """
     records = LoadRecords(home)

@@ -18,7 +18,7 @@ def flag_spikes(points: DataFrame, tolerance: float) -> DataFrame:
     """Add each point's ``local_median`` and ``is_spike``, if it is off by more than that share.
 
     The median is taken over the point and up to three neighbours on each side, so a lasting jump
-    is followed and a lone slip is not. Fewer than four points are too few to judge.
+    is followed and a lone slip is not. Fewer than four points are too few to tell.
     """
     offsets = range(-NEIGHBOURS, NEIGHBOURS + 1)
     nearby = F.array(*[F.lag("valor", offset).over(series_by_date()) for offset in offsets])

@@ -24,6 +24,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM does not compile longer methods, and wide catalogs generate them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates more than the default hundred classes, and would evict its own.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, every stream compiles the same generated code anew.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression doubles the calls into the JVM.
