@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pleamar.catalog import Catalog
-from pleamar.execution import run_together
+from pleamar.execution import cached, run_together
 from pleamar.folders import Folder
 from pleamar.functions import messages
 from pleamar.functions.messages import STANDARD_WORDING, Wording
@@ -36,18 +36,18 @@ def extract_task(
     """
     records = LoadRecords(home)
     stage = CsvTable(home / "stage" / "panel_csv", panel_schema(catalog.names, RUN))
-    responses = materialize(decode_runs(payloads, catalog), "responses").rows
-    runs = check_runs(responses, catalog)
-    # A run is one response per series, so it can be aligned and sorted within one partition.
-    observations = run_observations(responses.repartition(*RUN))
-    panel = build_panel(observations, catalog).sortWithinPartitions(*RUN_DATE)
-    staged, _ = run_together(
-        home.spark,
-        partial(stage.overwrite, panel),
-        partial(records.failed_runs.append_missing, runs.where("failed"), RUN),
-    )
-    extracted = {messages.EXTRACT_STEP: F.lit(wording.extracted)}
-    records.run_log.append_missing(log_entries(runs.where("NOT failed"), extracted), LOG_KEY)
+    with cached(decode_runs(payloads, catalog)) as responses:
+        runs = check_runs(responses, catalog)
+        # A run is one response per series, so it can be aligned and sorted within one partition.
+        observations = run_observations(responses.repartition(*RUN))
+        staged = stage.overwrite(build_panel(observations, catalog).sortWithinPartitions(*RUN_DATE))
+        extracted = {messages.EXTRACT_STEP: F.lit(wording.extracted)}
+        run_log = log_entries(runs.where("NOT failed"), extracted)
+        run_together(
+            home.spark,
+            partial(records.failed_runs.append_missing, runs.where("failed"), RUN),
+            partial(records.run_log.append_missing, run_log, LOG_KEY),
+        )
     return staged.rows
 
 
