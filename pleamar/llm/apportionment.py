@@ -26,8 +26,9 @@ def capped_shares(weights: np.ndarray, ceilings: np.ndarray, total: float) -> np
 def sainte_lague(votes: np.ndarray, ceilings: np.ndarray, n_seats: int) -> np.ndarray:
     """Each party's seats, when each seat in turn goes to the highest ``votes / (2 * held + 1)``.
 
-    A party at its ceiling drops out, and ties go to the earlier party. More seats never cost a party
-    one. The last winning quotient is found by bisection, so the cost does not grow with the seats.
+    A party at its ceiling drops out, and ties go to the earlier party. More seats never cost a
+    party one. The last winning quotient is found by bisection, so the cost does not grow with the
+    seats.
     """
     ceilings = np.where(votes > 0, ceilings, 0)
     if n_seats >= ceilings.sum():

@@ -58,7 +58,9 @@ def flag_documents(docs: DataFrame, items: DataFrame, criteria: Criteria = Crite
     """
     best = F.min(F.struct(-F.col("coverage"), "item_id", "reparameterised"))
     summary = find_leaks(docs, items, criteria).groupBy(F.col("doc_id").alias("leaky_id"))
-    summary = summary.agg(F.count("*").alias("n"), F.max("coverage").alias("most"), best.alias("best"))
+    summary = summary.agg(
+        F.count("*").alias("n"), F.max("coverage").alias("most"), best.alias("best")
+    )
     joined = docs.select("doc_id").join(summary, F.expr("doc_id <=> leaky_id"), "left")
     return joined.selectExpr(
         "doc_id",
@@ -75,7 +77,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(
 
     ``n_matched`` of the item's tokens, a share of ``coverage``, were found, first at the document's
     token ``position``. ``reparameterised`` says that some slot holds another value than the item's.
-    Repeated rows on either side count once, null texts match nothing, and other columns are ignored.
+    Repeated rows on either side count once, null texts match nothing, and other columns are
+    ignored.
     """
     item = F.struct("item_id", F.xxhash64("text").alias("wording"))
     sought = items.select(item.alias("doc_id"), "text").distinct()
@@ -112,7 +115,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
-    """The matched item positions and the slot conflicts per offset. An item's length bounds each."""
+    """The matched positions and slot conflicts per offset. An item's length bounds each."""
     tokens = F.posexplode(F.arrays_zip("kinds", "expected", "actual")).alias("step", "token")
     keys = ["doc_id", "item", "n_tokens", "offset"]
     bound = hits.select(*keys, "position", tokens)

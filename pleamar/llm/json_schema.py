@@ -41,12 +41,13 @@ _VARIANT_TYPES = {
 def parse_strictly(text: Column) -> Column:
     """The text as a variant, or null unless it is exactly one JSON value without a repeated key.
 
-    Spark's parser ignores what follows a value. Nothing that follows one can close both an array and
-    an object around it, so the text is parsed inside each.
+    Spark's parser ignores what follows a value. Nothing that follows one can close both an array
+    and an object around it, so the text is parsed inside each.
     """
     in_array = _as(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "array<variant>")
     in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return let(in_array, lambda found: F.when((F.size(found) == 1) & in_object.isNotNull(), found[0]))
+    only = let(in_array, lambda found: F.when(F.size(found) == 1, found[0]))
+    return F.when(in_object.isNotNull(), only)
 
 
 def violations(value: Column, schema: Schema, path: str = "$") -> Column:

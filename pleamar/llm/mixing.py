@@ -3,8 +3,9 @@
 A source's documents are laid end to end in a seeded order, once per epoch, and that line is cut
 into blocks. The mix's slots go to the sources one after another by the Sainte-Laguë rule. A shard
 is a run of slots, so it has a whole quota of blocks per source, and every prefix of the shards is
-itself in proportion. A source fills its slots with whole epochs first, and then with a seeded choice
-of the next epoch's blocks. Only sizes are shuffled to plan a mix; one row per source is collected.
+itself in proportion. A source fills its slots with whole epochs first, and then with a seeded
+choice of the next epoch's blocks. Only sizes are shuffled to plan a mix; one row per source is
+collected.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ Weights = Mapping[str | None, float]
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix holds ``budget`` times the corpus's tokens, and no token over ``max_epochs`` times."""
+    """The mix holds ``budget`` times the corpus's tokens, none over ``max_epochs`` times."""
 
     budget: float = 1.0
     max_epochs: int = 3
@@ -54,9 +55,9 @@ class Mix:
     """A planned mix.
 
     ``documents`` has one row per input row: ``doc_id``, ``source``, ``size``, ``source_size``,
-    ``target`` and ``taken``. ``quotas`` has the blocks (``quota``) of each ``shard`` and ``source``.
-    ``pieces`` has the tokens ``start`` to ``end`` (exclusive) that a document gives in an ``epoch``
-    to a ``slot`` of a ``shard``, at ``position`` in the slot's block.
+    ``target`` and ``taken``. ``quotas`` has the blocks (``quota``) of each ``shard`` and
+    ``source``. ``pieces`` has the tokens ``start`` to ``end`` (exclusive) that a document gives in
+    an ``epoch`` to a ``slot`` of a ``shard``, at ``position`` in the slot's block.
     """
 
     block_tokens: int
@@ -73,11 +74,11 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``docs`` (``doc_id``, ``source``), each of ``size`` tokens, null being 0.
 
-    ``weights`` may be a function of the sources, which it gets by code point with null last. Null is
-    a source like any other, and one without a weight is not taken. A target stops at ``max_epochs``
-    times its source, and the excess is reshared by weight. Tied quotients go to the earlier source.
-    Repeated rows are separate documents. The same rows and seed give the same mix, however they are
-    partitioned; no rows give an empty one.
+    ``weights`` may be a function of the sources, which it gets by code point with null last. Null
+    is a source like any other, and one without a weight is not taken. A target stops at
+    ``max_epochs`` times its source, and the excess is reshared by weight. Tied quotients go to the
+    earlier source. Repeated rows are separate documents. The same rows and seed give the same mix,
+    however they are partitioned; no rows give an empty one.
     """
     sized = docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"))
     sized = materialize(sized, "document-sizes")

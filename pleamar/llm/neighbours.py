@@ -1,12 +1,13 @@
 """Largest-inner-product search by an adaptive dimension scan (after Gao and Long, 2023).
 
-A query probes the lists with the nearest centroids. To enter its top k, a candidate's direction must
-lie within a radius of the query's, which follows from the two lengths and the k-th best score so
-far. The distance is summed one column block at a time. After each, a test abandons the candidates
-for which "it lies within the radius" can be rejected. Those that last are scored exactly.
-
-A query first visits the cell of its nearest list, and takes the score reached there to all its other
-cells. Queries are shuffled to the cells in lanes of bounded size, and are never broadcast.
+A query probes the lists with the nearest centroids. To enter its top k, a candidate's direction
+must lie within a radius of the query's, which follows from the two lengths and the k-th best score
+so far. The distance is summed one column block at a time. After each, a test abandons the
+candidates for which "it lies within the radius" can be rejected. Those that last are scored
+exactly.
+
+A query first visits the cell of its nearest list, and takes the score reached there to all its
+other cells. Queries are shuffled to the cells in lanes of bounded size, and are never broadcast.
 """
 
 from __future__ import annotations
@@ -40,9 +41,9 @@ _FOUND = "query_id long, vec_id long, score double"
 class SearchSettings:
     """How hard to search.
 
-    ``sample_queries`` queries are answered by brute force. Half of them choose the number of probes,
-    to reach ``aimed_recall``. The others measure recall, and probes double while that is under
-    ``min_recall``. A candidate is abandoned at ``significance`` standard deviations.
+    ``sample_queries`` queries are answered by brute force. Half of them choose the number of
+    probes, to reach ``aimed_recall``. The others measure recall, and probes double while that is
+    under ``min_recall``. A candidate is abandoned at ``significance`` standard deviations.
     """
 
     k: int = 20
@@ -67,12 +68,13 @@ def search(
 ) -> SearchResult:
     """Each query's ``k`` best candidates found, or all if there are fewer, never its own id.
 
-    Scores are inner products of the original vectors in double precision, and ties go to the smaller
-    id. Only ``usable_vectors`` take part, a shorter one as if padded with zeros. An id names one
-    vector, and repeated rows count once. With no queries or no candidates the result is empty.
+    Scores are inner products of the original vectors in double precision, and ties go to the
+    smaller id. Only ``usable_vectors`` take part, a shorter one as if padded with zeros. An id
+    names one vector, and repeated rows count once. With no queries or no candidates the result is
+    empty.
     """
     layout, k = index.layout, settings.k
-    fitting = queries.select("vec_id", F.slice("embedding", 1, len(layout.rotation)).alias("embedding"))
+    fitting = queries.withColumn("embedding", F.slice("embedding", 1, len(layout.rotation)))
     asked = usable_vectors(fitting).groupBy(F.col("vec_id").alias("query_id"))
     asked = asked.agg(F.min("vector").alias("vector")).where(F.lit(len(layout.centroids) > 0))
     asked = materialize(asked, "queries")
@@ -157,7 +159,7 @@ def surviving_pairs(
 
 
 class _Best:
-    """The ``k`` best candidates so far of a table of queries, and the score that each must reach."""
+    """The ``k`` best candidates so far of a table of queries, and the scores to beat."""
 
     def __init__(self, queries: pa.Table, layout: Layout, k: int):
         self.ids, self.vectors = queries["query_id"].to_numpy(), layout.matrix(queries["vector"])
@@ -251,8 +253,8 @@ def _probes_for(index: VectorIndex, queries: pa.Table, truth: DataFrame, recall:
     members = index.lists.select("list", F.explode("ids").alias("vec_id"))
     homes = members.join(truth, "vec_id").groupBy("query_id").agg(F.collect_list("list"))
     homes, needed = dict(homes.collect()), []
-    vectors = index.layout.matrix(queries["vector"])
-    for query_id, affinities in zip(queries["query_id"].to_pylist(), index.layout.affinities(vectors)):
+    by_query = index.layout.affinities(index.layout.matrix(queries["vector"]))
+    for query_id, affinities in zip(queries["query_id"].to_pylist(), by_query):
         needed += [(affinities >= affinities[home]).sum() for home in homes.get(query_id, [])]
     everything = [len(index.layout.centroids)]
     return int(np.quantile(needed or everything, recall, method="higher"))

@@ -108,7 +108,7 @@ class Block:
 
 
 def _session_without_lasting_shuffles(spark: SparkSession) -> SparkSession:
-    """A twin session that frees a shuffle when its query ends, so one order's is on disk at most."""
+    """A twin session that frees a shuffle when its query ends, so that they do not pile up."""
     twin = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if twin.conf.isModifiable(key):

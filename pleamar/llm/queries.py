@@ -57,7 +57,7 @@ def secret_findings(spark: SparkSession, data_dir: str, home: str | None = None)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 20) -> DataFrame:
-    """The 20 largest inner products of every twentieth vector, with the recall that was measured."""
+    """The 20 largest inner products of every twentieth vector, with the measured recall."""
     embeddings = read_table(spark, data_dir, "embeddings")
     queries = embeddings.where(F.col("vec_id") % query_every == 0)
     result = neighbours.search(VectorIndex.build(embeddings), queries)

@@ -80,7 +80,9 @@ class Pivots:
         return F.expr(f"array({', '.join(keys)})")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, pivots: Pivots = Pivots()) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, pivots: Pivots = Pivots()
+) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable over links.
 
     There is one row per input row, so repeated rows repeat. Texts without words have fingerprint

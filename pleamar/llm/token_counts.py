@@ -41,7 +41,8 @@ def count_tokens(
     empty text has no tokens.
 
     A row has ``doc_id``, ``section`` (from 0), ``name``, ``start`` and ``end`` (code points, end
-    exclusive), ``n_tokens``, ``n_crossing`` (those of them that the rule placed) and ``doc_tokens``.
+    exclusive), ``n_tokens``, ``n_crossing`` (those of them that the rule placed) and
+    ``doc_tokens``.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
@@ -53,7 +54,7 @@ def count_tokens(
     return described.mapInArrow(count, after_doc_id(docs, _COLUMNS))
 
 
-def sentences(text: Column) -> Column:
+def sentences(text: Column | str) -> Column:
     """A section per sentence or line, with the white space that follows it."""
     pieces = F.split(whole_text(text), r"(?<=[.!?]\s|\n)(?=\S)")
     return F.transform(pieces, lambda piece: _section("sentence", piece))

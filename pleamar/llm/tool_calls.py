@@ -23,7 +23,7 @@ MESSAGES = (
     "array<struct<id string, name string, arguments string, depends_on array<string>>>"
 )
 
-# A hash table cannot spill, so joins sort instead once a task would hold more identifiers than this.
+# A hash table cannot spill, so joins sort once a task would hold more identifiers than this.
 _HASHED_ROWS = 500_000
 _TURNS_PER_BUCKET = 64
 
@@ -113,7 +113,8 @@ def _events(messages: DataFrame) -> DataFrame:
         "struct(conv_id, message, step) AS event",
         "turn",
         "role",
-        "CASE WHEN index >= 0 THEN 'call' WHEN role = 'tool' THEN 'result' ELSE 'message' END AS kind",
+        "CASE WHEN index >= 0 THEN 'call' WHEN role = 'tool' THEN 'result' "
+        "ELSE 'message' END AS kind",
         "CASE WHEN index >= 0 THEN call.id WHEN role = 'tool' THEN tool_call_id END AS call_id",
         "IF(index >= 0, call.arguments, text) AS content",
         "call.name AS tool",
@@ -124,7 +125,7 @@ def _events(messages: DataFrame) -> DataFrame:
 
 def _link(outline: Batch) -> DataFrame:
     """Each event's ``place`` in the order, its ``tool``, and the ``problems`` of its links."""
-    events = outline.rows.withColumn("link", F.struct("event.conv_id", F.col("call_id").alias("id")))
+    events = outline.rows.selectExpr("*", "struct(event.conv_id, call_id AS id) AS link")
     identified = events.where("call_id IS NOT NULL")
     links = identified.groupBy("link").agg(
         F.expr("min(IF(kind = 'call', struct(event, tool), NULL)) AS first_call"),

@@ -41,7 +41,7 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_labels: int = 100_000) -> ToxicityModel:
-        """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1), of which ``max_labels`` are sampled.
+        """Learn from a sample of at most ``max_labels`` labels (``doc_id``, ``toxic`` 0 or 1).
 
         Three quarters of the sampled texts choose the words and the others fit the coefficients,
         with copies on the same side. Null labels and ids are ignored, and of rival labels for one
@@ -61,8 +61,8 @@ class ToxicityModel:
     def match(self, text: Column) -> Column:
         """A struct of ``n_words`` and the ``clauses`` of the whole text that have any weight.
 
-        A clause has ``start`` and ``end`` (code points, end exclusive), ``weight``, and the ``kind``
-        of its worst abuse: ``threat``, ``insult`` or ``cited``.
+        A clause has ``start`` and ``end`` (code points, end exclusive), ``weight``, and the
+        ``kind`` of its worst abuse: ``threat``, ``insult`` or ``cited``.
         """
         matcher = _ClauseMatcher(self.learned_words)
 
@@ -87,13 +87,15 @@ def learn_insults(examples: DataFrame, min_evidence: float = 6.5, votes: int = 4
     """``word`` and ``symbol`` of the insults that explain the labels (``toxic``) of these texts.
 
     A candidate is mostly found in toxic texts, and more so than chance allows: ``min_evidence`` is
-    the least log-likelihood ratio. Near copies of one toxic text make all its rare words candidates,
-    so a word must also be among the ``votes`` best candidates of some toxic text. That bounds the
-    result by ``votes`` words per example.
+    the least log-likelihood ratio. Near copies of one toxic text make all its rare words
+    candidates, so a word must also be among the ``votes`` best candidates of some toxic text. That
+    bounds the result by ``votes`` words per example.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0)
     uses = examples.select(
-        F.xxhash64("text").alias("example"), "toxic", F.explode(F.array_distinct(words)).alias("word")
+        F.xxhash64("text").alias("example"),
+        "toxic",
+        F.explode(F.array_distinct(words)).alias("word"),
     )
     counts = uses.groupBy("word").agg(F.sum("toxic").alias("n_toxic"), F.count("*").alias("n"))
     counts = materialize(counts, "word-counts").rows
@@ -139,7 +141,8 @@ class _ClauseMatcher:
         clauses = [[] for _ in texts]
         for clause in np.unique(np.searchsorted(stops, abusive)):
             first, stop = stops[clause - 1] + 1, stops[clause]
-            written, weight = self._grammar.run(SYMBOLS[code] for code in codes[first:stop].tolist())
+            symbols = [SYMBOLS[code] for code in codes[first:stop].tolist()]
+            written, weight = self._grammar.run(symbols)
             if weight > 0:
                 origin = characters.starts[owners[first]]
                 kind = next(kind for kind in ("threat", "insult", "cited") if kind in written)
@@ -160,7 +163,7 @@ def _features(found: Column) -> list[Column]:
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """The most probable coefficients under the prior, by Newton steps that halve until they help."""
+    """The most probable coefficients, by Newton steps that halve until they help."""
     prior, precision = np.array(DEFAULT_COEFFICIENTS), np.array(_PRIOR_SPREAD) ** -2
 
     def loss(at: np.ndarray) -> float:

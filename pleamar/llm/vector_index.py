@@ -82,7 +82,7 @@ class VectorIndex:
 
     @classmethod
     def build(cls, embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
-        """Index the ``usable_vectors`` in about as many lists as the square root of their number."""
+        """Index the ``usable_vectors`` in as many lists as the square root of their number."""
         vectors = usable_vectors(embeddings)
         n_rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         sample = hash_sample(vectors, "vec_id", settings.sample_rows, n_rows).toArrow()["vector"]
@@ -125,7 +125,7 @@ class StoredList:
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` of the rows with an id and a finite ``embedding`` that is not zero."""
+    """``vec_id`` and ``vector`` of the rows with an id and a finite, non-zero ``embedding``."""
     is_float = embeddings.schema["embedding"].dataType.elementType == FloatType()
     vector = F.col("embedding").cast("array<float>" if is_float else "array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)

@@ -23,14 +23,14 @@ SpanEncoder = Callable[[str], tuple[np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The content of a ``.tiktoken``, ``.json`` or ``.model`` file, which travels with the tasks."""
+    """The content of a ``.tiktoken``, ``.json`` or ``.model`` file, sent with the tasks."""
 
     suffix: str
     content: bytes
 
     @classmethod
     def read(cls, file: str, folder: str | None = None) -> Vocabulary:
-        """Read a local file. A relative path starts at ``folder``, or else at ``$TOKENIZER_DIR``."""
+        """Read a local file. A relative path starts at ``folder`` or ``$TOKENIZER_DIR``."""
         path = Path(folder or os.environ.get(FOLDER_VARIABLE, ""), file)
         if path.suffix not in _LOADERS:
             raise ValueError(f"{path.name} is none of {', '.join(_LOADERS)}")

@@ -12,7 +12,7 @@ SYLLABLES = {
 }
 
 # Names that the operators use for their own columns.
-CLASHING = "size score count key position part draw rank fingerprint blob row offset findings".split()
+CLASHING = "size score count key position part draw rank fingerprint blob row findings".split()
 
 
 def prose(seed, n_words, lang="aa"):

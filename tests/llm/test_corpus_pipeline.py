@@ -1,4 +1,4 @@
-"""Each stage's decisions, and the stages in a row. The credentials here are made up for the test."""
+"""Each stage's decisions, and the stages in a row. The password is made up for the test."""
 
 from collections import Counter
 
@@ -33,7 +33,8 @@ def documents(spark, rows):
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     documents(spark, ROWS).write.parquet(f"{path}/documents.parquet")
-    frame(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    items = frame(spark, [(1, ITEM)], "item_id long, text string")
+    items.write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
 
@@ -65,7 +66,7 @@ def test_redaction_changes_only_the_text_with_a_secret(spark, folder):
 
 def test_the_mix_holds_only_what_every_stage_kept(spark, folder):
     pieces = corpus_pipeline.run(spark, folder).collect()
-    texts = {doc_id: text for doc_id, text in ROWS} | {103: SECRET.replace("swordfish99", "[REDACTED]")}
+    texts = dict(ROWS) | {103: SECRET.replace("swordfish99", "[REDACTED]")}
     ids = {piece.doc_id for piece in pieces}
     assert ids >= set(range(60)) and not ids & {100, 101, 102, 901, 902, 903, 908}
     words = {doc_id: texts[doc_id].split() for doc_id in ids}

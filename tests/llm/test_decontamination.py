@@ -45,7 +45,8 @@ def test_copies_and_consistent_substitutions_are_found(spark, monkeypatch, filte
 
 
 def test_odd_rows_on_both_sides(spark):
-    items = frame(spark, [(7, ORIGINAL), (7, ORIGINAL), (8, ORIGINAL), (5, None), (None, "")], ITEMS)
+    odd_items = [(7, ORIGINAL), (7, ORIGINAL), (8, ORIGINAL), (5, None), (None, "")]
+    items = frame(spark, odd_items, ITEMS)
     docs = frame(spark, [*odd_rows(), (1, f"two words {ORIGINAL}"), (1, f"two words {ORIGINAL}")])
     assert sorted(find_leaks(docs, items).select("doc_id", "item_id", "position").collect()) == [
         (1, 7, 2),
@@ -62,7 +63,7 @@ def test_empty_tables(spark):
     assert not row.contaminated
 
 
-def test_the_job_finds_the_documents_that_share_thirteen_words_with_an_item(spark, larger_sample_dir):
+def test_the_job_finds_all_that_share_thirteen_words_with_an_item(spark, larger_sample_dir):
     def runs(text):
         words = re.findall(r"\w+", text.lower())
         return set(zip(*(words[shift:] for shift in range(13))))

@@ -40,7 +40,8 @@ def test_a_word_hashes_alike_in_any_place_and_case():
 
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(100, 160), 60)
-    links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(5, 40)), (7, 50), (1, 1), (2, None)]
+    links = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(5, 40))]
+    links += [(7, 50), (1, 1), (2, None)]
     roots = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     expected = dict.fromkeys(chain, 100) | dict.fromkeys([50, *range(5, 40)], 5)
     assert sorted(roots) == sorted(expected.items())

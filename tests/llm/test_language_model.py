@@ -28,7 +28,8 @@ def trigrams_of(text):
 class PlainModel:
     def __init__(self, texts, weights):
         self.weights = weights
-        self.counts = Counter(t[cut:] for text in texts for t in trigrams_of(text) for cut in range(3))
+        trigrams = [trigram for text in texts for trigram in trigrams_of(text)]
+        self.counts = Counter(trigram[cut:] for trigram in trigrams for cut in range(3))
         self.contexts = Counter(ngram[:-1] for ngram in self.counts.elements())
         self.types = [ngram[0] for ngram in self.counts if len(ngram) == 1]
 
@@ -36,7 +37,8 @@ class PlainModel:
         seen = [trigram[cut:] for cut in (2, 1, 0) if self.contexts[trigram[cut:-1]]]
         bucket = 64 * len(seen) + self.contexts[seen[-1][:-1]].bit_length() - 1
         estimates = [self.counts[ngram] / self.contexts[ngram[:-1]] for ngram in seen]
-        return sum(w * p for w, p in zip(self.weights[bucket], [1 / (len(self.types) + 1), *estimates]))
+        uniform = 1 / (len(self.types) + 1)
+        return sum(w * p for w, p in zip(self.weights[bucket], [uniform, *estimates]))
 
 
 def test_scores_match_brute_force_over_many_blocks_and_shards(spark, monkeypatch):
@@ -50,8 +52,8 @@ def test_scores_match_brute_force_over_many_blocks_and_shards(spark, monkeypatch
     assert {row.doc_id: row.score for row in found} == pytest.approx(
         {n: sum(math.log10(model.probability(t)) for t in trigrams_of(text)) for n, text in rows}
     )
-    for context in [(START, START), (START, "ka"), ("ka", "lo"), ("unknown", "ka"), ("ka", "unknown")]:
-        outcomes = [*model.types, "unknown"]
+    for context in [(START, START), (START, "ka"), ("ka", "lo"), ("new", "ka"), ("ka", "new")]:
+        outcomes = [*model.types, "new"]
         assert sum(model.probability((*context, token)) for token in outcomes) == pytest.approx(1)
 
 
@@ -70,7 +72,8 @@ def test_the_job_counts_every_training_token(spark, sample_dir):
 
 def test_expectation_maximisation_recovers_each_buckets_weights(spark):
     # The estimates are (0.5, 0.5) and (1, 0), so 90 of 100 first outcomes mean a weight of 0.8.
-    events = [(64, 0.5, 1.0, 9000), (64, 0.5, 0.0, 1000), (65, 0.5, 1.0, 6500), (65, 0.5, 0.0, 3500)]
+    events = [(64, 0.5, 1.0, 9000), (64, 0.5, 0.0, 1000)]
+    events += [(65, 0.5, 1.0, 6500), (65, 0.5, 0.0, 3500)]
     table = spark.sql(f"VALUES {str(events)[1:-1]} AS events (bucket, p0, p1, n)")
     weights = fit_weights(table, order=1, tolerance=1e-6)
     np.testing.assert_allclose(weights[64:67], [[0.2, 0.8], [0.7, 0.3], [0.5, 0.5]], atol=0.02)

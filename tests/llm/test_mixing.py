@@ -41,7 +41,8 @@ def test_blocks_are_equal_shards_in_proportion_and_reruns_agree(spark):
     documents, pieces = mix.documents.collect(), mix.pieces.rows.collect()
 
     total = sum(words or 0 for _, _, words in rows)
-    targets = {"rare": 4200, None: (total - 4200) * 2 / 3, "hot": (total - 4200) / 3, "unweighted": 0}
+    rest = total - 4200
+    targets = {"rare": 4200, None: rest * 2 / 3, "hot": rest / 3, "unweighted": 0}
     assert len(documents) == len(rows)
     assert {row.source: row.target for row in documents} == pytest.approx(targets)
     for source, target in targets.items():
@@ -59,7 +60,8 @@ def test_blocks_are_equal_shards_in_proportion_and_reruns_agree(spark):
         assert quota == len({p.slot for p in pieces if (p.shard, p.source) == (shard, source)})
         assert shard == slots[-1][0] or abs(quota - 100 * targets[source] / total) < 2
 
-    again = plan_mix(frame(spark, rows[::-1], SIZED).repartition(5), weights, F.col("words"), tuning)
+    reordered = frame(spark, rows[::-1], SIZED).repartition(5)
+    again = plan_mix(reordered, weights, F.col("words"), tuning)
     assert unordered(again.pieces.rows.collect()) == unordered(pieces)
     reseeded = plan_mix(frame(spark, rows, SIZED), weights, F.col("words"), MixSettings(seed=1))
     assert unordered(reseeded.documents.collect()) != unordered(documents)
@@ -79,7 +81,8 @@ def test_the_job_weighs_sources_by_code_point_with_null_last(spark, tmp_path):
 def test_odd_texts_are_counted_and_cut_without_loss(spark):
     text, size = F.col("text"), word_count(F.col("text"))
     halves = cut_words(text, F.lit(0), F.floor(size / 2)), cut_words(text, F.floor(size / 2), size)
-    for whole, n_words, rejoined in frame(spark, odd_rows())[text, size, F.concat(*halves)].collect():
+    cut = frame(spark, odd_rows()).select(text, size, F.concat(*halves))
+    for whole, n_words, rejoined in cut.collect():
         assert n_words == len((whole or "").encode().split())
         assert rejoined == (whole if n_words else "")
 

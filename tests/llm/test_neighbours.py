@@ -19,8 +19,8 @@ def recall_of(found, vectors, k):
         scores = np.cumsum(vectors * vectors[query], axis=1)[:, -1]
         ranked = [n for n in np.lexsort((np.arange(len(scores)), -scores)) if n != query]
         own = sorted(row[1:4] for row in found if row.query_id == query)
-        ids = [vec_id for _, vec_id, _ in own]
-        assert own == [(rank, n, scores[n]) for rank, n in enumerate(sorted(ids, key=ranked.index), 1)]
+        ids = sorted((vec_id for _, vec_id, _ in own), key=ranked.index)
+        assert own == [(rank, n, scores[n]) for rank, n in enumerate(ids, 1)]
         assert len(set(ids)) == k
         hits += [n in ids for n in ranked[:k]]
     return np.mean(hits)
@@ -35,7 +35,8 @@ def test_the_job_reaches_its_recall_with_exact_scores(spark, sample_dir):
 
 def test_clusters_of_uneven_lengths_with_a_third_of_the_rows_alike(spark):
     draw = np.random.default_rng(0)
-    vectors = draw.normal(size=(25, 40))[draw.integers(25, size=1500)] + draw.normal(0, 0.3, (1500, 40))
+    vectors = draw.normal(size=(25, 40))[draw.integers(25, size=1500)]
+    vectors += draw.normal(0, 0.3, vectors.shape)
     vectors = (vectors * draw.uniform(0.5, 1.5, (1500, 1))).astype(np.float32).astype(np.float64)
     vectors[::3] = vectors[0]
     rows = frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS)
@@ -61,7 +62,7 @@ def test_the_hypothesis_test_abandons_far_candidates_and_keeps_near_ones():
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    usable = [(10, [1.0, 0.0]), (11, [2.0]), (11, [2.0]), (12, [2.0, 5.0]), (13, [-(2.0**100), 0.0])]
+    usable = [(10, [1.0, 0.0]), (11, [2.0]), (11, [2.0]), (12, [2.0, 5.0]), (13, [-(2.0**100)])]
     rows = frame(spark, [*enumerate(unusable), *usable, usable[0], (None, [9.0, 9.0])], EMBEDDINGS)
     found = search(VectorIndex.build(rows), rows.where("vec_id <= 10")).neighbours
     assert sorted(found.collect()) == [(10, 1, 11, 2.0), (10, 2, 12, 2.0), (10, 3, 13, -(2.0**100))]

@@ -48,12 +48,14 @@ def test_the_job_matches_brute_force(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("pivots", "tile_rows"), [(Pivots(2), 1024), (Pivots(2), 3), (Pivots(3, 1, 2, 1), 16), (Pivots(0), 8)]
+    ("pivots", "tile_rows"),
+    [(Pivots(2), 1024), (Pivots(2), 3), (Pivots(3, 1, 2, 1), 16), (Pivots(0), 8)],
 )
 def test_no_link_is_lost_in_dense_clouds_however_they_are_tiled(spark, pivots, tile_rows):
     draw = random.Random(0)
     centres = [0, 2**63, 2**64 - 1, draw.getrandbits(64)]
-    flips = [sum(1 << bit for bit in draw.sample(range(44, 64), draw.randint(0, 6))) for _ in range(600)]
+    bits = [1 << bit for bit in range(44, 64)]
+    flips = [sum(draw.sample(bits, draw.randint(0, 6))) for _ in range(600)]
     values = {(draw.choice(centres) ^ flip) - 2**63 for flip in flips}
     table = spark.createDataFrame([(value,) for value in values], "fingerprint long")
     links = spanning_links(table, pivots, tile_rows).collect()

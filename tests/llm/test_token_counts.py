@@ -38,8 +38,8 @@ def test_each_rule_places_tokens_as_brute_force_does(spark, rule):
     texts = {n: "international " + prose(n, 30, "cc") for n in range(6)}
     lengths = [0, 1, 2, 2, 0, 3, 7, 4, 1, 1, 5] * 3
     rows = [(n, text, [("part", length) for length in lengths]) for n, text in texts.items()]
-    vocabulary = Vocabulary.read(RANKS)
-    counted = count_tokens(frame(spark, rows, SECTIONED), vocabulary, F.col("parts"), rule).collect()
+    docs, vocabulary = frame(spark, rows, SECTIONED), Vocabulary.read(RANKS)
+    counted = count_tokens(docs, vocabulary, F.col("parts"), rule).collect()
 
     tokens, crossing, encode = Counter(), Counter(), vocabulary.span_encoder()
     for n, text in texts.items():
@@ -57,7 +57,7 @@ def test_each_rule_places_tokens_as_brute_force_does(spark, rule):
 
 @pytest.mark.parametrize("file", [RANKS, "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_sections_of_odd_rows_add_up_to_the_whole_encoding(spark, file):
-    counted = count_tokens(frame(spark, odd_rows()), Vocabulary.read(file), sentences(F.col("text")))
+    counted = count_tokens(frame(spark, odd_rows()), Vocabulary.read(file), sentences("text"))
     totals = counted.groupBy("doc_id").agg(F.sum("n_tokens"), F.expr("sum(end - start)")).collect()
     copies = Counter(odd_rows())
     assert {doc_id: tuple(rest) for doc_id, *rest in totals} == {
@@ -94,7 +94,7 @@ def test_fields_are_counted_inside_their_record(spark):
 
 
 def test_no_documents_give_no_rows(spark):
-    assert count_tokens(frame(spark, []), Vocabulary.read(RANKS), sentences(F.col("text"))).isEmpty()
+    assert count_tokens(frame(spark, []), Vocabulary.read(RANKS), sentences("text")).isEmpty()
 
 
 def test_the_job_covers_every_document_without_a_shuffle(spark, sample_dir, capsys):

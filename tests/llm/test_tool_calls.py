@@ -26,7 +26,8 @@ def answers(turn, call_id, text="done", conv_id=1):
 
 
 def formatted(spark, rows):
-    return format_chats(frame(spark, rows, MESSAGES), TOOLS).orderBy("conv_id", "position").collect()
+    events = format_chats(frame(spark, rows, MESSAGES), TOOLS)
+    return events.orderBy("conv_id", "position").collect()
 
 
 def test_a_chat_becomes_canonical_json_in_dependency_order(spark):
@@ -136,7 +137,8 @@ def test_each_schema_keyword_is_checked(spark):
         '{"n": 1, "l": [3, {}, 4]}': ["$.l[]: type", "$.l[].k: required"],
     }
     texts = frame(spark, list(enumerate(expected)))
-    assert dict(texts["text", violations(parse_strictly(F.col("text")), schema)].collect()) == expected
+    checked = texts.select("text", violations(parse_strictly(F.col("text")), schema))
+    assert dict(checked.collect()) == expected
     with pytest.raises(ValueError, match="oneOf"):
         violations(F.lit(None), {"oneOf": []})
 

@@ -1,4 +1,4 @@
-"""The clause grammar, and held-out accuracy. All abusive sentences here are made up for the test."""
+"""The clause grammar, and held-out accuracy. All abuse here is made up for the test."""
 
 import random
 
@@ -46,8 +46,10 @@ def test_clauses_decide_and_not_words(spark):
     }
     texts = list(expected)
     scored = ToxicityModel().score(frame(spark, list(enumerate(texts)))).collect()
-    found = {texts[r.doc_id]: (r.clauses[0].kind if r.clauses else None, r.score >= 0.5) for r in scored}
-    assert found == expected
+    assert expected == {
+        texts[row.doc_id]: (row.clauses[0].kind if row.clauses else None, row.score >= 0.5)
+        for row in scored
+    }
 
 
 def test_odd_rows_get_scores_and_the_end_of_a_long_text_counts(spark):
