@@ -103,7 +103,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrap(docs: DataFrame) -> DataFrame:
-    """The identity as ``doc_id``, the ``text``, and the whole ``row`` out of the way of any name."""
+    """The identity as ``doc_id``, the ``text``, and the whole ``row`` where no name can clash."""
     return docs.select(_identity().alias("doc_id"), "text", F.struct("*").alias("row"))
 
 
