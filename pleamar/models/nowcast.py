@@ -30,14 +30,12 @@ ship_with_tasks(__name__)
 _OFFSETS = {"brecha_dolar_oficial_paralelo": 100.0}
 
 # In logarithms: a day's step beyond the first is not learnt from, a surprise beyond the second is
-# taken for a slipped decimal point, and published values are trusted to within the third.
+# taken for a slipped decimal point until the next value bears it out, and published values are
+# trusted to within the third.
 _MAX_STEP = 0.25
 _MAX_SURPRISE = 1.0
 _ROUNDING = 1e-4
 
-# The filter starts this many days before a feed's last complete date.
-_RUN_IN_DAYS = 10
-
 
 @dataclass(frozen=True)
 class RandomWalk(Saved):
@@ -67,7 +65,7 @@ def provisional_rows(published: DataFrame, target: DataFrame, walk: RandomWalk)
 
     ``published`` has one wide row per feed and date; the target adds history that it lacks.
     Known values are kept as they are, and ``estimated_series`` names the others. A series that
-    the feed has no recent value of stays null.
+    the feed has no value of stays null.
     """
     names, feed = walk.measures, Window.partitionBy("feed_id")
     fecha = F.col("fecha")
@@ -83,18 +81,17 @@ def provisional_rows(published: DataFrame, target: DataFrame, walk: RandomWalk)
     )
     newest = F.max(F.when(F.col("is_published"), fecha)).over(feed)
     last_complete = F.max(F.when(all_filled(names), fecha)).over(feed)
-    recent = (
+    history = (
         merged.withColumn("newest", newest)
         .where(fecha <= F.col("newest"))
         .withColumn("days_open", F.coalesce(F.datediff(fecha, last_complete), F.lit(1)))
-        .where(F.col("days_open") >= -_RUN_IN_DAYS)
         .selectExpr(*FEED_DATE, "is_published AND days_open > 0 AS is_open", *names)
     )
     fill = partial(
         _fill_feed, names=names, drift=np.array(walk.drift), covariance=np.array(walk.covariance)
     )
     schema = f"{panel_schema(names)}, n_estimated int, estimated_series string"
-    return recent.groupBy("feed_id").applyInArrow(lambda rows: fill(rows), schema)
+    return history.groupBy("feed_id").applyInArrow(lambda rows: fill(rows), schema)
 
 
 def _fill_feed(
@@ -125,9 +122,15 @@ def _filter_levels(
     firsts = [np.sort(column[~np.isnan(column)][:3]) for column in levels.T]
     state = np.array([first[len(first) // 2] if len(first) else np.nan for first in firsts])
     doubt = np.eye(len(state)) * _MAX_SURPRISE**2
-    expected = np.empty_like(levels)
+    expected, doubted = np.empty_like(levels), np.full(len(state), np.nan)
     for t, level in enumerate(levels):
         state, doubt = state + elapsed[t] * drift, doubt + elapsed[t] * covariance
+        surprising = np.abs(level - state) > _MAX_SURPRISE
+        # A confirmed jump restarts its own series, and says nothing about the others.
+        jumped = surprising & (np.abs(level - doubted) <= _MAX_SURPRISE)
+        state = np.where(jumped, level, state)
+        doubt = doubt * np.outer(~jumped, ~jumped) + np.diag(jumped * _MAX_SURPRISE**2)
+        doubted = np.where(np.isnan(level), doubted, np.where(surprising, level, np.nan))
         seen = np.abs(level - state) <= _MAX_SURPRISE
         spread = doubt[seen][:, seen] + _ROUNDING**2 * np.eye(seen.sum())
         gain = np.linalg.solve(spread, doubt[seen]).T

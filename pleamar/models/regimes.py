@@ -24,7 +24,6 @@ MIN_MOVES = 5
 _GRID_CELLS = 48
 _GRID_EDGE = 4.0
 _N_STARTS = 40
-_MAX_STEPS = 50
 
 # Refinement ends once moving the centres would save less than this share of the cost.
 _TOLERANCE = 1e-3
@@ -106,18 +105,19 @@ def _weighted_k_means(
     while len(centres) < k and odds.any():
         centres = np.vstack([centres, random.choice(means, p=odds / odds.sum())])
         odds = weights * distances(centres).min(axis=1)
-    for _ in range(_MAX_STEPS):
+    cost = np.inf
+    while True:
         nearest = distances(centres).argmin(axis=1)
         shares = weights * (nearest == np.unique(nearest)[:, None])
-        previous, centres = centres, shares @ means / shares.sum(axis=1, keepdims=True)
-        if np.array_equal(previous, centres):
-            break
-    return float(weights @ distances(centres).min(axis=1)), centres.tolist()
+        centres = shares @ means / shares.sum(axis=1, keepdims=True)
+        previous, cost = cost, float(weights @ distances(centres).min(axis=1))
+        if not cost < previous:
+            return cost, centres.tolist()
 
 
 def _refine(points: DataFrame, centres: list[list[float]], k: int) -> list[list[float]]:
     """Lloyd's steps over all rows. Returns the centres by their groups' volatility, then drift."""
-    for _ in range(_MAX_STEPS):
+    while True:
         groups = _groups(points, centres)
         settled = [centres[group.centre] for group in groups]
         centres = [[group.x, group.y] for group in groups]
@@ -129,8 +129,7 @@ def _refine(points: DataFrame, centres: list[list[float]], k: int) -> list[list[
         shifts = ((np.array(centres) - settled) ** 2).sum(axis=1)
         saving = shifts @ [group.n_rows for group in groups]
         if not divisible or saving <= _TOLERANCE * sum(group.cost for group in groups):
-            break
-    return settled
+            return settled
 
 
 def _groups(points: DataFrame, centres: list[list[float]]) -> list[Row]:

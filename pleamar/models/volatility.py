@@ -22,9 +22,6 @@ ship_with_tasks(__name__)
 
 MARKET_MEASURES = ("dolar_oficial", "dolar_paralelo", "merval", "merval_usd")
 
-# With fewer returns the dynamics cannot be told from noise, and the variance is held constant.
-MIN_RETURNS = 20
-
 # What is usual for daily returns, as (mean, standard deviation). A few months of data say little
 # about the dynamics, and forecast better when drawn towards these; years of data override them.
 _ALPHA_PRIOR = (0.1, 0.05)
@@ -82,15 +79,15 @@ def _garch(returns: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
     candidate is a stationary model.
     """
     long_run = (returns**2).sum(axis=0) / lengths
-    shocks = returns**2 / np.where(long_run > 0, long_run, 1)
-    is_dynamic = (lengths >= MIN_RETURNS) & (long_run > 0)
+    # A series that never moves has shocks that are all alike, which leaves the priors to decide.
+    shocks = np.divide(returns**2, long_run, out=np.ones_like(returns), where=long_run > 0)
     offsets = np.stack(np.meshgrid(_GRID_STEPS, _GRID_STEPS)).reshape(2, -1, 1)
     columns = np.arange(len(lengths))
     centre, radius = np.full((2, 1, len(lengths)), 0.5), 0.5
     for _ in range(_N_ZOOMS):
         grid = np.clip(centre + radius * offsets, 0, 1)
         # Daily volatility is usually very persistent, so the grid is finest near the top.
-        persistence = _MAX_PERSISTENCE * (1 - (1 - grid[0]) ** 2) * is_dynamic
+        persistence = _MAX_PERSISTENCE * (1 - (1 - grid[0]) ** 2)
         alpha = persistence * _MAX_REACTION * grid[1]
         beta = persistence - alpha
         loss, variance = _filter_variance(shocks, lengths, alpha, beta)

@@ -17,7 +17,7 @@ from pleamar.models.regimes import RegimeModel
 from pleamar.models.revision_risk import RevisionRiskModel, revision_examples
 from pleamar.models.segments import level_segments
 from pleamar.models.smoothing import hodrick_prescott
-from pleamar.models.volatility import forecast_volatility, log_returns
+from pleamar.models.volatility import MARKET_MEASURES, forecast_volatility, log_returns
 from pleamar.operators.points import daily_values, series_arrays, series_points
 from pleamar.schemas import OBSERVATIONS, panel_schema
 from pleamar.workspace import Workspace
@@ -264,9 +264,10 @@ def test_volatility_forecasts_beat_a_constant_on_held_out_days(spark, larger_sam
     assert dynamic < constant
 
 
-def test_short_and_pegged_series_get_a_constant_volatility(spark):
-    short, pegged = fit_volatility(spark, [[100, 110, 100], [5.0] * 40, [7.0]]).itertuples()
-    assert (short.alpha, short.beta, short.next_volatility) == (0, 0, pytest.approx(math.log(1.1)))
+def test_short_series_react_to_a_shock_and_pegged_ones_have_no_risk(spark):
+    short, pegged = fit_volatility(spark, [[100, 101, 100, 120], [5.0] * 40, [7.0]]).itertuples()
+    assert short.alpha == pytest.approx(0.1, abs=0.03)
+    assert short.next_volatility > short.long_run_volatility
     assert (pegged.n_returns, pegged.next_volatility, pegged.value_at_risk) == (39, 0, 0)
 
 
@@ -308,3 +309,37 @@ def test_a_nowcast_covers_only_open_dates_and_ignores_a_slip(spark):
         (1, march(8), 121.0, 60.5, 7.0, 2, "b,c"),
         (2, march(8), 5.0, None, None, 0, ""),
     ]
+
+
+def folder_with_series(tmp_path, values, **tables) -> str:
+    """A data folder in which every series of one feed has these values on consecutive days."""
+    rows = [(1, march(day), *[float(value)] * len(MEASURES)) for day, value in enumerate(values)]
+    return write_folder(tmp_path, panel_target=rows, **tables)
+
+
+@pytest.mark.parametrize(
+    "values, expected", [([100] * 4 + [300] * 7, 300), ([100] * 10 + [1000], 100)]
+)
+def test_the_nowcast_job_follows_a_lasting_jump_but_not_a_slip(spark, tmp_path, values, expected):
+    published = [(1, 1, name, march(day), 7.0, NOON) for name in MEASURES[1:] for day in range(12)]
+    published += [(1, 1, MEASURES[0], march(day), float(v), NOON) for day, v in enumerate(values)]
+    data_dir = write_folder(tmp_path, observations=published)
+    (row,) = queries.nowcast_missing_values(spark, data_dir).collect()
+    assert (row.estimated_series, row[MEASURES[0]]) == (MEASURES[0], pytest.approx(expected, 1e-3))
+
+
+def test_the_volatility_job_fits_every_market_series(spark, tmp_path):
+    fits = queries.volatility_model(spark, folder_with_series(tmp_path, [100, 101, 100, 120]))
+    assert sorted(row.serie for row in fits.collect()) == sorted(MARKET_MEASURES)
+    assert fits.where("n_returns = 3 AND alpha > 0 AND value_at_risk > 0").count() == 4
+
+
+def test_the_trend_job_leaves_a_straight_line_no_cycle(spark, tmp_path):
+    split = queries.trend_cycle_split(spark, folder_with_series(tmp_path, range(9))).toPandas()
+    assert len(split) == 9 * len(MEASURES)
+    np.testing.assert_allclose(split.cyclical, 0, atol=1e-8)
+
+
+def test_the_level_job_dates_a_shift_in_each_rate(spark, tmp_path):
+    stretches = queries.rate_level_shifts(spark, folder_with_series(tmp_path, [40] * 8 + [75] * 8))
+    assert sum(march(8) in tuple(row) for row in stretches.collect()) == 3 == stretches.count() / 2
