@@ -30,6 +30,12 @@ class Folder:
         entries = self._file_system.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def data_files(self) -> dict[str, int]:
+        """The bytes of each file directly inside that Spark reads, by path; a file lists itself."""
+        entries = self._file_system.listStatus(self._location)
+        sizes = {entry.getPath().toString(): entry.getLen() for entry in entries}
+        return {path: n for path, n in sizes.items() if path.rpartition("/")[2][0] not in "._"}
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._locate(name))

@@ -39,22 +39,26 @@ def merge_current_values(observations: DataFrame, catalog: Catalog, table: Parqu
     """Merge an instalment of observations into a table of each point's current value.
 
     Stored and new values compete on ``run_id``, not on arrival. Instalments may therefore come in
-    any order, split a run between them, or be merged twice.
+    any order, split a run between them, or be merged twice. Only the files that hold a point of
+    the instalment are rewritten.
     """
     table.create_if_missing()
-    incoming = known_observations(observations, catalog).select(
-        *POINT, "valor", "run_id", F.col("run_id").alias("first_run_id")
-    )
-    merged = (
-        table.read()
-        .unionByName(incoming)
-        .groupBy(*POINT)
-        .agg(
-            F.max(F.struct("run_id", "valor")).alias("newest"),
-            F.min("first_run_id").alias("first_run_id"),
-        )
+    incoming = known_observations(observations, catalog).withColumn("first_run_id", F.col("run_id"))
+    incoming = materialize(_current_values(incoming), "instalment").rows
+
+    def merge(stored: DataFrame) -> DataFrame:
+        # Ranges of points serve the aggregate too, and keep each file to a short span of dates.
+        return _current_values(stored.union(incoming).repartitionByRange("fecha", "feed_id"))
+
+    table.rewrite_matching(incoming.select(*POINT), merge)
+
+
+def _current_values(values: DataFrame) -> DataFrame:
+    merged = values.groupBy(*POINT).agg(
+        F.max(F.struct("run_id", "valor")).alias("newest"),
+        F.min("first_run_id").alias("first_run_id"),
     )
-    table.overwrite(merged.select(*POINT, "newest.*", "first_run_id"))
+    return merged.select(*POINT, "newest.valor", "newest.run_id", "first_run_id")
 
 
 def value_versions(observations: DataFrame, catalog: Catalog) -> DataFrame:

@@ -13,14 +13,16 @@ from pleamar.scratch import materialize
 _ROW_BITS = 33
 
 
-def sort_into_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+def sort_into_ranges(
+    rows: DataFrame, *order: Column | str, n_ranges: int | None = None
+) -> DataFrame:
     """Cut the rows into consecutive sorted partitions of about equal size.
 
     The partition that a row came from breaks ties, so even a huge number of equal keys is divided.
     """
     return (
         rows.withColumn("came_from", F.spark_partition_id())
-        .repartitionByRange(*order, "came_from")
+        .repartitionByRange(*([n_ranges] if n_ranges else []), *order, "came_from")
         .drop("came_from")
         .sortWithinPartitions(*order)
     )
@@ -31,9 +33,9 @@ def date_order() -> list[Column]:
     return [F.asc_nulls_last("fecha"), F.asc("feed_id")]
 
 
-def cluster_by_date(panel: DataFrame) -> DataFrame:
+def cluster_by_date(panel: DataFrame, n_ranges: int | None = None) -> DataFrame:
     """The panel in sorted partitions whose date ranges meet at most in a boundary date."""
-    return sort_into_ranges(panel, *date_order())
+    return sort_into_ranges(panel, *date_order(), n_ranges=n_ranges)
 
 
 def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:

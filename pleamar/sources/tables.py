@@ -9,9 +9,10 @@ deleted, which makes this as safe on an object store as on HDFS. A table has one
 from __future__ import annotations
 
 import json
+import math
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, reduce
 from typing import NamedTuple
 
@@ -23,9 +24,16 @@ from pleamar.functions.dates import ISO_DATE
 from pleamar.scratch import Batch, write_counted
 
 _DEFINITION = "_table.json"
+# Ends a write that replaces some files, and lists the paths that stay in force beside it.
+_KEPT = "_kept.json"
 _APPEND = "append"
 _OVERWRITE = "overwrite"
-_WRITE_FOLDER = re.compile(rf"(\d+)-({_APPEND}|{_OVERWRITE})(?:-(.+))?")
+_REPLACE = "replace"
+_WRITE_FOLDER = re.compile(rf"(\d+)-({_APPEND}|{_OVERWRITE}|{_REPLACE})(?:-(.+))?")
+
+# After this many writes, a summary says which were broken, so readers look only at the later ones.
+_WRITES_PER_SUMMARY = 16
+_SUMMARY = re.compile(r"_broken-before-(\d+)\.json")
 
 
 class _Write(NamedTuple):
@@ -65,11 +73,7 @@ class FileTable(ABC):
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Later writes do not show in the returned frame."""
-        paths = self._starting_paths()
-        for write in self._finished_writes():
-            path = (self.folder / write.folder).path
-            paths = [path] if write.kind == _OVERWRITE else [*paths, path]
-        return self._scan(paths)
+        return self._scan(self._live_paths())
 
     def read_batch(self, batch: str) -> DataFrame | None:
         """The rows of a named write, or None unless that write finished."""
@@ -100,10 +104,12 @@ class FileTable(ABC):
 
     def unused_folders(self) -> list[str]:
         """The folders of broken and superseded writes, which a retention job may remove."""
-        finished = self._finished_writes()
-        oldest = max((write.number for write in finished if write.kind == _OVERWRITE), default=0)
-        unused = [w for w in self._writes() if w.number < oldest or w not in finished]
-        return [(self.folder / write.folder).path for write in unused]
+        in_use = {name for path in self._live_paths() for name in path.split("/")[-2:]}
+        return [(self.folder / w.folder).path for w in self._writes() if w.folder not in in_use]
+
+    def arrange(self, rows: DataFrame, n_files: int | None) -> DataFrame:
+        """The rows of one write in partitions, each of which becomes a file."""
+        return rows.repartition(n_files) if n_files else rows
 
     @abstractmethod
     def write_files(self, rows: DataFrame, path: str) -> int:
@@ -113,23 +119,61 @@ class FileTable(ABC):
     def read_files(self, paths: list[str]) -> DataFrame:
         """Read one or more folders with the declared schema."""
 
-    def _commit(self, rows: DataFrame, kind: str, batch: str | None) -> Batch:
+    def _commit(
+        self,
+        rows: DataFrame,
+        kind: str,
+        batch: str | None,
+        kept: Sequence[str] = (),
+        n_files: int | None = None,
+    ) -> Batch:
         if batch and (stored := self.read_batch(batch)) is not None:
             return Batch(stored, stored.count())
-        number = max((write.number for write in self._writes()), default=0) + 1
-        path = (self.folder / "-".join(filter(None, [f"{number:08d}", kind, batch]))).path
-        n_rows = self.write_files(conform(rows, self.schema), path)
-        return Batch(self._scan([path]), n_rows)
-
-    def _writes(self) -> list[_Write]:
-        matches = filter(None, map(_WRITE_FOLDER.fullmatch, self.folder.names()))
+        folder = self.folder / "-".join(filter(None, [f"{self._next_number():08d}", kind, batch]))
+        n_rows = self.write_files(self.arrange(conform(rows, self.schema), n_files), folder.path)
+        if kind == _REPLACE:
+            folder.write_text(_KEPT, json.dumps(kept))
+        return Batch(self._scan([folder.path]), n_rows)
+
+    def _next_number(self) -> int:
+        """The number of the write that starts now. With one writer, all earlier ones have ended."""
+        names = self.folder.names()
+        writes = self._writes(names)
+        number = max((write.number for write in writes), default=0) + 1
+        if number - _summarised_before(names) > _WRITES_PER_SUMMARY:
+            broken = sorted(write.number for write in {*writes} - {*self._finished_writes()})
+            self.folder.write_text(f"_broken-before-{number}.json", json.dumps(broken))
+        return number
+
+    def _live_paths(self) -> list[str]:
+        """The folders and single files that hold the table's rows."""
+        paths = []
+        for write in reversed(self._finished_writes()):
+            folder = self.folder / write.folder
+            paths.insert(0, folder.path)
+            if write.kind == _OVERWRITE:
+                return paths
+            if write.kind == _REPLACE:
+                return json.loads(folder.read_text(_KEPT)) + paths
+        return self._starting_paths() + paths
+
+    def _writes(self, names: Sequence[str] | None = None) -> list[_Write]:
+        names = self.folder.names() if names is None else names
+        matches = filter(None, map(_WRITE_FOLDER.fullmatch, names))
         return [_Write(int(match[1]), match[2], match[3], match[0]) for match in matches]
 
     def _finished_writes(self) -> list[_Write]:
-        return [write for write in self._writes() if self._is_finished(write)]
+        names, broken = self.folder.names(), set()
+        if known := _summarised_before(names):
+            broken = set(json.loads(self.folder.read_text(f"_broken-before-{known}.json")))
+        return [
+            write
+            for write in self._writes(names)
+            if (write.number not in broken if write.number < known else self._is_finished(write))
+        ]
 
     def _is_finished(self, write: _Write) -> bool:
-        return self.folder.has(f"{write.folder}/_SUCCESS")
+        return self.folder.has(f"{write.folder}/{_KEPT if write.kind == _REPLACE else '_SUCCESS'}")
 
     def _starting_paths(self) -> list[str]:
         if not self.folder.has(_DEFINITION):
@@ -160,6 +204,63 @@ class ParquetTable(FileTable):
         # Spark discovers partitions under one root at a time.
         return reduce(DataFrame.unionByName, map(reader.parquet, paths)).select(*self.schema.names)
 
+    def rewrite_matching(
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        batch: str | None = None,
+    ) -> None:
+        """Replace the files that hold any of these keys with what ``change`` makes of their rows.
+
+        Finding them reads the key columns only, and all other files stay as they are.
+        """
+        self._replace(self._files_holding(keys), change, batch)
+
+    def remove(self, keys: DataFrame, batch: str | None = None) -> None:
+        """Take out the rows with these keys. Unless it is named, finding none writes nothing."""
+        if (names := self._files_holding(keys)) or batch:
+            self._replace(names, lambda rows: rows.join(keys, keys.columns, "left_anti"), batch)
+
+    def compact(self, file_bytes: int = 128 << 20) -> None:
+        """Merge the files of under half that size, until one of them is left at most.
+
+        Merged files shed their overhead and can turn out small again, so this may take several
+        writes. Each counts whole or not at all.
+        """
+        while True:
+            sizes = [item for files in self._live_files().values() for item in files.items()]
+            small = {_name(path): size for path, size in sizes if 2 * size < file_bytes}
+            if len(small) < 2:
+                return
+            n_files = math.ceil(sum(small.values()) / file_bytes)
+            self._replace(small, lambda rows: rows, n_files=n_files)
+
+    def _files_holding(self, keys: DataFrame) -> set[str]:
+        if not (paths := self._live_paths()):
+            return set()
+        stored = self.read_files(paths).select(*keys.columns, "_metadata.file_name")
+        files = stored.join(keys, keys.columns, "left_semi").select("file_name").distinct()
+        return {row.file_name for row in files.collect()}
+
+    def _replace(
+        self,
+        names: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        batch: str | None = None,
+        n_files: int | None = None,
+    ) -> None:
+        kept, retired = [], []
+        for path, files in self._live_files().items():
+            staying = [file for file in files if _name(file) not in names]
+            kept += [path] if len(staying) == len(files) else staying
+            retired += files.keys() - staying
+        self._commit(change(self._scan(retired)), _REPLACE, batch, kept, n_files)
+
+    def _live_files(self) -> dict[str, dict[str, int]]:
+        if self._partition_by:
+            raise ValueError("a partitioned table can only be appended to or overwritten")
+        return {path: Folder(self.folder.spark, path).data_files() for path in self._live_paths()}
+
 
 class CsvTable(FileTable):
     """A table in comma-separated files with headers, which gives back exactly what was written."""
@@ -192,3 +293,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     nulls = spark.range(1).selectExpr(*[f"NULL AS `{name}`" for name in schema.names])
     return conform(nulls, schema).limit(0)
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _summarised_before(names: Sequence[str]) -> int:
+    return max((int(match[1]) for match in map(_SUMMARY.fullmatch, names) if match), default=0)

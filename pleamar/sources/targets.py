@@ -44,9 +44,9 @@ class PanelTable(ParquetTable):
         """Each feed's latest loaded date, from a scan of two columns."""
         return high_water_marks(self.read())
 
-    def write_files(self, rows: DataFrame, path: str) -> int:
-        """Write files that each hold one range of dates, in order."""
-        return super().write_files(cluster_by_date(rows), path)
+    def arrange(self, rows: DataFrame, n_files: int | None) -> DataFrame:
+        """Give each file one range of dates, in order."""
+        return cluster_by_date(rows, n_files)
 
 
 class MetastoreTable:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pleamar.folders import Folder
 from pleamar.operators.ordering import with_previous_run
 from pleamar.plans import queries
 from pleamar.plans.layout import misplaced_files, require_date_order
@@ -85,6 +86,50 @@ def test_a_read_does_not_see_later_writes(spark, table):
     assert tuples(before) == [(0, "first")]
 
 
+def test_a_read_probes_only_the_writes_since_the_last_summary(spark, table, monkeypatch):
+    for number in range(1, 301):
+        kind = "overwrite" if number == 298 else "append"
+        write = Path(table.folder.path, f"{number:08d}-{kind}")
+        write.mkdir(parents=True)
+        pq.write_table(arrow_table(SCHEMA, [(number, "old")]), write / "part.parquet")
+        if number != 299:
+            (write / "_SUCCESS").touch()
+    table.append(labelled(spark, "new"))
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda *asked: probes.append(asked) or has(*asked))
+    assert tuples(table.read()) == [(0, "new"), (298, "old"), (300, "old")] and len(probes) == 1
+
+
+def test_removing_rows_rewrites_only_their_files(spark, table):
+    table.append(spark.range(0, 6, numPartitions=3).withColumn("label", F.lit("x")))
+    before = set(table.read().inputFiles())
+    table.remove(spark.range(2, 3))
+    assert [row[0] for row in tuples(table.read())] == [0, 1, 3, 4, 5]
+    assert len(before & set(table.read().inputFiles())) == 2 and not table.unused_folders()
+
+
+def test_compaction_merges_small_files_whole_or_not_at_all(spark, table, monkeypatch):
+    large = table.append(spark.range(5000, numPartitions=1).selectExpr("id", "uuid() AS label"))
+    for label in "abc":
+        table.append(labelled(spark, label, 3))
+    rows = tuples(table.read())
+
+    def killed(folder, name, text):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Folder, "write_text", killed)
+        table.compact(file_bytes=100_000)
+    assert tuples(table.read()) == rows
+    table.compact(file_bytes=100_000)
+    files, version = table.read().inputFiles(), table.version()
+    assert tuples(table.read()) == rows and len(files) == 2 and large.rows.inputFiles()[0] in files
+    table.compact(file_bytes=100_000)
+    assert table.version() == version and len(table.unused_folders()) == 4
+    table.append(labelled(spark, "later"))
+    assert table.read().count() == len(rows) + 1
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
