@@ -1,9 +1,9 @@
 """Aligning the series of a snapshot by date.
 
 The result is that of joining every series to every other on the date and dropping repeats, but it
-takes one scan and one shuffle. The distinct values of a run's date are gathered into a set of
-*cells*; callers pick the dates they want, and only those are spread into wide rows. Repeats fall
-away before the shuffle, and a busy feed is divided among its runs and dates.
+scans and shuffles the observations once. The distinct values of a run's date are gathered into a
+set of *cells*; callers pick the dates they want, and only those are dealt out and spread into wide
+rows. Repeats fall away before the shuffle, and a busy feed is divided among its runs and dates.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pleamar.functions.values import is_known, known
 from pleamar.functions.wide import KNOWN, all_filled
 from pleamar.operators.observations import dated_observations
 from pleamar.operators.reshape import unpack
-from pleamar.operators.skew import repeat_rows
+from pleamar.operators.skew import number_copies, repeat_rows
 from pleamar.schemas import RUN_DATE, measures_of
 
 
@@ -48,24 +48,27 @@ def complete_dates(observations: DataFrame, catalog: Catalog) -> DataFrame:
 def spread_cells(dates: DataFrame, catalog: Catalog) -> DataFrame:
     """Replace ``cells`` with one column per series, null where the series has no value.
 
-    A series with several values multiplies its date's row. The combinations are numbered and built
-    one at a time, so they never have to fit in memory together.
+    A series with several values multiplies its date's row, so a few rows can stand for millions.
+    The combinations are numbered, dealt out to tasks in chunks, and only then built one at a time.
     """
     ordinals = F.sequence(F.lit(1), F.lit(len(catalog)))
 
     def values_of(ordinal: Column) -> Column:
-        return F.filter("cells", lambda cell: cell.ordinal == ordinal).valor
+        return F.sort_array(F.filter("cells", lambda cell: cell.ordinal == ordinal).valor)
 
     # Nearly every date has one value per series. It needs no offers, just a lookup per column.
-    offers = F.when(F.size("cells") > n_series_present(), F.transform(ordinals, values_of))
+    has_rivals = F.size("cells") > n_series_present()
     only_row = let(F.map_from_entries("cells"), lambda row: F.transform(ordinals, lambda n: row[n]))
-    # Multiplied as a double, so that an absurd count is an error and cannot wrap around.
-    n_rows = F.aggregate("offers", F.lit(1.0), lambda n, offer: n * _n_choices(offer)).cast("int")
-    row = F.when(F.isnull("offers"), only_row).otherwise(_combination("offers", F.col("number")))
-    numbered = dates.withColumn("offers", offers).withColumn(
-        "number", F.explode_outer(F.sequence(F.lit(0), n_rows - 1))
-    )
     kept = [name for name in dates.columns if name != "cells"]
+    compact = dates.select(
+        *kept,
+        F.when(has_rivals, F.transform(ordinals, values_of)).alias("offers"),
+        F.when(~has_rivals, only_row).alias("only_row"),
+    )
+    # Multiplied as a double, so that an absurd count is an error and cannot wrap around.
+    product = F.aggregate("offers", F.lit(1.0), lambda n, offer: n * _n_choices(offer))
+    numbered = number_copies(compact, F.coalesce(product.cast("bigint"), F.lit(1)), kept)
+    row = F.coalesce("only_row", _combination("offers", F.col("number")))
     return unpack(numbered, kept, row, catalog.names)
 
 
@@ -114,7 +117,7 @@ def _combination(offers: Column | str, number: Column) -> Column:
 
     def pick(state: Column, offer: Column) -> Column:
         picked = F.array_append(state.picked, F.get(offer, state.rest % _n_choices(offer)))
-        rest = (state.rest / _n_choices(offer)).cast("int")
+        rest = F.call_function("div", state.rest, _n_choices(offer))
         return F.struct(picked.alias("picked"), rest.alias("rest"))
 
     start = F.struct(F.array().cast("array<double>").alias("picked"), number.alias("rest"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 32
-COPIES_PER_CHUNK = 10_000
+COPIES_PER_CHUNK = 4096
 
 
 def salted_left_join(
@@ -29,18 +30,27 @@ def salted_left_join(
 
 
 def repeat_rows(rows: DataFrame, n_copies: Column, columns: Sequence[str]) -> DataFrame:
-    """``n_copies`` of the given columns for each row, which undoes counting the copies.
+    """``n_copies`` of the given columns for each row, which undoes counting the copies."""
+    return number_copies(rows, n_copies, columns).select(*columns)
 
-    A large count is cut into chunks that are dealt out to different tasks before they are expanded.
+
+def number_copies(rows: DataFrame, n_copies: Column, key: Sequence[str]) -> DataFrame:
+    """``n_copies`` of each row, at least one, told apart by ``number``, which counts from 0.
+
+    The numbers are cut into chunks, which go to different tasks before they are expanded. Ranges
+    are narrowed down to chunks in steps, so that no array grows with the count.
     """
-    chunk_starts = F.sequence(F.lit(0), n_copies - 1, F.lit(COPIES_PER_CHUNK))
-    chunk_size = F.least(F.col("n_copies") - F.col("start"), F.lit(COPIES_PER_CHUNK)).cast("int")
-    return (
-        rows.select(*columns, n_copies.alias("n_copies"), F.explode(chunk_starts).alias("start"))
-        .repartition(*columns, "start")
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), chunk_size)))
-        .select(*columns)
-    )
+
+    def narrowed(ranges: DataFrame, width: int) -> DataFrame:
+        starts = F.expr(f"explode(sequence(number, last_number, {width}L))")
+        ends = F.expr(f"least(last_number, number + {width - 1}L)")
+        return ranges.withColumn("number", starts).withColumn("last_number", ends)
+
+    whole = rows.withColumns({"number": F.expr("0L"), "last_number": n_copies - 1})
+    chunks = reduce(narrowed, [COPIES_PER_CHUNK << bits for bits in (34, 17, 0)], whole)
+    # Chunks are few bytes, so adaptive execution would merge their partitions if it were free to.
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return narrowed(chunks.repartition(n_partitions, *key, "number"), 1).drop("last_number")
 
 
 def thin_copies(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:

@@ -29,7 +29,7 @@ def count(node: str, plan: str) -> int:
     [
         ("validate_staged_lines", 0),
         ("decode_payloads", 1),
-        ("align_series", 1),
+        ("align_series", 2),
         ("incomplete_dates", 1),
         ("panel_as_of", 2),
         ("daily_changes", 2),
@@ -61,6 +61,6 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 def test_lookups_are_broadcast_only_when_counted_and_few(plan_of, monkeypatch):
     plan = plan_of("pending_rows")
-    assert (count("BroadcastHashJoin", plan), count("Exchange", plan)) == (2, 1)
+    assert (count("BroadcastHashJoin", plan), count("Exchange", plan)) == (2, 2)
     monkeypatch.setattr("pleamar.scratch.BROADCAST_ROWS", 2)
     assert "Broadcast" not in plan_of("pending_rows")
