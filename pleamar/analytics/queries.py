@@ -9,55 +9,62 @@ from pleamar.operators.points import as_moves, daily_values, series_points
 from pleamar.workspace import Workspace
 
 
-def forward_filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def forward_filled_panel(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Build a panel without gaps, in which each series keeps its last value until the next."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return filling.forward_fill(work.observations(), work.catalog)
 
 
-def aggregates_in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
+def aggregates_in_dollars(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Express the monetary amounts in dollars, at the official rate that applied on their date."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return filling.amounts_in_dollars(work.observations(), work.catalog)
 
 
-def daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_changes(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Show how much each loaded value moved since the one before, in units and in percent."""
-    return movement.daily_changes(series_points(Workspace(spark, data_dir).panel()))
+    return movement.daily_changes(series_points(Workspace(spark, data_dir, home).panel()))
 
 
-def rolling_statistics(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+def rolling_statistics(
+    spark: SparkSession, data_dir: str, home: str | None = None, days: int = 30
+) -> DataFrame:
     """Give each loaded value the mean, spread and range of its series' recent days."""
-    return movement.rolling_statistics(series_points(Workspace(spark, data_dir).panel()), days)
+    points = series_points(Workspace(spark, data_dir, home).panel())
+    return movement.rolling_statistics(points, days)
 
 
-def series_correlations(spark: SparkSession, data_dir: str, min_dates: int = 10) -> DataFrame:
+def series_correlations(
+    spark: SparkSession, data_dir: str, home: str | None = None, min_dates: int = 10
+) -> DataFrame:
     """Correlate the daily moves of each feed's series with one another."""
-    moves = as_moves(daily_values(Workspace(spark, data_dir).panel()))
+    moves = as_moves(daily_values(Workspace(spark, data_dir, home).panel()))
     return movement.correlations(moves, min_dates)
 
 
-def period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_summary(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Sum up every series by month, quarter and year."""
-    return periods.period_summary(series_points(Workspace(spark, data_dir).panel()))
+    return periods.period_summary(series_points(Workspace(spark, data_dir, home).panel()))
 
 
-def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """List every series' monthly closes with their growth on the month and on the year."""
-    return periods.monthly_growth(series_points(Workspace(spark, data_dir).panel()))
+    return periods.monthly_growth(series_points(Workspace(spark, data_dir, home).panel()))
 
 
-def exchange_gap_episodes(spark: SparkSession, data_dir: str, threshold: float = 50.0) -> DataFrame:
+def exchange_gap_episodes(
+    spark: SparkSession, data_dir: str, home: str | None = None, threshold: float = 50.0
+) -> DataFrame:
     """Find the spells in which the parallel dollar was over ``threshold`` percent dearer."""
-    return markets.gap_episodes(Workspace(spark, data_dir).panel(), threshold)
+    return markets.gap_episodes(Workspace(spark, data_dir, home).panel(), threshold)
 
 
-def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdown(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Date the worst fall of each feed's reserves and stock index, and the recovery from it."""
-    panel = Workspace(spark, data_dir).panel()
+    panel = Workspace(spark, data_dir, home).panel()
     return markets.max_drawdown(series_points(panel, markets.DRAWDOWN_MEASURES))
 
 
-def deposit_versus_dollar(spark: SparkSession, data_dir: str) -> DataFrame:
+def deposit_versus_dollar(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Follow savings kept on deposit against savings kept in parallel dollars."""
-    return markets.deposit_versus_dollar(Workspace(spark, data_dir).panel())
+    return markets.deposit_versus_dollar(Workspace(spark, data_dir, home).panel())

@@ -9,9 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Every series becomes a column, so a catalog is schema rather than data and has to stay small.
-MAX_SERIES = 200
-
 _COLUMN_NAME = re.compile(r"[a-z][a-z0-9_]*")
 _KEY_COLUMNS = {"feed_id", "run_id", "fecha", "serie", "valor"}
 
@@ -49,8 +46,8 @@ class Catalog:
     names: tuple[str, ...]
 
     def __post_init__(self) -> None:
-        if not 1 <= len(self.names) <= MAX_SERIES:
-            raise ValueError(f"a catalog holds between 1 and {MAX_SERIES} series")
+        if not self.names:
+            raise ValueError("a catalog holds at least one series")
         if not len(set(self.codes)) == len(set(self.names)) == len(self.codes) == len(self.names):
             raise ValueError("every series needs a code and a name of its own")
         for name in self.names:
@@ -68,8 +65,8 @@ class Catalog:
 
     @classmethod
     def from_frame(cls, table: DataFrame) -> Catalog:
-        """Read a ``(code, serie, ordinal)`` table; one that is too long is refused unread."""
-        rows = table.orderBy("ordinal").take(MAX_SERIES + 1)
+        """Read a ``(code, serie, ordinal)`` table, which is schema: each row is a column."""
+        rows = sorted(table.collect(), key=lambda row: row.ordinal)
         return cls.of((row.code, row.serie) for row in rows)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

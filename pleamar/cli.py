@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -13,13 +14,14 @@ from pleamar.jobs import all_jobs
 from pleamar.plans.live import load_day
 from pleamar.session import build_session
 from pleamar.sources.api import ApiSettings
-from pleamar.sources.targets import PanelTable
-from pleamar.sources.warehouse import Database, WarehouseTable
+from pleamar.sources.warehouse import Warehouse
 from pleamar.workspace import Workspace
 
 # Secrets come from the environment, where process listings and shell histories do not show them.
-TOKEN_VARIABLE = "PLEAMAR_API_TOKEN"
+TOKENS_VARIABLE = "PLEAMAR_API_TOKENS"
 JDBC_URL_VARIABLE = "PLEAMAR_JDBC_URL"
+JDBC_USER_VARIABLE = "PLEAMAR_JDBC_USER"
+JDBC_PASSWORD_VARIABLE = "PLEAMAR_JDBC_PASSWORD"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -50,20 +52,27 @@ def _parser() -> argparse.ArgumentParser:
     daily = commands.add_parser(
         "daily",
         help="download and load one day",
-        epilog=f"The API token is read from {TOKEN_VARIABLE}. The target is a table in the "
-        f"database at {JDBC_URL_VARIABLE} if that is set, and otherwise Parquet under the home "
-        "folder. The exit status is 1 if any feed's run failed.",
+        epilog=f"{TOKENS_VARIABLE} holds a JSON object with the token of each base address. "
+        "The exit status is 1 if any feed's run failed.",
     )
     daily.set_defaults(command=_daily)
     daily.add_argument("--data", required=True, help="folder with the feeds and the series catalog")
     daily.add_argument("--home", required=True, help="folder for everything the load keeps")
     daily.add_argument("--date", type=date.fromisoformat, default=date.today())
-    daily.add_argument("--table", default="panel", help="name of the warehouse table")
-    daily.add_argument("--table-options", default="", help="for example: sortkey(fecha)")
+    daily.add_argument("--allowance", type=int, default=ApiSettings.allowance, metavar="REQUESTS")
     daily.add_argument("--pause", type=float, default=ApiSettings.pause_seconds, metavar="SECONDS")
     daily.add_argument(
         "--retry-after", type=float, default=ApiSettings.retry_seconds, metavar="SECONDS"
     )
+
+    for command in (run, daily):
+        warehouse = command.add_argument_group(
+            "warehouse",
+            f"With {JDBC_URL_VARIABLE} set, loads go to a table of that database, not to Parquet "
+            f"under the home folder. {JDBC_USER_VARIABLE} and {JDBC_PASSWORD_VARIABLE} log in.",
+        )
+        warehouse.add_argument("--table", default=Warehouse.table, help="name of the table")
+        warehouse.add_argument("--table-options", default="", help="for example: sortkey(fecha)")
     return parser
 
 
@@ -76,6 +85,8 @@ def _list(_arguments: argparse.Namespace) -> int:
 def _run(arguments: argparse.Namespace) -> int:
     job = all_jobs()[arguments.job]
     parameters = dict(_parameter(job, setting) for setting in arguments.set)
+    if "warehouse" in inspect.signature(job).parameters:
+        parameters["warehouse"] = _warehouse(arguments)
     result = job(build_session(), arguments.data, **parameters)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -87,24 +98,30 @@ def _run(arguments: argparse.Namespace) -> int:
 def _daily(arguments: argparse.Namespace) -> int:
     spark = build_session()
     work = Workspace(spark, arguments.data, arguments.home)
-    measures = work.catalog.names
-    if url := os.environ.get(JDBC_URL_VARIABLE):
-        database = Database(spark, url)
-        target = WarehouseTable(database, arguments.table, measures, arguments.table_options)
-    else:
-        target = PanelTable(work.home / "target", measures)
+    measures, warehouse = work.catalog.names, _warehouse(arguments)
+    target = warehouse.open(spark, measures) if warehouse else work.open_target(measures)
     settings = ApiSettings(
-        token=os.environ.get(TOKEN_VARIABLE, ""),
+        tokens=json.loads(os.environ.get(TOKENS_VARIABLE, "{}")),
+        allowance=arguments.allowance,
         pause_seconds=arguments.pause,
         retry_seconds=arguments.retry_after,
     )
-    outcomes = load_day(arguments.date, work.feeds(), work.catalog, target, work.home, settings)
+    outcomes = load_day(
+        arguments.date, work.feeds(), work.catalog, target, work.home, settings, work.last_run_id()
+    )
     tally = dict(outcomes.groupBy("outcome").count().collect())
     for outcome, n_runs in sorted(tally.items()):
         print(f"{outcome}: {n_runs}")
     return int(FAILED in tally)
 
 
+def _warehouse(arguments: argparse.Namespace) -> Warehouse | None:
+    if not (url := os.environ.get(JDBC_URL_VARIABLE)):
+        return None
+    user, password = map(os.environ.get, (JDBC_USER_VARIABLE, JDBC_PASSWORD_VARIABLE))
+    return Warehouse(url, arguments.table, user, password, arguments.table_options)
+
+
 def _parameter(job: Callable, setting: str) -> tuple[str, object]:
     """Read ``NAME=VALUE`` as one of the job's optional parameters, typed like its default."""
     name, _, text = setting.partition("=")

@@ -6,6 +6,8 @@ called does not matter: the name seen first holds the dates and the other one th
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from pleamar.functions.dates import DATE_PATTERN
 from pleamar.functions.values import DECIMAL_PATTERN
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of the response body"
+# Drawn at random, so that no body can spell it.
+_END_MARK = secrets.token_hex(12)
 
 
 def decode_body(body: Column) -> Column:
@@ -26,20 +29,21 @@ def decode_body(body: Column) -> Column:
     # Spark stops reading after the first JSON value and would accept anything behind it. The body
     # is therefore read as the first of two elements, and counts only if the second is reached.
     wrapped = F.concat(F.lit("["), body, F.lit(f',[{{"{_END_MARK}":""}}]]'))
-    return let(F.from_json(wrapped, "array<array<map<string,string>>>", _STRICT_JSON), _unwrap)
+    parsed = F.from_json(wrapped, "array<array<map<string,string>>>", _STRICT_JSON)
+    return let(parsed, lambda elements: _unwrap(elements, body))
 
 
-def _unwrap(wrapped: Column) -> Column:
+def _unwrap(wrapped: Column, body: Column) -> Column:
     objects, end = F.get(wrapped, 0), F.get(F.get(wrapped, 1), 0)
     is_records = (F.size(wrapped) == 2) & (end[_END_MARK] == "") & F.forall(objects, F.isnotnull)
     keys = F.flatten(F.transform(objects, F.map_keys))
-    decoded = let(keys, lambda keys: _read_fields(objects, keys))
+    decoded = let(keys, lambda keys: _read_fields(objects, keys, body))
     return F.when(is_records, decoded).otherwise(_faulty("not_records"))
 
 
-def _read_fields(objects: Column, keys: Column) -> Column:
+def _read_fields(objects: Column, keys: Column, body: Column) -> Column:
     def by_name(names: Column) -> Column:
-        decoded = let(_field_texts(objects, names, F.size(keys)), _convert)
+        decoded = let(_field_texts(objects, names, F.size(keys)), lambda t: _convert(t, body))
         return F.when(F.size(names) == 2, decoded).otherwise(_faulty("field_count"))
 
     return let(F.array_distinct(keys), by_name)
@@ -64,9 +68,16 @@ def _field_texts(objects: Column, names: Column, n_entries: Column) -> Column:
     )
 
 
-def _convert(texts: Column) -> Column:
+def _convert(texts: Column, body: Column) -> Column:
     dates = convert_all(texts[0], DATE_PATTERN, "date").alias("fecha")
-    numbers = convert_all(texts[1], DECIMAL_PATTERN, "double").alias("valor")
+    numbers = F.coalesce(
+        convert_all(texts[1], DECIMAL_PATTERN, "double"),
+        # The parser rewrites an unquoted number that overflows as "Infinity", quotes included.
+        F.when(
+            ~body.contains("Infinity"),
+            convert_all(F.transform(texts[1], _respell_overflow), DECIMAL_PATTERN, "double"),
+        ),
+    ).alias("valor")
 
     def verdict(typed: Column) -> Column:
         reason = F.when(typed.fecha.isNull(), "bad_date").when(typed.valor.isNull(), "bad_value")
@@ -76,5 +87,9 @@ def _convert(texts: Column) -> Column:
     return let(F.struct(dates, numbers), verdict)
 
 
+def _respell_overflow(text: Column) -> Column:
+    return F.regexp_replace(text, r'\A"(-?)Infinity"\z', r"$1\1e999")
+
+
 def _faulty(reason: str) -> Column:
     return F.struct(F.lit(reason).alias("reason"), F.lit(None).alias("records"))

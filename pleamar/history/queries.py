@@ -29,34 +29,37 @@ def value_history(spark: SparkSession, data_dir: str, home: str | None = None) -
     return table.overwrite(versions.value_versions(work.observations(), work.catalog)).rows
 
 
-def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_changes(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Derive a change feed from the full snapshots: what each run added, changed or removed."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return versions.snapshot_changes(work.observations(), work.catalog)
 
 
 def panel_as_of(
-    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 4, 1)
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    moment: datetime = datetime(2024, 4, 1),
 ) -> DataFrame:
     """Rebuild the wide panel from what had been downloaded before a UTC moment."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return revisions.panel_as_of(work.observations(), work.catalog, moment)
 
 
-def reconcile_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_target(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """List the loaded cells that the source has since given another value."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     target = work.panel(work.catalog.names)
     return revisions.stale_cells(work.observations(), work.catalog, target)
 
 
-def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_summary(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Say per series how often and how far a first value is later revised."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return revisions.revision_summary(work.observations(), work.catalog)
 
 
-def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def publication_lag(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Say per series how many days pass before a value can be downloaded."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return revisions.publication_lag(work.observations(), work.catalog)

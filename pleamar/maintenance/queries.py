@@ -42,6 +42,15 @@ def clean_target(spark: SparkSession, data_dir: str, home: str | None = None) ->
     return changes.remove_repeats(target, quarantine)
 
 
+def compact_target(
+    spark: SparkSession, data_dir: str, home: str | None = None, file_bytes: int = 128 << 20
+) -> DataFrame:
+    """Merge the target's small files into few large ones, and return its rows with their files."""
+    target = Workspace(spark, data_dir, home).open_target()
+    target.compact(file_bytes)
+    return target.read().withColumn("data_file", F.input_file_name())
+
+
 def add_series_column(
     spark: SparkSession,
     data_dir: str,

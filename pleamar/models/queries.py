@@ -25,45 +25,60 @@ INTEREST_RATES = [name for name in STANDARD_MEASURES if name.startswith("tasa_")
 
 
 def exponential_smoothing(
-    spark: SparkSession, data_dir: str, level_weight: float = 0.3, slope_weight: float = 0.1
+    spark: SparkSession,
+    data_dir: str,
+    home: str | None = None,
+    level_weight: float = 0.3,
+    slope_weight: float = 0.1,
 ) -> DataFrame:
     """Follow the level and slope of every series by Holt's method, with one-step forecasts."""
-    series = series_arrays(Workspace(spark, data_dir).panel())
+    series = series_arrays(Workspace(spark, data_dir, home).panel())
     return smoothing.holt_smoothing(series, level_weight, slope_weight)
 
 
 def trend_cycle_split(
-    spark: SparkSession, data_dir: str, smoothness: float = 10_000.0
+    spark: SparkSession, data_dir: str, home: str | None = None, smoothness: float = 10_000.0
 ) -> DataFrame:
     """Split every series into a Hodrick-Prescott trend and the cycle around it."""
-    return smoothing.hodrick_prescott(series_arrays(Workspace(spark, data_dir).panel()), smoothness)
+    series = series_arrays(Workspace(spark, data_dir, home).panel())
+    return smoothing.hodrick_prescott(series, smoothness)
 
 
-def rate_level_shifts(spark: SparkSession, data_dir: str, min_points: int = 5) -> DataFrame:
+def rate_level_shifts(
+    spark: SparkSession, data_dir: str, home: str | None = None, min_points: int = 5
+) -> DataFrame:
     """Cut each interest rate's history into steady stretches, whose ends date its shifts."""
-    rates = series_arrays(Workspace(spark, data_dir).panel(), INTEREST_RATES)
+    rates = series_arrays(Workspace(spark, data_dir, home).panel(), INTEREST_RATES)
     return level_segments(rates, min_points)
 
 
-def series_forecast(spark: SparkSession, data_dir: str, min_points: int = 20) -> DataFrame:
+def series_forecast(
+    spark: SparkSession, data_dir: str, home: str | None = None, min_points: int = 20
+) -> DataFrame:
     """Forecast the next value of every long enough series from its own last difference."""
-    return forecast_next(series_points(Workspace(spark, data_dir).panel()), min_points)
+    return forecast_next(series_points(Workspace(spark, data_dir, home).panel()), min_points)
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str, min_points: int = 20) -> DataFrame:
+def forecast_backtest(
+    spark: SparkSession, data_dir: str, home: str | None = None, min_points: int = 20
+) -> DataFrame:
     """Replay the autoregressive forecast over history, to see where it beats assuming no change."""
-    return backtest(series_points(Workspace(spark, data_dir).panel()), min_points)
+    return backtest(series_points(Workspace(spark, data_dir, home).panel()), min_points)
 
 
-def volatility_model(spark: SparkSession, data_dir: str, confidence: float = 0.99) -> DataFrame:
+def volatility_model(
+    spark: SparkSession, data_dir: str, home: str | None = None, confidence: float = 0.99
+) -> DataFrame:
     """Fit GARCH(1,1) to each feed's dollar rates and stock index, and give the next day's risk."""
-    points = series_points(Workspace(spark, data_dir).panel(), volatility.MARKET_MEASURES)
+    points = series_points(Workspace(spark, data_dir, home).panel(), volatility.MARKET_MEASURES)
     return volatility.forecast_volatility(volatility.log_returns(points), confidence)
 
 
-def panel_factors(spark: SparkSession, data_dir: str, n_factors: int = 3) -> DataFrame:
+def panel_factors(
+    spark: SparkSession, data_dir: str, home: str | None = None, n_factors: int = 3
+) -> DataFrame:
     """Give the loadings of the factors that explain most of the series' joint daily movement."""
-    moves = as_moves(daily_values(Workspace(spark, data_dir).panel()), MOVE_BOUND)
+    moves = as_moves(daily_values(Workspace(spark, data_dir, home).panel()), MOVE_BOUND)
     return principal_factors(moves, n_factors)
 
 

@@ -16,7 +16,7 @@ from pleamar.functions.messages import FAILED, load_outcome
 from pleamar.operators.alignment import complete_dates, spread_cells
 from pleamar.operators.skew import salted_left_join
 from pleamar.schemas import FEED_DATE, RUN, RUN_DATE
-from pleamar.scratch import Batch
+from pleamar.scratch import Batch, materialize
 
 
 def high_water_marks(target: DataFrame) -> DataFrame:
@@ -39,9 +39,7 @@ def with_mark(rows: DataFrame, marks: Batch) -> DataFrame:
 
 
 def without_loaded_records(responses: DataFrame, marks: Batch) -> DataFrame:
-    """Trim from each response's ``records`` those that cannot load, if that takes no shuffle."""
-    if not marks.is_small:
-        return responses
+    """Trim from each response's ``records`` those that are not after its feed's mark."""
     later = F.filter("records", lambda record: is_after_mark(record.fecha))
     return with_mark(responses, marks).withColumn("records", later).drop("hwm")
 
@@ -74,9 +72,28 @@ def reach_of_earlier_runs() -> Column:
 
 def new_rows(observations: DataFrame, catalog: Catalog, marks: Batch) -> DataFrame:
     """The panel rows that the given runs append, in ``run_id`` order, each with its run."""
-    dates = first_completions(dates_after_marks(observations, catalog, marks))
-    loaded = dates.withColumn("hwm", reach_of_earlier_runs()).where(is_after_mark())
-    return spread_cells(loaded.select(*RUN_DATE, "cells"), catalog)
+    return _appended(dates_after_marks(observations, catalog, marks), catalog)
+
+
+def rows_in_run_order(observations: DataFrame, catalog: Catalog) -> DataFrame:
+    """:func:`new_rows` for observations that are all after their feed's mark."""
+    return _appended(complete_dates(observations, catalog), catalog)
+
+
+def select_in_turn(
+    runs: DataFrame, rows: DataFrame, marks: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Let the runs offer their panel ``rows`` in turn; return their outcomes and new rows."""
+    met = materialize(_marks_in_turn(runs.select(*RUN), rows, marks), "run-marks")
+    chosen = rows.join(met.as_lookup(), RUN).where(is_after_mark()).drop("hwm")
+    outcome = load_outcome(F.col("hwm"), F.col("n_rows"))
+    return with_row_counts(met.rows, chosen).withColumn("outcome", outcome), chosen
+
+
+def with_row_counts(runs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add each run's number of ``rows`` as ``n_rows``."""
+    counts = rows.groupBy(*RUN).agg(F.count("*").alias("n_rows"))
+    return runs.join(counts, RUN, "left").fillna(0, "n_rows")
 
 
 def run_outcomes(runs: DataFrame, appended: DataFrame, marks: Batch) -> DataFrame:
@@ -103,3 +120,25 @@ def run_outcomes(runs: DataFrame, appended: DataFrame, marks: Batch) -> DataFram
     )
     outcome = F.when(F.col("failed"), FAILED).otherwise(load_outcome(F.col("hwm"), F.col("n_rows")))
     return counted.withColumn("outcome", outcome).drop("failed")
+
+
+def _appended(dates: DataFrame, catalog: Catalog) -> DataFrame:
+    firsts = first_completions(dates).withColumn("hwm", reach_of_earlier_runs())
+    return spread_cells(firsts.where(is_after_mark()).select(*RUN_DATE, "cells"), catalog)
+
+
+def _marks_in_turn(runs: DataFrame, rows: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add the ``hwm`` that each run meets: the latest date of the target and of earlier runs."""
+    # Only the first run to reach a date matters, so a feed's list has at most one entry per day.
+    reaches = (
+        rows.groupBy(*RUN)
+        .agg(F.max("fecha").alias("fecha"))
+        .groupBy(*FEED_DATE)
+        .agg(F.min("run_id").alias("run_id"))
+        .groupBy("feed_id")
+        .agg(F.collect_list(F.struct("run_id", "fecha")).alias("reaches"))
+    )
+    per_feed = reaches.join(marks.select("feed_id", "hwm"), "feed_id", "full")
+    earlier = F.filter("reaches", lambda reach: reach.run_id < F.col("run_id"))
+    joined = salted_left_join(runs, per_feed, "feed_id", spread_by="run_id")
+    return joined.select(*runs.columns, F.greatest("hwm", F.array_max(earlier.fecha)).alias("hwm"))

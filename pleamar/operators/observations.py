@@ -29,8 +29,8 @@ def finite_observations(observations: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def snapshot_sizes(observations: DataFrame) -> DataFrame:
-    """Each run's number of observations as ``n_rows``, whatever they hold."""
-    return observations.groupBy(*RUN).agg(F.count("*").alias("n_rows"))
+    """Each run's number of distinct observations as ``n_rows``, which no redelivery raises."""
+    return observations.distinct().groupBy(*RUN).agg(F.count("*").alias("n_rows"))
 
 
 def newest_runs(observations: DataFrame) -> Batch:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pleamar.catalog import Catalog
 from pleamar.execution import run_together
 from pleamar.folders import Folder
-from pleamar.functions.messages import STANDARD_WORDING, Wording
+from pleamar.functions.messages import FAILED, STANDARD_WORDING, Wording
 from pleamar.operators.incremental import new_rows, run_outcomes, without_loaded_records
 from pleamar.operators.payloads import RUN_RESPONSES, check_runs, decode_runs, run_observations
 from pleamar.operators.reporting import address_reports, log_paragraphs, report_bodies
 from pleamar.plans.records import LoadRecords, stage_and_apply
 from pleamar.schemas import MARKS, RUN, panel_schema
-from pleamar.scratch import Batch
+from pleamar.scratch import Batch, materialize
 from pleamar.sources.tables import ParquetTable
 from pleamar.sources.targets import Target
 
@@ -50,8 +50,9 @@ def run_daily_load(
     """Apply every run in ``payloads`` that has no outcome under ``home`` yet.
 
     A run with a good body for every catalog series appends its complete dates after the feed's
-    mark. Any other run is recorded as failed and holds up no later one. Reports are written only
-    if there is a ``mailing``. A failed write raises, and the next call finishes the job.
+    mark. Any other run is recorded as failed and holds up no later one. It still loads if late
+    responses complete it before a later run of its feed has appended. Reports are written only if
+    there is a ``mailing``. A failed write raises, and the next call finishes the job.
     """
     target.create_if_missing()
     records = LoadRecords(home)
@@ -63,9 +64,10 @@ def run_daily_load(
     def marks_before(batch: str) -> Batch:
         return staged_marks.append(target.marks(), batch)
 
-    def fresh_responses(batch: str) -> DataFrame:
-        unseen = payloads.join(records.outcomes.read(), RUN, "left_anti")
-        return without_loaded_records(decode_runs(unseen, catalog), marks_before(batch))
+    def fresh_responses(batch: str) -> DataFrame | None:
+        if (due := _due_payloads(payloads, catalog, records.outcomes)) is None:
+            return None
+        return without_loaded_records(decode_runs(due, catalog), marks_before(batch))
 
     def load(responses: DataFrame, batch: str) -> None:
         marks = marks_before(batch)
@@ -75,6 +77,9 @@ def run_daily_load(
             raise RuntimeError(f"{rows.n_rows} rows were staged but {written.n_rows} were written")
 
         runs = check_runs(responses, catalog)
+        if records.outcomes.read_batch(batch) is None:
+            for judged_before in (records.failed_runs, records.outcomes):
+                judged_before.remove(responses.select(*RUN))
         outcomes = records.outcomes.append(run_outcomes(runs, rows.rows, marks), batch)
         run_log = log_paragraphs(outcomes.rows, wording)
         writes = [
@@ -87,3 +92,25 @@ def run_daily_load(
 
     stage_and_apply(ParquetTable(stage / "responses", RUN_RESPONSES), fresh_responses, load)
     return records
+
+
+def _due_payloads(
+    payloads: DataFrame, catalog: Catalog, outcomes: ParquetTable
+) -> DataFrame | None:
+    """The responses of the runs that are new, or that had failed and can now load, if any are."""
+    if not outcomes.version():
+        return payloads
+
+    def responses_of(runs: Batch) -> DataFrame:
+        # Runs land in order, so a literal bound lets the scan skip the bodies of all older ones.
+        oldest = runs.rows.agg(F.min("run_id")).first()[0]
+        return payloads.where(F.col("run_id") >= oldest).join(runs.as_lookup(), RUN, "left_semi")
+
+    judged = outcomes.read()
+    last_loads = judged.where("n_rows > 0").groupBy("feed_id").agg(F.max("run_id").alias("last"))
+    failures = judged.where(F.col("outcome") == FAILED).join(last_loads, "feed_id", "left")
+    failures = materialize(failures.where("ifnull(run_id > last, true)").select(*RUN), "failures")
+    mended = check_runs(decode_runs(responses_of(failures), catalog), catalog).where("NOT failed")
+    unseen = payloads.select(*RUN).distinct().join(judged, RUN, "left_anti")
+    due = materialize(unseen.union(mended.select(*RUN)), "due-runs")
+    return responses_of(due) if due.n_rows else None

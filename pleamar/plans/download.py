@@ -3,59 +3,77 @@
 from __future__ import annotations
 
 import time
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pleamar.catalog import MAX_SERIES, Catalog
-from pleamar.operators.payloads import check_runs, decode_runs
+from pleamar.catalog import Catalog
 from pleamar.schemas import RUN
-from pleamar.scratch import Batch, materialize
-from pleamar.sources.api import ApiSettings, fetch
+from pleamar.scratch import materialize
+from pleamar.sources.api import ApiSettings
+from pleamar.sources.attempts import attempt_runs
 from pleamar.sources.tables import ParquetTable
 
-# A payload id is made of the run, the attempt and the series, with room for this many attempts.
-_ATTEMPT_IDS = 100
+COMPLETE = "complete"
+FAILED = "failed"
+OUT_OF_QUOTA = "out_of_quota"
+
+_FEED_DAY = ["feed_id", "run_date"]
 
 
 def download_runs(
-    runs: DataFrame,
-    feeds: DataFrame,
-    catalog: Catalog,
-    landing: ParquetTable,
-    settings: ApiSettings,
+    runs: DataFrame, catalog: Catalog, landing: ParquetTable, settings: ApiSettings
 ) -> DataFrame:
-    """Land a good response per series for each of ``runs``, and return all of their responses.
+    """Land a snapshot for each run; return its ``n_attempts``, ``n_requests`` and ``outcome``.
 
-    A run with a bad response asks for every series again, so that its snapshot is of one moment,
-    up to ``settings.attempts`` times in all. What has landed counts across calls: a run that is
-    complete or out of attempts never spends another request of its feed's allowance.
+    ``runs`` has each run's ``base_url`` and ``run_date``. An attempt ends at its first bad
+    response, and the next starts over, so that a snapshot is of one moment. Responses land before
+    every wait, and what has landed counts across calls, both towards a run's attempts and its day's
+    allowance.
     """
-    wanted = runs.select(*RUN).join(feeds.select("feed_id", "base_url"), "feed_id")
-
-    def landed() -> DataFrame:
-        return landing.read().join(wanted, RUN, "left_semi")
-
-    for turn in range(settings.attempts):
-        due = _next_attempts(wanted, landed(), catalog, min(settings.attempts, _ATTEMPT_IDS))
+    runs = materialize(runs.select(*RUN, "run_date", "base_url"), "runs").rows
+    for turn in count():
+        landed = landing.read()
+        progress = _progress(runs, landed, catalog, settings)
+        due = materialize(_due(progress, landed, settings), "due-runs")
         if not due.n_rows:
-            break
+            return progress.select(*RUN, "n_attempts", "n_requests", "outcome")
         if turn:
             time.sleep(settings.retry_seconds)
-        attempt_id = F.col("run_id") * _ATTEMPT_IDS + F.col("attempt")
-        payload_id = attempt_id * MAX_SERIES + catalog.ordinal_of(catalog.name_of("code"))
-        landing.append(fetch(due.rows, catalog, settings).withColumn("payload_id", payload_id))
-    return landed()
-
-
-def _next_attempts(wanted: DataFrame, landed: DataFrame, catalog: Catalog, limit: int) -> Batch:
-    """The runs that should ask now, each with the number of that ``attempt``."""
-    complete = check_runs(decode_runs(landed, catalog), catalog).where("NOT failed")
-    tried = landed.groupBy(*RUN).agg(F.max("attempt").alias("attempt"))
-    due = (
-        wanted.join(complete, RUN, "left_anti")
-        .join(tried, RUN, "left")
-        .withColumn("attempt", F.coalesce("attempt", F.lit(0)) + 1)
-        .where(F.col("attempt") <= limit)
+        last_id = landed.agg(F.max("payload_id")).first()[0] or 0
+        payload_id = last_id + 1 + F.monotonically_increasing_id()
+        responses = attempt_runs(due.rows, catalog, settings)
+        landing.append(responses.withColumn("payload_id", payload_id))
+
+
+def _progress(
+    runs: DataFrame, landed: DataFrame, catalog: Catalog, settings: ApiSettings
+) -> DataFrame:
+    """What each run has asked, and the outcome that it has if it asks no more."""
+    # An attempt reaches the last series only past good responses for all the others.
+    is_complete = F.bool_or(F.col("accepted") & (F.col("code") == catalog.codes[-1]))
+    is_failed = F.count_if(~F.col("accepted")) >= settings.attempts
+    asked = landed.groupBy(*RUN).agg(
+        F.max("attempt").alias("n_attempts"),
+        F.count("*").cast("int").alias("n_requests"),
+        F.when(is_complete, COMPLETE).when(is_failed, FAILED).alias("outcome"),
+    )
+    nothing_yet = {"n_attempts": 0, "n_requests": 0, "outcome": OUT_OF_QUOTA}
+    return runs.join(asked, RUN, "left").fillna(nothing_yet)
+
+
+def _due(progress: DataFrame, landed: DataFrame, settings: ApiSettings) -> DataFrame:
+    """The runs that may still ask, with what their feed has ``spent`` on their day."""
+    spent = landed.groupBy(*_FEED_DAY).agg(F.count("*").alias("spent"))
+    is_open = (F.col("outcome") == OUT_OF_QUOTA) & (F.col("n_attempts") < settings.attempts)
+    # Every run that gets its turn spends a request, so the allowance bounds the runs of one task.
+    turn = F.row_number().over(Window.partitionBy(*_FEED_DAY).orderBy("run_id"))
+    return (
+        progress.where(is_open)
+        .withColumn("turn", turn)
+        .where(F.col("turn") <= settings.allowance)
+        .join(spent, _FEED_DAY, "left")
+        .fillna(0, "spent")
+        .where(F.col("spent") + F.col("turn") <= settings.allowance)
     )
-    return materialize(due, "due-runs")

@@ -13,7 +13,8 @@ from pleamar.functions.dates import utc_now
 from pleamar.operators.ordering import number_rows
 from pleamar.plans.daily import Mailing, run_daily_load
 from pleamar.plans.download import download_runs
-from pleamar.schemas import LOAD_RUNS, PAYLOADS, RUN
+from pleamar.plans.records import LoadRecords
+from pleamar.schemas import LANDED_RESPONSES, LOAD_RUNS, RUN
 from pleamar.sources.api import ApiSettings
 from pleamar.sources.tables import ParquetTable
 from pleamar.sources.targets import Target
@@ -26,23 +27,29 @@ def load_day(
     target: Target,
     home: Folder,
     settings: ApiSettings,
+    last_run_id: int = 0,
 ) -> DataFrame:
     """Give each feed a run for the date, download and load it, and return the runs' outcomes.
 
-    Calling this again for the same date finishes what is left and repeats nothing.
+    Calling this again for the same date finishes what is left and repeats nothing. New runs are
+    numbered above every run of the home, and above ``last_run_id`` for those that are kept
+    elsewhere.
     """
-    runs = open_runs(run_date, feeds, ParquetTable(home / "load_runs", LOAD_RUNS))
-    landing = ParquetTable(home / "payloads" / run_date.isoformat(), PAYLOADS)
-    payloads = download_runs(runs, feeds, catalog, landing, settings)
-    records = run_daily_load(payloads, catalog, target, home, Mailing(runs, feeds))
+    taken = max(last_run_id, _highest_run_id(LoadRecords(home).outcomes))
+    runs = open_runs(run_date, feeds, ParquetTable(home / "load_runs", LOAD_RUNS), taken)
+    landing = ParquetTable(home / "payloads" / run_date.isoformat(), LANDED_RESPONSES)
+    download_runs(runs.join(feeds, "feed_id"), catalog, landing, settings)
+    records = run_daily_load(landing.read(), catalog, target, home, Mailing(runs, feeds))
     return records.outcomes.read().join(runs, RUN, "left_semi")
 
 
-def open_runs(run_date: date, feeds: DataFrame, load_runs: ParquetTable) -> DataFrame:
+def open_runs(
+    run_date: date, feeds: DataFrame, load_runs: ParquetTable, last_run_id: int = 0
+) -> DataFrame:
     """The runs of a date, after adding one with a fresh, higher id for each feed that has none."""
     is_today = F.col("run_date") == run_date
     waiting = feeds.select("feed_id").join(load_runs.read().where(is_today), "feed_id", "left_anti")
-    last_id = load_runs.read().agg(F.max("run_id")).first()[0] or 0
+    last_id = max(last_run_id, _highest_run_id(load_runs))
     new_runs = number_rows(waiting, "feed_id").withColumns(
         {
             "run_id": last_id + F.col("row_no"),
@@ -53,3 +60,7 @@ def open_runs(run_date: date, feeds: DataFrame, load_runs: ParquetTable) -> Data
     )
     load_runs.append(new_runs)
     return load_runs.read().where(is_today)
+
+
+def _highest_run_id(table: ParquetTable) -> int:
+    return table.read().agg(F.max("run_id")).first()[0] or 0

@@ -1,7 +1,9 @@
 """The load and its steps, ready to run on a data folder.
 
 Jobs that write keep their tables under ``home``. Without one they use a fresh scratch folder; given
-the same one again, they carry on from what is there.
+the same one again, they carry on from what is there. The target is there too, unless a
+``warehouse`` is given. Once ``extract_panel`` has run in a home, the select, load and report jobs
+work from what it handed over, and otherwise from the data folder's staged files and log.
 """
 
 from __future__ import annotations
@@ -16,17 +18,22 @@ from pyspark.sql import functions as F
 from pleamar.catalog import STANDARD_MEASURES
 from pleamar.execution import cached
 from pleamar.functions.dates import format_date
+from pleamar.functions.messages import NOOP
 from pleamar.functions.wide import KNOWN, n_filled
 from pleamar.operators import alignment, incremental, ordering, payloads, staged_csv
+from pleamar.operators.observations import newest_runs
 from pleamar.operators.reporting import log_paragraphs
 from pleamar.operators.skew import salted_left_join
-from pleamar.plans import snapshots, tasks
+from pleamar.plans import file_tasks, snapshots, tasks
 from pleamar.plans.daily import Mailing, run_daily_load
+from pleamar.plans.download import download_runs
+from pleamar.plans.handover import Stages
 from pleamar.plans.layout import require_date_order
 from pleamar.plans.live import load_day
 from pleamar.plans.records import LOG_KEY, LoadRecords
 from pleamar.schemas import (
     FEED_DATE,
+    LANDED_RESPONSES,
     PAYLOADS,
     QUARANTINED_PAYLOADS,
     RUN,
@@ -37,16 +44,17 @@ from pleamar.scratch import materialize
 from pleamar.sources.api import ApiSettings, fetch
 from pleamar.sources.tables import CsvTable, ParquetTable
 from pleamar.sources.targets import PanelTable
-from pleamar.sources.warehouse import Database, WarehouseTable, embedded_database
+from pleamar.sources.warehouse import Warehouse, WarehouseTable, embedded_database
 from pleamar.workspace import Workspace
 
 
-def daily_load(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def daily_load(
+    spark: SparkSession, data_dir: str, home: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Load every landed run, log and report it, and return the target as it then stands."""
     work = Workspace(spark, data_dir, home)
-    target = work.open_target(work.catalog.names)
-    mailing = Mailing(work.load_runs(), work.feeds())
-    run_daily_load(work.payloads(), work.catalog, target, work.home, mailing)
+    target = _target(work, warehouse, work.catalog.names)
+    run_daily_load(work.payloads(), work.catalog, target, work.home, _mailing(work))
     return target.read()
 
 
@@ -67,12 +75,14 @@ def fetch_and_load(
     work = Workspace(spark, data_dir, home)
     target = work.open_target(work.catalog.names)
     settings = ApiSettings.replaying(work.payloads())
-    return load_day(run_date, work.feeds(), work.catalog, target, work.home, settings)
+    return load_day(
+        run_date, work.feeds(), work.catalog, target, work.home, settings, work.last_run_id()
+    )
 
 
-def pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_rows(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Preview a load: the complete rows of each feed's newest snapshot that are past its mark."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     marks = incremental.high_water_marks(work.panel())
     return snapshots.pending_rows(work.observations(), work.catalog, marks)
 
@@ -99,31 +109,63 @@ def fetch_series(
         "feed_id bigint, code string, url string, http_status int, body string, ok boolean",
     )
     feeds = work.feeds().select("feed_id", "base_url")
-    unasked = feeds.join(landing.read(), "feed_id", "left_anti")
-    answers = fetch(unasked, work.catalog, settings or ApiSettings.replaying(work.payloads()))
+    settings = settings or ApiSettings.replaying(work.payloads())
+    answers = fetch(feeds, work.catalog, settings, answered=landing.read())
     ok = F.col("http_status").eqNullSafe(200) & F.isnotnull("body")
     landing.append(answers.withColumn("ok", ok))
     return landing.read()
 
 
+def download_with_retries(
+    spark: SparkSession, data_dir: str, home: str | None = None, settings: ApiSettings | None = None
+) -> DataFrame:
+    """Download each landed run again, retrying within the allowance, and count its requests.
+
+    By default nothing leaves the cluster: the run's own recorded responses answer its attempts.
+    """
+    work = Workspace(spark, data_dir, home)
+    recorded = work.payloads()
+    runs = recorded.groupBy(*RUN).agg(F.to_date(F.min("fetched_at")).alias("run_date"))
+    answers = payloads.catalog_responses(recorded, work.catalog)
+    settings = settings or ApiSettings.replaying_runs(answers)
+    if settings.recordings is None:
+        runs = runs.join(work.feeds(), "feed_id")
+    else:
+        runs = runs.withColumn("base_url", F.lit(""))
+    landing = ParquetTable(work.home / "downloads", LANDED_RESPONSES)
+    return download_runs(runs, work.catalog, landing, settings)
+
+
 def extract_panel(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Decode and align each landed run, and return its complete rows as staged in CSV."""
     work = Workspace(spark, data_dir, home)
     return tasks.extract_task(work.payloads(), work.catalog, work.home)
 
 
-def select_new_rows(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
-    """Keep the lines of each staged file that are dated after its feed's mark."""
+def select_new_rows(
+    spark: SparkSession, data_dir: str, home: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Keep the staged lines that are dated after their feed's mark."""
     work = Workspace(spark, data_dir, home)
-    target = work.open_target()
-    return tasks.select_task(work.staged_files(), target.measures, target, work.home)
+    target = _target(work, warehouse)
+    if Stages(work.home, target.measures).in_use:
+        return tasks.select_task(target.measures, target, work.home)
+    return file_tasks.select_from_files(work.staged_files(), target.measures, target, work.home)
 
 
-def load_staged_batches(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
+def load_staged_batches(
+    spark: SparkSession, data_dir: str, home: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Append the valid staged files; return each file's receipt and its feed's final row count."""
     work = Workspace(spark, data_dir, home)
-    target = work.open_target()
-    receipts = tasks.load_task(work.staged_files(), target.measures, target, work.home)
+    target = _target(work, warehouse)
+    if (stages := Stages(work.home, target.measures)).in_use:
+        tasks.load_task(target.measures, target, work.home)
+        status = F.when(F.col("outcome") == NOOP, staged_csv.EMPTY).otherwise(staged_csv.VALID)
+        runs = stages.selected.runs.read().withColumn("status", status)
+        receipts = file_tasks.receipts(runs, stages.selected.csv.read())
+    else:
+        receipts = file_tasks.load_files(work.staged_files(), target.measures, target, work.home)
     sizes = target.read().groupBy("feed_id").agg(F.count("*").alias("target_rows"))
     sized = salted_left_join(receipts, sizes, "feed_id", spread_by="run_id")
     return sized.select(*receipts.columns, "target_rows").fillna(0, "target_rows")
@@ -132,12 +174,28 @@ def load_staged_batches(spark: SparkSession, data_dir: str, home: str | None = N
 def run_report(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Fill the outbox with one addressed, dated message per logged run. No mail is sent."""
     work = Workspace(spark, data_dir, home)
-    return tasks.report_task(work.run_log(), work.load_runs(), work.feeds(), work.home)
+    if Stages(work.home, measures=[]).in_use:
+        return tasks.report_task(_mailing(work), work.home)
+    return tasks.report_listed_runs(work.run_log(), _mailing(work), work.home)
+
+
+def chained_tasks_load(
+    spark: SparkSession, data_dir: str, home: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Take each feed's newest landed run through the four tasks, and count every hand-over."""
+    work = Workspace(spark, data_dir, home)
+    names, landed = work.catalog.names, work.payloads()
+    target, newest = _target(work, warehouse, names), newest_runs(landed)
+    tasks.extract_task(landed.join(newest.as_lookup(), RUN, "left_semi"), work.catalog, work.home)
+    tasks.select_task(names, target, work.home)
+    tasks.load_task(names, target, work.home)
+    outbox = tasks.report_task(_mailing(work), work.home)
+    return Stages(work.home, names).account_for(newest.rows, outbox, target.read())
 
 
-def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_payloads(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Turn every good response for a catalog series into one typed row per record."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     responses = payloads.catalog_responses(work.payloads(), work.catalog)
     decoded = payloads.decode_bodies(payloads.each_response_once(responses))
     records = payloads.explode_records(decoded, "payload_id", *RUN, "serie")
@@ -168,9 +226,9 @@ def outer_join_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return alignment.pair_series(observations, "dolar_oficial", "dolar_paralelo")
 
 
-def align_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_series(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Lay out each snapshot as a wide table with a row for every date that any series has."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return alignment.align_series(work.observations(), work.catalog)
 
 
@@ -196,9 +254,9 @@ def export_panel_csv(spark: SparkSession, data_dir: str, home: str | None = None
     return exported.rows.select(*FEED_DATE, format_date("fecha").alias("fecha_text"), *measures)
 
 
-def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_by_date(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Number all rows of the panel from 1 in date order, undated rows last."""
-    return ordering.number_rows(Workspace(spark, data_dir).panel(), *ordering.date_order())
+    return ordering.number_rows(Workspace(spark, data_dir, home).panel(), *ordering.date_order())
 
 
 def date_clustered_write(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
@@ -217,14 +275,14 @@ def date_clustered_write(spark: SparkSession, data_dir: str, home: str | None =
 
 
 def warehouse_marks(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "panel"
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Ask the warehouse for each feed's mark and row count, and flag feeds that have no mark.
 
-    Without a JDBC ``url``, an embedded database filled with the panel's keys stands in.
+    Without a ``warehouse``, an embedded database filled with the panel's keys stands in.
     """
     work = Workspace(spark, data_dir)
-    with _warehouse(work, url, table, measures=[]) as target:
+    with _warehouse_table(work, warehouse, measures=[]) as target:
         marks = materialize(target.marks(), "marks").rows
     return (
         marks.join(work.feeds().select("feed_id"), "feed_id", "full")
@@ -234,19 +292,15 @@ def warehouse_marks(
 
 
 def warehouse_append(
-    spark: SparkSession,
-    data_dir: str,
-    home: str | None = None,
-    url: str | None = None,
-    table: str = "panel",
+    spark: SparkSession, data_dir: str, home: str | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Append the newest snapshots' new rows to a warehouse table, and read them back from it.
 
-    Without a JDBC ``url``, an embedded database filled with the panel stands in.
+    Without a ``warehouse``, an embedded database filled with the panel stands in.
     """
     work = Workspace(spark, data_dir, home)
     log = snapshots.AttemptLog(work.home / "attempts")
-    with _warehouse(work, url, table, work.catalog.names) as target:
+    with _warehouse_table(work, warehouse, work.catalog.names) as target:
         added = snapshots.load_newest_snapshots(work.observations(), work.catalog, target, log)
         # The new dates were past their feed's mark, so no older row shares one of them.
         earliest = added.rows.agg(F.min("fecha")).first()[0]
@@ -254,15 +308,41 @@ def warehouse_append(
         return materialize(recent.join(added.rows, FEED_DATE, "left_semi"), "appended").rows
 
 
+def warehouse_staged_load(
+    spark: SparkSession, data_dir: str, home: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Append each staged file's lines after the warehouse's mark, and give each file's outcome.
+
+    Without a ``warehouse``, an embedded database filled with the panel stands in.
+    """
+    work = Workspace(spark, data_dir, home)
+    with _warehouse_table(work, warehouse, STANDARD_MEASURES) as target:
+        files = work.staged_files()
+        outcomes = file_tasks.select_and_load_files(files, target.measures, target, work.home)
+    return outcomes.select("run_id", "feed_id", "hwm", "n_rows", "outcome")
+
+
+def _mailing(work: Workspace) -> Mailing:
+    return Mailing(work.load_runs(), work.feeds())
+
+
+def _target(
+    work: Workspace, warehouse: Warehouse | None, measures: Sequence[str] | None = None
+) -> PanelTable | WarehouseTable:
+    if warehouse:
+        return warehouse.open(work.spark, measures or work.catalog.names)
+    return work.open_target(measures)
+
+
 @contextmanager
-def _warehouse(
-    work: Workspace, url: str | None, table: str, measures: Sequence[str]
+def _warehouse_table(
+    work: Workspace, warehouse: Warehouse | None, measures: Sequence[str]
 ) -> Iterator[WarehouseTable]:
-    if url:
-        yield WarehouseTable(Database(work.spark, url), table, measures)
+    if warehouse:
+        yield warehouse.open(work.spark, measures)
         return
     with embedded_database(work.spark) as database:
-        stand_in = WarehouseTable(database, table, measures)
+        stand_in = WarehouseTable(database, Warehouse.table, measures)
         stand_in.create_if_missing()
         stand_in.copy_in(work.panel(measures))
         yield stand_in

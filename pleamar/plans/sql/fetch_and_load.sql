@@ -1,5 +1,8 @@
 WITH RECURSIVE $responses, $marks,
-runs AS (SELECT feed_id, row_number() OVER (ORDER BY feed_id) AS run_id FROM feeds),
+taken AS (
+    SELECT greatest(max(run_id), 0) FROM (SELECT run_id FROM load_runs UNION SELECT run_id FROM payloads)
+),
+runs AS (SELECT feed_id, (FROM taken) + row_number() OVER (ORDER BY feed_id) AS run_id FROM feeds),
 answers AS (
     SELECT feed_id, serie, payload_id, reason FROM responses JOIN series_catalog USING (code)
     QUALIFY row_number() OVER (PARTITION BY feed_id, code ORDER BY run_id DESC, payload_id DESC) = 1

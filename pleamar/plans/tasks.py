@@ -1,4 +1,8 @@
-"""The load cut into four tasks that hand over through CSV, for teams that schedule them apart."""
+"""The load cut into four tasks that hand over through CSV, for teams that schedule them apart.
+
+Each task reads what the one before it stored under ``home``, and can be repeated without adding a
+row, a paragraph or a report twice. Together they give what the daily load gives.
+"""
 
 from __future__ import annotations
 
@@ -13,19 +17,17 @@ from pleamar.execution import cached, run_together
 from pleamar.folders import Folder
 from pleamar.functions import messages
 from pleamar.functions.messages import STANDARD_WORDING, Wording
-from pleamar.operators import staged_csv
 from pleamar.operators.alignment import build_panel
-from pleamar.operators.incremental import is_after_mark, with_mark
+from pleamar.operators.incremental import high_water_marks, select_in_turn
+from pleamar.operators.ordering import sort_into_ranges
 from pleamar.operators.payloads import check_runs, decode_runs, run_observations
-from pleamar.operators.reporting import address_reports, log_entries, report_bodies
-from pleamar.plans.records import FILE_FAULTS, LOG_KEY, LoadRecords, stage_and_apply
-from pleamar.schemas import RUN, RUN_DATE, STAGED_FILES, panel_schema
-from pleamar.scratch import materialize
-from pleamar.sources.tables import CsvTable, ParquetTable
+from pleamar.operators.reporting import address_reports, log_entries, log_paragraphs, report_bodies
+from pleamar.plans.daily import Mailing
+from pleamar.plans.handover import Stages
+from pleamar.plans.records import LOG_KEY, LoadRecords, new_batch_name
+from pleamar.schemas import FEED_DATE, RUN, RUN_DATE
 from pleamar.sources.targets import Target
 
-LOADED = "loaded"
-
 
 def extract_task(
     payloads: DataFrame, catalog: Catalog, home: Folder, wording: Wording = STANDARD_WORDING
@@ -34,119 +36,88 @@ def extract_task(
 
     Runs without a good body for every series are recorded as failed; the others log step 1.
     """
-    records = LoadRecords(home)
-    stage = CsvTable(home / "stage" / "panel_csv", panel_schema(catalog.names, RUN))
+    records, batch = LoadRecords(home), new_batch_name()
+    stage = Stages(home, catalog.names).extracted
     with cached(decode_runs(payloads, catalog)) as responses:
         runs = check_runs(responses, catalog)
-        # A run is one response per series, so it can be aligned and sorted within one partition.
-        observations = run_observations(responses.repartition(*RUN))
-        staged = stage.overwrite(build_panel(observations, catalog).sortWithinPartitions(*RUN_DATE))
-        extracted = {messages.EXTRACT_STEP: F.lit(wording.extracted)}
-        run_log = log_entries(runs.where("NOT failed"), extracted)
+        # A run is one response per series, so its dates can be gathered within one partition.
+        panel = build_panel(run_observations(responses.repartition(*RUN)), catalog)
+        staged = stage.csv.overwrite(sort_into_ranges(panel, *RUN_DATE), batch)
+        succeeded = runs.where("NOT failed")
+        records.failed_runs.remove(succeeded.select(*RUN))
+        run_log = log_entries(succeeded, {messages.EXTRACT_STEP: F.lit(wording.extracted)})
         run_together(
             home.spark,
             partial(records.failed_runs.append_missing, runs.where("failed"), RUN),
             partial(records.run_log.append_missing, run_log, LOG_KEY),
         )
+        stage.runs.overwrite(succeeded, batch)
     return staged.rows
 
 
 def select_task(
-    files: DataFrame,
-    measures: Sequence[str],
-    target: Target,
-    home: Folder,
-    wording: Wording = STANDARD_WORDING,
+    measures: Sequence[str], target: Target, home: Folder, wording: Wording = STANDARD_WORDING
 ) -> DataFrame:
-    """Stage as CSV the lines that are after their feed's mark, and return them as staged.
+    """Stage the extracted rows that are after the mark, log step 2, and return all selected rows.
 
-    Each file is compared on its own with the target. Invalid files are set aside; the
-    others log step 2 with their number of new rows.
+    Runs go in order, and rows that are selected but not yet loaded move the mark as well.
     """
-    records = LoadRecords(home)
-    stage = CsvTable(home / "stage" / "new_rows_csv", panel_schema(measures, RUN))
-    checked, marks = run_together(
-        home.spark,
-        partial(materialize, staged_csv.check_files(files, measures), "checked-files"),
-        partial(materialize, target.marks(), "marks"),
-    )
-    is_rejected = F.col("status") == staged_csv.REJECTED
-    readable = with_mark(checked.rows.where(~is_rejected), marks)
-    fresh = staged_csv.data_rows(readable, measures, [*RUN, "hwm"]).where(is_after_mark())
-    staged, _ = run_together(
-        home.spark,
-        partial(stage.overwrite, fresh),
-        partial(records.rejected_files.append_missing, checked.rows.where(is_rejected), ["run_id"]),
-    )
-
-    counted = readable.select(*RUN, "hwm").join(staged.rows.groupBy(*RUN).count(), RUN, "left")
-    n_rows = F.coalesce("count", F.lit(0))
-    message = messages.status_message(messages.load_outcome(F.col("hwm"), n_rows), n_rows, wording)
-    records.run_log.append_missing(log_entries(counted, {messages.SELECT_STEP: message}), LOG_KEY)
-    return staged.rows
+    target.create_if_missing()
+    records, stages = LoadRecords(home), Stages(home, measures)
+    selected = stages.selected
+    for extraction in stages.extracted.runs.batches()[-1:]:
+        if selected.runs.read_batch(extraction) is None:
+            runs, rows = stages.extracted.read_batch(extraction)
+            dates = target.marks().select("feed_id", F.col("hwm").alias("fecha"))
+            for waiting in _not_logged(selected.runs.batches(), messages.APPEND_STEP, records):
+                dates = dates.union(selected.csv.read_batch(waiting).select(*FEED_DATE))
+            fresh = runs.join(selected.runs.read(), RUN, "left_anti")
+            outcomes, chosen = select_in_turn(fresh, rows, high_water_marks(dates))
+            selected.csv.append(chosen, extraction)
+            selected.runs.append(outcomes, extraction)
+    for batch in _not_logged(selected.runs.batches(), messages.SELECT_STEP, records):
+        _log(selected.runs.read_batch(batch), batch, messages.SELECT_STEP, records, wording)
+    return selected.csv.read()
 
 
 def load_task(
-    files: DataFrame,
-    measures: Sequence[str],
-    target: Target,
-    home: Folder,
-    wording: Wording = STANDARD_WORDING,
+    measures: Sequence[str], target: Target, home: Folder, wording: Wording = STANDARD_WORDING
 ) -> DataFrame:
-    """Append every valid file that has no receipt under ``home`` yet, and return all receipts.
-
-    A receipt's status is ``loaded``, ``empty`` or ``rejected``. Rejected files are set aside whole,
-    and only loaded ones log step 3.
-    """
+    """Append the selected rows that are not loaded yet, log step 3, and return all outcomes."""
     target.create_if_missing()
-    records = LoadRecords(home)
-    status = F.col("status")
-
-    def fresh_files(_batch: str) -> DataFrame:
-        unseen = files.join(records.file_receipts.read(), "run_id", "left_anti")
-        return staged_csv.check_files(unseen, measures)
-
-    def load(checked: DataFrame, batch: str) -> None:
-        rows = materialize(staged_csv.data_rows(checked, measures, RUN), "staged-rows").rows
+    records, selected = LoadRecords(home), Stages(home, measures).selected
+    for batch in _not_logged(selected.runs.batches(), messages.APPEND_STEP, records):
+        outcomes, rows = selected.read_batch(batch)
         target.append(rows, batch)
-        appended = {messages.APPEND_STEP: F.lit(wording.appended)}
-        run_log = log_entries(checked.where(status == staged_csv.VALID), appended)
-        rejected = checked.where(status == staged_csv.REJECTED)
-        run_together(
-            home.spark,
-            partial(records.file_receipts.append, _receipts(checked, rows), batch),
-            partial(records.rejected_files.append, rejected, batch),
-            partial(records.run_log.append, run_log, batch),
-        )
+        records.outcomes.append(outcomes.join(records.outcomes.read(), RUN, "left_anti"), batch)
+        _log(outcomes, batch, messages.APPEND_STEP, records, wording)
+    return records.outcomes.read()
 
-    checked_files = f"{STAGED_FILES}, status string, faults {FILE_FAULTS}"
-    stage_and_apply(ParquetTable(home / "stage" / "files", checked_files), fresh_files, load)
-    return records.file_receipts.read()
+
+def report_task(mailing: Mailing, home: Folder, wording: Wording = STANDARD_WORDING) -> DataFrame:
+    """Report each run in the home's log that has no report yet, and return the outbox."""
+    records = LoadRecords(home)
+    records.outbox.append_missing(mailing.reports(records.run_log.read(), wording), ["run_id"])
+    return records.outbox.read()
 
 
-def report_task(
-    run_log: DataFrame,
-    load_runs: DataFrame,
-    feeds: DataFrame,
-    home: Folder,
-    wording: Wording = STANDARD_WORDING,
+def report_listed_runs(
+    run_log: DataFrame, mailing: Mailing, home: Folder, wording: Wording = STANDARD_WORDING
 ) -> DataFrame:
-    """Put a report for each logged run that has none into the outbox, and return the outbox."""
+    """The report task for a log from elsewhere, which names no feeds, so runs must be listed."""
     outbox = LoadRecords(home).outbox
-    bodies = report_bodies(run_log).join(load_runs, "run_id")
-    outbox.append_missing(address_reports(bodies, feeds, wording), ["run_id"])
+    bodies = report_bodies(run_log).join(mailing.load_runs, "run_id")
+    outbox.append_missing(address_reports(bodies, mailing.feeds, wording), ["run_id"])
     return outbox.read()
 
 
-def _receipts(checked: DataFrame, rows: DataFrame) -> DataFrame:
-    loaded = rows.groupBy("run_id").agg(
-        F.count("*").alias("n_rows"),
-        F.min("fecha").alias("first_fecha"),
-        F.max("fecha").alias("last_fecha"),
-    )
-    return (
-        checked.select(*RUN, "status")
-        .replace(staged_csv.VALID, LOADED, "status")
-        .join(loaded, "run_id", "left")
-        .fillna(0, "n_rows")
-    )
+def _not_logged(batches: Sequence[str], step: int, records: LoadRecords) -> list[str]:
+    """The batches for which a step is still to be done, as logging it is its last write."""
+    logged = set(records.run_log.batches())
+    return [batch for batch in batches if f"{batch}-{step}" not in logged]
+
+
+def _log(runs: DataFrame, batch: str, step: int, records: LoadRecords, wording: Wording) -> None:
+    paragraphs = log_paragraphs(runs, wording).where(F.col("step") == step)
+    missing = paragraphs.join(records.run_log.read(), LOG_KEY, "left_anti")
+    records.run_log.append(missing, f"{batch}-{step}")

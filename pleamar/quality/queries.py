@@ -11,67 +11,74 @@ from pleamar.sources.tables import ParquetTable
 from pleamar.workspace import Workspace
 
 
-def incomplete_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def incomplete_dates(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Name the missing series for every date that a run cannot load."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return snapshots.incomplete_dates(work.observations(), work.catalog)
 
 
-def blocking_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def blocking_series(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Count the dates that each feed loses to a single series, to weigh dropping that series."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return snapshots.blocking_series(work.observations(), work.catalog)
 
 
-def skipped_late_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def skipped_late_dates(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Find the dates that will never load because they were completed behind the mark."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return snapshots.skipped_late_dates(work.observations(), work.catalog, work.panel())
 
 
-def stalled_series(spark: SparkSession, data_dir: str, max_days_behind: int = 5) -> DataFrame:
+def stalled_series(
+    spark: SparkSession, data_dir: str, home: str | None = None, max_days_behind: int = 5
+) -> DataFrame:
     """Flag the series that trail the rest of their feed and so hold back all of its rows."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return snapshots.stalled_series(work.observations(), work.catalog, max_days_behind)
 
 
-def conflicting_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def conflicting_values(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Find rival values within one snapshot, and count the panel rows that they turn into."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return snapshots.conflicting_values(work.observations(), work.catalog)
 
 
-def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_profile(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Describe every series that was downloaded, whether or not the catalog knows its name."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return snapshots.series_profile(work.observations(), work.catalog)
 
 
-def target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_audit(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Count each feed's repeated, rival and incomplete rows, and say how old its mark is."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return target.audit(work.panel(), work.load_runs())
 
 
-def target_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_date_gaps(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Find the weekdays that are missing inside each feed's loaded history."""
-    return target.date_gaps(Workspace(spark, data_dir).panel())
+    return target.date_gaps(Workspace(spark, data_dir, home).panel())
 
 
-def derived_series_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def derived_series_check(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Recompute the four ratio series and list the dates on which the loaded ones are off."""
-    return target.ratio_mismatches(Workspace(spark, data_dir).panel())
+    return target.ratio_mismatches(Workspace(spark, data_dir, home).panel())
 
 
-def value_spikes(spark: SparkSession, data_dir: str, tolerance: float = 0.5) -> DataFrame:
+def value_spikes(
+    spark: SparkSession, data_dir: str, home: str | None = None, tolerance: float = 0.5
+) -> DataFrame:
     """List the loaded values that are off their local median by more than the given share."""
-    points = series_points(Workspace(spark, data_dir).panel())
+    points = series_points(Workspace(spark, data_dir, home).panel())
     return values.flag_spikes(points, tolerance).where("is_spike").drop("is_spike")
 
 
-def frozen_values(spark: SparkSession, data_dir: str, min_points: int = 5) -> DataFrame:
+def frozen_values(
+    spark: SparkSession, data_dir: str, home: str | None = None, min_points: int = 5
+) -> DataFrame:
     """Find where a series stands still, as it does under a peg or with a stuck source."""
-    return values.frozen_stretches(series_points(Workspace(spark, data_dir).panel()), min_points)
+    points = series_points(Workspace(spark, data_dir, home).panel())
+    return values.frozen_stretches(points, min_points)
 
 
 def endpoint_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +86,9 @@ def endpoint_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.endpoint_reliability(Workspace(spark, data_dir).payloads())
 
 
-def failed_run_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_run_causes(spark: SparkSession, data_dir: str, home: str | None = None) -> DataFrame:
     """Name, for each landed run that cannot load, the first series at fault and what is wrong."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     runs = check_runs(decode_runs(work.payloads(), work.catalog), work.catalog)
     return runs.where("failed").drop("failed")
 
@@ -97,9 +104,11 @@ def run_schedule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.schedule_coverage(Workspace(spark, data_dir).load_runs())
 
 
-def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_value_quantiles(
+    spark: SparkSession, data_dir: str, home: str | None = None
+) -> DataFrame:
     """Estimate the range of plausible values for each series and month."""
-    work = Workspace(spark, data_dir)
+    work = Workspace(spark, data_dir, home)
     return sketches.monthly_quantiles(work.observations(), work.catalog)
 
 

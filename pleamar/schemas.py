@@ -24,6 +24,7 @@ PAYLOADS = (
     "payload_id bigint, feed_id bigint, run_id bigint, code string, attempt int, "
     "fetched_at timestamp_ntz, http_status int, body string"
 )
+LANDED_RESPONSES = f"{PAYLOADS}, run_date date, accepted boolean"
 QUARANTINED_PAYLOADS = f"{PAYLOADS}, reason string"
 OBSERVATIONS = (
     "feed_id bigint, run_id bigint, serie string, fecha date, valor double, "

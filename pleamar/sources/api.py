@@ -21,20 +21,22 @@ from pleamar.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Request = Mapping[str, Any]
+
 Answer = tuple[int | None, str | None]
 """An HTTP status and a body; both are None when nothing came back."""
 
-Transport = Callable[[Mapping[str, Any], Mapping[str, str], float], Answer]
+Transport = Callable[[Request, Mapping[str, str], float], Answer]
 """Sends one request, given its row, the headers and a timeout in seconds."""
 
-_RECORDED = "recorded"
+RECORDED = "recorded"
 _ANSWER_COLUMNS = "http_status int, body string, fetched_at timestamp_ntz"
 
 # A body can be a series' whole history, so only this many are held in memory at a time.
-_ANSWERS_PER_BATCH = 256
+ANSWERS_PER_BATCH = 256
 
 
-def http_get(request: Mapping[str, Any], headers: Mapping[str, str], timeout: float) -> Answer:
+def http_get(request: Request, headers: Mapping[str, str], timeout: float) -> Answer:
     """The live transport: a GET of the request's ``url``, whose headers follow no redirect."""
     if not request["url"].lower().startswith(("https://", "http://")):
         raise ValueError("only HTTP addresses are fetched")
@@ -49,41 +51,93 @@ def http_get(request: Mapping[str, Any], headers: Mapping[str, str], timeout: fl
         return response.status, response.read().decode(errors="replace")
 
 
-def replay(request: Mapping[str, Any], _headers: Mapping[str, str], _timeout: float) -> Answer:
-    """The offline transport: the recorded answer that was joined to the request, if any."""
-    recorded = request[_RECORDED]
-    return (recorded["http_status"], recorded["body"]) if recorded else (None, None)
+def replay(request: Request, _headers: Mapping[str, str], _timeout: float) -> Answer:
+    """The offline transport: the last answer recorded for the request's code by its attempt."""
+    code, attempt = request["code"], request.get("attempt", 1)
+    known = [r for r in request[RECORDED] or [] if r["code"] == code and r["attempt"] <= attempt]
+    last = max(known, key=lambda recorded: recorded["payload_id"], default=None)
+    return (last["http_status"], last["body"]) if last else (None, None)
 
 
 @dataclass(frozen=True)
 class ApiSettings:
-    """How requests are sent. The token is never part of a plan, a row or a message."""
+    """How requests are sent. A feed makes at most ``allowance`` of them for the runs of one day.
+
+    ``tokens`` gives the token for each base address, scheme included. A token is sent only to URLs
+    under its own address, and is never part of a plan, a row or a message.
+    """
 
-    token: str = field(default="", repr=False)
+    tokens: Mapping[str, str] = field(default_factory=dict, repr=False)
     transport: Transport = http_get
     timeout_seconds: float = 30.0
     pause_seconds: float = 1.0
     attempts: int = 6
     retry_seconds: float = 60.0
+    allowance: int = 100
     recordings: DataFrame | None = None
 
     @classmethod
     def replaying(cls, payloads: DataFrame) -> ApiSettings:
         """Answer each request at once with the newest response landed for its feed and code."""
-        return cls(transport=replay, pause_seconds=0, attempts=1, recordings=payloads)
+        newest = _last_of(payloads, "feed_id", "code").drop("run_id")
+        newest = newest.withColumn("attempt", F.lit(1))
+        return cls(transport=replay, pause_seconds=0, attempts=1, recordings=newest)
 
+    @classmethod
+    def replaying_runs(cls, payloads: DataFrame) -> ApiSettings:
+        """Answer each attempt of a run at once with what that run had been sent by then."""
+        recordings = _last_of(payloads, "feed_id", "run_id", "code", "attempt")
+        return cls(transport=replay, pause_seconds=0, retry_seconds=0, recordings=recordings)
+
+    def sender(self) -> Callable[[Request], tuple[int | None, str | None, datetime]]:
+        """A function for tasks that sends one request, and gives its answer and the time in UTC."""
+        transport, timeout, pause = self.transport, self.timeout_seconds, self.pause_seconds
+        tokens = {f"{address.rstrip('/')}/": token for address, token in self.tokens.items()}
+
+        def send(request: Request) -> tuple[int | None, str | None, datetime]:
+            address = max(filter(request["url"].startswith, tokens), key=len, default=None)
+            headers = {"Authorization": tokens[address]} if address else {}
+            try:
+                status, body = transport(request, headers, timeout)
+            except (OSError, HTTPException, ValueError):
+                status, body = None, None
+            fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
+            if pause:
+                time.sleep(pause)
+            return status, body, fetched_at
+
+        return send
+
+
+def fetch(
+    feeds: DataFrame, catalog: Catalog, settings: ApiSettings, answered: DataFrame | None = None
+) -> DataFrame:
+    """Ask each feed for every catalog series that is not ``answered``, whatever the others return.
+
+    Every action on the result asks again: write it once and work from that.
+    """
+    requests = endpoint_requests(feeds, catalog)
+    if answered is not None:
+        requests = requests.join(answered, ["feed_id", "code"], "left_anti")
+    kept, send = requests.columns, settings.sender()
 
-def fetch(feeds: DataFrame, catalog: Catalog, settings: ApiSettings) -> DataFrame:
-    """Ask each feed for every catalog series, one request after another.
+    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, ANSWERS_PER_BATCH):
+                chunk = batch.slice(start, ANSWERS_PER_BATCH)
+                statuses, bodies, times = zip(*map(send, chunk.to_pylist()))
+                yield (
+                    chunk.select(kept)
+                    .append_column("http_status", pa.array(statuses, pa.int32()))
+                    .append_column("body", pa.array(bodies, pa.string()))
+                    .append_column("fetched_at", pa.array(times, pa.timestamp("us")))
+                )
 
-    Waiting on the network is the cost here, so the feeds are spread over all cores however few
-    bytes they are. Every action on the result asks again: write it once and work from that.
-    """
-    spread = feeds.repartition(feeds.sparkSession.sparkContext.defaultParallelism, "feed_id")
-    requests = endpoint_requests(spread, catalog)
-    if settings.recordings is not None:
-        requests = _with_recorded_answers(requests, settings.recordings)
-    return _send(requests, settings)
+    in_turn = spread_feeds(with_recordings(requests, settings)).sortWithinPartitions(
+        "feed_id", catalog.ordinal_of(catalog.name_of("code"))
+    )
+    schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER_COLUMNS)])
+    return in_turn.mapInArrow(ask_all, schema)
 
 
 def endpoint_requests(feeds: DataFrame, catalog: Catalog) -> DataFrame:
@@ -96,44 +150,25 @@ def endpoint_requests(feeds: DataFrame, catalog: Catalog) -> DataFrame:
     )
 
 
-def _with_recorded_answers(requests: DataFrame, payloads: DataFrame) -> DataFrame:
-    endpoint = ["feed_id", "code"]
-    newest_first = Window.partitionBy(*endpoint).orderBy(F.desc("run_id"), F.desc("payload_id"))
-    recorded = (
-        payloads.withColumn("recency", F.row_number().over(newest_first))
-        .where(F.col("recency") == 1)
-        .select(*endpoint, F.struct("http_status", "body").alias(_RECORDED))
-    )
-    return requests.join(recorded.hint("merge"), endpoint, "left")
-
-
-def _send(requests: DataFrame, settings: ApiSettings) -> DataFrame:
-    """Add ``http_status``, ``body`` and ``fetched_at``. A request without an answer has nulls."""
-    kept = requests.drop(_RECORDED).schema
-    kept_names = kept.names
-    headers = {"Authorization": settings.token} if settings.token else {}
-    transport, timeout, pause = settings.transport, settings.timeout_seconds, settings.pause_seconds
-
-    def ask(request: Mapping[str, Any]) -> tuple[int | None, str | None, datetime]:
-        try:
-            status, body = transport(request, headers, timeout)
-        except (OSError, HTTPException, ValueError):
-            status, body = None, None
-        fetched_at = datetime.now(timezone.utc).replace(tzinfo=None)
-        if pause:
-            time.sleep(pause)
-        return status, body, fetched_at
+def spread_feeds(rows: DataFrame, *also_by: str) -> DataFrame:
+    """Deal the feeds over all cores however few bytes they are, as waiting is the cost here."""
+    spark = rows.sparkSession
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(max(n_partitions, n_cores), "feed_id", *also_by)
+
+
+def with_recordings(rows: DataFrame, settings: ApiSettings) -> DataFrame:
+    """Add the recorded answers of each row's feed, run and code, as far as both sides name them."""
+    if (recordings := settings.recordings) is None:
+        return rows
+    key = sorted({"feed_id", "run_id", "code"} & {*rows.columns} & {*recordings.columns})
+    answer = F.struct("code", "attempt", "payload_id", "http_status", "body")
+    recorded = recordings.groupBy(key).agg(F.collect_list(answer).alias(RECORDED))
+    return rows.join(recorded.hint("merge"), key, "left")
 
-    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                chunk = batch.slice(start, _ANSWERS_PER_BATCH)
-                statuses, bodies, times = zip(*map(ask, chunk.to_pylist()))
-                yield (
-                    chunk.select(kept_names)
-                    .append_column("http_status", pa.array(statuses, pa.int32()))
-                    .append_column("body", pa.array(bodies, pa.string()))
-                    .append_column("fetched_at", pa.array(times, pa.timestamp("us")))
-                )
 
-    return requests.mapInArrow(ask_all, StructType([*kept, *StructType.fromDDL(_ANSWER_COLUMNS)]))
+def _last_of(payloads: DataFrame, *key: str) -> DataFrame:
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("run_id"), F.desc("payload_id"))
+    ranked = payloads.withColumn("recency", F.row_number().over(newest_first))
+    return ranked.where(F.col("recency") == 1).drop("recency")

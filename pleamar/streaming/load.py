@@ -1,71 +1,111 @@
 """The daily load as a stream of snapshots.
 
-Files may cut a snapshot anywhere and arrive in any order, so the rows alone cannot show that one
-is whole or that no earlier one is on its way. The producer therefore announces each snapshot and
-its size before it lands the files. Rows wait until their own snapshot, and every earlier one
-announced for their feed, has arrived in full.
+Files may cut a snapshot anywhere, arrive in any order and arrive twice, so the rows alone cannot
+show that a snapshot is whole. Two things keep the result equal to that of successive batch runs:
+
+- A producer can announce each snapshot and its number of distinct rows. Rows then wait until their
+  own snapshot, and every earlier one announced for their feed, has arrived in full.
+- If rows still come for an applied or earlier run, their feed's appends are worked out again and
+  the target is corrected. For that the stream keeps the *offers*: the rows that could load on
+  arrival.
+
+Marks are read from the target once per start and then carried forward, so a micro-batch without
+late rows reads no history.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pleamar.catalog import Catalog
-from pleamar.execution import run_together
 from pleamar.folders import Folder
-from pleamar.operators.incremental import new_rows
-from pleamar.operators.observations import snapshot_sizes
-from pleamar.schemas import MARKS, OBSERVATIONS, RUN, SNAPSHOT_SIZES, panel_schema
-from pleamar.scratch import Batch
+from pleamar.operators.incremental import is_after_mark, rows_in_run_order
+from pleamar.operators.observations import known_observations
+from pleamar.schemas import FEED_DATE, RUN, RUN_DATE, panel_schema
+from pleamar.scratch import Batch, materialize
 from pleamar.sources.tables import ParquetTable
-from pleamar.sources.targets import Target
+from pleamar.sources.targets import PanelTable, Target
+from pleamar.streaming.gate import SnapshotGate
 from pleamar.streaming.sinks import for_each_batch
 
+# Per feed: its mark without and with this stream's appends, and its last offering run.
+_PROGRESS = "feed_id bigint, base date, reached date, last_run_id bigint"
+_OFFERS = "feed_id bigint, run_id bigint, serie string, fecha date, valor double, is_late boolean"
+
 
 class SnapshotStream:
-    """Applies whole snapshots to a target in run order, exactly as successive batch runs would."""
+    """Applies snapshots to a target in run order. ``appended`` has each added row with its run."""
 
     def __init__(self, home: Folder, catalog: Catalog, target: Target):
         self._home, self._catalog, self._target = home, catalog, target
-        self._announced = ParquetTable(home / "announced", SNAPSHOT_SIZES)
-        self._received = ParquetTable(home / "received", SNAPSHOT_SIZES)
-        self._holds = ParquetTable(home / "holds", "feed_id bigint, held_from bigint")
-        self._marks = ParquetTable(home / "marks", MARKS)
-        self.waiting = ParquetTable(home / "waiting", OBSERVATIONS)
+        self._progress = ParquetTable(home / "progress", _PROGRESS)
+        self._offers = ParquetTable(home / "offers", _OFFERS)
+        self._has_read_target = False
+        self.gate = SnapshotGate(home)
         self.appended = ParquetTable(home / "appended", panel_schema(catalog.names, RUN))
-
-    def announce(self, manifest: DataFrame) -> None:
-        """Tell the stream the ``n_rows`` of snapshots that will arrive. Repeating is harmless."""
-        self._announced.append_missing(manifest, RUN)
+        self.retracted = ParquetTable(home / "retracted", panel_schema(catalog.names, RUN))
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
-        """Load from a stream of observations. ``appended`` gets each added row with its run."""
+        """Load from a stream of observations."""
         self._target.create_if_missing()
+        self._has_read_target = False
         return for_each_batch(observations, self._home, self._apply)
 
     def _apply(self, arrived: DataFrame, batch: str) -> None:
-        """Every write is named and the waiting rows change last, so a replay decides the same."""
-        holds, marks = run_together(
-            self._home.spark,
-            partial(self._find_holds, arrived, batch),
-            partial(self._marks.append, self._target.marks(), batch),
+        """Every write is named and stores a decision before it is acted on, so a replay agrees."""
+        with self.gate.releasing(arrived, batch) as released:
+            progress = self._progress_before(batch)
+            offers = self._offers.append(self._offers_in(released, progress), batch).rows
+            if offers.where("is_late").isEmpty():
+                added = self.appended.append(rows_in_run_order(offers, self._catalog), batch)
+            else:
+                added = self._redo_late_feeds(offers, progress, batch)
+            self._target.append(added.rows, batch)
+
+    def _progress_before(self, batch: str) -> Batch:
+        """The progress before the last batch, advanced by what that batch offered and appended."""
+        done = self._progress.batches()
+        progress = self._progress.read()
+        for last in [] if batch in done else done[-1:]:
+            appended = self.appended.read_batch(last).selectExpr("feed_id", "fecha AS reached")
+            offered = self._offers.read_batch(last).selectExpr("feed_id", "run_id AS last_run_id")
+            steps = progress.unionByName(appended, True).unionByName(offered, True)
+            progress = steps.groupBy("feed_id").agg(*[F.max(c).alias(c) for c in steps.columns[1:]])
+        if batch not in done and not self._has_read_target:
+            # A mark that this stream did not reach is another job's, and all up to it is settled.
+            progress = progress.join(self._target.marks(), "feed_id", "full").withColumns(
+                {"base": F.expr("IF(hwm <=> reached, base, hwm)"), "reached": F.col("hwm")}
+            )
+            self._has_read_target = True
+        return self._progress.overwrite(progress, batch)
+
+    def _offers_in(self, observations: DataFrame, progress: Batch) -> DataFrame:
+        """More rows only ever raise the mark that a run meets, so no other row can load later."""
+        known = known_observations(observations, self._catalog)
+        return (
+            known.join(progress.as_lookup(), "feed_id", "left")
+            .withColumn("is_late", F.expr("ifnull(run_id <= last_run_id, false)"))
+            .withColumn("hwm", F.expr("IF(is_late, base, reached)"))
+            .where(is_after_mark())
         )
-        unapplied = arrived.unionByName(self.waiting.read())
-        backlog = unapplied.join(holds.as_lookup(), "feed_id", "left")
-        is_held = F.coalesce(F.col("run_id") >= F.col("held_from"), F.lit(False))
-        rows = self.appended.append(new_rows(backlog.where(~is_held), self._catalog, marks), batch)
-        self._target.append(rows.rows, batch)
-        self.waiting.overwrite(backlog.where(is_held) if holds.n_rows else backlog.limit(0), batch)
-
-    def _find_holds(self, arrived: DataFrame, batch: str) -> Batch:
-        """For each feed with an unfinished or unannounced snapshot, the first such run."""
-        self._received.append(snapshot_sizes(arrived), batch)
-        received = self._received.read().groupBy(*RUN).agg(F.sum("n_rows").alias("n_received"))
-        is_whole = F.coalesce(F.col("n_received") >= F.col("n_rows"), F.lit(False))
-        unfinished = self._announced.read().join(received, RUN, "full").where(~is_whole)
-        holds = unfinished.groupBy("feed_id").agg(F.min("run_id").alias("held_from"))
-        return self._holds.append(holds, batch)
+
+    def _redo_late_feeds(self, offers: DataFrame, progress: Batch, batch: str) -> Batch:
+        """Retract what the late rows overturn, and return the rows that the target still lacks."""
+        late = progress.rows.join(offers.where("is_late"), "feed_id", "left_semi")
+        late = materialize(late.selectExpr("feed_id", "base AS hwm"), "late-feeds").as_lookup()
+
+        def unsettled(table: ParquetTable) -> DataFrame:
+            return table.read().join(late, "feed_id").where(is_after_mark()).drop("hwm")
+
+        due = rows_in_run_order(offers.unionByName(unsettled(self._offers)), self._catalog)
+        due, stored = materialize(due, "redone-rows").rows, unsettled(self.appended)
+        overturned = self.retracted.append(stored.exceptAll(due), batch)
+        if overturned.n_rows and not isinstance(self._target, PanelTable):
+            raise RuntimeError("late rows overturn loaded ones, which this target cannot give back")
+        added = self.appended.append(due.exceptAll(stored), batch)
+        if overturned.n_rows:
+            self.appended.remove(overturned.rows.select(*RUN_DATE), f"{batch}-retraction")
+            self._target.remove(overturned.rows.select(*FEED_DATE), f"{batch}-retraction")
+        return added

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pleamar.schemas import FEED_DATE
 from pleamar.streaming import monitors
+from pleamar.streaming.alerts import RevisionAlerts
 from pleamar.streaming.ingest import PayloadIngest
 from pleamar.streaming.load import SnapshotStream
 from pleamar.streaming.sinks import AppendTable, KeyedTable, drain
@@ -23,12 +24,15 @@ def daily_load_stream(
     """Apply the landed snapshots in order, and return every appended row with its run.
 
     A snapshot waits until it, and each earlier one of its feed, is as large as the manifest says.
+    Without a manifest nothing shows where a snapshot ends, so all landed files are taken together,
+    whatever ``files_per_batch`` is, and rows that land later correct the target.
     """
     work = Workspace(spark, data_dir, home)
     target = work.open_target(work.catalog.names)
     load = SnapshotStream(work.home / "snapshot_stream", work.catalog, target)
-    load.announce(work.snapshot_manifest())
-    drain(load.writer(work.observation_stream(files_per_batch)))
+    if (manifest := work.snapshot_manifest()) is not None:
+        load.gate.announce(manifest)
+    drain(load.writer(work.observation_stream(0 if manifest is None else files_per_batch)))
     return load.appended.read()
 
 
@@ -78,12 +82,10 @@ def stream_revision_alerts(
 ) -> DataFrame:
     """Raise one alert for each arriving value that contradicts the loaded one for its date."""
     work = Workspace(spark, data_dir, home)
-    folder = work.home / "revision_alerts"
-    table = AppendTable(folder, "alerts", monitors.ALERTS)
-    observations, catalog = work.observation_stream(files_per_batch), work.catalog
-    alerts = monitors.contradictions(observations, catalog, work.panel(catalog.names), tolerance)
-    drain(table.writer(alerts))
-    return table.read()
+    target = work.panel(work.catalog.names)
+    alerts = RevisionAlerts(work.home / "revision_alerts", work.catalog, target, tolerance)
+    drain(alerts.writer(work.observation_stream(files_per_batch)))
+    return alerts.table.read()
 
 
 def stream_dollar_gap(

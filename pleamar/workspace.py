@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pleamar import schemas
 from pleamar.catalog import Catalog
 from pleamar.folders import Folder
-from pleamar.operators.observations import snapshot_sizes
 from pleamar.scratch import scratch_folder
 from pleamar.sources.tables import ParquetTable
 from pleamar.sources.targets import PanelTable
 
 _CATALOG = "series_catalog"
+_PANEL = "panel_target"
+_TARGET = "target"
 
 
 class Workspace:
@@ -37,7 +38,7 @@ class Workspace:
     @cached_property
     def catalog(self) -> Catalog:
         """The series of the data folder, with any that have been added in the home."""
-        if self._has_own_catalog():
+        if self._keeps(_CATALOG):
             return Catalog.from_frame(self.open_catalog().read())
         return Catalog.from_frame(self._read(_CATALOG, schemas.SERIES_CATALOG))
 
@@ -57,11 +58,17 @@ class Workspace:
         """The decoded records of every snapshot."""
         return self._read("observations", schemas.OBSERVATIONS)
 
-    def snapshot_manifest(self) -> DataFrame:
-        """The full size of each snapshot. Without such a table, what has landed counts as whole."""
-        if Folder(self.spark, self._data_dir).has("snapshot_manifest.parquet"):
-            return self._read("snapshot_manifest", schemas.SNAPSHOT_SIZES)
-        return snapshot_sizes(self.observations())
+    def snapshot_manifest(self) -> DataFrame | None:
+        """The number of distinct rows in each whole snapshot, if the data folder announces it."""
+        if not self._has("snapshot_manifest"):
+            return None
+        return self._read("snapshot_manifest", schemas.SNAPSHOT_SIZES)
+
+    def last_run_id(self) -> int:
+        """The highest id among the data folder's listed and landed runs, 0 if it has none."""
+        tables = filter(self._has, ("load_runs", "payloads"))
+        highest = [self._read(name, "run_id bigint").groupBy().max().first()[0] for name in tables]
+        return max([0, *filter(None, highest)])
 
     def staged_files(self) -> DataFrame:
         """The text of each run's staging CSV."""
@@ -72,17 +79,22 @@ class Workspace:
         return self._read("run_log", schemas.RUN_LOG)
 
     def panel(self, measures: Sequence[str] | None = None) -> DataFrame:
-        """The data folder's loaded rows, with the given measures or else all that it has."""
+        """The loaded rows, with the given measures or all: the home's, else the data folder's."""
+        if self._keeps(_TARGET):
+            return self.open_target(measures).read()
         if measures is None:
-            return self.spark.read.parquet(self._path("panel_target"))
-        return self._read("panel_target", schemas.panel_schema(measures))
+            return self.spark.read.parquet(self._path(_PANEL))
+        return self._read(_PANEL, schemas.panel_schema(measures))
 
     def open_target(self, measures: Sequence[str] | None = None) -> PanelTable:
-        """The writable target in the home. A new one starts with the data folder's loaded rows."""
-        if measures is None and self._has_own_catalog():
+        """The writable target in the home. A new one starts with any rows of the data folder's."""
+        adopted = self._path(_PANEL) if self._has(_PANEL) else None
+        if measures is None and adopted and not self._keeps(_CATALOG):
+            measures = schemas.measures_of(self.spark.read.parquet(adopted))
+        elif measures is None:
             measures = self.catalog.names
-        target = PanelTable(self.home / "target", measures or schemas.measures_of(self.panel()))
-        target.create_if_missing(starting_from=self._path("panel_target"))
+        target = PanelTable(self.home / _TARGET, measures)
+        target.create_if_missing(starting_from=adopted)
         return target
 
     def open_catalog(self) -> ParquetTable:
@@ -99,8 +111,11 @@ class Workspace:
         """The decoded records as a stream of arriving files."""
         return self._stream("observations", schemas.OBSERVATIONS, files_per_batch)
 
-    def _has_own_catalog(self) -> bool:
-        return bool(self._home) and self.home.has(_CATALOG)
+    def _keeps(self, table: str) -> bool:
+        return bool(self._home) and self.home.has(table)
+
+    def _has(self, table: str) -> bool:
+        return Folder(self.spark, self._data_dir).has(f"{table}.parquet")
 
     def _path(self, table: str) -> str:
         return f"{self._data_dir}/{table}.parquet"

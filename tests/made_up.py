@@ -86,6 +86,13 @@ def responses(feed_id: int, run_id: int, days, attempt: int = 1, **bodies) -> li
     ]
 
 
+def standard_responses(feed_id: int, run_id: int, days) -> list[tuple]:
+    """The same snapshot as one good response for each standard series."""
+    answer = responses(feed_id, run_id, days)[0][4:]
+    codes = enumerate(STANDARD_CATALOG.codes)
+    return [(100 * run_id + place, feed_id, run_id, code, *answer) for place, code in codes]
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Small tables that are dense in nulls, non-finite values, repeats, rivals and bad text."""
     chance = random.Random(seed)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pleamar.catalog import MAX_SERIES, STANDARD_CATALOG, Catalog
+from pleamar.catalog import STANDARD_CATALOG, Catalog
 from tests.made_up import ABC, frame, tuples
 
 
@@ -33,9 +33,8 @@ def test_refuses_clashing_or_unsafe_series(code, name):
         ABC.with_series(code, name)
 
 
-def test_refuses_a_table_too_long_to_be_a_catalog(spark):
-    table = spark.range(10 * MAX_SERIES).selectExpr(
+def test_a_long_catalog_is_read_whole(spark):
+    table = spark.range(2000).selectExpr(
         "concat('c', id) AS code", "concat('s', id) AS serie", "id AS ordinal"
     )
-    with pytest.raises(ValueError, match="between 1 and"):
-        Catalog.from_frame(table)
+    assert Catalog.from_frame(table).names == tuple(f"s{n}" for n in range(2000))

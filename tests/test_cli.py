@@ -23,20 +23,25 @@ def test_a_job_runs_with_typed_parameters(spark, sample_dir, tmp_path):
 
 
 def test_an_unknown_parameter_is_refused(sample_dir):
-    with pytest.raises(SystemExit, match="it has .'days'."):
+    with pytest.raises(SystemExit, match="it has .'days', 'home'."):
         cli.main(["run", "rolling_statistics", "--data", sample_dir, "--set", "weeks=2"])
 
 
 def test_the_daily_command_reads_its_secrets_and_reports_failures(
     spark, sample_dir, tmp_path, monkeypatch, capsys
 ):
-    def load_day(run_date, feeds, catalog, target, home, settings):
-        assert (str(run_date), settings.token) == ("2024-03-07", "made-up-token")
+    def load_day(run_date, feeds, catalog, target, home, settings, last_run_id):
+        assert str(run_date) == "2024-03-07"
+        assert settings.tokens == {"https://uno.example": "made-up"}
         assert isinstance(target, WarehouseTable)
+        assert target.database.properties == {"user": "loader", "password": "made-up-password"}
+        assert "made-up" not in repr(target.database) + repr(settings)
         return spark.sql("VALUES ('noop'), ('noop'), ('failed') AS runs (outcome)")
 
     # Made-up credentials; nothing connects with them.
-    monkeypatch.setenv(cli.TOKEN_VARIABLE, "made-up-token")
+    monkeypatch.setenv(cli.TOKENS_VARIABLE, '{"https://uno.example": "made-up"}')
+    monkeypatch.setenv(cli.JDBC_USER_VARIABLE, "loader")
+    monkeypatch.setenv(cli.JDBC_PASSWORD_VARIABLE, "made-up-password")
     monkeypatch.setenv(cli.JDBC_URL_VARIABLE, "jdbc:postgresql://warehouse.example/series")
     monkeypatch.setattr(cli, "load_day", load_day)
     status = cli.main(["daily", "--data", sample_dir, "--home", str(tmp_path), "--date=2024-03-07"])

@@ -6,14 +6,28 @@ from pathlib import Path
 import pytest
 
 from pleamar import schemas
-from pleamar.plans import queries, tasks
+from pleamar.catalog import STANDARD_MEASURES
+from pleamar.operators.payloads import RUN_RESPONSES
+from pleamar.plans import file_tasks, queries, tasks
 from pleamar.plans.daily import Mailing, run_daily_load
 from pleamar.plans.records import LoadRecords
 from pleamar.plans.snapshots import Attempt, AttemptLog, load_newest_snapshots
+from pleamar.quality.queries import target_audit
 from pleamar.sources.tables import ParquetTable
 from pleamar.sources.targets import MetastoreTable, PanelTable
+from pleamar.sources.warehouse import Warehouse, embedded_database
 from tests.comparison import assert_matches_definition
-from tests.made_up import ABC, NOON, frame, march, responses, snapshot, tuples
+from tests.made_up import (
+    ABC,
+    NOON,
+    frame,
+    march,
+    responses,
+    snapshot,
+    standard_responses,
+    tuples,
+    write_folder,
+)
 
 # Five runs of one feed; the error bodies are made up for the test.
 LANDED = [
@@ -59,21 +73,24 @@ def failing_writes_to(table_name: str):
         yield
 
 
-def load(spark, landed, target, home) -> LoadRecords:
+def mailing(spark) -> Mailing:
     runs = frame(spark, schemas.LOAD_RUNS, [(n, 1, march(n), NOON, "scheduled") for n in range(9)])
     feed = (1, "uno", "https://uno.example", "from@uno.example", "to@uno.example", "Carga")
-    mailing = Mailing(runs, frame(spark, schemas.FEEDS, [feed]))
-    return run_daily_load(frame(spark, schemas.PAYLOADS, landed), ABC, target, home, mailing)
+    return Mailing(runs, frame(spark, schemas.FEEDS, [feed]))
+
+
+def load(spark, landed, target, home) -> LoadRecords:
+    return run_daily_load(frame(spark, schemas.PAYLOADS, landed), ABC, target, home, mailing(spark))
 
 
-def assert_all_is_recorded_once(records: LoadRecords, target: PanelTable) -> None:
+def assert_all_is_recorded_once(records: LoadRecords, target, outcomes=OUTCOMES) -> None:
     assert [(row[1].day, row[2]) for row in tuples(target.read())] == [
         (1, 1.0),
         (2, 1.0),
         (3, 3.0),
         (4, 3.0),
     ]
-    assert tuples(records.outcomes.read()) == OUTCOMES
+    assert tuples(records.outcomes.read()) == outcomes
     assert tuples(records.failed_runs.read()) == FAILED_RUNS
     assert records.run_log.read().count() == 8
     initial, incremental, noop = tuples(records.outbox.read())
@@ -144,7 +161,7 @@ def test_the_extract_task_stages_sorted_csv_and_records_its_runs(spark, home):
 
 def test_the_select_task_announces_counts_and_sets_bad_files_aside(spark, target, home):
     target.append(frame(spark, schemas.panel_schema("abc"), [(1, march(1), 1.0, 1.0, 1.0)]))
-    tasks.select_task(frame(spark, schemas.STAGED_FILES, FILES), ABC.names, target, home)
+    file_tasks.select_from_files(frame(spark, schemas.STAGED_FILES, FILES), ABC.names, target, home)
     records = LoadRecords(home)
     assert tuples(records.run_log.read().select("run_id", "message")) == [
         (1, "2. Existen 2 registro/s nuevo/s que será/n cargardo/s en redshift"),
@@ -156,8 +173,8 @@ def test_the_select_task_announces_counts_and_sets_bad_files_aside(spark, target
 def test_the_load_task_never_appends_a_file_twice(spark, target, home):
     files = frame(spark, schemas.STAGED_FILES, FILES)
     with failing_writes_to("file_receipts"):
-        tasks.load_task(files, ABC.names, target, home)
-    receipts = tasks.load_task(files, ABC.names, target, home)
+        file_tasks.load_files(files, ABC.names, target, home)
+    receipts = file_tasks.load_files(files, ABC.names, target, home)
     assert [row[2:4] for row in tuples(receipts)] == [("loaded", 2), ("rejected", 0), ("empty", 0)]
     assert tuples(target.read()) == [(1, march(2), None, None, 3.0)] * 2
     records = LoadRecords(home)
@@ -178,3 +195,59 @@ def test_every_response_is_either_accepted_or_quarantined_whole(spark, awkward_d
 def test_running_again_repeats_nothing(spark, awkward_dir, home, job):
     job(spark, awkward_dir, home.path)
     assert_matches_definition(job, spark, awkward_dir, home=home.path)
+
+
+def test_the_same_records_are_staged_when_marks_are_too_many_to_broadcast(spark, home, monkeypatch):
+    monkeypatch.setattr("pleamar.scratch.BROADCAST_ROWS", -1)
+    target = PanelTable(home / "target", ABC.names)
+    target.append(frame(spark, schemas.panel_schema("abc"), [(1, march(2), 0.0, 0.0, 0.0)]))
+    load(spark, responses(1, 1, [1, 2, 3]), target, home)
+    staged = ParquetTable(home / "stage" / "responses", RUN_RESPONSES).read()
+    assert [row.records for row in staged.collect()] == [[(march(3), 1.0)]] * 3
+    assert target.read().count() == 2
+
+
+def test_a_late_response_loads_its_run_unless_a_later_run_has_loaded(spark, target, home):
+    mended, overtaken, later = responses(1, 1, [1]), responses(2, 2, [5]), responses(2, 3, [2])
+    load(spark, mended[:2] + overtaken[:2] + later, target, home)
+    records = load(spark, mended + overtaken + later, target, home)
+    assert [row[-1] for row in tuples(records.outcomes.read())] == ["initial", "failed", "initial"]
+    assert tuples(records.failed_runs.read()) == [(2, 2, "c", "no_response")]
+    assert [row[:2] for row in tuples(target.read())] == [(1, march(1)), (2, march(2))]
+    files = set(Path(home.path).rglob("*"))
+    load(spark, mended + overtaken + later, target, home)
+    assert set(Path(home.path).rglob("*")) == files
+
+
+@pytest.mark.parametrize("in_warehouse", [False, True])
+def test_the_four_tasks_give_what_the_daily_load_gives(spark, target, home, in_warehouse):
+    with embedded_database(spark) as database:
+        if in_warehouse:
+            # The login is made up; the embedded database accepts any.
+            target = Warehouse(database.url, "series", "loader", "made-up").open(spark, ABC.names)
+        for landed in (LANDED[:6], LANDED):
+            tasks.extract_task(frame(spark, schemas.PAYLOADS, landed), ABC, home)
+            tasks.select_task(ABC.names, target, home)
+        with failing_writes_to("run_log"):
+            tasks.load_task(ABC.names, target, home)
+        for _ in range(2):
+            tasks.select_task(ABC.names, target, home)
+            tasks.load_task(ABC.names, target, home)
+            tasks.report_task(mailing(spark), home)
+        finished = [outcome for outcome in OUTCOMES if outcome[-1] != "failed"]
+        assert_all_is_recorded_once(LoadRecords(home), target, finished)
+
+
+def test_the_task_jobs_connect_in_one_home_and_the_checks_see_their_rows(spark, home, tmp_path):
+    data_dir = write_folder(
+        tmp_path / "data",
+        payloads=standard_responses(1, 1, [1, 2]),
+        observations=snapshot(1, 2, [1, 2, 3], STANDARD_MEASURES),
+    )
+    jobs = queries.extract_panel, queries.select_new_rows, queries.load_staged_batches
+    counts = [job(spark, data_dir, home.path).count() for job in (*jobs, queries.run_report)]
+    assert counts == [2, 2, 1, 1]
+    assert [row.fecha for row in queries.pending_rows(spark, data_dir, home.path).collect()] == [
+        march(3)
+    ]
+    assert target_audit(spark, data_dir, home.path).first().hwm == march(2)

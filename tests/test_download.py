@@ -10,19 +10,24 @@ from pathlib import Path
 
 import pytest
 
+from pleamar.catalog import STANDARD_CATALOG
 from pleamar.execution import ship_with_tasks
+from pleamar.maintenance.queries import add_series_column
 from pleamar.plans import queries
+from pleamar.plans.download import download_runs
 from pleamar.plans.live import load_day, open_runs
 from pleamar.plans.records import LoadRecords
-from pleamar.schemas import FEEDS, LOAD_RUNS
+from pleamar.schemas import FEEDS, LANDED_RESPONSES, LOAD_RUNS
 from pleamar.sources.api import ApiSettings, fetch, http_get
 from pleamar.sources.tables import ParquetTable
 from pleamar.sources.targets import PanelTable
-from tests.made_up import ABC, frame, march, tuples
+from tests.made_up import ABC, frame, march, standard_responses, tuples, write_folder
 
 ship_with_tasks(__name__)
 
 TOKEN = "BEARER made-up-token"
+TOKENS = {"https://uno.example": TOKEN}
+RUNS = "feed_id bigint, run_id bigint, run_date date, base_url string"
 
 
 def feeds_at(spark, *hosts):
@@ -37,7 +42,7 @@ def echo(request, headers, timeout):
 
 
 def test_requests_carry_the_token_and_fail_one_at_a_time(spark, capsys):
-    settings = ApiSettings(TOKEN, echo, timeout_seconds=7, pause_seconds=0.2)
+    settings = ApiSettings(TOKENS, echo, timeout_seconds=7, pause_seconds=0.2)
     answers = fetch(feeds_at(spark, "uno"), ABC, settings)
     first, second, third = answers.collect()
     assert json.loads(first.body) == ["https://uno.example/code_a", True, 7]
@@ -48,7 +53,7 @@ def test_requests_carry_the_token_and_fail_one_at_a_time(spark, capsys):
 
 
 def test_the_fetch_job_takes_another_transport(spark, awkward_dir):
-    settings = ApiSettings(TOKEN, echo, pause_seconds=0)
+    settings = ApiSettings(TOKENS, echo, pause_seconds=0)
     landed = queries.fetch_series(spark, awkward_dir, settings=settings)
     assert tuples(landed.groupBy("ok").count()) == [(False, 3), (True, 51)]
 
@@ -80,14 +85,14 @@ def test_a_live_day_retries_bad_runs_and_asks_nothing_twice(spark, home, tmp_pat
         return 200, json.dumps([{"d": "2024-03-06", "v": request["attempt"]}])
 
     feeds, target = feeds_at(spark, "good", "flaky", "down"), PanelTable(home / "target", ABC.names)
-    settings = ApiSettings(TOKEN, moody_api, pause_seconds=0, retry_seconds=0)
+    settings = ApiSettings(TOKENS, moody_api, pause_seconds=0, retry_seconds=0.01)
     for _ in range(2):
         outcomes = load_day(march(7), feeds, ABC, target, home, settings)
     assert [row[-1] for row in tuples(outcomes)] == ["initial", "initial", "failed"]
     assert tuples(target.read()) == [(0, march(6), 1.0, 1.0, 1.0), (1, march(6), 2.0, 2.0, 2.0)]
     assert LoadRecords(home).outbox.read().count() == 2
     n_calls = Counter(call.stem for call in calls.iterdir())
-    assert n_calls == {"good": 3, "flaky": 6, "down": 3 * 6}
+    assert n_calls == {"good": 3, "flaky": 6, "down": 6}
 
 
 def test_later_days_get_higher_run_ids(spark, home):
@@ -95,3 +100,63 @@ def test_later_days_get_higher_run_ids(spark, home):
     open_runs(march(1), feeds, load_runs)
     second_day = open_runs(march(2), feeds, load_runs)
     assert tuples(second_day.select("feed_id", "run_id")) == [(0, 3), (1, 4)]
+
+
+def test_a_token_goes_to_its_own_address_only(spark):
+    def reveal(request, headers, timeout):
+        return 200, headers.get("Authorization")
+
+    seen = {
+        "https://uno.example": TOKEN,
+        "https://uno.example/other": "made-up-too",
+        "http://uno.example": None,
+        "https://uno.example.net": None,
+    }
+    feeds = frame(spark, "feed_id bigint, base_url string", list(enumerate(seen)))
+    tokens = {address: token for address, token in seen.items() if token}
+    settings = ApiSettings(tokens, reveal, pause_seconds=0)
+    answers = fetch(feeds, ABC, settings).select("feed_id", "body").distinct()
+    assert tuples(answers) == list(enumerate(seen.values()))
+
+
+def test_a_days_allowance_holds_across_runs_and_restarts(spark, home, tmp_path):
+    def down_at_the_end(request, headers, timeout):
+        Path(tmp_path, f"call.{time.time_ns()}").touch()
+        return 200, "[]" if request["code"] == "merval_usd" else '[{"d":null,"v":1}]'
+
+    runs = [(1, n, march(1 + n // 4), "https://uno.example") for n in range(1, 5)]
+    landing = ParquetTable(home, LANDED_RESPONSES)
+    settings = ApiSettings({}, down_at_the_end, pause_seconds=0, attempts=3, retry_seconds=0)
+    for some in (runs[:1], runs[1:], runs):
+        counted = download_runs(frame(spark, RUNS, some), STANDARD_CATALOG, landing, settings)
+    assert [row[2:] for row in tuples(counted)] == [
+        (3, 54, "failed"),
+        (3, 46, "out_of_quota"),
+        (0, 0, "out_of_quota"),
+        (3, 54, "failed"),
+    ]
+    n_ids = landing.read().select("payload_id").distinct().count()
+    assert n_ids == len(list(tmp_path.glob("call.*"))) == 154
+
+
+def test_any_number_of_attempts_is_honoured(spark, home):
+    runs = frame(spark, RUNS, [(1, 1, march(1), "https://uno.example")])
+    settings = ApiSettings({}, echo, pause_seconds=0, attempts=150, retry_seconds=0, allowance=999)
+    counted = download_runs(runs, ABC, ParquetTable(home, LANDED_RESPONSES), settings)
+    assert tuples(counted) == [(1, 1, 150, 150, "failed")]
+
+
+def test_a_series_added_later_is_fetched_too(spark, awkward_dir, home):
+    queries.fetch_series(spark, awkward_dir, home.path)
+    add_series_column(spark, awkward_dir, home.path)
+    landed = queries.fetch_series(spark, awkward_dir, home.path)
+    assert landed.count() == landed.select("feed_id", "code").distinct().count() == 3 * 19
+
+
+def test_a_live_day_loads_after_the_daily_load_has_used_the_home(spark, home, tmp_path):
+    feeds = [(1, "uno", "https://uno.example", None, None, None)]
+    before = write_folder(tmp_path / "before", feeds=feeds, payloads=standard_responses(1, 1, [1]))
+    after = write_folder(tmp_path / "after", feeds=feeds, payloads=standard_responses(1, 0, [1, 2]))
+    queries.daily_load(spark, before, home.path)
+    outcomes = queries.fetch_and_load(spark, after, home.path)
+    assert tuples(outcomes) == [(1, 2, march(1), 1, "incremental")]

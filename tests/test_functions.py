@@ -11,6 +11,7 @@ from pleamar.functions.json_body import decode_body
 from pleamar.functions.messages import Wording, report_subject, status_message
 from pleamar.functions.values import parse_decimal
 from pleamar.functions.wide import FINITE, KNOWN, all_filled, n_filled
+from pleamar.sources.attempts import is_good_body
 from tests.made_up import frame, march
 
 GOOD_BODIES = {
@@ -22,6 +23,8 @@ GOOD_BODIES = {
     '[{"d\\u00eda":"2024-03-01","":1},{"día":"2024-03-02"}]': [(march(1), 1.0), (march(2), None)],
     '[{"d":"2024-03-01","v":1,"v":2}]': [(march(1), 2.0)],
     '[{"d":"2024-03-01","v":0.1234567890123456789}]': [(march(1), 0.1234567890123456789)],
+    '[{"d":null,"v":1e999},{"v":"1e999"}]': [(None, math.inf)] * 2,
+    '[{"d":null,"v":-1e999}]': [(None, -math.inf)],
 }
 BAD_BODIES = {
     None: "not_records",
@@ -38,6 +41,7 @@ BAD_BODIES = {
     '[{"d":"2024-03-01","v":1}],[]': "not_records",
     "[{'d':'2024-03-01','v':1}]": "not_records",
     '[{"d":"2024-03-01","v":NaN}]': "not_records",
+    '[{"d":"2024-03-01","v":1}],[{"end of the response body":""}]] junk': "not_records",
     "[]": "field_count",
     '[{"d":"2024-03-01"}]': "field_count",
     '[{"d":"2024-03-01","v":1},{"d":"2024-03-01","V":1}]': "field_count",
@@ -49,6 +53,7 @@ BAD_BODIES = {
     '[{"d":"2024-03-01","v":"1,5"}]': "bad_value",
     '[{"d":"2024-03-01","v":""}]': "bad_value",
     '[{"d":"2024-03-01","v":"NaN"}]': "bad_value",
+    '[{"d":"2024-03-01","v":"\\"Infinity\\""}]': "bad_value",
     '[{"d":"2024-03-01","v":[1]}]': "bad_value",
 }
 
@@ -68,6 +73,10 @@ def test_bad_bodies_get_a_reason_and_no_records(spark):
     assert apply(spark, decode_body, BAD_BODIES) == expected
 
 
+def test_a_download_judges_bodies_as_the_load_does():
+    assert all(map(is_good_body, GOOD_BODIES)) and not any(map(is_good_body, BAD_BODIES))
+
+
 def test_a_very_long_body_is_checked_to_its_end(spark):
     start = "[" + '{"d":"2024-03-01","v":1.5},' * 50_000
     good, bad = start + '{"v":2}]', start + '{"v":"2f"}]'

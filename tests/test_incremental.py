@@ -8,9 +8,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pleamar.catalog import MAX_SERIES, Catalog
+from pleamar.catalog import STANDARD_CATALOG, STANDARD_MEASURES, Catalog
 from pleamar.operators.alignment import align_series, build_panel
 from pleamar.operators.incremental import new_rows, run_outcomes
+from pleamar.operators.skew import number_copies
 from pleamar.schemas import MARKS, OBSERVATIONS, RUN
 from pleamar.scratch import Batch
 from tests.made_up import ABC, NOON, frame, march, snapshot, tuples
@@ -82,13 +83,29 @@ def test_alignment_keeps_incomplete_dates_too(spark):
     ]
 
 
-@pytest.mark.parametrize("n_series", [1, MAX_SERIES])
+@pytest.mark.parametrize("n_series", [1, 250])
 def test_any_number_of_series_can_be_aligned(spark, n_series):
     catalog = Catalog.of((f"code_{n}", f"s{n}") for n in range(n_series))
     observations = frame(spark, OBSERVATIONS, snapshot(1, 2, [5], catalog.names))
     assert tuples(build_panel(observations, catalog)) == [(1, 2, march(5), *[2.0] * n_series)]
 
 
+def rival_values(spark, n_values: int):
+    offers = itertools.product(STANDARD_MEASURES, range(n_values))
+    rows = [(1, 1, name, march(1), float(value), NOON) for name, value in offers]
+    return build_panel(frame(spark, OBSERVATIONS, rows), STANDARD_CATALOG)
+
+
+def test_the_combinations_of_one_date_are_built_by_several_tasks(spark):
+    panel = rival_values(spark, 2)
+    sizes = [n for _, n in panel.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == panel.distinct().count() == 2**18 and max(sizes) < 2**18 / 3
+
+
+def test_billions_of_combinations_are_numbered_without_a_long_array(spark):
+    assert len(number_copies(spark.range(1), F.lit(3 * 10**9), ["id"]).take(5)) == 5
+
+
 def test_only_dates_strictly_after_the_mark_load(spark):
     marks = {2: None, 3: march(1), 4: march(4), 5: march(7)}
     observations = [row for feed_id in range(1, 6) for row in worked_snapshot(feed_id)]

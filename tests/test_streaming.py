@@ -95,7 +95,7 @@ def test_snapshots_wait_until_whole_and_for_earlier_runs(spark, awkward_dir, tmp
 
     def restart() -> SnapshotStream:
         load = SnapshotStream(home, ABC, target)
-        load.announce(snapshot_sizes(frame(spark, OBSERVATIONS, first + second + other_feed)))
+        load.gate.announce(snapshot_sizes(frame(spark, OBSERVATIONS, first + second + other_feed)))
         drain(load.writer(spark.readStream.schema(OBSERVATIONS).parquet(str(deliveries.inbox))))
         return load
 
@@ -112,4 +112,61 @@ def test_snapshots_wait_until_whole_and_for_earlier_runs(spark, awkward_dir, tmp
     load = restart()
     assert loaded() == [(1, 1, 1.0), (1, 2, 1.0), (1, 3, 2.0), (2, 5, 3.0)]
     assert [row[1] for row in tuples(load.appended.read())] == [1, 1, 2, 3]
-    assert tuples(load.waiting.read()) == unannounced
+    assert tuples(load.gate.waiting.read()) == unannounced
+
+
+class SmallLoad:
+    """A snapshot stream over three series, started anew for each delivery."""
+
+    def __init__(self, spark, deliveries: Deliveries, home):
+        self._spark, self._deliveries = spark, deliveries
+        self.target = PanelTable(home / "target", ABC.names)
+        self.stream = SnapshotStream(home, ABC, self.target)
+
+    def after(self, *files: list[tuple]) -> list[tuple]:
+        """The loaded days with the run that each came from, once these files have been taken."""
+        for rows in files:
+            self._deliveries.deliver(rows)
+        reader = self._spark.readStream.schema(OBSERVATIONS).option("maxFilesPerTrigger", 1)
+        drain(self.stream.writer(reader.parquet(str(self._deliveries.inbox))))
+        loaded = [(row[1].day, row[2]) for row in tuples(self.target.read())]
+        appended = self.stream.appended.read().collect()
+        assert sorted((row.fecha.day, row.run_id) for row in appended) == loaded
+        return loaded
+
+
+@pytest.fixture
+def small_load(spark, awkward_dir, tmp_path, home):
+    return SmallLoad(spark, Deliveries(tmp_path / "data", awkward_dir, "observations"), home)
+
+
+def test_a_redelivered_file_does_not_make_a_snapshot_whole(spark, small_load):
+    whole = snapshot_sizes(frame(spark, OBSERVATIONS, snapshot(1, 1, [1, 2])))
+    small_load.stream.gate.announce(whole)
+    assert small_load.after(snapshot(1, 1, [2]), snapshot(1, 1, [2])) == []
+    assert small_load.after(snapshot(1, 1, [1]), snapshot(1, 1, [2])) == [(1, 1), (2, 1)]
+
+
+def test_without_a_manifest_late_rows_and_earlier_runs_correct_the_target(small_load, home):
+    assert small_load.after(snapshot(1, 5, [2, 4])) == [(2, 5), (4, 5)]
+    assert small_load.after(snapshot(1, 5, [1])) == [(1, 5), (2, 5), (4, 5)]
+    assert small_load.after(snapshot(1, 3, [2, 3])) == [(2, 3), (3, 3), (4, 5)]
+    crash_before_the_last_commit(home.path)
+    assert small_load.after(snapshot(1, 6, [1, 5])) == [(2, 3), (3, 3), (4, 5), (5, 6)]
+
+
+def test_marks_are_read_from_the_target_once_per_start(small_load, monkeypatch):
+    reads, marks = [], small_load.target.marks
+    monkeypatch.setattr(small_load.target, "marks", lambda: reads.append(1) or marks())
+    assert small_load.after(snapshot(1, 1, [1]), snapshot(1, 2, [1, 2])) == [(1, 1), (2, 2)]
+    assert len(reads) == 1
+
+
+def test_the_load_stream_equals_the_batch_runs_after_late_landings(spark, awkward_dir, tmp_path):
+    rows, home = awkward_tables()["observations"], str(tmp_path / "home")
+    deliveries = Deliveries(tmp_path / "data", awkward_dir, "observations")
+    early = [row for place, row in enumerate(rows) if place % 50 and row[1] % 3]
+    deliveries.deliver(early)
+    assert not queries.daily_load_stream(spark, deliveries.data_dir, home).isEmpty()
+    deliveries.deliver([row for place, row in enumerate(rows) if not (place % 50 and row[1] % 3)])
+    assert_matches_definition(queries.daily_load_stream, spark, deliveries.data_dir, home=home)
