@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pleamar.functions.arrays import let
 from pleamar.llm.batches import text_slabs
 from pleamar.llm.characters import Characters, is_in_word, look_up, token_spans
 from pleamar.llm.clause_grammar import ABUSE, PUNCTUATION, SEED_WORDS, SYMBOLS, grammar
-from pleamar.llm.frames import lookup, whole_text
+from pleamar.llm.frames import hash_sample, lookup, whole_text
+from pleamar.llm.simhash import fingerprint
 from pleamar.scratch import materialize
 
 # For the constant, the amount and the density of abuse. Under these, one plain insult makes a short
@@ -43,20 +43,17 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labels: DataFrame, max_labels: int = 100_000) -> ToxicityModel:
         """Learn from a sample of at most ``max_labels`` labels (``doc_id``, ``toxic`` 0 or 1).
 
-        Three quarters of the sampled texts choose the words and the others fit the coefficients,
-        with copies on the same side. Null labels and ids are ignored, and of rival labels for one
-        document 1 counts. Without labels, the result is the seed model.
+        Three quarters of the sampled texts choose the words and the others fit the coefficients.
+        Null labels and ids are ignored, and of rival labels for one document 1 counts. Without
+        labels, the result is the seed model.
         """
-        known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
-        known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        sample = materialize(known.orderBy(F.xxhash64("doc_id")).limit(max_labels), "label-sample")
-        examples = docs.select("doc_id", whole_text()).join(lookup(sample, 32), "doc_id")
+        examples = _examples(docs, labels, max_labels)
         calibrates = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
         model = cls(dict(learn_insults(examples.where(~calibrates)).collect()))
-        features = let(model.match(F.col("text")), lambda found: F.array(*_features(found)))
-        rows = examples.where(calibrates).select(F.array_append(features, F.col("toxic") * 1.0))
-        table = np.array([row[0] for row in rows.collect()]).reshape(-1, 4)
-        return replace(model, coefficients=tuple(_fit_logistic(table[:, :-1], table[:, -1])))
+        matched = examples.where(calibrates).withColumn("found", model.match(F.col("text")))
+        table = np.array(matched.select(*_features(F.col("found")), "toxic").collect())
+        *features, toxic = table.reshape(-1, len(DEFAULT_COEFFICIENTS) + 1).T
+        return replace(model, coefficients=tuple(_fit_logistic(np.transpose(features), toxic)))
 
     def match(self, text: Column) -> Column:
         """A struct of ``n_words`` and the ``clauses`` of the whole text that have any weight.
@@ -87,7 +84,7 @@ def learn_insults(examples: DataFrame, min_evidence: float = 6.5, votes: int = 4
     """``word`` and ``symbol`` of the insults that explain the labels (``toxic``) of these texts.
 
     A candidate is mostly found in toxic texts, and more so than chance allows: ``min_evidence`` is
-    the least log-likelihood ratio. Near copies of one toxic text make all its rare words
+    the least log-likelihood ratio. A passage that toxic texts share makes all its rare words
     candidates, so a word must also be among the ``votes`` best candidates of some toxic text. That
     bounds the result by ``votes`` words per example.
     """
@@ -153,6 +150,26 @@ class _ClauseMatcher:
         return pa.StructArray.from_arrays(fields, ["n_words", "clauses"])
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
+    """The sampled texts with their labels, and about one of them for each family of near copies.
+
+    A large family would make every word of one toxic text look like an insult. So a text stays only
+    if no earlier one with its label shares a third of its fingerprint.
+    """
+    known = labels.select("doc_id", F.col("toxic").cast("int")).dropna()
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    sample = materialize(hash_sample(known, "doc_id", max_labels, known.count()), "label-sample")
+    texts = docs.select("doc_id", whole_text()).join(lookup(sample, row_bytes=32), "doc_id")
+    numbered = {"example": F.monotonically_increasing_id(), "bits": fingerprint(F.col("text"))}
+    stored = materialize(texts.withColumns(numbered), "labelled-texts").rows
+    firsts = stored.groupBy("toxic", "bits").agg(F.min_by("example", "doc_id").alias("example"))
+    thirds = [F.shiftright("bits", 21 * third).bitwiseAND(2**21 - 1) for third in range(3)]
+    families = [Window.partitionBy("toxic", third).orderBy(F.xxhash64("bits")) for third in thirds]
+    ranked = firsts.withColumn("rank", F.greatest(*map(F.row_number().over, families)))
+    chosen = materialize(ranked.where("rank = 1").select("example"), "examples")
+    return stored.join(lookup(chosen, row_bytes=32), "example").select("text", "toxic")
+
+
 def _divergence(share: Column, expected: float) -> Column:
     return F.when(share > 0, share * F.log(share / expected)).otherwise(0)
 

@@ -74,9 +74,9 @@ def labelled_corpus():
 
 def test_insults_are_learned_but_not_the_other_words_of_a_much_copied_toxic_text(spark):
     docs, labels = labelled_corpus()
-    copied = f"{prose(0, 50, 'bb')} {' '.join(INVENTED_INSULTS)}"
-    docs += [(n, f"{copied} {n}") for n in range(1000, 1030)] + odd_rows()
-    labels += [(n, 1) for n in range(1000, 1030)] + [(901, 1), (902, None), (None, 1), (1, 0)]
+    copied = f"{prose('copied', 200)} {INVENTED_INSULTS[0]}"
+    docs += [(n, f"{copied} {n}") for n in range(1000, 1200)] + odd_rows()
+    labels += [(n, 1) for n in range(1000, 1200)] + [(901, 1), (902, None), (None, 1), (1, 0)]
     model = ToxicityModel.fit(frame(spark, docs), frame(spark, labels, LABELS))
     assert model.learned_words == dict.fromkeys(INVENTED_INSULTS, "insult")
 
