@@ -22,11 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pleamar.functions.arrays import let
 from pleamar.llm.apportionment import capped_shares, sainte_lague
 from pleamar.llm.frames import lookup, whole_text, with_running_total
 from pleamar.scratch import Batch, materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
+_WORD = r"[^\x20\x09-\x0D]+"
+_SPACED_WORD = rf"[\x20\x09-\x0D]*+{_WORD}[\x20\x09-\x0D]*"
 
 Weights = Mapping[str | None, float]
 
@@ -54,16 +56,18 @@ class MixSettings:
 class Mix:
     """A planned mix.
 
-    ``documents`` has one row per input row: ``doc_id``, ``source``, ``size``, ``source_size``,
-    ``target`` and ``taken``. ``quotas`` has the blocks (``quota``) of each ``shard`` and
-    ``source``. ``pieces`` has the tokens ``start`` to ``end`` (exclusive) that a document gives in
-    an ``epoch`` to a ``slot`` of a ``shard``, at ``position`` in the slot's block.
+    - ``documents`` has one row per input row: ``doc_id``, ``source``, ``size``, ``source_size``,
+      ``target`` and ``taken``.
+    - ``quotas`` has the number of blocks, ``quota``, for each ``shard`` and ``source``.
+    - ``pieces`` has the tokens ``start`` to ``end`` (exclusive) that the document at an ``offset``
+      of its source's line gives in an ``epoch`` to a ``slot`` of a ``shard``, at ``position`` in
+      that slot's block.
     """
 
     block_tokens: int
     documents: DataFrame
     quotas: DataFrame
-    pieces: Batch
+    pieces: DataFrame
 
 
 def plan_mix(
@@ -101,26 +105,43 @@ def plan_mix(
     quotas = _shard_quotas(sources, apportion, int(n_blocks.sum()), settings.shard_blocks)
     lined = _line_up(sized, settings.seed).join(sources, F.expr("own_source <=> source"))
     pieces = _cut(lined, block).join(_select_blocks(quotas), ["party", "block"])
-    columns = ["shard", "slot", "position", "doc_id", "source", "size", "epoch", "start", "end"]
-    stored = materialize(pieces.select(*columns, "party", "offset"), "mix-pieces")
-    taken = stored.rows.groupBy("party", "offset", "size").agg(F.expr("sum(end - start) AS taken"))
+    places = ["shard", "slot", "position", "epoch", "start", "end"]
+    pieces = pieces.select("doc_id", "source", "party", "offset", "size", *places)
+    pieces = materialize(pieces, "mix-pieces").rows
+    taken = pieces.groupBy("party", "offset", "size").agg(F.expr("sum(end - start) AS taken"))
     documents = lined.join(taken, ["party", "offset", "size"], "left").selectExpr(
         "doc_id", "source", "size", "source_size", "target", "ifnull(taken, 0) AS taken"
     )
-    pieces = Batch(stored.rows.select(columns), stored.n_rows)
-    return Mix(block, documents, quotas.select("shard", "source", "quota"), pieces)
+    return Mix(block, documents, quotas.select("shard", "source", "quota"), pieces.drop("party"))
 
 
 def word_count(text: Column) -> Column:
     """The number of words between ASCII white space."""
-    return F.regexp_count(whole_text(text), F.lit(WORD))
+    return F.regexp_count(whole_text(text), F.lit(_WORD))
 
 
-def cut_words(text: Column, start: Column, end: Column) -> Column:
-    """A piece's words with the white space after them, so that an epoch's pieces rejoin exactly."""
-    spaced = rf"[\x20\x09-\x0D]*+{WORD}[\x20\x09-\x0D]*"
-    words = F.regexp_extract_all(whole_text(text), F.lit(spaced), 0)
-    return F.array_join(F.slice(words, (start + 1).cast("int"), (end - start).cast("int")), "")
+def with_texts(mix: Mix, docs: DataFrame) -> DataFrame:
+    """The pieces of a mix that was sized by ``word_count``, each with its words as ``text``.
+
+    Rows of ``docs`` that share an id must share their text. Words keep the white space around them,
+    so an epoch's pieces rejoin exactly. A text is split once, however many pieces it gives.
+    """
+    own = [name for name in mix.pieces.columns if name != "doc_id"]
+    by_document = mix.pieces.groupBy(F.struct("doc_id").alias("key"), "source", "offset")
+    gathered = by_document.agg(F.collect_list(F.struct(*own)).alias("pieces"))
+    texts = docs.select(F.struct("doc_id").alias("key"), whole_text()).dropDuplicates(["key"])
+
+    def cut(words: Column) -> Column:
+        def with_text(piece: Column) -> Column:
+            span = (piece.start + 1).cast("int"), (piece.end - piece.start).cast("int")
+            text = F.coalesce(F.array_join(F.slice(words, *span), ""), "text")
+            return piece.withField("text", text)
+
+        return F.transform("pieces", with_text)
+
+    is_cut = F.exists("pieces", lambda piece: piece.end - piece.start < piece.size)
+    words = F.when(is_cut, F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0))
+    return gathered.join(texts, "key").select("key.doc_id", F.inline(let(words, cut)))
 
 
 def _describe_sources(

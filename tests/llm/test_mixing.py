@@ -2,6 +2,7 @@
 
 from collections import Counter
 from fractions import Fraction
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pleamar.llm.apportionment import capped_shares, sainte_lague
-from pleamar.llm.mixing import MixSettings, cut_words, plan_mix, word_count
+from pleamar.llm.mixing import MixSettings, plan_mix, with_texts, word_count
 from pleamar.llm.queries import source_mix
 from tests.llm.corpora import frame, odd_rows, prose, unordered
 
@@ -38,7 +39,7 @@ def test_blocks_are_equal_shards_in_proportion_and_reruns_agree(spark):
     rows += [(1, "rare", 700), (1, "rare", 700), (None, "rare", None), (2, "unweighted", 500)]
     weights, tuning = {"hot": 1, None: 2, "rare": 5}, MixSettings(shard_blocks=100)
     mix = plan_mix(frame(spark, rows, SIZED), weights, F.col("words"), tuning)
-    documents, pieces = mix.documents.collect(), mix.pieces.rows.collect()
+    documents, pieces = mix.documents.collect(), mix.pieces.collect()
 
     total = sum(words or 0 for _, _, words in rows)
     rest = total - 4200
@@ -62,7 +63,7 @@ def test_blocks_are_equal_shards_in_proportion_and_reruns_agree(spark):
 
     reordered = frame(spark, rows[::-1], SIZED).repartition(5)
     again = plan_mix(reordered, weights, F.col("words"), tuning)
-    assert unordered(again.pieces.rows.collect()) == unordered(pieces)
+    assert unordered(again.pieces.collect()) == unordered(pieces)
     reseeded = plan_mix(frame(spark, rows, SIZED), weights, F.col("words"), MixSettings(seed=1))
     assert unordered(reseeded.documents.collect()) != unordered(documents)
 
@@ -78,17 +79,20 @@ def test_the_job_weighs_sources_by_code_point_with_null_last(spark, tmp_path):
     assert unordered(mixed.collect()) == unordered(expected)
 
 
-def test_odd_texts_are_counted_and_cut_without_loss(spark):
-    text, size = F.col("text"), word_count(F.col("text"))
-    halves = cut_words(text, F.lit(0), F.floor(size / 2)), cut_words(text, F.floor(size / 2), size)
-    cut = frame(spark, odd_rows()).select(text, size, F.concat(*halves))
-    for whole, n_words, rejoined in cut.collect():
-        assert n_words == len((whole or "").encode().split())
-        assert rejoined == (whole if n_words else "")
+def test_odd_texts_are_counted_and_their_pieces_rejoin_exactly(spark):
+    docs = frame(spark, odd_rows()).withColumn("source", F.lit("only"))
+    tuning = MixSettings(budget=1.01, max_block_tokens=16)
+    mix = plan_mix(docs, {"only": 1}, word_count(F.col("text")), tuning)
+    sizes = [(doc_id, len((text or "").encode().split())) for doc_id, text in odd_rows()]
+    assert unordered(mix.documents.select("doc_id", "size").collect()) == unordered(sizes)
+    pieces = with_texts(mix, docs).where("epoch = 0").orderBy("offset", "start").collect()
+    by_row = groupby(pieces, lambda piece: (piece.offset, piece.doc_id))
+    rejoined = [(doc_id, "".join(piece.text for piece in own)) for (_, doc_id), own in by_row]
+    assert unordered(rejoined) == unordered(odd_rows()[3:])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "empty", 0)]])
 def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
     mix = plan_mix(frame(spark, rows, SIZED), {"empty": 1}, F.col("words"))
     assert [row.taken for row in mix.documents.collect()] == [0] * len(rows)
-    assert mix.pieces.n_rows == 0
+    assert mix.pieces.isEmpty()
