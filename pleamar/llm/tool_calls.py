@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pleamar.functions.arrays import let
-from pleamar.llm.frames import with_running_total
 from pleamar.llm.json_schema import Schema, parse_strictly, violations
+from pleamar.operators.ordering import number_rows
 from pleamar.scratch import Batch, materialize
 
 MESSAGES = (
@@ -25,7 +25,6 @@ MESSAGES = (
 
 # A hash table cannot spill, so joins sort once a task would hold more identifiers than this.
 _HASHED_ROWS = 500_000
-_TURNS_PER_BUCKET = 64
 
 
 def format_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
@@ -47,19 +46,15 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     ``orphan_result`` or ``duplicate_result``, and such a result stays where it was logged.
     """
     events = _events(messages)
-    outline = events.drop("role", "content").distinct()
-    outline = materialize(outline, "chat-outline")
-    linked = materialize(_link(outline), "chat-links").rows
-    bucket = F.expr(f"place.message.turn DIV {_TURNS_PER_BUCKET}")
-    placed = with_running_total(linked, "position", F.lit(1), "conv_id", bucket, ["place", "kind"])
-
+    outline = materialize(events.drop("turn", "role", "content").distinct(), "chat-outline")
+    placed = _with_positions(materialize(_link(outline), "chat-links").rows)
     contents = events.select("event", "turn", "role", "content").dropDuplicates(["event"])
     is_call = F.col("kind") == "call"
     whole = contents.join(placed, "event")
     whole = whole.withColumn("arguments", F.when(is_call, parse_strictly(F.col("content"))))
     faults = F.when(is_call, _argument_problems(tools)).otherwise(F.array())
     return whole.select(
-        "conv_id",
+        "event.conv_id",
         "position",
         "kind",
         "turn",
@@ -154,7 +149,6 @@ def _link(outline: Batch) -> DataFrame:
     named = ", ".join(f"IF({holds}, '{name}', NULL)" for name, holds in problems.items())
     return joined.join(unmet, "event", "left").selectExpr(
         "event",
-        "event.conv_id",
         "kind",
         "call_id",
         f"IF({answers}, first_call.event, event) AS place",
@@ -163,6 +157,14 @@ def _link(outline: Batch) -> DataFrame:
     )
 
 
+def _with_positions(linked: DataFrame) -> DataFrame:
+    """Number all events by a range sort, which divides a conversation of any size among tasks."""
+    numbered = number_rows(linked, "place", "kind").withColumn("chat", F.struct("event.conv_id"))
+    firsts = numbered.groupBy("chat").agg(F.min("row_no").alias("first_row_no"))
+    joined = numbered.join(materialize(firsts, "chat-starts").rows, "chat")
+    return joined.withColumn("position", F.col("row_no") - F.col("first_row_no"))
+
+
 def _as_hash_table(stored: Batch) -> DataFrame:
     partitions = int(stored.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fits = stored.n_rows <= _HASHED_ROWS * partitions
