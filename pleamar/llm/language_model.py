@@ -60,8 +60,7 @@ def score_documents(
     part = F.when(is_training, F.when(deleted, DELETED).otherwise(KEPT)).otherwise(UNSEEN)
     blocks = TokenBlocks(docs, part)
     answers = blocks.count_ngrams(order)
-    shards = answers.where("order = 1").select("shard", "n_types").distinct()
-    n_types = shards.agg(F.sum("n_types")).first()[0] or 0
+    n_types = answers.where("order = 1").agg(F.sum("n_types")).first()[0] or 0
 
     events = materialize(_held_out_events(blocks, answers, order), "held-out-events").rows
     weights = fit_weights(events.withColumn("p0", F.lit(1 / (n_types + 1))), order, tolerance)

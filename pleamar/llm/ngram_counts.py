@@ -5,10 +5,15 @@ token codes. Each block sends its distinct n-grams, counted and packed, to the s
 hash ranges, and each shard adds them up and answers every block in the order in which it asked.
 An n-gram thus travels once per block however frequent it is, and no table of counts is broadcast.
 N-grams are told apart by 64-bit hashes.
+
+Blocks and shards both grow in number with the corpus. So that messages stay large and few, no asker
+writes to more than about a thousand shards. Beyond that it writes to relays, each of which merges
+many askers' questions about one range and asks about the range's parts in their place.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -30,11 +35,12 @@ from pleamar.scratch import scratch_folder
 KEPT, DELETED, UNSEEN = range(3)
 
 BLOCK_BYTES = 8 << 20
-SHARD_TOKENS = 1 << 20
+SHARD_TOKENS = 1_500_000
+FAN_OUT_BITS = 10
 
 _BLOCKS = "part int, n_tokens long, lengths binary, vocabulary binary, codes binary"
-_QUESTIONS = "shard int, block long, part int, key_steps binary, counts binary"
-_ANSWERS = "block long, shard int, n_types long, counts binary, kept_counts binary"
+_QUESTIONS = "shard long, asker long, part int, key_steps binary, counts binary"
+_ANSWERS = "asker long, shard long, n_types long, counts binary, kept_counts binary"
 _DROP_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -60,20 +66,23 @@ class TokenBlocks:
     def count_ngrams(self, max_order: int) -> DataFrame:
         """The stored answers for each ``order``, ``block`` and ``shard``.
 
-        ``n_types`` is the shard's number of distinct training n-grams.
+        An order's ``n_types`` add up to its number of distinct training n-grams.
         """
         orders = range(1, max_order + 1)
         answers = [self._count(order).withColumn("order", F.lit(order)) for order in orders]
         return reduce(DataFrame.union, answers)
 
     def _count(self, order: int) -> DataFrame:
-        n_shards = self.n_tokens.total() // SHARD_TOKENS + 1
         blocks = _session_without_lasting_shuffles(self._spark).read.parquet(self._path)
-        ask = partial(_ask, order=order, n_shards=n_shards)
-        questions = blocks.drop("doc_ids").mapInArrow(ask, _QUESTIONS)
+        # The leading bits of a hash that name its shard, at each level of relays and at the last.
+        n_bits = max((self.n_tokens.total() // SHARD_TOKENS).bit_length(), 1)
+        n_levels = math.ceil(n_bits / FAN_OUT_BITS)
+        prefixes = [n_bits * level // n_levels for level in range(1, n_levels + 1)]
+        ask = partial(_ask, order=order, prefix=prefixes[0])
         path = scratch_folder(self._spark, "ngram-counts").path
-        questions.groupBy("shard").applyInArrow(_answer, _ANSWERS).write.parquet(path)
-        return self._spark.read.schema(_ANSWERS).parquet(path)
+        _exchange(blocks.drop("doc_ids").mapInArrow(ask, _QUESTIONS), prefixes).write.parquet(path)
+        answers = self._spark.read.schema(_ANSWERS).parquet(path)
+        return answers.withColumnRenamed("asker", "block")
 
 
 class Block:
@@ -103,8 +112,7 @@ class Block:
     def counts(self, answers: pa.Table, order: int, column: str) -> np.ndarray:
         """The corpus count of the n-gram that ends at each position, from this block's answers."""
         own = answers.filter(pc.field("order") == order).sort_by("shard")[column]
-        by_key = np.concatenate([unpack(answer.as_py()) for answer in own]).astype(np.float64)
-        return by_key[np.unique(self.ngrams(order), return_inverse=True)[1]]
+        return _unpack_all(own)[np.unique(self.ngrams(order), return_inverse=True)[1]]
 
 
 def _session_without_lasting_shuffles(spark: SparkSession) -> SparkSession:
@@ -148,37 +156,86 @@ def _encode(docs: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _ask(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
-    for row in (batch[index : index + 1] for batch in batches for index in range(len(batch))):
-        keys, counts = np.unique(Block(row).ngrams(order), return_counts=True)
-        shards, starts = np.unique((keys >> 32) * n_shards >> 32, return_index=True)
-        steps = [np.diff(own, prepend=np.uint64(0)) for own in np.split(keys, starts[1:])]
-        yield pa.record_batch(
+def _exchange(questions: DataFrame, prefixes: list[int]) -> DataFrame:
+    """The answers to questions that are divided by the first of these prefixes of their hashes."""
+    prefix, *finer = prefixes
+    if not finer:
+        return questions.groupBy("shard").applyInArrow(_add_up, _ANSWERS)
+    n_lanes = 1 << (finer[-1] - prefix)
+    relay = F.expr(f"(shard * {n_lanes} + pmod(xxhash64(asker), {n_lanes})) * 3 + part")
+    relays = questions.withColumn("relay", relay)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        merged = _Merged(asked)
+        counts = np.bincount(merged.places, merged.counts)
+        return _questions(asked["relay"][0], asked["part"][0], merged.keys, counts, finer[0])
+
+    answers = _exchange(relays.groupBy("relay").applyInArrow(pass_on, _QUESTIONS), finer)
+    paired = relays.groupBy("relay").cogroup(answers.groupBy("asker"))
+    return paired.applyInArrow(_pass_back, _ANSWERS)
+
+
+class _Merged:
+    """The questions of several askers: their distinct ``keys``, and each question's place there."""
+
+    def __init__(self, asked: pa.Table):
+        keys = [np.cumsum(unpack(steps.as_py())) for steps in asked["key_steps"]]
+        self._asked, self._sizes = asked, list(map(len, keys))
+        self.keys, self.places = np.unique(np.concatenate(keys), return_inverse=True)
+        self.counts = _unpack_all(asked["counts"])
+        self.parts = np.repeat(asked["part"].to_numpy(), self._sizes)
+
+    def answers(self, training: np.ndarray, kept: np.ndarray | None, n_types: int) -> pa.Table:
+        """Each asker's share of the counts by key. Only the first one is told the ``n_types``."""
+        shares = np.split(self.places, np.cumsum(self._sizes)[:-1])
+        wants_kept = self._asked["part"].to_numpy() == DELETED
+        kept_counts = [pack(kept[own]) if wants else None for own, wants in zip(shares, wants_kept)]
+        return pa.table(
             {
-                "shard": shards.astype(np.int32),
-                "block": pa.repeat(row["block"][0], len(shards)),
-                "part": pa.repeat(row["part"][0], len(shards)),
-                "key_steps": list(map(pack, steps)),
-                "counts": list(map(pack, np.split(counts, starts[1:]))),
+                "asker": self._asked["asker"],
+                "shard": self._asked["shard"],
+                "n_types": np.pad([n_types], (0, len(shares) - 1)),
+                "counts": [pack(training[own]) for own in shares],
+                "kept_counts": pa.array(kept_counts, pa.binary()),
             }
         )
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    keys = [np.cumsum(unpack(steps.as_py())) for steps in questions["key_steps"]]
-    counts = np.concatenate([unpack(packed.as_py()) for packed in questions["counts"]])
-    sizes, parts = list(map(len, keys)), questions["part"].to_numpy()
-    types = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    training = np.bincount(types, counts * np.repeat(parts != UNSEEN, sizes))
-    kept = np.bincount(types, counts * np.repeat(parts == KEPT, sizes))
-    asked = np.split(types, np.cumsum(sizes)[:-1])
-    kept_counts = [pack(kept[own]) if part == DELETED else None for own, part in zip(asked, parts)]
+def _ask(batches: Iterator[pa.RecordBatch], order: int, prefix: int) -> Iterator[pa.RecordBatch]:
+    for row in (batch[index : index + 1] for batch in batches for index in range(len(batch))):
+        keys, counts = np.unique(Block(row).ngrams(order), return_counts=True)
+        yield from _questions(row["block"][0], row["part"][0], keys, counts, prefix).to_batches()
+
+
+def _questions(
+    asker: pa.Scalar, part: pa.Scalar, keys: np.ndarray, counts: np.ndarray, prefix: int
+) -> pa.Table:
+    shards, starts = np.unique(keys >> (64 - prefix), return_index=True)
+    steps = [np.diff(own, prepend=np.uint64(0)) for own in np.split(keys, starts[1:])]
     return pa.table(
         {
-            "block": questions["block"],
-            "shard": questions["shard"],
-            "n_types": np.full(len(questions), np.count_nonzero(training)),
-            "counts": [pack(training[own]) for own in asked],
-            "kept_counts": pa.array(kept_counts, pa.binary()),
+            "shard": shards.astype(np.int64),
+            "asker": pa.repeat(asker, len(shards)),
+            "part": pa.repeat(part, len(shards)),
+            "key_steps": list(map(pack, steps)),
+            "counts": list(map(pack, np.split(counts, starts[1:]))),
         }
     )
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    merged = _Merged(asked)
+    training = np.bincount(merged.places, merged.counts * (merged.parts != UNSEEN))
+    kept = np.bincount(merged.places, merged.counts * (merged.parts == KEPT))
+    return merged.answers(training, kept, np.count_nonzero(training))
+
+
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    answers = answers.sort_by("shard")
+    kept = None if answers["kept_counts"].null_count else _unpack_all(answers["kept_counts"])
+    n_types = answers["n_types"].to_numpy().sum()
+    return _Merged(asked).answers(_unpack_all(answers["counts"]), kept, n_types)
+
+
+def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([unpack(packed.as_py()) for packed in column]).astype(np.float64)

@@ -41,9 +41,10 @@ class PlainModel:
         return sum(w * p for w, p in zip(self.weights[bucket], [uniform, *estimates]))
 
 
-def test_scores_match_brute_force_over_many_blocks_and_shards(spark, monkeypatch):
+def test_scores_match_brute_force_over_many_blocks_relays_and_shards(spark, monkeypatch):
     monkeypatch.setattr("pleamar.llm.ngram_counts.BLOCK_BYTES", 1)
     monkeypatch.setattr("pleamar.llm.ngram_counts.SHARD_TOKENS", 20_000)
+    monkeypatch.setattr("pleamar.llm.ngram_counts.FAN_OUT_BITS", 1)
     rows = [(n, prose(n % 90, n % 40)) for n in range(120)] + odd_rows()
     scores, mixture = score_documents(frame(spark, rows), F.col("doc_id") % 6 != 0, delete_one_in=3)
     model = PlainModel([text for n, text in rows if n and n % 6], mixture.weights)
