@@ -7,7 +7,7 @@ its text, so rows with null or repeated ids are each judged by their own text. N
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pleamar.llm import decontamination, mixing, simhash
@@ -70,18 +70,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``shard``, ``slot`` and ``position`` give the reading order. Documents without words give no
     piece, and each of several repeated rows gives its own. Other columns are left out.
     """
-    wrapped = _wrap(docs).select("doc_id", "text", "row.source", "row.lang")
+    identity = F.struct("doc_id", "lang", F.xxhash64("text").alias("wording"))
+    wrapped = docs.select(identity.alias("doc_id"), "text", "source")
     mix = mixing.plan_mix(wrapped, repeating_weights, mixing.word_count(F.col("text")))
-    texts = wrapped.drop("source").dropDuplicates(["doc_id"])
-    taken = F.col("end") - F.col("start")
-    cut = mixing.cut_words(F.col("text"), F.col("start"), F.col("end"))
-    pieces = mix.pieces.rows.join(texts, "doc_id")
-    pieces = pieces.withColumn("text", F.when(taken < F.col("size"), cut).otherwise(F.col("text")))
-    return pieces.select(
-        *("doc_id.doc_id", "text", "lang", "source"),
-        F.length("text").cast("long").alias("n_chars"),
-        *("shard", "slot", "position", "epoch", "start"),
-        taken.alias("taken"),
+    return mixing.with_texts(mix, wrapped).selectExpr(
+        *("doc_id.doc_id", "text", "doc_id.lang", "source", "bigint(length(text)) AS n_chars"),
+        *("shard", "slot", "position", "epoch", "start", "end - start AS taken"),
     )
 
 
@@ -104,9 +98,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _wrap(docs: DataFrame) -> DataFrame:
     """The identity as ``doc_id``, the ``text``, and the whole ``row`` where no name can clash."""
-    return docs.select(_identity().alias("doc_id"), "text", F.struct("*").alias("row"))
-
-
-def _identity() -> Column:
     is_null = F.col("doc_id").isNull().alias("is_null")
-    return F.struct(is_null, "doc_id", F.xxhash64("text").alias("wording"))
+    identity = F.struct(is_null, "doc_id", F.xxhash64("text").alias("wording"))
+    return docs.select(identity.alias("doc_id"), "text", F.struct("*").alias("row"))
