@@ -36,14 +36,15 @@ _WINDOWS = "position long, n_tokens long, key long, values array<long>, kinds ar
 class Criteria:
     """When a document contains an item.
 
-    Windows have ``window`` tokens, and a shorter item is one window. An item of under ``min_item``
-    tokens cannot be told from chance, and matches nothing. An alignment counts if at least
-    ``min_consistency`` of its slots are free of conflict. Those that count must together cover
-    ``min_coverage`` of the item's tokens, or ``min_tokens`` of them.
+    Windows have ``window`` tokens, and a shorter item is one window. Under ``min_words`` tokens
+    cannot be told from chance, so a template needs that many literal words, and a shorter item
+    matches nothing. An alignment counts if at least ``min_consistency`` of its slots are free of
+    conflict. Those that count must together cover ``min_coverage`` of the item's tokens, or
+    ``min_tokens`` of them.
     """
 
     window: int = 8
-    min_item: int = 4
+    min_words: int = 4
     min_consistency: float = 0.85
     min_coverage: float = 0.6
     min_tokens: int = 13
@@ -82,12 +83,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(
     """
     item = F.struct("item_id", F.xxhash64("text").alias("wording"))
     sought = items.select(item.alias("doc_id"), "text").distinct()
-    widths = range(min(criteria.min_item, criteria.window), criteria.window + 1)
+    widths = range(min(criteria.min_words, criteria.window), criteria.window + 1)
     fits = F.size("values") == F.least("n_tokens", F.lit(criteria.window))
-    sought = materialize(_windows(sought, widths).where(fits), "benchmark-windows")
+    sought = materialize(_windows(sought, widths, criteria).where(fits), "benchmark-windows")
     widths = [row[0] for row in sought.rows.select(F.size("values")).distinct().collect()]
 
-    found = _windows(docs, widths, _bloom_filter(sought)).alias("doc")
+    found = _windows(docs, widths, criteria, _bloom_filter(sought)).alias("doc")
     known = lookup(sought, row_bytes=128 + 9 * criteria.window).alias("item")
     hits = found.join(known, "key").selectExpr(
         "doc.doc_id",
@@ -145,18 +146,23 @@ def _bloom_filter(windows: Batch) -> np.ndarray:
     return bloom
 
 
-def _windows(docs: DataFrame, widths: Sequence[int], bloom: np.ndarray | None = None) -> DataFrame:
-    cut = partial(_cut_windows, widths=widths, bloom=bloom)
+def _windows(
+    docs: DataFrame, widths: Sequence[int], criteria: Criteria, bloom: np.ndarray | None = None
+) -> DataFrame:
+    cut = partial(_cut_windows, widths=widths, min_words=criteria.min_words, bloom=bloom)
     return docs.select("doc_id", whole_text()).mapInArrow(cut, after_doc_id(docs, _WINDOWS))
 
 
 def _cut_windows(
-    batches: Iterator[pa.RecordBatch], widths: Sequence[int], bloom: np.ndarray | None
+    batches: Iterator[pa.RecordBatch],
+    widths: Sequence[int],
+    min_words: int,
+    bloom: np.ndarray | None,
 ) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         templates = Templates(chunk["text"].to_pylist())
         for width in widths:
-            starts, keys = templates.windows(width)
+            starts, keys = templates.windows(width, min_words)
             for field in _BIT_FIELDS if bloom is not None else ():
                 is_set = bloom[keys & (len(bloom) - 1)] >> (keys >> field & 63) & 1 == 1
                 starts, keys = starts[is_set], keys[is_set]

@@ -62,17 +62,17 @@ class Templates:
         conditions = [is_number, is_unit | (classes[starts] == _SIGN), is_name]
         self.kinds = np.select(conditions, [NUMBER, UNIT, NAME], LITERAL).astype(np.int8)
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, width: int, min_literals: int) -> tuple[np.ndarray, np.ndarray]:
         """The first token and the hash of each window inside a text.
 
         A window is hashed as it stands, which finds copies in any case. It is also hashed as a
-        template if it has placeholders, and enough literal words not to fit any list of figures.
+        template if it has placeholders, and ``min_literals`` other words to tell it from chance.
         """
         n_windows = max(len(self.owners) - width + 1, 0)
         starts = np.flatnonzero(self.owners[:n_windows] == self.owners[width - 1 :])
         slots_before = offsets_of(self.kinds != LITERAL)
         n_slots = slots_before[starts + width] - slots_before[starts]
-        open_starts = starts[(n_slots > 0) & (2 * n_slots <= width)]
+        open_starts = starts[(n_slots > 0) & (width - n_slots >= min_literals)]
         placeholders = mix(np.arange(UNIT + 1, dtype=np.uint64))
         template = np.where(self.kinds == LITERAL, self.values, placeholders[self.kinds])
         keys = [

@@ -36,8 +36,10 @@ def test_copies_and_consistent_substitutions_are_found(spark, monkeypatch, filte
         f"rows {figures}": (3, False),
         " ".join(map(str, range(100, 130))): (None, False),
         "yes": (None, False),
+        "we add 7 to 9": (None, False),
     }
-    items = [(1, ORIGINAL), (2, "What is the capital of Peru?"), (3, figures), (4, "yes")]
+    items = [(1, ORIGINAL), (2, "What is the capital of Peru?"), (3, figures)]
+    items += [(4, "yes"), (5, "add 2 to 3")]
     texts = list(expected)
     flagged = flag_documents(frame(spark, list(enumerate(texts))), frame(spark, items, ITEMS))
     found = {row.doc_id: (row.item_id, row.reparameterised) for row in flagged.collect()}
