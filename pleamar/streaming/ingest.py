@@ -31,11 +31,11 @@ class PayloadIngest:
             home / "records", f"payload_id bigint, record_no int, {OBSERVATIONS}"
         )
         self.quarantine = ParquetTable(home / "quarantine", f"{QUARANTINED_PAYLOADS}, serie string")
+        self._taken = ParquetTable(home / "taken", "payload_id bigint")
 
     def writer(self, payloads: DataFrame) -> DataStreamWriter:
         """Ingest a stream of responses, skipping redeliveries and endpoints outside the catalog."""
-        responses = each_response_once(catalog_responses(payloads, self._catalog))
-        return for_each_batch(responses, self._home, self._store)
+        return for_each_batch(catalog_responses(payloads, self._catalog), self._home, self._store)
 
     def summary(self) -> DataFrame:
         """Per feed and series, what has been accepted, rejected and stored so far."""
@@ -54,12 +54,16 @@ class PayloadIngest:
         )
 
     def _store(self, responses: DataFrame, batch: str) -> None:
-        with cached(decode_bodies(responses)) as decoded:
-            # Spark commits its state only for rows that are read, even if a replay writes nothing.
-            decoded.count()
+        """The ids are recorded last, so a replay with work left finds the same responses new."""
+        # Ids rise, so literal bounds let the scan skip the files of earlier micro-batches.
+        bounds = responses.agg(F.min("payload_id"), F.max("payload_id")).first()
+        taken = self._taken.read().where(F.col("payload_id").between(*bounds))
+        fresh = each_response_once(responses).join(taken, "payload_id", "left_anti")
+        with cached(decode_bodies(fresh)) as decoded:
             records = explode_records(decoded, "payload_id", *RUN, "serie", "fetched_at")
             run_together(
                 self._home.spark,
                 partial(self.records.append, records, batch),
                 partial(self.quarantine.append, decoded.where(F.isnotnull("reason")), batch),
             )
+            self._taken.append(decoded, batch)
