@@ -41,11 +41,20 @@ class Stages:
         """Whether the extract task has handed anything over in this home."""
         return bool(self.extracted.runs.batches())
 
+    def extracted_rows(self) -> DataFrame:
+        """The rows of the last extract that finished."""
+        return self.extracted.csv.read_batches(self.extracted.runs.batches()[-1:])
+
+    def selected_rows(self) -> DataFrame:
+        """The rows of every selection that finished."""
+        return self.selected.csv.read_batches(set(self.selected.runs.batches()))
+
     def account_for(self, runs: DataFrame, outbox: DataFrame, target: DataFrame) -> DataFrame:
         """Per run, what each task stored for it, null if extract failed, and its feed's target."""
         counted = self.extracted.runs.read()
-        for name, stage in {"n_staged": self.extracted, "n_selected": self.selected}.items():
-            counted = with_row_counts(counted, stage.csv.read()).withColumnRenamed("n_rows", name)
+        staged = {"n_staged": self.extracted_rows(), "n_selected": self.selected_rows()}
+        for name, rows in staged.items():
+            counted = with_row_counts(counted, rows).withColumnRenamed("n_rows", name)
         reports = outbox.select("run_id", F.size(F.split("body", "\n\n")).alias("n_paragraphs"))
         loaded = target.groupBy("feed_id").agg(
             F.count("*").alias("target_rows"), F.max("fecha").alias("last_fecha")

@@ -163,7 +163,7 @@ def load_staged_batches(
         tasks.load_task(target.measures, target, work.home)
         status = F.when(F.col("outcome") == NOOP, staged_csv.EMPTY).otherwise(staged_csv.VALID)
         runs = stages.selected.runs.read().withColumn("status", status)
-        receipts = file_tasks.receipts(runs, stages.selected.csv.read())
+        receipts = file_tasks.receipts(runs, stages.selected_rows())
     else:
         receipts = file_tasks.load_files(work.staged_files(), target.measures, target, work.home)
     sizes = target.read().groupBy("feed_id").agg(F.count("*").alias("target_rows"))

@@ -77,7 +77,7 @@ def select_task(
             selected.runs.append(outcomes, extraction)
     for batch in _not_logged(selected.runs.batches(), messages.SELECT_STEP, records):
         _log(selected.runs.read_batch(batch), batch, messages.SELECT_STEP, records, wording)
-    return selected.csv.read()
+    return stages.selected_rows()
 
 
 def load_task(

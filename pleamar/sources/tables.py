@@ -15,6 +15,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 from functools import cached_property, reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -82,6 +83,11 @@ class FileTable(ABC):
                 return self._scan([(self.folder / write.folder).path])
         return None
 
+    def read_batches(self, batches: Collection[str]) -> DataFrame:
+        """The rows of those of these named writes that finished."""
+        writes = [write for write in self._finished_writes() if write.batch in batches]
+        return self._scan([(self.folder / write.folder).path for write in writes])
+
     def append(self, rows: DataFrame, batch: str | None = None) -> Batch:
         """Add rows, matching their columns by name."""
         return self._commit(rows, _APPEND, batch)
@@ -240,7 +246,7 @@ class ParquetTable(FileTable):
             return set()
         stored = self.read_files(paths).select(*keys.columns, "_metadata.file_name")
         files = stored.join(keys, keys.columns, "left_semi").select("file_name").distinct()
-        return {row.file_name for row in files.collect()}
+        return {unquote(row.file_name) for row in files.collect()}
 
     def _replace(
         self,
