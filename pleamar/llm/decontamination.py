@@ -53,9 +53,10 @@ class Criteria:
 def flag_documents(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """Per input row: ``doc_id``, ``contaminated``, ``n_items`` and the best match's columns.
 
-    The best match has the highest ``coverage``, then the smallest ``item_id``. A clean document,
-    as every null or empty one is, has coverage 0. Rows that share an id, or have none, share a
-    verdict.
+    The best match has the highest ``coverage``, then the smallest ``item_id``. A clean document, as
+    every null or empty one is, has coverage 0. Rows that share an id, or have none, share a
+    verdict. Long texts are read whole, and other columns are ignored. Without items every document
+    is clean, and no documents give no rows.
     """
     best = F.min(F.struct(-F.col("coverage"), "item_id", "reparameterised"))
     summary = find_leaks(docs, items, criteria).groupBy(F.col("doc_id").alias("leaky_id"))

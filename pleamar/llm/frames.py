@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from pleamar.scratch import Batch
 
 BROADCAST_BYTES = 64 << 20
+HASH_TABLE_BYTES = 64 << 20
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -25,9 +26,26 @@ def after_doc_id(docs: DataFrame, columns: str) -> StructType:
 
 
 def lookup(stored: Batch, row_bytes: int) -> DataFrame:
-    """Counted rows as one side of a join: broadcast if they fit, and otherwise left to shuffle."""
+    """Counted rows as one side of a join: broadcast if they fit, and otherwise shuffled."""
     fits = stored.n_rows * row_bytes <= BROADCAST_BYTES
-    return F.broadcast(stored.rows) if fits else stored.rows
+    return F.broadcast(stored.rows) if fits else hash_table(stored, row_bytes)
+
+
+def hash_table(stored: Batch, row_bytes: int) -> DataFrame:
+    """Counted rows as the hashed side of a shuffled join, which spares sorting the other side.
+
+    A hash table cannot spill, so the join does sort if one partition's rows might not fit.
+    """
+    n_partitions = int(stored.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = stored.n_rows * row_bytes <= HASH_TABLE_BYTES * n_partitions
+    return stored.rows.hint("shuffle_hash") if fits else stored.rows
+
+
+def join_one_copy(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """Join one of the ``rows`` of each key to the stored ones, shuffling those rows only once."""
+    # Storage makes a struct's fields nullable. A cast left to the join would cost a second shuffle.
+    alike = rows.withColumn(key, F.col(key).cast(stored.schema[key].dataType))
+    return stored.join(alike.dropDuplicates([key]), key)
 
 
 def hash_sample(rows: DataFrame, key: str, size: int, n_rows: int) -> DataFrame:

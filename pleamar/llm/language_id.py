@@ -82,7 +82,8 @@ class LanguageIdentifier:
 
         The whole text counts. A rejected text still names its nearest language, with a score under
         a half, and ties go to the language that sorts first. A text that is null or has no letter,
-        and every text if no language was learned, is ``und``: rejected, with score 0.
+        and every text if no language was learned, is ``und``: rejected, with score 0. No other
+        column is read, so repeated texts get the same verdict.
         """
 
         def of_texts(texts: pa.Array) -> pa.Array:
@@ -136,10 +137,11 @@ def fit_identifier(
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``, ignoring rows with a null language or no letter.
 
-    The sample is bounded: at most ``texts_per_language`` distinct whole texts per language,
-    chosen by hash. Every fifth of them is set aside to calibrate rejection, so that about
-    ``false_rejection_rate`` of such texts are rejected at most. With none to set aside, only
-    texts without letters are rejected.
+    The sample is bounded: at most ``texts_per_language`` distinct whole texts per language, chosen
+    by hash. Every fifth of them is set aside to calibrate rejection, so that about
+    ``false_rejection_rate`` of such texts are rejected at most. With none to set aside, only texts
+    without letters are rejected. Repeated texts count once, other columns are ignored, and no rows
+    give no languages.
     """
     sample = _sample(labelled, texts_per_language)
     set_aside = F.col("rank") % 5 == 0

@@ -51,10 +51,11 @@ def score_documents(
     in training), ``score`` (log10 probability), ``perplexity``, and ``base_score``, the log10
     probability under an additively smoothed unigram model, which shows what context adds.
 
-    An empty text is its end token alone. Repeated rows count each time, and copies of a text are
-    deleted together, so they cannot vouch for each other. All unknown words share one place in the
-    uniform distribution. Without training documents, every token has probability 1. Learning ends
-    when a step gains less than ``tolerance`` nats per held-out token.
+    A null or empty text is its end token alone. Repeated rows count each time, and copies of a text
+    are deleted together, so they cannot vouch for each other. All unknown words share one place in
+    the uniform distribution. Without training documents, every token has probability 1. Learning
+    ends when a step gains less than ``tolerance`` nats per held-out token. Long texts are scored
+    whole, other columns are ignored, and no rows give no rows.
     """
     deleted = F.pmod(F.xxhash64("text"), F.lit(delete_one_in)) == 0
     part = F.when(is_training, F.when(deleted, DELETED).otherwise(KEPT)).otherwise(UNSEEN)

@@ -82,7 +82,8 @@ def plan_mix(
     is a source like any other, and one without a weight is not taken. A target stops at
     ``max_epochs`` times its source, and the excess is reshared by weight. Tied quotients go to the
     earlier source. Repeated rows are separate documents. The same rows and seed give the same mix,
-    however they are partitioned; no rows give an empty one.
+    however they are partitioned; no rows give an empty one. A long document spans many blocks, ids
+    may be null, and other columns are ignored.
     """
     sized = docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"))
     sized = materialize(sized, "document-sizes")

@@ -71,7 +71,7 @@ def search(
     Scores are inner products of the original vectors in double precision, and ties go to the
     smaller id. Only ``usable_vectors`` take part, a shorter one as if padded with zeros. An id
     names one vector, and repeated rows count once. With no queries or no candidates the result is
-    empty.
+    empty. Columns other than ``vec_id`` and ``embedding`` are ignored.
     """
     layout, k = index.layout, settings.k
     fitting = queries.withColumn("embedding", F.slice("embedding", 1, len(layout.rotation)))

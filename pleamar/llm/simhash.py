@@ -85,9 +85,10 @@ def near_duplicates(
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable over links.
 
-    There is one row per input row, so repeated rows repeat. Texts without words have fingerprint
-    zero and link like any other. A null id is smallest only in a component that has no other.
-    Copies are reduced to one fingerprint before links are sought, however many they are.
+    There is one row per input row, so repeated rows repeat. Null and wordless texts have
+    fingerprint zero and link like any other. A null id is smallest only in a component that has no
+    other. Copies are reduced to one fingerprint before links are sought, however many they are.
+    Long texts are hashed whole, other columns are ignored, and no rows give no rows.
     """
     hashed = docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     hashed = materialize(hashed, "fingerprints").rows

@@ -42,7 +42,8 @@ def count_tokens(
 
     A row has ``doc_id``, ``section`` (from 0), ``name``, ``start`` and ``end`` (code points, end
     exclusive), ``n_tokens``, ``n_crossing`` (those of them that the rule placed) and
-    ``doc_tokens``.
+    ``doc_tokens``. Long texts are encoded whole, other columns are ignored, and no rows give no
+    rows.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")

@@ -12,27 +12,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pleamar.functions.arrays import let
+from pleamar.llm.frames import hash_table, join_one_copy
 from pleamar.llm.json_schema import Schema, parse_strictly, violations
 from pleamar.operators.ordering import number_rows
 from pleamar.scratch import Batch, materialize
 
-MESSAGES = (
-    "conv_id long, turn long, role string, text string, tool_call_id string, tool_calls "
+_TOOL_COLUMNS = (
+    "tool_call_id string, tool_calls "
     "array<struct<id string, name string, arguments string, depends_on array<string>>>"
 )
-
-# A hash table cannot spill, so joins sort once a task would hold more identifiers than this.
-_HASHED_ROWS = 500_000
+MESSAGES = f"conv_id long, turn long, role string, text string, {_TOOL_COLUMNS}"
 
 
 def format_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """One row per message, call and result: ``conv_id``, ``position``, ``kind``, ``turn``,
-    ``call_id``, ``problems`` and ``json``.
+    """One row per message, call and result, with its ``position``, ``problems`` and ``json``.
 
-    ``messages`` has the columns of ``MESSAGES``; others are ignored. A result has the role ``tool``
-    and names its call in ``tool_call_id``. ``tools`` has the JSON Schema of each tool's arguments.
+    ``messages`` has the columns of ``MESSAGES``, of which a plain chat may lack the last two. A
+    result has the role ``tool`` and names its call in ``tool_call_id``. ``tools`` has the JSON
+    Schema of each tool's arguments.
 
     Positions count from 0. Messages go by turn, null last, and within a turn by a digest of their
     content. A message's calls follow its text in dependency order, then as listed, and a result
@@ -43,14 +43,17 @@ def format_chats(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     ``duplicate_id`` (an earlier call has it), ``unanswered``, ``unknown_dependency`` (on no call of
     this or an earlier message), ``dependency_cycle`` (such calls go last), ``unknown_tool``,
     ``malformed_arguments`` (kept as a string) and each schema violation. For a result it names
-    ``orphan_result`` or ``duplicate_result``, and such a result stays where it was logged.
+    ``orphan_result`` or ``duplicate_result``, and such a result stays where it was logged. Empty
+    and long texts are kept as they are, other columns are ignored, and no rows give no rows.
     """
+    for field in StructType.fromDDL(_TOOL_COLUMNS):
+        if field.name not in messages.columns:
+            messages = messages.withColumn(field.name, F.lit(None).cast(field.dataType))
     events = _events(messages)
     outline = materialize(events.drop("turn", "role", "content").distinct(), "chat-outline")
     placed = _with_positions(materialize(_link(outline), "chat-links").rows)
-    contents = events.select("event", "turn", "role", "content").dropDuplicates(["event"])
     is_call = F.col("kind") == "call"
-    whole = contents.join(placed, "event")
+    whole = join_one_copy(placed, events.select("event", "turn", "role", "content"), "event")
     whole = whole.withColumn("arguments", F.when(is_call, parse_strictly(F.col("content"))))
     faults = F.when(is_call, _argument_problems(tools)).otherwise(F.array())
     return whole.select(
@@ -126,7 +129,7 @@ def _link(outline: Batch) -> DataFrame:
         F.expr("min(IF(kind = 'call', struct(event, tool), NULL)) AS first_call"),
         F.expr("min(IF(kind = 'result', event, NULL)) AS first_result"),
     )
-    links = _as_hash_table(materialize(links, "call-identifiers"))
+    links = hash_table(materialize(links, "call-identifiers"), row_bytes=400)
 
     needs = events.select("event", F.explode("depends_on").alias("id"))
     needs = needs.select("event", F.struct("event.conv_id", "id").alias("link"))
@@ -165,12 +168,6 @@ def _with_positions(linked: DataFrame) -> DataFrame:
     return joined.withColumn("position", F.col("row_no") - F.col("first_row_no"))
 
 
-def _as_hash_table(stored: Batch) -> DataFrame:
-    partitions = int(stored.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fits = stored.n_rows <= _HASHED_ROWS * partitions
-    return stored.rows.hint("shuffle_hash") if fits else stored.rows
-
-
 def _argument_problems(tools: Mapping[str, Schema]) -> Column:
     arguments = F.col("arguments")
     checks = [F.when(F.col("tool") == n, violations(arguments, s)) for n, s in tools.items()]

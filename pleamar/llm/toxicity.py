@@ -72,7 +72,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` (0 to 1), ``n_words`` and ``clauses`` for each input row.
 
-        Texts without a matched clause, null and empty ones too, all get the same score.
+        Texts without a matched clause, null and empty ones too, all get the same score. Long texts
+        are read whole, null ids and repeated rows are scored like any other, other columns are
+        ignored, and no rows give no rows.
         """
         matched = docs.select("doc_id", self.match(F.col("text")).alias("found"))
         terms = zip(self.coefficients, _features(F.col("found")))

@@ -112,6 +112,12 @@ def test_no_messages_give_no_events(spark):
     assert formatted(spark, []) == []
 
 
+def test_a_plain_chat_needs_no_tool_columns(spark):
+    chat = frame(spark, [(1, 0, "user", "hi")], "conv_id long, turn long, role string, text string")
+    (event,) = format_chats(chat, {}).collect()
+    assert json.loads(event.json) == {"content": "hi", "role": "user", "type": "message"}
+
+
 def test_each_schema_keyword_is_checked(spark):
     schema = {
         "type": "object",
