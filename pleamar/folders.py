@@ -28,7 +28,13 @@ class Folder:
         if not self._file_system.exists(self._location):
             return []
         entries = self._file_system.listStatus(self._location)
-        return sorted(entry.getPath().getName() for entry in entries)
+        if not len(entries):
+            return []
+        # The JVM prints all paths as "{a,b}" at once; a call for each would cost far more.
+        jvm, parent = self.spark._jvm, entries[0].getPath().toString().rpartition("/")[0]
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{parent}/")[1:])
 
     def data_files(self) -> dict[str, int]:
         """The bytes of each file directly inside that Spark reads, by path; a file lists itself."""

@@ -48,6 +48,8 @@ class SnapshotGate:
         received = snapshot_sizes(backlog).withColumnRenamed("n_rows", "n_received")
         short = self._open.read().join(received, RUN, "left")
         short = short.where("ifnull(n_received, 0) < n_rows")
-        unannounced = received.join(self._announced.read(), RUN, "left_anti")
+        # A literal bound lets the scan skip the announcements of older runs.
+        is_recent = F.col("run_id") >= backlog.agg(F.min("run_id")).first()[0]
+        unannounced = received.join(self._announced.read().where(is_recent), RUN, "left_anti")
         unfinished = short.select(*RUN).union(unannounced.select(*RUN))
         return unfinished.groupBy("feed_id").agg(F.min("run_id").alias("held_from"))

@@ -130,6 +130,15 @@ def test_compaction_merges_small_files_whole_or_not_at_all(spark, table, monkeyp
     assert table.read().count() == len(rows) + 1
 
 
+def test_a_folder_lists_awkward_names(spark, tmp_path):
+    folder, names = tmp_path / "a, b", [",", "x,file y", "{é}"]
+    folder.mkdir()
+    assert Folder(spark, str(folder)).names() == []
+    for name in names:
+        (folder / name).touch()
+    assert Folder(spark, str(folder)).names() == names
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
