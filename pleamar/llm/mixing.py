@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pleamar.functions.arrays import let
 from pleamar.llm.apportionment import capped_shares, sainte_lague
-from pleamar.llm.frames import lookup, whole_text, with_running_total
+from pleamar.llm.frames import join_one_copy, lookup, whole_text, with_running_total
 from pleamar.scratch import Batch, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -130,7 +130,7 @@ def with_texts(mix: Mix, docs: DataFrame) -> DataFrame:
     own = [name for name in mix.pieces.columns if name != "doc_id"]
     by_document = mix.pieces.groupBy(F.struct("doc_id").alias("key"), "source", "offset")
     gathered = by_document.agg(F.collect_list(F.struct(*own)).alias("pieces"))
-    texts = docs.select(F.struct("doc_id").alias("key"), whole_text()).dropDuplicates(["key"])
+    texts = docs.select(F.struct("doc_id").alias("key"), whole_text())
 
     def cut(words: Column) -> Column:
         def with_text(piece: Column) -> Column:
@@ -142,7 +142,7 @@ def with_texts(mix: Mix, docs: DataFrame) -> DataFrame:
 
     is_cut = F.exists("pieces", lambda piece: piece.end - piece.start < piece.size)
     words = F.when(is_cut, F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0))
-    return gathered.join(texts, "key").select("key.doc_id", F.inline(let(words, cut)))
+    return join_one_copy(gathered, texts, "key").select("key.doc_id", F.inline(let(words, cut)))
 
 
 def _describe_sources(
