@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pleamar.functions.arrays import let
 from pleamar.llm.batches import expand_ranges, offsets_of, slabs, stretch_sums
 from pleamar.llm.components import connected_components
 from pleamar.llm.frames import whole_text
@@ -63,21 +64,21 @@ class Pivots:
         for zone in range(self.n_zones):
             bits = sum(1 << bit for bit in range(zone, 64, self.n_zones))
             pivots += [pivots[0] ^ (draw.getrandbits(64) & bits) for _ in range(self.per_zone)]
-        signed = np.array(pivots, np.uint64).view(np.int64)
-        coordinates = [f"tinyint(bit_count({fingerprint} ^ {pivot}L))" for pivot in signed]
-        return F.expr(f"array({', '.join(coordinates)})")
+        signed = ", ".join(f"{pivot}L" for pivot in np.array(pivots, np.uint64).view(np.int64))
+        return F.expr(f"transform(array({signed}), p -> tinyint(bit_count({fingerprint} ^ p)))")
 
-    def cells(self, distances: str) -> Column:
+    def cells(self, distances: Column) -> Column:
         """The cells of a row of the table, one for each choice of ``shared_zones`` zones."""
 
-        def coordinates(zone: int) -> str:
-            first = self.n_free + zone * self.per_zone
-            columns = range(first, first + self.per_zone)
-            return ", ".join(f"{distances}[{column}] - {distances}[0]" for column in columns)
+        def zone_key(zone: int) -> Column:
+            own = F.slice(distances, self.n_free + zone * self.per_zone + 1, self.per_zone)
+            return F.xxhash64(F.lit(zone), F.transform(own, lambda one: one - distances[0]))
 
-        choices = enumerate(combinations(range(self.n_zones), self.shared_zones))
-        keys = [f"xxhash64({n}, {', '.join(map(coordinates, zones))})" for n, zones in choices]
-        return F.expr(f"array({', '.join(keys)})")
+        def choices(keys: Column) -> Column:
+            chosen = combinations([keys[zone] for zone in range(self.n_zones)], self.shared_zones)
+            return F.array(*[F.xxhash64(*zones) for zones in chosen])
+
+        return let(F.array(*map(zone_key, range(self.n_zones))), choices)
 
 
 def near_duplicates(
@@ -130,7 +131,7 @@ def spanning_links(fingerprints: DataFrame, pivots: Pivots, tile_rows: int = 102
     """
     distances = pivots.distances("fingerprint").alias("distances")
     table = fingerprints.select("fingerprint", distances)
-    placed = table.select("fingerprint", F.explode(pivots.cells("distances")).alias("cell"))
+    placed = table.select("fingerprint", F.explode(pivots.cells(table.distances)).alias("cell"))
     shared = placed.groupBy("cell").count().where("count > 1")
     shared = shared.select("cell", F.ceil(F.col("count") / tile_rows).alias("n_tiles"))
     tiled = placed.join(shared, "cell").select(
