@@ -3,6 +3,7 @@
 Each stage takes the session, what the stage before it kept, and the data folder. All but the last
 return the columns that they were given, whatever their names. A document is its id together with
 its text, so rows with null or repeated ids are each judged by their own text. No rows give no rows.
+The stages change one setting of the session: they lower the size of its Arrow batches.
 """
 
 from __future__ import annotations
@@ -26,11 +27,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Texts that are null or have no letter are rejected. A null ``lang`` only keeps a document out of
     training, so a corpus without any label has no known language and keeps nothing.
     """
+    _use_small_batches(spark)
     return docs.where(~fit_identifier(docs).identify(F.col("text"))["rejected"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that of the smallest id, null last."""
+    _use_small_batches(spark)
     wrapped = _wrap(docs)
     grouped = simhash.near_duplicates(wrapped, shingle_words=3, pivots=simhash.Pivots(2))
     stays = (F.col("doc_id") == F.col("component_id")).alias("stays")
@@ -43,6 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain an item of the folder's benchmark. Null texts stay."""
+    _use_small_batches(spark)
     wrapped = _wrap(docs)
     leaks = decontamination.find_leaks(wrapped, read_table(spark, sf_dir, "benchmark"))
     leaky = lookup(materialize(leaks.select("doc_id").distinct(), "leaks"), _IDENTITY_BYTES)
@@ -51,6 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and correct ``n_chars`` where a text changed. Every row stays."""
+    _use_small_batches(spark)
     wrapped = _wrap(docs)
     scanned = SecretLedger(scratch_folder(spark, "secret-ledger")).scan(wrapped, ["doc_id"])
     found = scanned.where("size(findings) > 0").select("doc_id", "findings").distinct()
@@ -96,6 +101,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Executors keep several copies of a batch of texts outside their heap, from stage to stage."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def _wrap(docs: DataFrame) -> DataFrame:
     """The identity as ``doc_id``, the ``text``, and the whole ``row`` where no name can clash."""
     is_null = F.col("doc_id").isNull().alias("is_null")
