@@ -20,7 +20,7 @@ def test_a_backfill_only_adds_and_adds_once(spark, awkward_dir, home):
     work = Workspace(spark, awkward_dir, home.path)
     added = queries.backfill_missing_dates(spark, awkward_dir, home.path)
     assert queries.backfill_missing_dates(spark, awkward_dir, home.path).isEmpty()
-    expected = work.panel().union(added.drop("run_id", "below_mark"))
+    expected = Workspace(spark, awkward_dir).panel().union(added.drop("run_id", "below_mark"))
     assert_same_rows(work.open_target().read().toArrow(), expected.toArrow())
 
 
