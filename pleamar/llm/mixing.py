@@ -105,7 +105,8 @@ def plan_mix(
 
     quotas = _shard_quotas(sources, apportion, int(n_blocks.sum()), settings.shard_blocks)
     lined = _line_up(sized, settings.seed).join(sources, F.expr("own_source <=> source"))
-    pieces = _cut(lined, block).join(_select_blocks(quotas), ["party", "block"])
+    # Size estimates miss that a quota becomes thousands of slots, and would have them broadcast.
+    pieces = _cut(lined, block).join(_select_blocks(quotas).hint("merge"), ["party", "block"])
     places = ["shard", "slot", "position", "epoch", "start", "end"]
     pieces = pieces.select("doc_id", "source", "party", "offset", "size", *places)
     pieces = materialize(pieces, "mix-pieces").rows
