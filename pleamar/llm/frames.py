@@ -25,9 +25,14 @@ def after_doc_id(docs: DataFrame, columns: str) -> StructType:
     return StructType([doc_id, *StructType.fromDDL(columns)])
 
 
+def fits_broadcast(stored: Batch, row_bytes: int) -> bool:
+    """Whether these counted rows may be sent to every executor."""
+    return stored.n_rows * row_bytes <= BROADCAST_BYTES
+
+
 def lookup(stored: Batch, row_bytes: int) -> DataFrame:
     """Counted rows as one side of a join: broadcast if they fit, and otherwise shuffled."""
-    fits = stored.n_rows * row_bytes <= BROADCAST_BYTES
+    fits = fits_broadcast(stored, row_bytes)
     return F.broadcast(stored.rows) if fits else hash_table(stored, row_bytes)
 
 
