@@ -144,20 +144,30 @@ def surviving_pairs(
     is Beta(d/2, (D-d)/2). A pair is abandoned once its partial distance exceeds what one on the
     radius would show by ``significance`` standard deviations. After the last block that is exact.
     """
-    width = sum(block.shape[1] for block in queries)
-    left, right = np.nonzero(radii >= 0)
-    limits, distances, seen = radii[left, right], 0, 0
-    for query_block, candidate_block in zip(queries, candidates):
-        gaps = query_block.take(left, axis=0) - candidate_block.take(right, axis=0)
+    seen = np.cumsum([block.shape[1] for block in queries])
+    shares = seen / seen[-1]
+    deviations = np.sqrt(2 * shares * (1 - shares) / (seen[-1] + 2))
+    allowed = np.minimum(shares + significance * deviations, 1)
+
+    # Every pair needs the first block, for which one matrix product beats gathering rows.
+    distances = _squared_distances(queries[0], candidates[0])
+    alive = np.flatnonzero(distances <= radii * allowed[0])
+    left, right = np.divmod(alive, radii.shape[1])
+    limits, distances = radii.take(alive), distances.take(alive)
+    for query_block, candidate_block, share in zip(queries[1:], candidates[1:], allowed[1:]):
+        gaps = query_block.take(left, axis=0)
+        gaps -= candidate_block.take(right, axis=0)
         distances += np.einsum("ij,ij->i", gaps, gaps)
-        seen += query_block.shape[1]
-        share = seen / width
-        deviation = np.sqrt(2 * share * (1 - share) / (width + 2))
-        alive = np.flatnonzero(distances <= limits * min(share + significance * deviation, 1))
+        alive = np.flatnonzero(distances <= limits * share)
         left, right, limits, distances = left[alive], right[alive], limits[alive], distances[alive]
     return left, right
 
 
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    lengths = np.add.outer(np.square(left).sum(axis=1), np.square(right).sum(axis=1))
+    return np.maximum(lengths - 2 * left @ right.T, 0)
+
+
 class _Best:
     """The ``k`` best candidates so far of a table of queries, and the scores to beat."""
 
