@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pleamar.llm.frames import per_key
 from pleamar.scratch import materialize
 
 
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_parents(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy(F.col("child").alias(key)).agg(F.min("parent").alias("lowest"))
+    return per_key(edges, "child", F.min("parent").alias("lowest")).withColumnRenamed("child", key)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -101,7 +101,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(
         "item.values AS expected",
         "doc.values AS actual",
     )
-    alignments = _alignments(hits.repartition("doc_id", "item"))
+    # Rows that share an id may be very many, so their hits are combined before they meet.
+    alignments = _alignments(hits.distinct().repartition("doc_id", "item"))
     consistent = F.col("n_conflicts") <= (1 - criteria.min_consistency) * F.col("n_slots")
     matches = alignments.where(consistent).groupBy("doc_id", "item", "n_tokens")
     matches = matches.agg(

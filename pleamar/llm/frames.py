@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pleamar.scratch import Batch
+from pleamar.scratch import Batch, materialize
 
 BROADCAST_BYTES = 64 << 20
 HASH_TABLE_BYTES = 64 << 20
@@ -46,6 +46,16 @@ def hash_table(stored: Batch, row_bytes: int) -> DataFrame:
     return stored.rows.hint("shuffle_hash") if fits else stored.rows
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """One row of aggregates per key, for a join with rows of which very many may share a key.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle.
+    Grouping by the bare key would prevent that, by ending the aggregation in the join's own stage.
+    """
+    grouped = rows.groupBy(F.struct(key).alias("_key")).agg(*aggregates)
+    return grouped.select("_key.*", *grouped.columns[1:])
+
+
 def join_one_copy(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """Join one of the ``rows`` of each key to the stored ones, shuffling those rows only once."""
     # Storage makes a struct's fields nullable. A cast left to the join would cost a second shuffle.
@@ -55,12 +65,23 @@ def join_one_copy(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 def hash_sample(rows: DataFrame, key: str, size: int, n_rows: int) -> DataFrame:
     """At most ``size`` of the ``n_rows`` rows, those whose keys hash lowest, in hash order."""
-    draw = F.xxhash64(F.lit("sample"), key) / 2.0**64 + 0.5
+    draw = F.xxhash64(F.lit("sample"), key)
     # Without this filter every partition would send its own ``size`` lowest rows to one task.
-    likely = rows.where(draw <= (2 * size + 100) / max(n_rows, 1))
+    likely = rows.where(_may_be_among_lowest(draw, size, max(n_rows, 1)))
     return likely.orderBy(draw, key).limit(size)
 
 
+def low_draws(stored: DataFrame, group: str, size: int) -> DataFrame:
+    """The rows whose ``draw``, a 64-bit hash, may be among the ``size`` lowest of their group.
+
+    However large a group is, about twice ``size`` of its rows remain, which one task can rank.
+    """
+    counts = materialize(stored.groupBy(group).agg(F.count("*").alias("_n_rows")), "group-sizes")
+    counted = stored.join(lookup(counts, row_bytes=128), group)
+    is_low = _may_be_among_lowest(F.col("draw"), size, F.col("_n_rows"))
+    return counted.where(is_low).drop("_n_rows")
+
+
 def with_running_total(
     rows: DataFrame, name: str, amount: Column, group: str, bucket: Column, order: Sequence[str]
 ) -> DataFrame:
@@ -77,5 +98,9 @@ def with_running_total(
     return placed.join(bases, "_place").select(*rows.columns, (F.col("_base") + within).alias(name))
 
 
+def _may_be_among_lowest(draw: Column, size: int, n_rows: Column | int) -> Column:
+    return draw / 2.0**64 + 0.5 <= (2 * size + 100) / n_rows
+
+
 def _sum_before(amount: Column, window: Window) -> Column:
     return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0)) - amount

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pleamar.llm.batches import offsets_of, stretch_sums, text_chunks, text_slabs
 from pleamar.llm.characters import MULTIPLIER, Characters, fold, is_in_word, look_up
-from pleamar.llm.frames import lookup, whole_text
+from pleamar.llm.frames import lookup, low_draws, whole_text
 from pleamar.scratch import materialize
 
 UNDETERMINED = "und"
@@ -210,7 +210,8 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.select("lang", whole_text(), F.xxhash64("text").alias("draw"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = usable.select("lang", "draw").distinct().withColumn("rank", rank)
+    draws = materialize(usable.select("lang", "draw").distinct(), "language-draws").rows
+    ranked = low_draws(draws, "lang", size).withColumn("rank", rank)
     chosen = materialize(ranked.where(F.col("rank") <= size), "language-sample-keys")
     texts = usable.join(lookup(chosen, row_bytes=64), ["lang", "draw"])
     return materialize(texts.dropDuplicates(["lang", "draw"]), "language-sample").rows

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pleamar.functions.arrays import let
 from pleamar.llm.apportionment import capped_shares, sainte_lague
 from pleamar.llm.frames import join_one_copy, lookup, whole_text, with_running_total
+from pleamar.operators.skew import number_copies
 from pleamar.scratch import Batch, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -110,8 +111,10 @@ def plan_mix(
     places = ["shard", "slot", "position", "epoch", "start", "end"]
     pieces = pieces.select("doc_id", "source", "party", "offset", "size", *places)
     pieces = materialize(pieces, "mix-pieces").rows
-    taken = pieces.groupBy("party", "offset", "size").agg(F.expr("sum(end - start) AS taken"))
-    documents = lined.join(taken, ["party", "offset", "size"], "left").selectExpr(
+    taken = pieces.groupBy("party", "offset").agg(F.expr("sum(end - start) AS taken"))
+    # Any number of empty documents may share an offset, so they stay out of the join.
+    filled = lined.where("size > 0").join(taken, ["party", "offset"], "left")
+    documents = filled.unionByName(lined.where("size <= 0"), allowMissingColumns=True).selectExpr(
         "doc_id", "source", "size", "source_size", "target", "ifnull(taken, 0) AS taken"
     )
     return Mix(block, documents, quotas.select("shard", "source", "quota"), pieces.drop("party"))
@@ -209,12 +212,18 @@ def _select_blocks(quotas: DataFrame) -> DataFrame:
 
 
 def _line_up(sized: Batch, seed: int) -> DataFrame:
-    """Give each document its ``offset`` on its source's line."""
-    drawn = sized.rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    """Give each document its ``offset`` on its source's line.
+
+    Rows that are alike find their place as one, so that no number of them can crowd a bucket.
+    """
+    alike = sized.rows.groupBy("doc_id", "source", "size").agg(F.count("*").alias("n_alike"))
+    drawn = alike.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
     bucket = F.shiftright("draw", 64 - max((sized.n_rows >> 18).bit_length(), 8))
     order = ["draw", "doc_id", "size"]
-    lined = with_running_total(drawn, "offset", F.col("size"), "source", bucket, order)
-    lined = lined.select("doc_id", F.col("source").alias("own_source"), "size", "offset")
+    lined = with_running_total(drawn, "offset", F.expr("size * n_alike"), "source", bucket, order)
+    lined = number_copies(lined, F.col("n_alike"), ["draw"]).selectExpr(
+        "doc_id", "source AS own_source", "size", "offset + number * size AS offset"
+    )
     return materialize(lined, "source-lines").rows
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pleamar.functions.arrays import let
 from pleamar.llm.batches import expand_ranges, offsets_of, slabs, stretch_sums
 from pleamar.llm.components import connected_components
-from pleamar.llm.frames import whole_text
+from pleamar.llm.frames import per_key, whole_text
 from pleamar.scratch import materialize
 
 HASH_SEED = 42
@@ -102,7 +102,7 @@ def near_duplicates(
     members = distinct.join(roots, "fingerprint", "left").where("root IS NOT NULL OR n_docs > 1")
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
     members = materialize(members, "grouped-fingerprints").rows
-    smallest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    smallest = per_key(members, "root", F.min("first_id").alias("component_id"))
     components = members.join(smallest, "root").select("fingerprint", "component_id")
     return hashed.join(components, "fingerprint", "left").select(
         "doc_id", "fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")
@@ -132,7 +132,7 @@ def spanning_links(fingerprints: DataFrame, pivots: Pivots, tile_rows: int = 102
     distances = pivots.distances("fingerprint").alias("distances")
     table = fingerprints.select("fingerprint", distances)
     placed = table.select("fingerprint", F.explode(pivots.cells(table.distances)).alias("cell"))
-    shared = placed.groupBy("cell").count().where("count > 1")
+    shared = per_key(placed, "cell", F.count("*").alias("count")).where("count > 1")
     shared = shared.select("cell", F.ceil(F.col("count") / tile_rows).alias("n_tiles"))
     tiled = placed.join(shared, "cell").select(
         "cell",
@@ -140,11 +140,13 @@ def spanning_links(fingerprints: DataFrame, pivots: Pivots, tile_rows: int = 102
         F.pmod(F.xxhash64("fingerprint"), F.col("n_tiles")).alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias("other"),
     )
+    unit = ["cell", "first", "second"]
+    tiled = tiled.selectExpr("*", "least(own, other) AS first", "greatest(own, other) AS second")
+    # The join's partitions would also do for the grouping, and keep all of a cell's units together.
+    tiled = tiled.repartition(*unit)
     # A row of the table is cheaper to compute again than to shuffle for the many lone fingerprints.
     member = F.struct((F.col("own") > F.col("other")).alias("is_second"), "fingerprint", distances)
-    units = tiled.withColumn("member", member).groupBy(
-        "cell", F.least("own", "other"), F.greatest("own", "other")
-    )
+    units = tiled.withColumn("member", member).groupBy(unit)
     units = units.agg(
         F.sort_array(F.collect_list("member")).alias("members"),
         F.every(F.col("own") == F.col("other")).alias("one_tile"),
