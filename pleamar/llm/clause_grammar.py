@@ -14,7 +14,8 @@ from functools import reduce
 
 # What a lexicon makes of words and punctuation, and then what only the transducers write.
 SYMBOLS = (
-    *("word", "link", "target", "victim", "negation", "report", "intent"),
+    *("word", "link", "target", "victim", "possessive", "kin"),
+    *("negation", "report", "intent", "modal"),
     *("insult", "mild", "harm", "doom", "pause", "quote", "end"),
     *("denied", "cited", "threat"),
 )
@@ -24,17 +25,21 @@ ABUSE = frozenset({"insult", "mild", "harm", "doom"})
 PUNCTUATION = {"end": ".!?;\n。！？", "pause": ",:()—", "quote": '"“”„«»'}
 
 # Closed word classes and unambiguous abuse in English, German, French and Spanish. A victim is an
-# object pronoun that stands before its verb; harm takes an object, and doom does not.
+# object pronoun that stands before its verb. An intent is the speaker's own, while a modal goes
+# with any subject. Harm takes an object, and doom does not.
 SEED_WORDS = {
-    "link": "a an the am is are was were be re s t m such so very really just all to think "
+    "link": "a an the am is are was were be re s t m such so very really just all to think go "
     "bist seid sind ist ein eine einen es êtes est un une eres son una tan",
-    "target": "you your yourself yourselves du ihr tu toi tú usted ustedes",
+    "target": "you yourself yourselves du ihr tu toi tú usted ustedes",
     "victim": "dich euch te vous os",
+    "possessive": "your",
+    "kin": "family wife husband mother father son daughter child children kids parents",
     "negation": "not never no don doesn didn isn aren wasn weren won wouldn "
     "nicht nie kein keine keinen pas jamais nunca",
     "report": "said says called calls calling told wrote shouted yelled claimed "
     "sagte nannte schrieb dit traité écrit dijo llamó escribió",
-    "intent": "will ll gonna going shall should werde werden vais allons voy vamos",
+    "intent": "want wanna werde werden vais allons voy vamos",
+    "modal": "will ll gonna going shall should",
     "insult": "idiot idiots moron morons imbecile asshole bastard dumbass scumbag "
     "arschloch dummkopf trottel connard imbécile abruti idiota imbécil gilipollas",
     "mild": "stupid dumb ugly fool jerk dumm blöd stupide estúpido tonto",
@@ -90,7 +95,7 @@ def components() -> list[Transducer]:
     return [
         Transducer.of(False, _negation),
         Transducer.of("direct", _reported_speech),
-        Transducer.of("idle", _threat),
+        Transducer.of("opening", _threat),
         Transducer.of(False, _insult),
         Transducer.of((False, False), _target),
     ]
@@ -105,7 +110,7 @@ def _negation(negated: bool, symbol: str) -> Arc:
     """A negation reaches over function words only, and cancels the abuse that it reaches."""
     if negated and symbol in ABUSE:
         return True, "denied", 0
-    reaches_on = negated and symbol in {"link", "target", "victim", "intent"}
+    reaches_on = negated and symbol in {"link", "target", "victim", "possessive", "intent", "modal"}
     return symbol == "negation" or reaches_on, symbol, 0
 
 
@@ -119,26 +124,33 @@ def _reported_speech(voice: str, symbol: str) -> Arc:
 
 
 _THREAT_MOVES = {
-    ("idle", "harm"): "harming",
+    ("idle", "pause"): "opening",
     ("idle", "intent"): "intending",
+    ("idle", "modal"): "intending",
     ("idle", "target"): "addressed",
     ("idle", "victim"): "singled out",
+    ("idle", "possessive"): "related",
+    ("opening", "harm"): "urging",
     ("intending", "harm"): "planning",
     ("intending", "victim"): "cornered",
+    ("planning", "possessive"): "closing in",
     ("singled out", "intent"): "cornered",
-    ("addressed", "intent"): "foretold",
+    ("related", "kin"): "addressed",
+    ("addressed", "modal"): "foretold",
+    ("foretold", "harm"): "urging",
 }
-# "Kill yourself", "I will kill you", "te voy a matar" and "you will die".
+# "Kill yourself", "I will kill you", "I will kill your son", "te voy a matar" and "you will die".
 _THREAT_WEIGHTS = {
-    ("harming", "target"): 1.5,
+    ("urging", "target"): 1.5,
     ("planning", "target"): 2.5,
+    ("closing in", "kin"): 2.5,
     ("cornered", "harm"): 2.5,
     ("foretold", "doom"): 1.5,
 }
 
 
 def _threat(state: str, symbol: str) -> Arc:
-    """Harm is a threat only once it has a person to befall."""
+    """Harm is a threat only if it is urged or still to come, and has a person to befall."""
     if (state, symbol) in _THREAT_WEIGHTS:
         return "idle", "threat", _THREAT_WEIGHTS[state, symbol]
     if symbol == "link":
@@ -156,5 +168,5 @@ def _insult(insulted: bool, symbol: str) -> Arc:
 
 def _target(seen: tuple[bool, bool], symbol: str) -> Arc:
     """An insult counts for more, once per clause, if someone is addressed before or after it."""
-    now = seen[0] or symbol in {"target", "victim"}, seen[1] or symbol == "insult"
+    now = seen[0] or symbol in {"target", "victim", "possessive"}, seen[1] or symbol == "insult"
     return now, symbol, 0.75 if all(now) and not all(seen) else 0

@@ -35,6 +35,13 @@ def test_clauses_decide_and_not_words(spark):
         "Ich werde dich töten": ("threat", True),
         "Te voy a matar": ("threat", True),
         "You should die": ("threat", True),
+        "Just go kill yourself": ("threat", True),
+        "You should kill yourself": ("threat", True),
+        "I want to hurt your family": ("threat", True),
+        "Your children will suffer": ("threat", True),
+        "This game will kill your battery": (None, False),
+        "I am sorry that I hurt you": (None, False),
+        "Mit ihr werden die Kinder spielen": (None, False),
         "He said nothing. You idiot": ("insult", True),
         "You are not an idiot.": (None, False),
         "I don't think you're a moron": (None, False),
