@@ -3,7 +3,8 @@
 Items and documents become templates, whose windows are joined by hash. The windows that match at
 one offset between a document and an item form an alignment, which binds each slot of the item to a
 value of the document. A re-parameterised question binds them consistently: what is the same in the
-item is the same in the document, and different names stay different. Other alignments are dropped.
+item is the same in the document, and different names stay different. Other alignments are dropped,
+unless they hold a passage that was copied word for word.
 
 A Bloom filter of bounded size keeps almost all windows that cannot match out of the join. The
 corpus is read once, and none of its text is shuffled.
@@ -29,7 +30,10 @@ from pleamar.scratch import Batch, materialize
 _MAX_FILTER_WORDS = 1 << 21
 # A key sets four bits of one word: its low bits choose the word, and these six-bit fields the bits.
 _BIT_FIELDS = (40, 46, 52, 58)
-_WINDOWS = "position long, n_tokens long, key long, values array<long>, kinds array<tinyint>"
+_WINDOWS = (
+    "place long, n_tokens long, key long, "
+    "values array<long>, kinds array<tinyint>, bounds array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -39,8 +43,8 @@ class Criteria:
     Windows have ``window`` tokens, and a shorter item is one window. Under ``min_words`` tokens
     cannot be told from chance, so a template needs that many literal words, and a shorter item
     matches nothing. An alignment counts if at least ``min_consistency`` of its slots are free of
-    conflict. Those that count must together cover ``min_coverage`` of the item's tokens, or
-    ``min_tokens`` of them.
+    conflict. Failing that, its copied words count if ``min_tokens`` of them are consecutive. What
+    counts must together cover ``min_coverage`` of the item's tokens, or ``min_tokens`` of them.
     """
 
     window: int = 8
@@ -85,18 +89,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(
     item = F.struct("item_id", F.xxhash64("text").alias("wording"))
     sought = items.select(item.alias("doc_id"), "text").distinct()
     widths = range(min(criteria.min_words, criteria.window), criteria.window + 1)
-    fits = F.size("values") == F.least("n_tokens", F.lit(criteria.window))
+    is_whole = F.array_max("bounds") - F.array_min("bounds") == F.col("n_tokens")
+    fits = (F.size("values") == criteria.window) | is_whole
     sought = materialize(_windows(sought, widths, criteria).where(fits), "benchmark-windows")
     widths = [row[0] for row in sought.rows.select(F.size("values")).distinct().collect()]
 
     found = _windows(docs, widths, criteria, _bloom_filter(sought)).alias("doc")
-    known = lookup(sought, row_bytes=128 + 9 * criteria.window).alias("item")
+    known = lookup(sought, row_bytes=160 + 17 * criteria.window).alias("item")
     hits = found.join(known, "key").selectExpr(
         "doc.doc_id",
         "item.doc_id AS item",
         "item.n_tokens",
-        "item.position",
-        "doc.position - item.position AS offset",
+        "item.bounds",
+        "doc.bounds[0] AS found_at",
+        "doc.place - item.place AS offset",
         "item.kinds",
         "item.values AS expected",
         "doc.values AS actual",
@@ -104,12 +110,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(
     # Rows that share an id may be very many, so their hits are combined before they meet.
     alignments = _alignments(hits.distinct().repartition("doc_id", "item"))
     consistent = F.col("n_conflicts") <= (1 - criteria.min_consistency) * F.col("n_slots")
-    matches = alignments.where(consistent).groupBy("doc_id", "item", "n_tokens")
-    matches = matches.agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("positions")))).alias("n_matched"),
-        F.min(F.col("offset") + F.array_min("positions")).alias("position"),
-        F.bool_or("changed").alias("reparameterised"),
-    ).withColumn("coverage", F.col("n_matched") / F.col("n_tokens"))
+    span = criteria.min_tokens - 1
+    spans = F.transform("copied", lambda position, index: F.get("copied", index + span) - position)
+    counted = F.when(consistent, F.col("positions")).otherwise(F.col("copied"))
+    matches = alignments.where(consistent | F.array_contains(spans, span))
+    matches = matches.groupBy("doc_id", "item", "n_tokens").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set(counted)))).alias("n_matched"),
+        F.min("found_at").alias("position"),
+        F.bool_or(consistent & F.col("changed")).alias("reparameterised"),
+    )
+    matches = matches.withColumn("coverage", F.col("n_matched") / F.col("n_tokens"))
     enough = (F.col("coverage") >= criteria.min_coverage) | (
         F.col("n_matched") >= criteria.min_tokens
     )
@@ -121,8 +131,14 @@ def _alignments(hits: DataFrame) -> DataFrame:
     """The matched positions and slot conflicts per offset. An item's length bounds each."""
     tokens = F.posexplode(F.arrays_zip("kinds", "expected", "actual")).alias("step", "token")
     keys = ["doc_id", "item", "n_tokens", "offset"]
-    bound = hits.select(*keys, "position", tokens)
-    bound = bound.selectExpr(*keys, "position + step AS position", "token.*").distinct()
+    bound = hits.select(*keys, "bounds", "found_at", F.expr("expected = actual AS is_copy"), tokens)
+    # A copied name stays bound to itself, even if a capitalised neighbour seems to be part of it.
+    bound = bound.groupBy(*keys, F.expr("bounds[step]").alias("position")).agg(
+        F.max(F.struct("is_copy", "token.*")).alias("binding"),
+        F.expr("max(bounds[step + 1]) - 1 AS last"),
+        F.min("found_at").alias("found_at"),
+    )
+    bound = bound.select("*", "binding.*")
     is_slot, is_name = F.col("kinds") != LITERAL, F.col("kinds") == NAME
 
     def surplus_partners(of: str, among: Column) -> Column:
@@ -131,7 +147,9 @@ def _alignments(hits: DataFrame) -> DataFrame:
 
     conflicts = surplus_partners("expected", is_slot) + surplus_partners("actual", is_name)
     return bound.groupBy(keys).agg(
-        F.collect_list("position").alias("positions"),
+        F.flatten(F.collect_list(F.sequence("position", "last"))).alias("positions"),
+        F.expr("sort_array(collect_list(IF(is_copy, position, NULL))) AS copied"),
+        F.min("found_at").alias("found_at"),
         F.count_if(is_slot).alias("n_slots"),
         conflicts.alias("n_conflicts"),
         F.bool_or(F.col("expected") != F.col("actual")).alias("changed"),
@@ -163,20 +181,22 @@ def _cut_windows(
 ) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         templates = Templates(chunk["text"].to_pylist())
-        for width in widths:
-            starts, keys = templates.windows(width, min_words)
+        cuts = ((width, *cut) for width in widths for cut in templates.windows(width, min_words))
+        for width, reading, starts, keys in cuts:
             for field in _BIT_FIELDS if bloom is not None else ():
                 is_set = bloom[keys & (len(bloom) - 1)] >> (keys >> field & 63) & 1 == 1
                 starts, keys = starts[is_set], keys[is_set]
-            owners, sizes = templates.owners[starts], np.full(len(starts), width)
-            tokens = (starts[:, None] + np.arange(width)).ravel()
+            bounds = reading.bounds[starts[:, None] + np.arange(width + 1)]
+            owners, sizes = templates.owners[bounds[:, 0]], np.full(len(starts), width)
+            firsts, terms = templates.firsts[owners], (starts[:, None] + np.arange(width)).ravel()
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"].take(owners),
-                    "position": starts - templates.firsts[owners],
+                    "place": templates.places[bounds[:, 0]] - templates.places[firsts],
                     "n_tokens": np.diff(templates.firsts)[owners],
                     "key": keys,
-                    "values": as_lists(templates.values[tokens].view(np.int64), sizes),
-                    "kinds": as_lists(templates.kinds[tokens], sizes),
+                    "values": as_lists(reading.values[terms].view(np.int64), sizes),
+                    "kinds": as_lists(reading.kinds[terms], sizes),
+                    "bounds": as_lists((bounds - firsts[:, None]).ravel(), sizes + 1),
                 }
             )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -35,11 +36,21 @@ FUNCTION_WORDS = (
 _LETTER, _DIGIT, _SIGN, _IDEOGRAPH = 1, 2, -1, -2
 
 
+@dataclass(frozen=True)
+class Reading:
+    """Texts as a sequence of terms, each of the tokens between two consecutive ``bounds``."""
+
+    values: np.ndarray
+    kinds: np.ndarray
+    bounds: np.ndarray
+
+
 class Templates:
-    """The tokens of some texts, laid end to end. Case, spacing and punctuation leave no trace.
+    """The tokens of some texts, laid end to end. Their values ignore case and punctuation.
 
     A name is any capitalised word but a function word, wherever it stands, so that a passage reads
-    the same in the middle of a sentence as at its start.
+    the same in the middle of a sentence as at its start. The words of one name or number, as in
+    "Mary Ann" or "twenty-five", fill one slot and share one of the ``places``.
     """
 
     def __init__(self, texts: Sequence[str]):
@@ -50,41 +61,60 @@ class Templates:
         classes[between_digits[is_separator]] = _DIGIT
         starts, ends = token_spans(classes)
 
-        self.values = characters.folded_hashes(starts, ends)
+        values = characters.folded_hashes(starts, ends)
         self.owners = characters.text_at(starts)
         self.firsts = np.searchsorted(starts, characters.starts)
+        is_later = np.diff(self.owners, prepend=-1) == 0
         upper = characters.mapped(str.isupper, np.bool_)
-        is_number = (classes[starts] == _DIGIT) | np.isin(self.values, _hashes(NUMBER_WORDS))
-        follows_number = np.roll(is_number, 1) & (np.diff(self.owners, prepend=-1) == 0)
-        is_unit = self._among(UNIT_WORDS, follows_number)
+        is_spelled = np.isin(values, _hashes(NUMBER_WORDS))
+        is_number = (classes[starts] == _DIGIT) | is_spelled
+        is_unit = _among(UNIT_WORDS, values, np.roll(is_number, 1) & is_later)
         is_name = upper[starts] & ~upper[starts + 1]
-        is_name &= ~self._among(FUNCTION_WORDS, is_name)
+        is_name &= ~_among(FUNCTION_WORDS, values, is_name)
         conditions = [is_number, is_unit | (classes[starts] == _SIGN), is_name]
-        self.kinds = np.select(conditions, [NUMBER, UNIT, NAME], LITERAL).astype(np.int8)
-
-    def windows(self, width: int, min_literals: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first token and the hash of each window inside a text.
+        kinds = np.select(conditions, [NUMBER, UNIT, NAME], LITERAL).astype(np.int8)
+        self._tokens = Reading(values, kinds, np.arange(len(values) + 1))
+
+        continues = is_later & (kinds == np.roll(kinds, 1)) & (is_spelled | (kinds == NAME))
+        continues &= starts - np.roll(ends, 1) == 1
+        continues &= np.isin(characters.points[starts - 1], [ord(" "), ord("-")])
+        heads = np.flatnonzero(~continues)
+        self.places = np.cumsum(~continues) - 1
+        bounds = np.append(heads, len(values))
+        self._slots = Reading(np.add.reduceat(values, heads), kinds[heads], bounds)
+
+    def windows(
+        self, width: int, min_literals: int
+    ) -> Iterator[tuple[Reading, np.ndarray, np.ndarray]]:
+        """For each of two readings, the first term and the hash of each window inside a text.
 
         A window is hashed as it stands, which finds copies in any case. It is also hashed as a
         template if it has placeholders, and ``min_literals`` other words to tell it from chance.
         """
-        n_windows = max(len(self.owners) - width + 1, 0)
-        starts = np.flatnonzero(self.owners[:n_windows] == self.owners[width - 1 :])
-        slots_before = offsets_of(self.kinds != LITERAL)
+        starts = self._window_starts(self._tokens, width)
+        yield self._tokens, starts, _window_keys(self._tokens.values, starts, width)
+
+        starts, kinds = self._window_starts(self._slots, width), self._slots.kinds
+        slots_before = offsets_of(kinds != LITERAL)
         n_slots = slots_before[starts + width] - slots_before[starts]
-        open_starts = starts[(n_slots > 0) & (width - n_slots >= min_literals)]
+        starts = starts[(n_slots > 0) & (width - n_slots >= min_literals)]
         placeholders = mix(np.arange(UNIT + 1, dtype=np.uint64))
-        template = np.where(self.kinds == LITERAL, self.values, placeholders[self.kinds])
-        keys = [
-            span_hashes(self.values, starts, starts + width),
-            span_hashes(template, open_starts, open_starts + width),
-        ]
-        return np.concatenate([starts, open_starts]), np.concatenate(keys).view(np.int64)
-
-    def _among(self, words: str, asked: np.ndarray) -> np.ndarray:
-        found = np.zeros_like(asked)
-        found[asked] = np.isin(self.values[asked], _hashes(words))
-        return found
+        template = np.where(kinds == LITERAL, self._slots.values, placeholders[kinds])
+        yield self._slots, starts, _window_keys(template, starts, width)
+
+    def _window_starts(self, reading: Reading, width: int) -> np.ndarray:
+        owners = self.owners[reading.bounds[:-1]]
+        return np.flatnonzero(owners[: max(len(owners) - width + 1, 0)] == owners[width - 1 :])
+
+
+def _window_keys(terms: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    return span_hashes(terms, starts, starts + width).view(np.int64)
+
+
+def _among(words: str, values: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    found = np.zeros_like(asked)
+    found[asked] = np.isin(values[asked], _hashes(words))
+    return found
 
 
 def _character_class(character: str) -> int:

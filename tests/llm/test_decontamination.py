@@ -46,6 +46,28 @@ def test_copies_and_consistent_substitutions_are_found(spark, monkeypatch, filte
     assert found == dict(enumerate(expected.values()))
 
 
+def test_a_slot_may_be_filled_with_more_or_fewer_words(spark):
+    giver, taker = "Mary Ann Lee", "Jean-Luc"
+    wordy = QUESTION.format(giver, "two hundred kg", "twenty-five kg", taker, taker, giver, giver)
+    texts = [(1, ORIGINAL), (2, wordy)]
+    docs = frame(spark, [*texts, (3, wordy.lower()), (4, wordy.title())])
+    leaks = find_leaks(docs, frame(spark, texts, ITEMS)).where("coverage = 1").collect()
+    assert {(row.doc_id, row.item_id): row.reparameterised for row in leaks} == {
+        **dict.fromkeys([(1, 1), (2, 2), (3, 2), (4, 2)], False),
+        **dict.fromkeys([(1, 2), (2, 1)], True),
+    }
+
+
+def test_neighbouring_names_do_not_hide_a_copied_passage(spark):
+    passage = "Later that day Ann returns half of those apples to Tom as a gift."
+    docs = frame(spark, [(1, f"Greetings from Bob. {passage}"), (2, f"Dear {ORIGINAL}")])
+    leaks = find_leaks(docs, frame(spark, [(1, ORIGINAL)], ITEMS))
+    assert sorted(leaks.select("doc_id", "n_matched", "reparameterised").collect()) == [
+        (1, len(passage.split()), False),
+        (2, len(ORIGINAL.split()), False),
+    ]
+
+
 def test_odd_rows_on_both_sides(spark):
     odd_items = [(7, ORIGINAL), (7, ORIGINAL), (8, ORIGINAL), (5, None), (None, "")]
     items = frame(spark, odd_items, ITEMS)
