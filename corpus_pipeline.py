@@ -48,7 +48,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that contain an item of the folder's benchmark. Null texts stay."""
     _use_small_batches(spark)
     wrapped = _wrap(docs)
-    leaks = decontamination.find_leaks(wrapped, read_table(spark, sf_dir, "benchmark"))
+    leaks = decontamination.find_wordings(wrapped, read_table(spark, sf_dir, "benchmark"))
     leaky = lookup(materialize(leaks.select("doc_id").distinct(), "leaks"), _IDENTITY_BYTES)
     return wrapped.join(leaky, "doc_id", "left_anti").select("row.*")
 

@@ -7,7 +7,8 @@ item is the same in the document, and different names stay different. Other alig
 unless they hold a passage that was copied word for word.
 
 A Bloom filter of bounded size keeps almost all windows that cannot match out of the join. The
-corpus is read once, and none of its text is shuffled.
+corpus is read once, and none of its text is shuffled. Copies of an item are sought once, and a stock
+phrase that is too short to be a leak pairs no document with the many items that share it.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pleamar.llm.batches import as_lists, text_chunks
-from pleamar.llm.frames import after_doc_id, lookup, whole_text
+from pleamar.llm.frames import after_doc_id, lookup, per_key, whole_text
 from pleamar.llm.templates import LITERAL, NAME, Templates
 from pleamar.scratch import Batch, materialize
 
@@ -34,6 +35,7 @@ _WINDOWS = (
     "place long, n_tokens long, key long, "
     "values array<long>, kinds array<tinyint>, bounds array<long>"
 )
+_MEASURES = ("position", "n_matched", "coverage", "reparameterised")
 
 
 @dataclass(frozen=True)
@@ -53,6 +55,10 @@ class Criteria:
     min_coverage: float = 0.6
     min_tokens: int = 13
 
+    def is_enough(self, n_matched: Column, n_tokens: Column) -> Column:
+        """Whether this many of an item's tokens make a leak."""
+        return (n_matched / n_tokens >= self.min_coverage) | (n_matched >= self.min_tokens)
+
 
 def flag_documents(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
     """Per input row: ``doc_id``, ``contaminated``, ``n_items`` and the best match's columns.
@@ -62,10 +68,12 @@ def flag_documents(docs: DataFrame, items: DataFrame, criteria: Criteria = Crite
     verdict. Long texts are read whole, and other columns are ignored. Without items every document
     is clean, and no documents give no rows.
     """
+    first = F.min(F.struct("item_id"))["item_id"].alias("item_id")
+    copies = per_key(_wordings(items), "wording", first, F.count("*").alias("n_copies"))
     best = F.min(F.struct(-F.col("coverage"), "item_id", "reparameterised"))
-    summary = find_leaks(docs, items, criteria).groupBy(F.col("doc_id").alias("leaky_id"))
-    summary = summary.agg(
-        F.count("*").alias("n"), F.max("coverage").alias("most"), best.alias("best")
+    leaks = find_wordings(docs, items, criteria).join(copies, "wording")
+    summary = leaks.groupBy(F.col("doc_id").alias("leaky_id")).agg(
+        F.sum("n_copies").alias("n"), F.max("coverage").alias("most"), best.alias("best")
     )
     joined = docs.select("doc_id").join(summary, F.expr("doc_id <=> leaky_id"), "left")
     return joined.selectExpr(
@@ -86,51 +94,82 @@ def find_leaks(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(
     Repeated rows on either side count once, null texts match nothing, and other columns are
     ignored.
     """
-    item = F.struct("item_id", F.xxhash64("text").alias("wording"))
-    sought = items.select(item.alias("doc_id"), "text").distinct()
+    leaks = find_wordings(docs, items, criteria).join(_wordings(items), "wording")
+    return leaks.select("doc_id", "item_id", *_MEASURES)
+
+
+def find_wordings(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+    """As ``find_leaks``, with one row for all items of one text, whose hash is ``wording``."""
+    sought = items.select(F.xxhash64("text").alias("doc_id"), "text").distinct()
     widths = range(min(criteria.min_words, criteria.window), criteria.window + 1)
     is_whole = F.array_max("bounds") - F.array_min("bounds") == F.col("n_tokens")
     fits = (F.size("values") == criteria.window) | is_whole
-    sought = materialize(_windows(sought, widths, criteria).where(fits), "benchmark-windows")
-    widths = [row[0] for row in sought.rows.select(F.size("values")).distinct().collect()]
-
-    found = _windows(docs, widths, criteria, _bloom_filter(sought)).alias("doc")
-    known = lookup(sought, row_bytes=160 + 17 * criteria.window).alias("item")
-    hits = found.join(known, "key").selectExpr(
-        "doc.doc_id",
-        "item.doc_id AS item",
-        "item.n_tokens",
-        "item.bounds",
-        "doc.bounds[0] AS found_at",
-        "doc.place - item.place AS offset",
-        "item.kinds",
-        "item.values AS expected",
-        "doc.values AS actual",
-    )
+    renamed = {"doc_id": "wording", "place": "item_place", "values": "expected"}
+    sought = _windows(sought, widths, criteria).where(fits).withColumnsRenamed(renamed)
+    sought = materialize(sought, "benchmark-windows").rows
+    sought = materialize(_mark_anchors(sought, criteria), "benchmark-anchors")
+    widths = [row[0] for row in sought.rows.select(F.size("expected")).distinct().collect()]
+
+    found = _windows(docs, widths, criteria, _bloom_filter(sought))
+    found = found.selectExpr("doc_id", "key", "place", "bounds[0] AS found_at", "values AS actual")
+    hits = _hits(materialize(found, "corpus-windows").rows, sought, criteria)
     # Rows that share an id may be very many, so their hits are combined before they meet.
-    alignments = _alignments(hits.distinct().repartition("doc_id", "item"))
+    alignments = _alignments(hits.distinct().repartition("doc_id", "wording"))
     consistent = F.col("n_conflicts") <= (1 - criteria.min_consistency) * F.col("n_slots")
     span = criteria.min_tokens - 1
     spans = F.transform("copied", lambda position, index: F.get("copied", index + span) - position)
     counted = F.when(consistent, F.col("positions")).otherwise(F.col("copied"))
     matches = alignments.where(consistent | F.array_contains(spans, span))
-    matches = matches.groupBy("doc_id", "item", "n_tokens").agg(
+    matches = matches.groupBy("doc_id", "wording", "n_tokens").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set(counted)))).alias("n_matched"),
         F.min("found_at").alias("position"),
         F.bool_or(consistent & F.col("changed")).alias("reparameterised"),
     )
     matches = matches.withColumn("coverage", F.col("n_matched") / F.col("n_tokens"))
-    enough = (F.col("coverage") >= criteria.min_coverage) | (
-        F.col("n_matched") >= criteria.min_tokens
-    )
-    columns = ["doc_id", "item.item_id", "position", "n_matched", "coverage", "reparameterised"]
-    return matches.where(enough).select(columns)
+    enough = criteria.is_enough(F.col("n_matched"), F.col("n_tokens"))
+    return matches.where(enough).select("doc_id", "wording", *_MEASURES)
+
+
+def _wordings(items: DataFrame) -> DataFrame:
+    return items.select(F.xxhash64("text").alias("wording"), "item_id").distinct()
+
+
+def _mark_anchors(windows: DataFrame, criteria: Criteria) -> DataFrame:
+    """Add ``is_anchor``, such that every leak of an item holds one of that item's anchors.
+
+    An item's most widely shared windows are no anchors for as long as together they cover too few
+    of its tokens to make a leak.
+    """
+    sharing = per_key(windows, "key", F.count_distinct("wording").alias("n_sharing"))
+    counted = windows.join(sharing, "key")
+    token = F.expr("explode(sequence(array_min(bounds), array_max(bounds) - 1))")
+    tokens = counted.where("n_sharing > 1").withColumn("token", token)
+    tokens = tokens.groupBy("wording", "n_tokens", "token").agg(F.max("n_sharing").alias("most"))
+    n_covered = F.row_number().over(Window.partitionBy("wording").orderBy(F.desc("most")))
+    tokens = tokens.withColumn("enough", criteria.is_enough(n_covered, F.col("n_tokens")))
+    limits = tokens.where("enough").groupBy("wording").agg(F.max("most").alias("most"))
+    is_anchor = F.expr("n_sharing <= ifnull(most, 1) AS is_anchor")
+    return counted.join(limits, "wording", "left").select(*windows.columns, is_anchor)
+
+
+def _hits(found: DataFrame, sought: Batch, criteria: Criteria) -> DataFrame:
+    """All matching windows of each document and item that have one of its anchors in common."""
+    known = lookup(sought, row_bytes=160 + 17 * criteria.window)
+    stock = known.where("NOT is_anchor")
+    anchored = found.join(known.where("is_anchor"), "key")
+    owner = F.struct("doc_id").alias("owner")
+    wanted = anchored.select(owner, "wording").distinct().join(stock, "wording")
+    offered = found.join(stock, "key", "left_semi").distinct().select(owner, "*")
+    # Repeated windows compress so well that size estimates would have them broadcast.
+    hits = anchored.unionByName(wanted.join(offered.hint("merge"), ["owner", "key"]).drop("owner"))
+    hits = hits.withColumn("offset", F.col("place") - F.col("item_place"))
+    return hits.drop("key", "place", "item_place", "is_anchor")
 
 
 def _alignments(hits: DataFrame) -> DataFrame:
     """The matched positions and slot conflicts per offset. An item's length bounds each."""
     tokens = F.posexplode(F.arrays_zip("kinds", "expected", "actual")).alias("step", "token")
-    keys = ["doc_id", "item", "n_tokens", "offset"]
+    keys = ["doc_id", "wording", "n_tokens", "offset"]
     bound = hits.select(*keys, "bounds", "found_at", F.expr("expected = actual AS is_copy"), tokens)
     # A copied name stays bound to itself, even if a capitalised neighbour seems to be part of it.
     bound = bound.groupBy(*keys, F.expr("bounds[step]").alias("position")).agg(

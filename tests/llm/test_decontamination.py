@@ -1,11 +1,13 @@
 """Template matching. The benchmark questions here are made up for the test."""
 
+import random
 import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from pleamar.llm.decontamination import find_leaks, flag_documents
+from pleamar.llm.decontamination import _alignments, find_leaks, flag_documents
 from pleamar.llm.queries import benchmark_leaks
 from tests.llm.corpora import frame, odd_rows, prose
 
@@ -68,6 +70,37 @@ def test_neighbouring_names_do_not_hide_a_copied_passage(spark):
     ]
 
 
+def test_neither_a_stock_phrase_nor_copies_of_an_item_multiply_the_pairs(spark, monkeypatch):
+    pairs = []
+
+    def counting_alignments(hits):
+        pairs.append(hits.select("doc_id", "wording").distinct().count())
+        return _alignments(hits)
+
+    monkeypatch.setattr("pleamar.llm.decontamination._alignments", counting_alignments)
+    phrase = "which of the following statements is most likely to be true"
+    items = [(n, f"{phrase} {'q' * n} {prose(n, 12, 'bb')}") for n in range(1, 101)]
+    docs = [(n, f"{phrase} {prose(n, 20)}") for n in range(100)] + [(None, items[6][1])]
+    items += [(n, items[6][1]) for n in range(1000, 1050)]
+    flagged = flag_documents(frame(spark, docs), frame(spark, items, ITEMS))
+    assert flagged.where("contaminated").collect() == [(None, True, 51, 7, 1.0, False)]
+    assert pairs == [1]
+
+
+def test_anchors_lose_nothing_that_a_join_of_all_windows_finds(spark, monkeypatch):
+    draw = random.Random(0)
+    phrases = [prose(n, n_words) for n, n_words in enumerate([3, 5, 8, 8, 9, 11, 12, 13, 16])]
+    phrases += [f"{name} has 3 kg of rice in the shop" for name in ("Al", "Bo", "Mary Ann")]
+    texts = [(n, " ".join(draw.choices(phrases, k=draw.randint(1, 4)))) for n in range(90)]
+    docs, items = frame(spark, texts[:50]), frame(spark, texts[50:], ITEMS)
+    anchored = sorted(find_leaks(docs, items).collect())
+    monkeypatch.setattr(
+        "pleamar.llm.decontamination._mark_anchors",
+        lambda windows, _: windows.withColumn("is_anchor", F.lit(True)),
+    )
+    assert len(anchored) > 100 and anchored == sorted(find_leaks(docs, items).collect())
+
+
 def test_odd_rows_on_both_sides(spark):
     odd_items = [(7, ORIGINAL), (7, ORIGINAL), (8, ORIGINAL), (5, None), (None, "")]
     items = frame(spark, odd_items, ITEMS)
