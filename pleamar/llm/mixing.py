@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pleamar.functions.arrays import let
 from pleamar.llm.apportionment import capped_shares, sainte_lague
 from pleamar.llm.frames import join_one_copy, lookup, whole_text, with_running_total
-from pleamar.operators.skew import number_copies
+from pleamar.operators.skew import COPIES_PER_CHUNK, number_copies
 from pleamar.scratch import Batch, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -146,7 +146,23 @@ def with_texts(mix: Mix, docs: DataFrame) -> DataFrame:
 
     is_cut = F.exists("pieces", lambda piece: piece.end - piece.start < piece.size)
     words = F.when(is_cut, F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0))
-    return join_one_copy(gathered, texts, "key").select("key.doc_id", F.inline(let(words, cut)))
+    return _join_texts(gathered, texts).select("key.doc_id", F.inline(let(words, cut)))
+
+
+def _join_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each document its text. Very many with one key go in lanes, each with its own copy."""
+    n_lanes = F.ceil(F.count("*") / COPIES_PER_CHUNK).alias("n_lanes")
+    crowds = materialize(documents.groupBy("key").agg(n_lanes).where("n_lanes > 1"), "crowded-ids")
+    if not crowds.n_rows:
+        return join_one_copy(documents, texts, "key")
+    crowds = lookup(crowds, row_bytes=128)
+    ordinary = join_one_copy(documents.join(crowds, "key", "left_anti"), texts, "key")
+    shared = texts.join(crowds, "key").dropDuplicates(["key"])
+    copies = number_copies(shared, F.col("n_lanes"), ["key"]).select("key", "number", "text")
+    lane = F.pmod(F.xxhash64("source", "offset"), F.col("n_lanes"))
+    laned = documents.join(crowds, "key").withColumn("number", lane)
+    crowded = laned.join(copies.hint("merge"), ["key", "number"])
+    return ordinary.unionByName(crowded.select(ordinary.columns))
 
 
 def _describe_sources(

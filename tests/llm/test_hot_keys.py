@@ -1,11 +1,13 @@
 """A key that holds most rows is divided among tasks, also when nothing can be broadcast."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from pleamar.llm.components import _large_star
 from pleamar.llm.frames import low_draws, per_key, with_running_total
-from pleamar.llm.mixing import plan_mix
+from pleamar.llm.mixing import plan_mix, with_texts, word_count
 from pleamar.llm.simhash import Pivots, spanning_links
 
 
@@ -66,3 +68,12 @@ def test_rows_without_ids_are_lined_up_as_one_per_size_and_still_mixed_apart(spa
     mix = plan_mix(docs, {"web": 1}, F.col("id") % 3)
     taken = mix.documents.groupBy("size", "taken").count().collect()
     assert lined_up == [3] and sorted(taken) == [(size, size, 5000) for size in range(3)]
+
+
+def test_rows_that_share_id_and_text_get_their_words_in_many_tasks(session, monkeypatch):
+    monkeypatch.setattr("pleamar.llm.mixing.COPIES_PER_CHUNK", 100)
+    rows = [(None, "web", "same")] * 6000 + [(n, "web", f"own{n}") for n in range(2000)]
+    docs = session.createDataFrame(rows, "doc_id long, source string, text string")
+    pieces = with_texts(plan_mix(docs, {"web": 1}, word_count(F.col("text"))), docs)
+    assert Counter(pieces.select(docs.columns).collect()) == Counter(rows)
+    assert max(partition_sizes(pieces)) < 2000
