@@ -17,6 +17,9 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # The split pattern of the byte-level BPE vocabularies, which their rank files do not carry.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The matcher keeps a way back from every repetition, and gives up at a million of them. This splits
+# alike, but takes long white space in strides.
+_STRIDING_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"(?:\s{4096})*\s{1,4096}(?!\S)")
 
 SpanEncoder = Callable[[str], tuple[np.ndarray, np.ndarray]]
 
@@ -48,7 +51,7 @@ def _from_ranks(content: bytes) -> SpanEncoder:
     pairs = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
     encoding = tiktoken.Encoding(
-        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "ranks", pat_str=_STRIDING_PATTERN, mergeable_ranks=ranks, special_tokens={}
     )
     token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
     token_bytes[list(ranks.values())] = list(map(len, ranks))

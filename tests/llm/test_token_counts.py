@@ -103,3 +103,10 @@ def test_the_job_covers_every_document_without_a_shuffle(spark, sample_dir, caps
     assert "Exchange" not in capsys.readouterr().out
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
     assert counted.select("doc_id").distinct().count() == docs.count()
+
+
+def test_runs_of_white_space_of_any_length_are_split_as_in_another_library():
+    lengths = [1, 2, 3, 4095, 4096, 4097, 4098, 8193, 1_000_100]
+    text = "".join("\n" * length + "word" for length in lengths) + " \n" * 4096
+    ours, theirs = (Vocabulary.read(file).span_encoder() for file in (RANKS, "byte_bpe_50k.json"))
+    assert ours(text)[1].tolist() == theirs(text)[1].tolist()
