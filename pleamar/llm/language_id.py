@@ -24,9 +24,6 @@ from pleamar.scratch import materialize
 
 UNDETERMINED = "und"
 
-# Every executor gets the models, at about 24 bytes an n-gram.
-MAX_MODEL_NGRAMS = 8_000_000
-
 _SPACE = ord(" ")
 # All models back off to the same uniform distribution, so an unseen script favours none of them.
 _ALPHABET_SIZE = 1 << 16
@@ -134,6 +131,7 @@ def fit_identifier(
     order: int = 4,
     texts_per_language: int = 4000,
     false_rejection_rate: float = 0.002,
+    max_ngrams: int = 8_000_000,
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang``, ignoring rows with a null language or no letter.
 
@@ -142,13 +140,13 @@ def fit_identifier(
     ``false_rejection_rate`` of such texts are rejected at most. With none to set aside, only texts
     without letters are rejected. Repeated texts count once, other columns are ignored, and no rows
     give no languages.
+
+    Every executor gets the models, at about 24 bytes an n-gram. Where many languages or large
+    scripts would give more than ``max_ngrams``, the training texts are halved until they do not.
     """
     sample = _sample(labelled, texts_per_language)
     set_aside = F.col("rank") % 5 == 0
-    stored = materialize(kneser_ney_table(sample.where(~set_aside), order), "character-models")
-    if stored.n_rows > MAX_MODEL_NGRAMS:
-        raise ValueError(f"{stored.n_rows} n-grams: lower the order or texts_per_language")
-    table = stored.rows.toArrow()
+    table = _bounded_table(sample.where(~set_aside), order, max_ngrams)
     models = {
         lang: CharacterModel.from_table(table.filter(pc.field("lang") == lang))
         for lang in sorted(table["lang"].unique().to_pylist())
@@ -182,6 +180,18 @@ def kneser_ney_table(labelled: DataFrame, order: int, discount: float = 0.75) ->
     )
 
 
+def _bounded_table(sample: DataFrame, order: int, max_ngrams: int) -> pa.Table:
+    """The table of the sample, or of each language's first half of it, and so on until one fits."""
+    while True:
+        stored = materialize(kneser_ney_table(sample, order), "character-models")
+        if stored.n_rows <= max_ngrams:
+            return stored.rows.toArrow()
+        last_rank = sample.agg(F.max("rank")).first()[0]
+        if last_rank == 1:
+            raise ValueError(f"one text per language has {stored.n_rows} n-grams: lower the order")
+        sample = sample.where(F.col("rank") <= last_rank // 2)
+
+
 def _calibrated(
     identifier: LanguageIdentifier, unseen: DataFrame, false_rejection_rate: float
 ) -> LanguageIdentifier:

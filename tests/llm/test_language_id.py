@@ -90,3 +90,18 @@ def test_held_out_accuracy_on_the_sample(spark, larger_sample_dir):
     assert all(row.held_out == (fold(row.doc_id, 4) == 2) for row in judged)
     right = [row.lang_pred == row.lang and not row.rejected for row in judged if row.held_out]
     assert sum(right) >= 0.98 * len(right)
+
+
+def test_models_that_would_outgrow_their_bound_learn_from_fewer_texts(spark):
+    rows = [(n, prose(n, 12, lang), lang) for n in range(20) for lang in SYLLABLES]
+    labelled = frame(spark, rows, LABELLED)
+
+    def n_ngrams(identifier):
+        return sum(len(model.ngrams) for model in identifier.models.values())
+
+    bound = n_ngrams(fit_identifier(labelled)) - 1
+    bounded = fit_identifier(labelled, max_ngrams=bound)
+    assert bound / 2 < n_ngrams(bounded) <= bound
+    assert labelled.where(bounded.identify(F.col("text")).lang != F.col("lang")).isEmpty()
+    with pytest.raises(ValueError, match="lower the order"):
+        fit_identifier(labelled, texts_per_language=2, max_ngrams=10)
