@@ -3,6 +3,7 @@
 import math
 from datetime import date
 from functools import cache
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pleamar.catalog import STANDARD_MEASURES
-from pleamar.models import queries
+from pleamar.models import queries, regimes
 from pleamar.models.nowcast import RandomWalk, provisional_rows
 from pleamar.models.parallel_rate import FEATURES, NextMoveModel
 from pleamar.models.regimes import RegimeModel
@@ -182,6 +183,14 @@ def test_there_are_fewer_regimes_only_for_want_of_distinct_months(spark, months)
     assert tuples(rows.withColumn("regime", RegimeModel.fit(rows, 3).regime())) == months
 
 
+def test_regimes_are_refined_until_they_settle_however_poor_the_start(spark, monkeypatch):
+    steps = Mock(wraps=regimes._groups)
+    monkeypatch.setattr(regimes, "_groups", steps)
+    points = spark.range(1000, numPartitions=1).selectExpr("double(id) AS x", "0D AS y")
+    settled = regimes._refine(points, [[float(n), 0.0] for n in range(8)], 8)
+    assert steps.call_count > 50 and regimes._refine(points, settled, 8) == settled
+
+
 def test_revision_risk_beats_each_series_base_rate(spark, larger_sample_dir, home):
     examples = run_sql(
         """
