@@ -1,11 +1,12 @@
-"""Mixing sources to target weights, in blocks of equally many tokens that fill numbered shards.
+"""Mixing sources to target weights, in blocks of tokens that fill numbered shards.
 
 A source's documents are laid end to end in a seeded order, once per epoch, and that line is cut
 into blocks. The mix's slots go to the sources one after another by the Sainte-Laguë rule. A shard
 is a run of slots, so it has a whole quota of blocks per source, and every prefix of the shards is
 itself in proportion. A source fills its slots with whole epochs first, and then with a seeded
-choice of the next epoch's blocks. Only sizes are shuffled to plan a mix; one row per source is
-collected.
+choice of the next epoch's blocks. All blocks are equally long but a source's last, which is cut at
+its target, so even a source far smaller than a block gets its share. Only sizes are shuffled to
+plan a mix; one row per source is collected.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ class MixSettings:
     seed: int = 0
 
     def block_tokens(self, targets: np.ndarray) -> int:
-        """A source misses its target by about half a block, so blocks shrink for small targets.
+        """Shards are in proportion to within about a block, so blocks shrink for small targets.
 
         They do so until the smallest target takes 200 of them, or the whole mix a million.
         """
@@ -59,7 +60,8 @@ class Mix:
 
     - ``documents`` has one row per input row: ``doc_id``, ``source``, ``size``, ``source_size``,
       ``target`` and ``taken``.
-    - ``quotas`` has the number of blocks, ``quota``, for each ``shard`` and ``source``.
+    - ``quotas`` has the number of blocks, ``quota``, for each ``shard`` and ``source``. A source's
+      last block counts as one, however short.
     - ``pieces`` has the tokens ``start`` to ``end`` (exclusive) that the document at an ``offset``
       of its source's line gives in an ``epoch`` to a ``slot`` of a ``shard``, at ``position`` in
       that slot's block.
@@ -81,10 +83,10 @@ def plan_mix(
 
     ``weights`` may be a function of the sources, which it gets by code point with null last. Null
     is a source like any other, and one without a weight is not taken. A target stops at
-    ``max_epochs`` times its source, and the excess is reshared by weight. Tied quotients go to the
-    earlier source. Repeated rows are separate documents. The same rows and seed give the same mix,
-    however they are partitioned; no rows give an empty one. A long document spans many blocks, ids
-    may be null, and other columns are ignored.
+    ``max_epochs`` times its source, and the excess is reshared by weight. Each source gives its
+    target to the nearest token. Tied quotients go to the earlier source. Repeated rows are separate
+    documents. The same rows and seed give the same mix, however they are partitioned; no rows give
+    an empty one. A long document spans many blocks, ids may be null, and other columns are ignored.
     """
     sized = docs.select("doc_id", "source", F.coalesce(size, F.lit(0)).cast("long").alias("size"))
     sized = materialize(sized, "document-sizes")
@@ -98,16 +100,19 @@ def plan_mix(
 
     targets = capped_shares(shares, settings.max_epochs * sizes, settings.budget * sizes.sum())
     block = settings.block_tokens(targets)
-    apportion = partial(sainte_lague, targets, settings.max_epochs * sizes // block)
-    n_blocks = apportion(round(targets.sum() / block))
-    table = _describe_sources(totals, targets, n_blocks, block, settings.seed)
+    n_tokens = np.rint(targets).astype(np.int64)
+    n_blocks = -(-n_tokens // block)
+    apportion = partial(sainte_lague, targets, n_blocks)
+    table = _describe_sources(totals, targets, n_tokens, block, settings.seed)
     sources = Batch(docs.sparkSession.createDataFrame(table), len(table))
     sources = lookup(sources, row_bytes=64 + table.nbytes // max(len(table), 1))
 
     quotas = _shard_quotas(sources, apportion, int(n_blocks.sum()), settings.shard_blocks)
     lined = _line_up(sized, settings.seed).join(sources, F.expr("own_source <=> source"))
     # Size estimates miss that a quota becomes thousands of slots, and would have them broadcast.
-    pieces = _cut(lined, block).join(_select_blocks(quotas).hint("merge"), ["party", "block"])
+    slots = _select_blocks(quotas, block).hint("merge")
+    pieces = _cut(lined, block).join(slots, ["party", "block"]).where("position < room")
+    pieces = pieces.withColumn("end", F.expr("least(end, start + room - position)"))
     places = ["shard", "slot", "position", "epoch", "start", "end"]
     pieces = pieces.select("doc_id", "source", "party", "offset", "size", *places)
     pieces = materialize(pieces, "mix-pieces").rows
@@ -166,14 +171,14 @@ def _join_texts(documents: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _describe_sources(
-    totals: pa.Table, targets: np.ndarray, n_blocks: np.ndarray, block: int, seed: int
+    totals: pa.Table, targets: np.ndarray, n_tokens: np.ndarray, block: int, seed: int
 ) -> pa.Table:
     """Per source: the ``n_whole`` blocks that its full epochs need, and the ``pool`` of the next.
 
     ``stride`` is coprime to the pool, so stepping by it from ``shift`` visits no block twice.
     """
     sizes = totals["source_size"].to_numpy()
-    epochs = n_blocks * block // np.maximum(sizes, 1)
+    epochs = n_tokens // np.maximum(sizes, 1)
     n_whole = -(-epochs * sizes // block)
     pools = np.maximum((epochs + 1) * sizes // block - n_whole, 1)
     draw = random.Random(seed)
@@ -187,6 +192,7 @@ def _describe_sources(
             "source": totals["source"],
             "source_size": sizes,
             "target": targets,
+            "n_tokens": n_tokens,
             "last_epoch": epochs,
             "n_whole": n_whole,
             "pool": pools,
@@ -216,14 +222,19 @@ def _shard_quotas(
     return shards.mapInArrow(quotas, schema).join(sources, "party")
 
 
-def _select_blocks(quotas: DataFrame) -> DataFrame:
-    """The block of its source's line that fills each slot."""
+def _select_blocks(quotas: DataFrame, block: int) -> DataFrame:
+    """The block of its source's line that fills each slot, and the ``room`` for its tokens.
+
+    A source that has used up its pool takes its last tokens from the stub that ends the epoch.
+    """
     seats = quotas.withColumn("seat", F.expr("explode(sequence(held, held + quota - 1))"))
+    drawn = "n_whole + (shift + (seat - n_whole) * stride) % pool"
     return seats.selectExpr(
         "shard",
         "first_slot + seat - held AS slot",
         "party",
-        "IF(seat < n_whole, seat, n_whole + (shift + (seat - n_whole) * stride) % pool) AS block",
+        f"IF(seat < n_whole OR seat >= n_whole + pool, seat, {drawn}) AS block",
+        f"least(n_tokens - seat * {block}, {block}) AS room",
     )
 
 

@@ -48,15 +48,20 @@ def test_blocks_are_equal_shards_in_proportion_and_reruns_agree(spark):
     assert {row.source: row.target for row in documents} == pytest.approx(targets)
     for source, target in targets.items():
         own = [row for row in documents if row.source == source]
-        assert abs(sum(row.taken for row in own) - target) <= mix.block_tokens
+        assert sum(row.taken for row in own) == round(target)
         epochs = sum(row.taken for row in own) // own[0].source_size
         assert all(epochs * row.size <= row.taken <= min(epochs + 1, 3) * row.size for row in own)
 
     filled = Counter(
         (p.shard, p.slot, p.position + step) for p in pieces for step in range(p.end - p.start)
     )
-    slots = [divmod(slot, 100) for slot in range(round(total / mix.block_tokens))]
-    assert filled == Counter((*slot, place) for slot in slots for place in range(mix.block_tokens))
+    n_slots = sum(-(-round(target) // mix.block_tokens) for target in targets.values())
+    slots = [divmod(slot, 100) for slot in range(n_slots)]
+    lengths = dict.fromkeys(slots, mix.block_tokens)
+    for source, target in targets.items():
+        if remainder := round(target) % mix.block_tokens:
+            lengths[max((p.shard, p.slot) for p in pieces if p.source == source)] = remainder
+    assert filled == Counter((*slot, place) for slot in slots for place in range(lengths[slot]))
     for shard, source, quota in mix.quotas.collect():
         assert quota == len({p.slot for p in pieces if (p.shard, p.source) == (shard, source)})
         assert shard == slots[-1][0] or abs(quota - 100 * targets[source] / total) < 2
@@ -68,6 +73,37 @@ def test_blocks_are_equal_shards_in_proportion_and_reruns_agree(spark):
     assert unordered(reseeded.documents.collect()) != unordered(documents)
 
 
+def test_small_sources_reach_their_targets_beside_billions_of_words(spark):
+    small = [(1, "word", 1), (2, "note", 250), (3, "note", 350), (4, None, 1000)]
+    rows = small + [(n, "web", 10_000_000) for n in range(100, 310)]
+    weights = dict.fromkeys(["word", "note", None, "web"], 1)
+    mix = plan_mix(frame(spark, rows, SIZED), weights, F.col("words"))
+    taken = dict(mix.documents.groupBy("source").sum("taken").collect())
+    assert mix.block_tokens == 2048
+    assert taken == {"word": 3, "note": 1800, None: 3000, "web": 2_100_000_000 - 2 * 1601}
+    assert mix.pieces.agg(F.max("epoch")).first()[0] == 2
+
+
+def test_a_short_block_repeats_no_token_wherever_in_an_epoch_the_target_ends(spark):
+    cases = [(size, target) for size in (1, 5, 8, 13, 29) for target in range(1, 3 * size + 1)]
+    weights = {f"{size}:{target}": target for size, target in cases}
+    rows = [(1, f"{size}:{target}", size // 3) for size, target in cases]
+    rows += [(2, f"{size}:{target}", size - size // 3) for size, target in cases]
+
+    class FixedBlocks(MixSettings):
+        def block_tokens(self, targets):
+            return 8
+
+    tuning = FixedBlocks(sum(weights.values()) / sum(size for size, _ in cases), shard_blocks=50)
+    tokens = {source: [] for source in weights}
+    for p in plan_mix(frame(spark, rows, SIZED), weights, F.col("words"), tuning).pieces.collect():
+        tokens[p.source] += [(p.epoch, p.offset + token) for token in range(p.start, p.end)]
+        assert p.start < p.end
+    for (size, target), own in zip(cases, tokens.values()):
+        assert len(set(own)) == target
+        assert sorted(epoch for epoch, _ in own) == [token // size for token in range(target)]
+
+
 def test_the_job_weighs_sources_by_code_point_with_null_last(spark, tmp_path):
     sources = ["B", "a", "é", "\uff5e", "𐐀", None]
     rows = [(n, prose(n, 100), sources[n % 6]) for n in range(48)]
