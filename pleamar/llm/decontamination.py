@@ -44,9 +44,12 @@ class Criteria:
 
     Windows have ``window`` tokens, and a shorter item is one window. Under ``min_words`` tokens
     cannot be told from chance, so a template needs that many literal words, and a shorter item
-    matches nothing. An alignment counts if at least ``min_consistency`` of its slots are free of
-    conflict. Failing that, its copied words count if ``min_tokens`` of them are consecutive. What
-    counts must together cover ``min_coverage`` of the item's tokens, or ``min_tokens`` of them.
+    matches nothing. A window with fewer literal words matches if the template around it does, as
+    far as it takes to hold that many.
+
+    An alignment counts if at least ``min_consistency`` of its slots are free of conflict. Failing
+    that, its copied words count if ``min_tokens`` of them are consecutive. What counts must
+    together cover ``min_coverage`` of the item's tokens, or ``min_tokens`` of them.
     """
 
     window: int = 8

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from pleamar.llm.batches import offsets_of
+from pleamar.llm.batches import expand_ranges, offsets_of
 from pleamar.llm.characters import Characters, is_in_word, mix, span_hashes, token_spans
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
@@ -89,18 +89,45 @@ class Templates:
         """For each of two readings, the first term and the hash of each window inside a text.
 
         A window is hashed as it stands, which finds copies in any case. It is also hashed as a
-        template if it has placeholders, and ``min_literals`` other words to tell it from chance.
+        template if it has placeholders. A template needs ``min_literals`` other words to tell it
+        from chance, so a window with fewer is hashed once with each context that supplies the rest.
         """
         starts = self._window_starts(self._tokens, width)
         yield self._tokens, starts, _window_keys(self._tokens.values, starts, width)
 
         starts, kinds = self._window_starts(self._slots, width), self._slots.kinds
         slots_before = offsets_of(kinds != LITERAL)
-        n_slots = slots_before[starts + width] - slots_before[starts]
-        starts = starts[(n_slots > 0) & (width - n_slots >= min_literals)]
+        starts = starts[slots_before[starts + width] > slots_before[starts]]
+        starts, lefts, rights = self._contexts(starts, width, min_literals)
         placeholders = mix(np.arange(UNIT + 1, dtype=np.uint64))
         template = np.where(kinds == LITERAL, self._slots.values, placeholders[kinds])
-        yield self._slots, starts, _window_keys(template, starts, width)
+        # The windows of one context differ by their margins. No margins add nothing to the hash.
+        margins = ((starts - lefts) << 32 | (rights - starts - width)).astype(np.uint64)
+        keys = span_hashes(template, lefts, rights) + mix(margins)
+        yield self._slots, starts, keys.view(np.int64)
+
+    def _contexts(
+        self, starts: np.ndarray, width: int, min_literals: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each window's start, beside the bounds of each stretch that gives it enough literals.
+
+        The missing words are the nearest in the window's own text, split in every way between its
+        two sides, as a copy may begin or end anywhere. A window with enough is its own context.
+        """
+        is_literal = self._slots.kinds == LITERAL
+        literals, n_before = np.flatnonzero(is_literal), offsets_of(is_literal)
+        missing = np.maximum(min_literals - (n_before[starts + width] - n_before[starts]), 0)
+        windows, n_left = expand_ranges(np.zeros_like(missing), missing + 1)
+        starts, n_right = starts[windows], missing[windows] - n_left
+        first, stop = n_before[starts] - n_left, n_before[starts + width] + n_right
+
+        edges = n_before[np.searchsorted(self._slots.bounds, self.firsts)]
+        owners = self.owners[self._slots.bounds[starts]]
+        inside = (first >= edges[owners]) & (stop <= edges[owners + 1])
+        starts, first, stop = starts[inside], first[inside], stop[inside]
+        lefts = np.minimum(starts, np.append(literals, len(is_literal))[first])
+        rights = np.maximum(starts + width, np.append(0, literals + 1)[stop])
+        return starts, lefts, rights
 
     def _window_starts(self, reading: Reading, width: int) -> np.ndarray:
         owners = self.owners[reading.bounds[:-1]]

@@ -60,6 +60,26 @@ def test_a_slot_may_be_filled_with_more_or_fewer_words(spark):
     }
 
 
+def test_questions_dense_in_names_numbers_and_units_are_matched_whole(spark):
+    def figures(first, count=30):
+        return ", ".join(map(str, range(first, first + count)))
+
+    shares = "{} has {}, {} has {} and {} has {}. How much in total?"
+    lists = ["What is the median of {}?", "add up {} and halve", "{} are to be sorted"]
+    items = [shares.format("Tom", "12 kg", "Ann", "4 kg", "Bob", "7 kg")]
+    items += [question.format(figures(1)) for question in lists]
+    copies = [shares.format("Mary Lee", "30 lb", "Li", "nine lb", "Omar", "2 lb")]
+    copies += [question.format(figures(100)) for question in lists]
+    copies += [f"{prose(1, 20)} 77, {copy} 78 {prose(2, 20)}" for copy in copies]
+    clean = [shares.format("Al", "3 lb", "Al", "5 miles", "Al", "8 days")]
+    clean += [figures(100), f"add up {figures(100)} and double", f"rows {figures(99, 50_000)} end"]
+    clean += ["add up", f"{figures(100)} and halve", f"add up {figures(100)}", "and halve"]
+    docs = spark.createDataFrame(enumerate(copies + clean), "doc_id long, text string").coalesce(1)
+    leaks = find_leaks(docs, frame(spark, list(enumerate(items)), ITEMS))
+    found = leaks.select("doc_id", "item_id", "coverage", "reparameterised").collect()
+    assert sorted(found) == [(n, n % len(items), 1.0, True) for n in range(len(copies))]
+
+
 def test_neighbouring_names_do_not_hide_a_copied_passage(spark):
     passage = "Later that day Ann returns half of those apples to Tom as a gift."
     docs = frame(spark, [(1, f"Greetings from Bob. {passage}"), (2, f"Dear {ORIGINAL}")])
