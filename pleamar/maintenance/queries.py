@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pleamar.functions.values import is_known
 from pleamar.maintenance import target as changes
 from pleamar.maintenance.archive import BodyArchive
-from pleamar.operators.reshape import to_long
+from pleamar.operators.reshape import partition_for_cells, to_long
 from pleamar.schemas import FEED_DATE, POINT, panel_schema
 from pleamar.sources.tables import ParquetTable
 from pleamar.workspace import Workspace
@@ -75,7 +75,8 @@ def panel_to_long(spark: SparkSession, data_dir: str, home: str | None = None) -
     )
     # Repeats are counted and dates brought together while the rows are still wide and few.
     dated = work.panel(catalog.names).where(F.isnotnull("fecha"))
-    distinct = dated.groupBy(*dated.columns).count().repartition(*FEED_DATE)
+    n_cells = dated.count() * len(catalog)
+    distinct = partition_for_cells(dated.groupBy(*dated.columns).count(), FEED_DATE, n_cells)
     values = (
         to_long(distinct, [*FEED_DATE, "count"], catalog.names)
         .where(is_known("valor"))

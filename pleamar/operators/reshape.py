@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from pleamar.catalog import Catalog
 
+# A task sorts or groups this many long rows in a few hundred MB.
+CELLS_PER_TASK = 1_000_000
+
 
 def to_wide(
     rows: DataFrame,
@@ -42,6 +46,16 @@ def to_long(
     return wide.selectExpr(*keys, f"stack({len(measures)}, {cells}) AS (serie, {value})")
 
 
+def partition_for_cells(wide: DataFrame, keys: Sequence[str], n_cells: int) -> DataFrame:
+    """Shuffle wide rows by key into enough partitions for the up to ``n_cells`` long rows to come.
+
+    Spark sizes a shuffle by the wide rows, and cannot know that :func:`to_long` multiplies them.
+    Here more input means more tasks, not larger ones, and adaptive execution does not merge them.
+    """
+    n_cores = wide.sparkSession.sparkContext.defaultParallelism
+    return wide.repartition(max(math.ceil(n_cells / CELLS_PER_TASK), n_cores), *keys)
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row, however often it is used.
 
