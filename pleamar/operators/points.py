@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pleamar.functions.wide import FINITE, measure_array, per_measure
-from pleamar.operators.reshape import to_long, unpack
+from pleamar.operators.reshape import partition_for_cells, to_long, unpack
 from pleamar.schemas import FEED_DATE, POINT, SERIES, measures_of
 
 
@@ -55,9 +55,14 @@ def as_moves(values: DataFrame, bound: float = math.inf) -> DataFrame:
 
 
 def series_points(panel: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
-    """:func:`daily_values` as long rows, placed so that work per series needs no more shuffles."""
-    wide = daily_values(panel, measures).repartition("feed_id")
-    points = to_long(wide, FEED_DATE, measures_of(wide))
+    """:func:`daily_values` as long rows, placed so that work per series needs no more shuffles.
+
+    The panel is counted first, so that a task holds about as many points whatever its size.
+    """
+    wide = daily_values(panel, measures)
+    names = measures_of(wide)
+    feeds = partition_for_cells(wide, ["feed_id"], panel.count() * len(names))
+    points = to_long(feeds, FEED_DATE, names)
     return points.where(F.isnotnull("valor")).select(*POINT, "valor")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pleamar.catalog import STANDARD_MEASURES
 from pleamar.jobs import all_jobs
+from tests.comparison import assert_matches_definition
 from tests.made_up import march, write_folder
 
 JOBS = all_jobs()
@@ -43,3 +44,10 @@ def test_no_task_writes_much_of_the_long_table(session, panel_dir):
     task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
     assert largest_group(written, task) <= 2 * CELLS_PER_TASK
     assert written.where("n_rows = 1").count() == N_CELLS
+
+
+@pytest.mark.parametrize("name", ["daily_changes"])
+def test_no_task_sorts_many_of_the_points(session, panel_dir, name):
+    points = JOBS[name](session, panel_dir)
+    assert largest_group(points, F.spark_partition_id()) <= 2 * CELLS_PER_TASK
+    assert_matches_definition(JOBS[name], session, panel_dir)
