@@ -46,7 +46,7 @@ def test_no_task_writes_much_of_the_long_table(session, panel_dir):
     assert written.where("n_rows = 1").count() == N_CELLS
 
 
-@pytest.mark.parametrize("name", ["daily_changes"])
+@pytest.mark.parametrize("name", ["daily_changes", "rolling_statistics"])
 def test_no_task_sorts_many_of_the_points(session, panel_dir, name):
     points = JOBS[name](session, panel_dir)
     assert largest_group(points, F.spark_partition_id()) <= 2 * CELLS_PER_TASK
