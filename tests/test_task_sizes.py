@@ -51,3 +51,9 @@ def test_no_task_sorts_many_of_the_points(session, panel_dir, name):
     points = JOBS[name](session, panel_dir)
     assert largest_group(points, F.spark_partition_id()) <= 2 * CELLS_PER_TASK
     assert_matches_definition(JOBS[name], session, panel_dir)
+
+
+def test_no_task_searches_many_series_for_spikes(session, panel_dir):
+    one_per_series = JOBS["value_spikes"](session, panel_dir)
+    assert largest_group(one_per_series, F.spark_partition_id()) * N_DAYS <= 2 * CELLS_PER_TASK
+    assert_matches_definition(JOBS["value_spikes"], session, panel_dir)
