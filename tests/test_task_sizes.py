@@ -1,5 +1,7 @@
 """A growing panel gives more tasks, not larger ones, and the same rows."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,3 +59,10 @@ def test_no_task_searches_many_series_for_spikes(session, panel_dir):
     one_per_series = JOBS["value_spikes"](session, panel_dir)
     assert largest_group(one_per_series, F.spark_partition_id()) * N_DAYS <= 2 * CELLS_PER_TASK
     assert_matches_definition(JOBS["value_spikes"], session, panel_dir)
+
+
+def test_the_backtest_replays_history_in_enough_tasks(session, panel_dir, capsys):
+    JOBS["forecast_backtest"](session, panel_dir).explain()
+    (n_tasks,) = re.findall(r"hashpartitioning\(feed_id#\w+, (\d+)\)", capsys.readouterr().out)
+    assert N_CELLS / int(n_tasks) <= CELLS_PER_TASK
+    assert_matches_definition(JOBS["forecast_backtest"], session, panel_dir)
