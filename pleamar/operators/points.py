@@ -1,8 +1,8 @@
 """The keyless target as clean series with one value per date.
 
-Everything here starts by reducing a feed to one row per calendar day, before the shuffle. However
-many rows a feed has, the windows and arrays built afterwards are bounded by the calendar: a century
-is 36,525 entries.
+Everything here starts by reducing a feed to one row per calendar day, in many tasks. However many
+rows a feed has, the windows and arrays built afterwards are bounded by the calendar: a century is
+36,525 entries.
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pleamar.functions.wide import FINITE, measure_array, per_measure
 from pleamar.operators.reshape import partition_for_cells, to_long, unpack
 from pleamar.schemas import FEED_DATE, POINT, SERIES, measures_of
 
+# This many cells of a wide row take no more memory than one long row.
+WIDE_CELLS_PER_LONG_ROW = 4
+
 
 def feed_by_date() -> WindowSpec:
     """A feed's rows in date order."""
@@ -30,7 +33,7 @@ def series_by_date() -> WindowSpec:
 
 def daily_values(panel: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """One wide row per feed and date, holding each measure's greatest finite value or null."""
-    greatest = per_measure(f"max({FINITE})", measures or measures_of(panel))
+    greatest = _greatest_finite(measures or measures_of(panel))
     return panel.where(F.isnotnull("fecha")).groupBy(*FEED_DATE).agg(*greatest)
 
 
@@ -57,12 +60,14 @@ def as_moves(values: DataFrame, bound: float = math.inf) -> DataFrame:
 def series_points(panel: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """:func:`daily_values` as long rows, placed so that work per series needs no more shuffles.
 
-    The panel is counted first, so that a task holds about as many points whatever its size.
+    The panel is counted first, so that a task groups about as many dates, and sorts about as many
+    points, whatever its size and the session's number of shuffle partitions.
     """
-    wide = daily_values(panel, measures)
-    names = measures_of(wide)
-    feeds = partition_for_cells(wide, ["feed_id"], panel.count() * len(names))
-    points = to_long(feeds, FEED_DATE, names)
+    names = measures or measures_of(panel)
+    n_rows = panel.count()
+    reduced = _daily_values_per_partition(panel, names, n_rows)
+    wide = daily_values(partition_for_cells(reduced, ["feed_id"], n_rows * len(names)), names)
+    points = to_long(wide, FEED_DATE, measures_of(wide))
     return points.where(F.isnotnull("valor")).select(*POINT, "valor")
 
 
@@ -103,3 +108,22 @@ def number_stretches(points: DataFrame, state: Column, with_lone_points: bool =
         F.count_if("is_start").over(so_far).alias("stretch_no"),
         F.isnull("next_state").alias("is_last"),
     )
+
+
+def _greatest_finite(names: Sequence[str]) -> list[Column]:
+    return per_measure(f"max({FINITE})", names)
+
+
+def _daily_values_per_partition(panel: DataFrame, names: Sequence[str], n_rows: int) -> DataFrame:
+    """The :func:`daily_values` of each input partition, grouped in tasks of a bounded size.
+
+    Rows that are placed before they are grouped are not combined on the way. The partition is part
+    of the key so that a date with very many rows is still divided among tasks.
+    """
+    keys = [*FEED_DATE, "input_partition"]
+    dated = panel.where(F.isnotnull("fecha")).select(
+        *FEED_DATE, F.spark_partition_id().alias("input_partition"), *names
+    )
+    n_long_rows = n_rows * math.ceil(len(names) / WIDE_CELLS_PER_LONG_ROW)
+    placed = partition_for_cells(dated, keys, n_long_rows)
+    return placed.groupBy(*keys).agg(*_greatest_finite(names))

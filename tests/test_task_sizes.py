@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from pleamar.catalog import STANDARD_MEASURES
 from pleamar.jobs import all_jobs
+from pleamar.operators.points import series_points
+from pleamar.operators.reshape import partition_for_cells
 from tests.comparison import assert_matches_definition
-from tests.made_up import march, write_folder
+from tests.made_up import march, tuples, write_folder
 
 JOBS = all_jobs()
 N_FEEDS, N_DAYS = 200, 24
@@ -66,3 +68,30 @@ def test_the_backtest_replays_history_in_enough_tasks(session, panel_dir, capsys
     (n_tasks,) = re.findall(r"hashpartitioning\(feed_id#\w+, (\d+)\)", capsys.readouterr().out)
     assert N_CELLS / int(n_tasks) <= CELLS_PER_TASK
     assert_matches_definition(JOBS["forecast_backtest"], session, panel_dir)
+
+
+@pytest.mark.parametrize("name", ["rolling_statistics"])
+def test_no_task_groups_many_of_the_dates(session, panel_dir, name, monkeypatch, capsys):
+    monkeypatch.setattr("pleamar.operators.reshape.CELLS_PER_TASK", 100)
+    JOBS[name](session, panel_dir).explain()
+    n_tasks = re.findall(r"hashpartitioning\(feed_id#[^)]*, (\d+)\)", capsys.readouterr().out)
+    assert N_FEEDS * N_DAYS / min(map(int, n_tasks)) <= 20
+
+
+def test_a_crowded_date_is_divided_among_tasks_and_gives_one_point(session, monkeypatch):
+    shuffled = []
+
+    def recorded(*arguments):
+        shuffled.append(partition_for_cells(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr("pleamar.operators.points.partition_for_cells", recorded)
+    copies = session.range(40_000, numPartitions=40).selectExpr(
+        "1L AS feed_id",
+        "IF(id = 5, NULL, DATE '2024-03-01') AS fecha",
+        "CASE id WHEN 5 THEN 9D WHEN 20000 THEN 2D WHEN 20001 THEN double('NaN') ELSE 1D END AS a",
+        "IF(id = 39999, -3D, double('Infinity')) AS b",
+        "double(NULL) AS c",
+    )
+    assert tuples(series_points(copies)) == [(1, "a", march(1), 2.0), (1, "b", march(1), -3.0)]
+    assert max(largest_group(rows, F.spark_partition_id()) for rows in shuffled) <= 12_000
