@@ -70,7 +70,7 @@ def test_the_backtest_replays_history_in_enough_tasks(session, panel_dir, capsys
     assert_matches_definition(JOBS["forecast_backtest"], session, panel_dir)
 
 
-@pytest.mark.parametrize("name", ["rolling_statistics", "value_spikes"])
+@pytest.mark.parametrize("name", ["rolling_statistics", "value_spikes", "forecast_backtest"])
 def test_no_task_groups_many_of_the_dates(session, panel_dir, name, monkeypatch, capsys):
     monkeypatch.setattr("pleamar.operators.reshape.CELLS_PER_TASK", 100)
     JOBS[name](session, panel_dir).explain()
