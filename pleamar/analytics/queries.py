Shuffle the panel once in rolling_statistics

Symptom: rolling_statistics shuffled 148 MB for a panel of 0.04 GB.
Evidence: Every wide row was shuffled twice, by date (74 MB) and then by feed (73 MB). The first shuffle is there to divide crowded dates, and only took 834,366 rows down to 780,748.
Fix: series_points gets a direct route, which rolling_statistics uses. The count that sizes the partitions also finds the feeds with too many rows for one task, and only those are reduced first. The other series jobs keep their plans.
Effect: at 1 GB of input CPU 855 -> 879 s, shuffle 1.55 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 204 -> 204 MB; at 6 GB of input CPU 4088 -> 4208 s, shuffle 9.57 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.40 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 779 -> 525 s, shuffle 1.43 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.81 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 170 -> 170 MB.

@@ -30,7 +30,7 @@ def rolling_statistics(
     spark: SparkSession, data_dir: str, home: str | None = None, days: int = 30
 ) -> DataFrame:
     """Give each loaded value the mean, spread and range of its series' recent days."""
-    points = series_points(Workspace(spark, data_dir, home).panel())
+    points = series_points(Workspace(spark, data_dir, home).panel(), direct=True)
     return movement.rolling_statistics(points, days)
 
 

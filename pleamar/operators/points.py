@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pleamar.functions.wide import FINITE, measure_array, per_measure
-from pleamar.operators.reshape import partition_for_cells, to_long, unpack
+from pleamar.operators.reshape import partition_for_cells, to_long, unpack, wide_rows_per_task
 from pleamar.schemas import FEED_DATE, POINT, SERIES, measures_of
 
 # This many cells of a wide row take no more memory than one long row.
@@ -57,15 +57,25 @@ def as_moves(values: DataFrame, bound: float = math.inf) -> DataFrame:
     return unpack(compared, kept, F.zip_with(measure_array(names), "previous", move), names)
 
 
-def series_points(panel: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
+def series_points(
+    panel: DataFrame, measures: Sequence[str] | None = None, direct: bool = False
+) -> DataFrame:
     """:func:`daily_values` as long rows, placed so that work per series needs no more shuffles.
 
     The panel is counted first, so that a task groups about as many dates, and sorts about as many
     points, whatever its size and the session's number of shuffle partitions.
+
+    Feeds are reduced in one shuffle and placed by a second. With ``direct``, only those with too
+    many rows for one task go through the first. The points are the same but come in another order,
+    which shows in the last digits of a sum that does not sort them.
     """
     names = measures or measures_of(panel)
-    n_rows = panel.count()
-    reduced = _daily_values_per_partition(panel, names, n_rows)
+    if direct:
+        n_rows, crowded = _count_rows(panel, wide_rows_per_task(len(names)))
+        reduced = _reduce_crowded_feeds(panel, names, crowded)
+    else:
+        n_rows = panel.count()
+        reduced = _daily_values_per_partition(panel, names, n_rows)
     wide = daily_values(partition_for_cells(reduced, ["feed_id"], n_rows * len(names)), names)
     points = to_long(wide, FEED_DATE, measures_of(wide))
     return points.where(F.isnotnull("valor")).select(*POINT, "valor")
@@ -114,6 +124,27 @@ def _greatest_finite(names: Sequence[str]) -> list[Column]:
     return per_measure(f"max({FINITE})", names)
 
 
+def _count_rows(panel: DataFrame, limit: int) -> tuple[int, dict[int | None, int]]:
+    """The panel's number of rows, and that of each feed that has more than ``limit``."""
+    feeds = panel.groupBy("feed_id").count()
+    crowded = F.when(F.col("count") > limit, F.struct("feed_id", "count"))
+    n_rows, sizes = feeds.agg(F.sum("count"), F.collect_list(crowded)).first()
+    return n_rows or 0, dict(sizes)
+
+
+def _reduce_crowded_feeds(
+    panel: DataFrame, names: Sequence[str], crowded: dict[int | None, int]
+) -> DataFrame:
+    """The panel, with the feeds of these sizes put through :func:`_daily_values_per_partition`."""
+    if not crowded:
+        return panel
+    # A list cannot match null, so rows without a feed always go with the crowded ones.
+    is_crowded = F.col("feed_id").isin(*(crowded.keys() - {None})) | F.isnull("feed_id")
+    reduced = _daily_values_per_partition(panel.where(is_crowded), names, sum(crowded.values()))
+    others = panel.where(~is_crowded).select(*FEED_DATE, *names)
+    return others.union(reduced.select(*others.columns))
+
+
 def _daily_values_per_partition(panel: DataFrame, names: Sequence[str], n_rows: int) -> DataFrame:
     """The :func:`daily_values` of each input partition, grouped in tasks of a bounded size.
 

@@ -56,6 +56,11 @@ def partition_for_cells(wide: DataFrame, keys: Sequence[str], n_cells: int) -> D
     return wide.repartition(max(math.ceil(n_cells / CELLS_PER_TASK), n_cores), *keys)
 
 
+def wide_rows_per_task(n_measures: int) -> int:
+    """How many rows of this width :func:`partition_for_cells` means one task to get."""
+    return math.ceil(CELLS_PER_TASK / n_measures)
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row, however often it is used.
 

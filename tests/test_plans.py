@@ -33,6 +33,7 @@ def count(node: str, plan: str) -> int:
         ("incomplete_dates", 1),
         ("panel_as_of", 2),
         ("daily_changes", 2),
+        ("rolling_statistics", 1),
         ("frozen_values", 2),
         ("period_summary", 2),
         ("series_correlations", 2),

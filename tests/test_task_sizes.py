@@ -1,5 +1,6 @@
 """A growing panel gives more tasks, not larger ones, and the same rows."""
 
+import math
 import re
 
 import pytest
@@ -10,7 +11,7 @@ from pleamar.jobs import all_jobs
 from pleamar.operators.points import series_points
 from pleamar.operators.reshape import partition_for_cells
 from tests.comparison import assert_matches_definition
-from tests.made_up import march, tuples, write_folder
+from tests.made_up import frame, march, tuples, write_folder
 
 JOBS = all_jobs()
 N_FEEDS, N_DAYS = 200, 24
@@ -78,7 +79,8 @@ def test_no_task_groups_many_of_the_dates(session, panel_dir, name, monkeypatch,
     assert N_FEEDS * N_DAYS / min(map(int, n_tasks)) <= 20
 
 
-def test_a_crowded_date_is_divided_among_tasks_and_gives_one_point(session, monkeypatch):
+@pytest.mark.parametrize("direct", [False, True])
+def test_a_crowded_date_is_divided_among_tasks_and_gives_one_point(session, monkeypatch, direct):
     shuffled = []
 
     def recorded(*arguments):
@@ -93,5 +95,29 @@ def test_a_crowded_date_is_divided_among_tasks_and_gives_one_point(session, monk
         "IF(id = 39999, -3D, double('Infinity')) AS b",
         "double(NULL) AS c",
     )
-    assert tuples(series_points(copies)) == [(1, "a", march(1), 2.0), (1, "b", march(1), -3.0)]
+    points = series_points(copies, direct=direct)
+    assert tuples(points) == [(1, "a", march(1), 2.0), (1, "b", march(1), -3.0)]
     assert max(largest_group(rows, F.spark_partition_id()) for rows in shuffled) <= 12_000
+
+
+@pytest.mark.parametrize("crowded_feeds", [[], [1], [None], [None, 2]])
+def test_only_crowded_feeds_are_shuffled_twice_and_odd_rows_give_the_same_points(
+    session, monkeypatch, crowded_feeds
+):
+    shuffled = []
+
+    def recorded(rows, *arguments):
+        shuffled.append({row.feed_id for row in rows.collect()})
+        return partition_for_cells(rows, *arguments)
+
+    monkeypatch.setattr("pleamar.operators.points.partition_for_cells", recorded)
+    monkeypatch.setattr("pleamar.operators.reshape.CELLS_PER_TASK", 40)
+    odd = [(None, 9.0, 9.0), (march(1), 1.0, math.inf), (march(1), 2.0, -3.0)]
+    odd += [(march(2), math.nan, None)]
+    feeds = [None, 1, 2]
+    rows = [(feed_id, *row) for feed_id in feeds * 2 + crowded_feeds * 10 for row in odd]
+    panel = frame(session, "feed_id bigint, fecha date, a double, b double", rows)
+    points = series_points(panel, direct=True)
+    own_points = [("a", march(1), 2.0), ("b", march(1), -3.0)]
+    assert tuples(points) == [(feed_id, *point) for feed_id in feeds for point in own_points]
+    assert shuffled[:-1] == ([{None, *crowded_feeds}] if crowded_feeds else [])
